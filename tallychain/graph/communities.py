@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.graph.components import compose
 from tallychain.graph.numbering import both_ways, number_vertices, rename_ends
 from tallychain.operators.joins import repeated_join, spread_join
+from tallychain.operators.sizing import fits_broadcast
 from tallychain.storage.scratch import LoopState, materialize
 
-SWEEPS_PER_LEVEL = 4
-MIN_MODULARITY_GAIN = 0.02
+logger = logging.getLogger(__name__)
+
+# Neighbours that move at once could just swap places. So each sweep of a level allows moves in one
+# direction only: to communities of a larger total degree, or to those of a smaller one.
+SWEEPS_TOWARDS_LARGER = (True, False, True)
+MIN_MODULARITY_GAIN = 0.05
 
 
 def louvain_communities(edges: DataFrame) -> DataFrame:
@@ -26,11 +33,12 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
     total_weight = float(max(arcs.count(), 1))
     merges, quality = [], float("-inf")
     while True:
-        merge = _move_vertices(arcs, total_weight, seed=len(merges))
+        merge = _move_vertices(arcs, total_weight)
         arcs = materialize(
             rename_ends(arcs, merge).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         )
         before, quality = quality, _modularity(arcs, total_weight)
+        logger.info("modularity after level %d: %.4f", len(merges) + 1, quality)
         if quality > before:
             merges.append(merge)
         if quality - before < MIN_MODULARITY_GAIN:
@@ -39,38 +47,46 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
     return members.join(graph.vertices, "id").select("vertex", "community")
 
 
-def _move_vertices(arcs: DataFrame, total_weight: float, seed: int) -> DataFrame:
+def _move_vertices(arcs: DataFrame, total_weight: float) -> DataFrame:
     """Group the vertices of one level; returns each ``vertex`` with its community as ``leader``."""
-    state = LoopState()
+    state, stored_options = LoopState(), LoopState()
     vertices = state.save(
         arcs.groupBy("src").agg(F.sum("weight").alias("degree"), F.col("src").alias("home"))
     )
-    at_home = F.col("option") == F.col("home")
-    others_degree = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0.0)
-    gain = F.col("pull") - F.col("degree") * others_degree / total_weight
-
     with repeated_join(arcs.where(F.col("src") != F.col("dst")), ["dst"]) as links:
-        for sweep in range(SWEEPS_PER_LEVEL):
-            # Neighbours that move at once may only swap places, so the halves take turns.
-            has_turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep // 2), "src"), 2) == sweep % 2
-            neighbours = links.join(vertices.select("src", "home").toDF("dst", "option"))
-            options = materialize(
-                neighbours.where(has_turn)
+        for towards_larger in SWEEPS_TOWARDS_LARGER:
+            options = (
+                links.join(vertices.select("src", "home").toDF("dst", "option"))
                 .select("src", "option", "weight")
                 .union(vertices.select("src", "home", F.lit(0.0)))
                 .groupBy("src", "option")
                 .agg(F.sum("weight").alias("pull"))
             )
-            volumes = vertices.groupBy("home").agg(F.sum("degree")).toDF("option", "volume")
-            weighed = spread_join(spread_join(options, volumes, ["option"]), vertices, ["src"])
-            vertices = state.save(
-                weighed.groupBy("src", "degree").agg(
-                    F.max(F.struct(gain, at_home, "option"))["option"].alias("home")
-                )
-            )
+            if not fits_broadcast(vertices):
+                options = stored_options.save(options)
+            vertices = state.save(_best_homes(vertices, options, total_weight, towards_larger))
     return vertices.select("src", "home").toDF("vertex", "leader")
 
 
+def _best_homes(
+    vertices: DataFrame, options: DataFrame, total_weight: float, towards_larger: bool
+) -> DataFrame:
+    """Move each vertex to its best option, if that lies in this sweep's direction."""
+    volumes = vertices.groupBy("home").agg(F.sum("degree")).toDF("option", "volume")
+    sized = spread_join(options, volumes, ["option"])
+    at_home, community = F.col("option") == F.col("home"), F.struct("volume", "option")
+    others_degree = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0.0)
+    gain = F.col("pull") - F.col("degree") * others_degree / total_weight
+    best = F.max(F.struct(gain, at_home, community.alias("community")))["community"]
+    home = F.max(F.when(at_home, community))
+    chosen = F.greatest(best, home) if towards_larger else F.least(best, home)
+    return (
+        spread_join(sized, vertices, ["src"], sample_from=options)
+        .groupBy("src", "degree")
+        .agg(chosen["option"].alias("home"))
+    )
+
+
 def _modularity(arcs: DataFrame, total_weight: float) -> float:
     """The modularity of a graph in which every vertex is a community and loops are inner edges."""
     inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0.0))

@@ -13,9 +13,10 @@ from tallychain.storage.scratch import LoopState, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with an edge to another, and the least vertex of its ``component``.
 
-    In every iteration each vertex merges into the member of its neighbourhood that drew the lowest
-    lot. That shrinks the graph by a constant factor whatever its shape, so even a long chain needs
-    few iterations, and each is cheaper than the one before.
+    In every iteration the vertices draw lots and each picks its lowest neighbour. It then takes the
+    name of its pick or its pick's pick, whichever is lower, and vertices of one name merge. A star
+    collapses at once and even a chain shrinks by a constant factor, so there are few iterations and
+    each is cheaper than the one before.
     """
     state = LoopState()
     links = state.save(undirected(edges))
@@ -48,10 +49,14 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("vertex"))
+    def lot(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), F.col(name).alias("vertex"))
 
-    lowest = F.min(F.least(lot("src"), lot("dst")))["vertex"]
-    return materialize(
-        both_ways(links).groupBy(F.col("src").alias("vertex")).agg(lowest.alias("leader"))
+    picks = materialize(
+        both_ways(links)
+        .groupBy(F.col("src").alias("vertex"))
+        .agg(F.min(lot("dst"))["vertex"].alias("pick"))
     )
+    leader = F.least(lot("pick"), lot("next_pick"))["vertex"]
+    onward = spread_join(picks, picks.toDF("pick", "next_pick"), ["pick"])
+    return materialize(onward.select("vertex", leader.alias("leader")))

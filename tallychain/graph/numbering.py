@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.joins import shuffle_partitions, spread_join
+from tallychain.operators.joins import spread_join
+from tallychain.operators.sizing import partitions_for
 from tallychain.storage.scratch import materialize
 
 _SERIAL_BITS = 56
@@ -36,10 +37,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Map both ends through the two columns of ``names``, dropping edges with an unknown end."""
+    renamed = edges
     for end in ("src", "dst"):
-        renamed = spread_join(edges, names.toDF(end, "_name"), [end])
-        edges = renamed.withColumn(end, F.col("_name")).select(*edges.columns)
-    return edges
+        named = spread_join(renamed, names.toDF(end, "_name"), [end], sample_from=edges)
+        renamed = named.withColumn(end, F.col("_name")).select(*edges.columns)
+    return renamed
 
 
 def number_vertices(edges: DataFrame, cyclic_only: bool = False) -> NumberedGraph:
@@ -56,7 +58,7 @@ def number_vertices(edges: DataFrame, cyclic_only: bool = False) -> NumberedGrap
     if cyclic_only:
         degrees = degrees.where(F.col("out_degree").between(1, F.col("degree") - 1))
     # Hash partitions in sorted order give a vertex the same serial when its task is retried.
-    ordered = degrees.repartition(shuffle_partitions(edges), "vertex").sortWithinPartitions("vertex")
+    ordered = degrees.repartition(partitions_for(edges), "vertex").sortWithinPartitions("vertex")
     degree_class = F.shiftleft(F.floor(F.log2("degree")), _SERIAL_BITS)
     vertices = materialize(
         ordered.select("vertex", (degree_class + F.monotonically_increasing_id()).alias("id"))

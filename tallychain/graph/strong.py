@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.graph.numbering import both_ways, number_vertices, rename_ends
-from tallychain.operators.joins import repeated_join, shuffle_partitions, spread_join
+from tallychain.operators.joins import repeated_join, spread_join
+from tallychain.operators.sizing import partitions_for
 from tallychain.storage.scratch import LoopState, materialize
 
 MAX_EDGES_PER_PART = 200_000
@@ -34,7 +35,7 @@ def strong_components(edges: DataFrame, max_part_edges: int = MAX_EDGES_PER_PART
         sizes = materialize(unsolved.groupBy("part").count())
         large_parts = sizes.where(F.col("count") > max_part_edges).select("part")
         small = spread_join(unsolved, large_parts, ["part"], "left_anti")
-        task_count = max(shuffle_partitions(edges), unsolved.count() // max_part_edges)
+        task_count = max(partitions_for(unsolved), unsolved.count() // max_part_edges)
         solved.append(_solve_small_parts(small, task_count))
         if large_parts.isEmpty():
             break

@@ -24,7 +24,8 @@ def three_cycle_counts(edges: DataFrame) -> DataFrame:
 
     paid_by_dst = higher_neighbours("src", "dst").toDF("dst", "paid_by_dst")
     paying_src = higher_neighbours("dst", "src").toDF("src", "paying_src")
-    listed = spread_join(spread_join(graph.edges, paid_by_dst, ["dst"]), paying_src, ["src"])
+    half_listed = spread_join(graph.edges, paid_by_dst, ["dst"])
+    listed = spread_join(half_listed, paying_src, ["src"], sample_from=graph.edges)
     return (
         listed.withColumn("top", F.explode(F.array_intersect("paid_by_dst", "paying_src")))
         .select(F.explode(F.array("src", "dst", "top")).alias("id"))

@@ -28,7 +28,7 @@ def upsert_transactions(spark: SparkSession, batches: Batches, output: str) -> D
 
     The most recently delivered line of a hash wins whole; ``first_loaded_at`` remembers the earliest.
     """
-    table = Table(spark, output, by_month=True)
+    table = Table(spark, output, partition_by=["month"])
     _apply_new(batches, table, _upsert_batch)
     return table.read()
 
@@ -77,10 +77,10 @@ def _upsert_batch(table: Table, lines: DataFrame, batch_id: str) -> None:
     places = arrivals.select("hash", "month")
     known = materialize(table.read_like(places).join(places, "hash", "left_semi"))
     months = months_in(places.union(known))
-    stored = table.read_like(arrivals, months)
-    changed = _current_rows(arrivals.unionByName(stored.join(known, "hash", "left_semi")))
-    unchanged = stored.join(known, "hash", "left_anti")
-    table.replace_months(changed.unionByName(unchanged), months, batch_id)
+    versions = arrivals.unionByName(table.read_like(arrivals, month=months))
+    updated = _current_rows(versions.join(known, "hash", "left_semi"))
+    new_or_unchanged = versions.join(known, "hash", "left_anti")
+    table.replace(updated.unionByName(new_or_unchanged), batch_id, month=months)
 
 
 def _current_rows(versions: DataFrame) -> DataFrame:

@@ -1,39 +1,52 @@
 """Typed copies of the raw exports, with the rejected lines kept aside.
 
 Parsing is the main cost of most analyses. A staged table pays it once, and its readers skip the
-columns and months that they do not need.
+columns and months that they do not need. Staging again replaces the earlier output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallychain.functions.dates import utc_month
 from tallychain.functions.text import is_canonical_address, url_host
+from tallychain.operators.ranking import first_per_key
 from tallychain.sources.catalog import CATALOG_COLUMNS, classify_contract_lines
 from tallychain.sources.layouts import BLOCKS, SCAMS, TRANSACTIONS
-from tallychain.sources.lines import classify_lines
+from tallychain.sources.lines import VALID, classify_lines
 from tallychain.sources.quarantine import accepted_rows, rejected_lines, without_valid_text
-from tallychain.sources.views import latest
-from tallychain.storage.scratch import materialize, scratch_scope
+from tallychain.sources.views import newest_first
 from tallychain.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Staged:
-    """The typed ``table`` and the ``quarantine`` of ``line_id``, raw ``line`` and ``reason``."""
+    """A staged export.
+
+    Typed rows and rejected lines are saved by one write into separate ``outcome`` folders, so the
+    export is read once and the two can never come from different runs.
+    """
 
     table: Table
-    quarantine: Table
+
+    def rows(self, **partitions: Collection[str]) -> DataFrame:
+        """The typed rows. For transactions, ``month={"2018-01"}`` reads that month alone."""
+        return accepted_rows(self.table.read(outcome={VALID}, **partitions))
+
+    def quarantine(self) -> DataFrame:
+        """The ``line_id``, raw ``line`` and ``reason`` of every rejected line."""
+        return rejected_lines(self.table.read())
 
 
 def stage_transactions(lines: DataFrame, output: str) -> Staged:
     """Stage the valid transaction lines, without their call data, laid out by month."""
-    typed = classify_lines(lines, TRANSACTIONS).withColumn("month", utc_month("block_timestamp"))
-    return _stage(typed.drop("input"), output, by_month=True)
+    typed = classify_lines(lines, TRANSACTIONS).drop("input")
+    month = F.when(F.col("outcome") == VALID, utc_month("block_timestamp"))
+    return _stage(typed.withColumn("month", month), output, "month")
 
 
 def stage_blocks(lines: DataFrame, output: str) -> Staged:
@@ -43,42 +56,32 @@ def stage_blocks(lines: DataFrame, output: str) -> Staged:
 
 
 def stage_contract_catalog(lines: DataFrame, output: str) -> Staged:
-    """Stage each contract's latest line, read with quotes honoured."""
-    return _stage(
-        classify_contract_lines(lines),
-        output,
-        finish=lambda valid: latest(valid, key="address").select(*CATALOG_COLUMNS),
-    )
+    """Stage each contract's latest valid line, read with quotes honoured."""
+    # Every rejected line is a key of its own, so only valid ones supersede each other.
+    own_key = F.when(F.col("outcome") != VALID, F.col("line_id"))
+    classified = without_valid_text(classify_contract_lines(lines)).withColumn("own_key", own_key)
+    current = first_per_key(classified, ["address", "own_key"], newest_first())
+    return _stage(current.select(*CATALOG_COLUMNS, "line", "outcome"), output)
 
 
 def stage_scam_reports(lines: DataFrame, output: str) -> Staged:
     """Stage the valid scam lines with their URL's host and a flag for well-written addresses."""
-    return _stage(
-        classify_lines(lines, SCAMS),
-        output,
-        finish=lambda valid: valid.select(
-            "line_id",
-            "scam_id",
-            "url",
-            url_host("url").alias("host"),
-            "category",
-            "address",
-            "status",
-            is_canonical_address("address").alias("address_ok"),
-        ),
+    typed = classify_lines(lines, SCAMS).select(
+        "line_id",
+        "scam_id",
+        "url",
+        url_host("url").alias("host"),
+        "category",
+        "address",
+        "status",
+        is_canonical_address("address").alias("address_ok"),
+        "line",
+        "outcome",
     )
+    return _stage(typed, output)
 
 
-def _stage(
-    classified: DataFrame,
-    output: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda valid: valid,
-    by_month: bool = False,
-) -> Staged:
-    spark = classified.sparkSession
-    staged = Staged(Table(spark, f"{output}/table", by_month), Table(spark, f"{output}/quarantine"))
-    with scratch_scope(spark):
-        parsed = materialize(without_valid_text(classified))
-        staged.quarantine.replace(rejected_lines(parsed))
-        staged.table.replace(finish(accepted_rows(parsed)))
-    return staged
+def _stage(classified: DataFrame, output: str, *partition_by: str) -> Staged:
+    table = Table(classified.sparkSession, output, ["outcome", *partition_by])
+    table.replace(without_valid_text(classified))
+    return Staged(table)

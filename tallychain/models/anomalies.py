@@ -43,9 +43,10 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
             F.log("gas_price").alias("price"),
         )
     )
+    # One row per calendar day.
     going_prices = materialize(stored.groupBy("day").agg(F.avg("price").alias("going_price")))
-    measured = materialize(
-        spread_join(stored, going_prices, ["day"])
+    measured = (
+        stored.join(F.broadcast(going_prices), "day")
         .withColumn("premium", F.col("price") - F.col("going_price"))
         .drop("going_price")
     )
@@ -56,10 +57,9 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
 
     scored = measured
     for peers, names in COMPARISONS.items():
-        moments = measured.groupBy(peers).agg(
-            *(_moments(measure).alias(name) for measure, name in names.items())
-        )
-        scored = spread_join(scored, moments, [peers]).withColumns(
+        sums = (_moments(measure).alias(name) for measure, name in names.items())
+        moments = materialize(measured.groupBy(peers).agg(*sums))
+        scored = spread_join(scored, moments, [peers], sample_from=stored).withColumns(
             {
                 name: _z_score(F.col(measure), F.col(name), *ledger_wide[measure])
                 for measure, name in names.items()

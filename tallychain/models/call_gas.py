@@ -50,7 +50,7 @@ def estimate_call_gas(transactions: DataFrame, catalog: DataFrame) -> ModelResul
             .agg((F.sum(log_gas - F.col("estimate")) / (F.count("*") + half_belief)).alias("effect"))
         )
         estimated = (
-            spread_join(estimated, materialize(effects), keys, "left")
+            spread_join(estimated, materialize(effects), keys, "left", sample_from=calls)
             .withColumn("estimate", F.col("estimate") + or_zero("effect"))
             .drop("effect")
         )

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.joins import shuffle_partitions
+from tallychain.operators.sizing import partitions_for
 
 logger = logging.getLogger(__name__)
 
@@ -37,4 +37,4 @@ def is_held_out(key: str) -> Column:
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """The rows arranged by a unique key, so that a seeded learner always fits the same model."""
-    return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key)
+    return rows.repartition(partitions_for(rows), key).sortWithinPartitions(key)

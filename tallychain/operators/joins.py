@@ -1,4 +1,10 @@
-"""Joins in which a few keys may hold a large share of one side's rows."""
+"""Joins in which a few keys may hold a large share of one side's rows.
+
+The skewed side is called the facts. The other, the lookup, has few rows per key. A lookup within
+the session's broadcast limit is broadcast. Otherwise the hot keys are found in a sample of the
+facts and salted: their rows are dealt into as many lanes as their share of the shuffle partitions,
+and only their lookup rows are copied to every lane.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallychain.operators.sizing import fits_broadcast, partitions_for, shuffle_partitions
 from tallychain.storage.scratch import materialize
 
 _HOT_KEY_SAMPLE = 0.01
@@ -16,20 +23,24 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def spread_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``facts.join(lookup, on, how)``, with no hot key of ``facts`` left to one task.
+    """The rows of ``facts.join(lookup, on, how)``, with no hot key left to one task.
 
-    ``lookup`` must have few rows per key. If it is too large to broadcast, ``facts`` is read once
-    more to find its hot keys, so costly facts should be stored first.
+    Sampling reads the facts once more. If they are costly, store them first, or name a stored table
+    with the same keys as ``sample_from``.
     """
-    return SpreadFacts(facts, on).join(lookup, how)
+    return SpreadFacts(facts, on, sample_from).join(lookup, how)
 
 
 @contextmanager
 def repeated_join(facts: DataFrame, on: Sequence[str]) -> Iterator[SpreadFacts]:
     """Stored facts that a loop joins to many lookups. They are shuffled once, not every time."""
-    spread = SpreadFacts(facts, on, keep_shuffled=True)
+    spread = _KeptFacts(facts, on)
     try:
         yield spread
     finally:
@@ -37,18 +48,14 @@ def repeated_join(facts: DataFrame, on: Sequence[str]) -> Iterator[SpreadFacts]:
 
 
 class SpreadFacts:
-    """The skewed side of a join.
-
-    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of each hot key
-    are dealt into as many lanes as its share of the shuffle partitions, and only the lookup rows of
-    those keys are copied to every lane.
-    """
+    """The skewed side of a join."""
 
-    def __init__(self, facts: DataFrame, on: Sequence[str], keep_shuffled: bool = False) -> None:
+    def __init__(
+        self, facts: DataFrame, on: Sequence[str], sample_from: DataFrame | None = None
+    ) -> None:
         self._facts = facts
         self._on = list(on)
-        self._keep_shuffled = keep_shuffled
-        self._cached: DataFrame | None = None
+        self._sample_from = facts if sample_from is None else sample_from
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if how not in _JOIN_TYPES:
@@ -56,7 +63,7 @@ class SpreadFacts:
         if fits_broadcast(lookup):
             return self._facts.join(F.broadcast(lookup), self._on, how)
         if self._hot_keys is None:
-            return self._shuffled(self._facts, self._on).join(lookup, self._on, how)
+            return self._arranged(self._facts, self._on).join(lookup, self._on, how)
 
         hot_keys, lanes = F.broadcast(self._hot_keys), F.coalesce("_lanes", F.lit(1))
         # A hash of the row, unlike a random number, picks the same lane when a task is retried.
@@ -67,52 +74,34 @@ class SpreadFacts:
             *lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
         )
         on_lane = [*self._on, "_lane"]
-        return self._shuffled(dealt, on_lane).join(copied, on_lane, how).drop("_lane")
-
-    def release(self) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
+        return self._arranged(dealt, on_lane).join(copied, on_lane, how).drop("_lane")
 
-    def _shuffled(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-        if not self._keep_shuffled:
-            return facts
-        if self._cached is None:
-            # A cache keeps its partitioning, and a lost block is rebuilt from the stored facts.
-            partitioned = facts.repartition(shuffle_partitions(facts), *on)
-            self._cached = partitioned.sortWithinPartitions(*on).persist()
-        return self._cached
+    def _arranged(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The facts as they enter a shuffled join."""
+        return facts
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        """Keys with more than one partition's share of the rows: fewer than there are partitions."""
-        if fits_one_task(self._facts):
+        """The keys with more than one partition's share, so fewer than there are partitions."""
+        if fits_broadcast(self._sample_from):
             return None
-        counts = self._facts.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*self._on).count()
+        counts = self._sample_from.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*self._on).count()
         share = F.col("count") / counts.select(F.sum("count")).scalar()
-        lanes = F.ceil(share * shuffle_partitions(self._facts)).alias("_lanes")
+        lanes = F.ceil(share * shuffle_partitions(counts)).alias("_lanes")
         hot_keys = materialize(counts.select(*self._on, lanes).where(F.col("_lanes") > 1))
         return None if hot_keys.isEmpty() else hot_keys
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _planned_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.files.maxPartitionBytes``."""
-    return _planned_bytes(rows) <= _sql_settings(rows).filesMaxPartitionBytes()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle starts with in the session of ``rows``."""
-    return _sql_settings(rows).numShufflePartitions()
-
-
-def _planned_bytes(rows: DataFrame) -> int:
-    """The planner's size for the rows: that of the files below them, scaled by the columns kept."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+class _KeptFacts(SpreadFacts):
+    _cached: DataFrame | None = None
 
+    def _arranged(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        if self._cached is None:
+            # A cache keeps its partitioning, and a lost block is rebuilt from the stored facts.
+            partitioned = facts.repartition(partitions_for(self._facts), *on)
+            self._cached = partitioned.sortWithinPartitions(*on).persist()
+        return self._cached
 
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    def release(self) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()

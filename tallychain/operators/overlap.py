@@ -13,7 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallychain.operators.joins import shuffle_partitions, spread_join
+from tallychain.operators.joins import spread_join
+from tallychain.operators.sizing import shuffle_partitions
 from tallychain.storage.scratch import materialize
 
 # The holders of one item are compared in tiles of about this many a side, each in its own task.
@@ -131,7 +132,8 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _with_both_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Add the columns of ``owners`` for both sides of a pair, suffixed ``_a`` and ``_b``."""
+    joined = pairs
     for side in "ab":
         renamed = owners.toDF(*(f"{name}_{side}" for name in owners.columns))
-        pairs = spread_join(pairs, renamed, [f"owner_{side}"])
-    return pairs
+        joined = spread_join(joined, renamed, [f"owner_{side}"], sample_from=pairs)
+    return joined

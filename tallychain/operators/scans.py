@@ -128,5 +128,5 @@ def with_shared_ranks(rows: DataFrame, **measures: str) -> DataFrame:
         ranks = scan(ties, [], [F.desc(measure)], _through=running(F.sum, "_ties")).select(
             measure, (F.col("_through") - F.col("_ties") + 1).alias(name)
         )
-        ranked = spread_join(ranked, ranks, [measure])
+        ranked = spread_join(ranked, ranks, [measure], sample_from=rows)
     return ranked

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from tallychain.plans.network import as_edges
 from tallychain.sources.views import scam_addresses, transfer_legs
 from tallychain.storage.scratch import LoopState, materialize
 
+logger = logging.getLogger(__name__)
+
 # Taint that has been diluted by more than exp(-_DILUTION_SPAN) counts as gone.
 _DILUTION_SPAN = 200.0
 
@@ -30,7 +33,7 @@ def scam_fund_tracing(transfers: DataFrame, scams: DataFrame, max_hops: int = 5)
 
 
 def scam_taint_shares(
-    transfers: DataFrame, scams: DataFrame, tolerance: float = 0.001, max_hops: int = 30
+    transfers: DataFrame, scams: DataFrame, tolerance: float = 0.01, max_hops: int = 30
 ) -> DataFrame:
     """How much of what each address received, and of what it still holds, stems from scams.
 
@@ -40,7 +43,7 @@ def scam_taint_shares(
     known funds is clean. So taint never flows back to an earlier day, and only scams create it.
 
     Each iteration moves the taint one hop on. The walk ends when less than ``tolerance`` of what the
-    scams sent is still moving, or after ``max_hops``, so the shares are tight lower bounds.
+    scams sent is still moving, or after ``max_hops``, so the shares are lower bounds.
     """
     flows = materialize(
         transfers.groupBy("from_address", "to_address", utc_day("block_timestamp").alias("day")).agg(
@@ -60,7 +63,9 @@ def scam_taint_shares(
             )
             shares = _mix(pools.join(tainted, ["address", "day"], "left"))
             moved.append(tainted.select(or_zero(F.sum("tainted"))).first()[0])
-            if moved[-1] - moved[-2] <= tolerance * moved[1]:
+            still_moving = (moved[-1] - moved[-2]) / (moved[1] or 1.0)
+            logger.info("taint after hop %d: %.4f still moving", len(moved) - 1, still_moving)
+            if still_moving <= tolerance:
                 break
 
     balance = as_double(F.max_by("balance", "day"))

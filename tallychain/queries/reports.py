@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallychain.jobs import charts, extracts
@@ -10,7 +12,7 @@ from tallychain.plans import activity, gas, mining, rankings, scam_value, series
 from tallychain.sources.ledger import Ledger
 from tallychain.sources.replay import restore_export
 from tallychain.sources.saved_series import series_points
-from tallychain.storage.scratch import scratch_folder
+from tallychain.storage.scratch import scratch_folder, scratch_scope
 
 _ARCHIVED_AS = {
     "transactions": "transaction_lines",
@@ -101,36 +103,31 @@ def contract_totals(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the monthly count and mean value from the text export."""
     ledger = Ledger(spark, folder)
-    exports = _restored(ledger, "transactions")
-    return charts.run_monthly_activity(spark, exports, _output(spark))
+    return _run_on_exports(charts.run_monthly_activity, ledger, "transactions")
 
 
 def top_contracts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the ten best-paid contracts from the text exports."""
     ledger = Ledger(spark, folder)
-    exports = _restored(ledger, "transactions", "contracts")
-    return charts.run_top_contracts(spark, exports, _output(spark))
+    return _run_on_exports(charts.run_top_contracts, ledger, "transactions", "contracts")
 
 
 def top_miners_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the ten largest miners from the text export."""
     ledger = Ledger(spark, folder)
-    exports = _restored(ledger, "blocks")
-    return charts.run_top_miners(spark, exports, _output(spark))
+    return _run_on_exports(charts.run_top_miners, ledger, "blocks")
 
 
 def gas_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the monthly gas price and contract gas from the text exports."""
     ledger = Ledger(spark, folder)
-    exports = _restored(ledger, "transactions", "contracts")
-    return charts.run_gas_trends(spark, exports, _output(spark))
+    return _run_on_exports(charts.run_gas_trends, ledger, "transactions", "contracts")
 
 
 def scam_value_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the value sent to scams, by month and category and by scam, from the text exports."""
     ledger = Ledger(spark, folder)
-    exports = _restored(ledger, "transactions", "scams")
-    return charts.run_scam_value(spark, exports, _output(spark))
+    return _run_on_exports(charts.run_scam_value, ledger, "transactions", "scams")
 
 
 def monthly_series_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +139,7 @@ def monthly_series_job(spark: SparkSession, folder: str) -> DataFrame:
 def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     """Save all eight reports from the four text exports and summarise what reads back."""
     ledger = Ledger(spark, folder)
-    exports = _restored(ledger, *_ARCHIVED_AS)
-    return run_reports(spark, exports, _output(spark))
+    return _run_on_exports(run_reports, ledger, *_ARCHIVED_AS)
 
 
 def recipient_totals_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +148,25 @@ def recipient_totals_export(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.export_recipient_totals(ledger.transactions, _output(spark))
 
 
-def _restored(ledger: Ledger, *names: str) -> Exports:
-    return Exports(**{name: restore_export(ledger.table(_ARCHIVED_AS[name])) for name in names})
+def monthly_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the monthly count and mean arrays, then load their files back as typed series."""
+
+    def save_and_reload(spark: SparkSession, exports: Exports, output: str) -> DataFrame:
+        charts.run_monthly_activity(spark, exports, output, run_id="archive")
+        return charts.load_monthly_series(spark, output).drop("file_id", "run_id")
+
+    ledger = Ledger(spark, folder)
+    return _run_on_exports(save_and_reload, ledger, "transactions")
+
+
+def _run_on_exports(
+    job: Callable[[SparkSession, Exports, str], DataFrame], ledger: Ledger, *names: str
+) -> DataFrame:
+    """Run a job on the named text exports, restored from the archive for as long as it takes."""
+    output = _output(ledger.spark)
+    with scratch_scope(ledger.spark):
+        paths = {name: restore_export(ledger.table(_ARCHIVED_AS[name])) for name in names}
+        return job(ledger.spark, Exports(**paths), output)
 
 
 def _output(spark: SparkSession) -> str:

@@ -23,27 +23,27 @@ def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the transactions by month and read the table back."""
     ledger = Ledger(spark, folder)
     staged = staging.stage_transactions(ledger.table("transaction_lines"), _output(spark))
-    return staged.table.read().drop("loaded_at")
+    return staged.rows().drop("loaded_at")
 
 
 def stage_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the blocks and read the table back."""
     ledger = Ledger(spark, folder)
     staged = staging.stage_blocks(ledger.table("block_lines"), _output(spark))
-    return staged.table.read().drop("loaded_at", "month")
+    return staged.rows().drop("loaded_at", "month")
 
 
 def stage_contract_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the contract catalog, with quotes honoured, and read it back."""
     ledger = Ledger(spark, folder)
     staged = staging.stage_contract_catalog(ledger.table("contract_lines"), _output(spark))
-    return staged.table.read().drop("code_hash")
+    return staged.rows().drop("code_hash")
 
 
 def stage_scam_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the scam list and read the table back."""
     ledger = Ledger(spark, folder)
-    return staging.stage_scam_reports(ledger.table("scam_lines"), _output(spark)).table.read()
+    return staging.stage_scam_reports(ledger.table("scam_lines"), _output(spark)).rows()
 
 
 def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The Spark settings that the command line starts with.
 
-Library functions never create or reconfigure a session, and their results depend on none of
-these settings. Applications that own their session may copy the ones they like.
+Library functions work in the caller's session, and their results depend on none of these
+settings. Applications that own their session may copy the ones they like.
 """
 
 from __future__ import annotations

@@ -1,48 +1,61 @@
-"""The folder in which deliveries of export lines arrive for the streaming jobs."""
+"""The folder in which deliveries of export lines arrive."""
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallychain.sources.ledger import DELIVERED_LINES
-from tallychain.storage.location import Location, OwnFolder
+from tallychain.storage.location import Location, OwnFolder, checked_name
 
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
 
 
 def is_closing_notice() -> Column:
     """Whether a row is the notice of :meth:`Inbox.close` and not a line of the export."""
-    return F.col("loaded_at") == F.expr(_END_OF_TIME)
+    return (F.col("loaded_at") == F.expr(_END_OF_TIME)) & F.col("line").eqNullSafe("")
 
 
 class Inbox:
     """A folder with one subfolder of Parquet files (``line_id, loaded_at, line``) per delivery.
 
-    A delivery is moved in whole, so a stream never sees its later lines before its earlier ones.
+    The streaming jobs watch it, the merge jobs take its deliveries as batches, and inside an archive
+    it is a line table. A delivery is moved in whole, so nobody sees its later lines first.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str = DELIVERED_LINES) -> None:
         self.spark = spark
+        self._schema = schema
         self._location = Location(spark, path)
         self._location.make_folder()
 
     def stream(self) -> DataFrame:
-        """The arriving lines as a streaming DataFrame."""
-        reader = self.spark.readStream.schema(DELIVERED_LINES)
+        """The arriving rows as a streaming DataFrame."""
+        reader = self.spark.readStream.schema(self._schema)
         return reader.parquet(self._location.uri, recursiveFileLookup=True)
 
-    def deliver(self, lines: DataFrame) -> None:
-        """Add the lines as one delivery."""
+    def read(self, delivery: str | None = None) -> DataFrame:
+        """The rows of one delivery, or of all so far."""
+        folder = self._location if delivery is None else self._location / delivery
+        return self.spark.read.schema(self._schema).parquet(folder.uri, recursiveFileLookup=True)
+
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries so far, in ascending order."""
+        return self._location.names()
+
+    def batches(self) -> dict[str, DataFrame]:
+        """The deliveries so far by name, as the merge jobs take them."""
+        return {delivery: self.read(delivery) for delivery in self.deliveries()}
+
+    def deliver(self, rows: DataFrame, delivery: str) -> None:
+        """Add the rows as a delivery with a new name."""
         draft = OwnFolder.under(self._location, "_draft")
-        lines.select("line_id", "loaded_at", "line").write.parquet(draft.uri)
-        self.accept(draft)
+        rows.write.parquet(draft.uri)
+        self.accept(draft, delivery)
 
-    def accept(self, folder: Location) -> None:
+    def accept(self, folder: Location, delivery: str) -> None:
         """Move an already written delivery in."""
-        folder.move_to(self._location / f"delivery-{uuid4().hex}")
+        folder.move_to(self._location / checked_name(delivery))
 
     def close(self) -> None:
         """Announce that nothing more will arrive, so that streams stop waiting for it.
@@ -50,10 +63,9 @@ class Inbox:
         The notice is a blank line dated at the end of time: no job counts it as a transaction or
         block, but it moves every watermark on ``loaded_at`` past all real lines.
         """
-        self.deliver(
-            self.spark.range(1, numPartitions=1).select(
-                F.lit(-1).cast("long").alias("line_id"),
-                F.expr(_END_OF_TIME).alias("loaded_at"),
-                F.lit("").alias("line"),
-            )
+        notice = self.spark.range(-1, 0, numPartitions=1).select(
+            F.col("id").alias("line_id"),
+            F.expr(_END_OF_TIME).alias("loaded_at"),
+            F.lit("").alias("line"),
         )
+        self.deliver(notice, "closed")

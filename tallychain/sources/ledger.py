@@ -38,10 +38,14 @@ class Ledger:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a raw table lies: one Parquet file, or a folder with any number of them."""
+        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A raw table, as archived."""
-        path = f"{str(self.folder).rstrip('/')}/{name}.parquet"
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        reader = self.spark.read.schema(SCHEMAS[name])
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
 
     @property
     def transactions(self) -> DataFrame:

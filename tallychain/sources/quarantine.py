@@ -21,5 +21,4 @@ def accepted_rows(classified: DataFrame) -> DataFrame:
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The ``line_id``, raw ``line`` and ``reason`` of all other lines."""
     rejected = classified.where(F.col("outcome") != VALID)
-    # A few rejects from every task would otherwise be saved as that many tiny files.
-    return rejected.select("line_id", "line", F.col("outcome").alias("reason")).hint("rebalance")
+    return rejected.select("line_id", "line", F.col("outcome").alias("reason"))

@@ -49,7 +49,7 @@ def redeliver(
         for folder, inbox in zip(waiting, inboxes, strict=True):
             delivery = folder / f"period={number}"
             if delivery.exists():
-                inbox.accept(delivery)
+                inbox.accept(delivery, f"period-{number}")
         yield count - number - 1
 
 

@@ -10,10 +10,14 @@ from tallychain.operators.ranking import first_per_key
 LEDGER_ORDER = ("block_timestamp", "block_number", "transaction_index", "hash")
 
 
+def newest_first() -> list[Column]:
+    """The order in which a later delivery, then a later line, comes first."""
+    return [F.desc("loaded_at"), F.desc("line_id")]
+
+
 def latest(rows: DataFrame, key: str = "hash") -> DataFrame:
     """The most recently delivered row of each non-empty key: repeats and corrections resolved."""
-    newest_first = [F.desc("loaded_at"), F.desc("line_id")]
-    return first_per_key(rows.where(F.col(key) != ""), [key], newest_first)
+    return first_per_key(rows.where(F.col(key) != ""), [key], newest_first())
 
 
 def transfers(transactions: DataFrame) -> DataFrame:

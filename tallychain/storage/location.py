@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -9,6 +10,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def checked_name(name: str) -> str:
+    """A caller's name for a run or a delivery, if it is safe to use as one visible folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"{name!r} must be letters and digits, with '.', '_' or '-' after the first")
+    return name
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, given as a local path or a URI such as ``hdfs://`` or ``s3a://``."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallychain.functions import ColumnOrName
 from tallychain.operators.ranking import first_rows
-from tallychain.storage.location import Location, OwnFolder
+from tallychain.storage.location import Location, OwnFolder, checked_name
 
 FORMATS = ("json", "csv", "parquet")
 
@@ -40,9 +39,7 @@ class RunFolder:
 
     def __init__(self, spark: SparkSession, output: str, run_id: str | None = None) -> None:
         self.spark = spark
-        self.run_id = default_run_id() if run_id is None else run_id
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.run_id):
-            raise ValueError(f"a run id is letters, digits, '.', '_' and '-', not {self.run_id!r}")
+        self.run_id = default_run_id() if run_id is None else checked_name(run_id)
         self.location = Location(spark, output) / self.run_id
 
     def is_finished(self, name: str, file_format: str = "parquet") -> bool:

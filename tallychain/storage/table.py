@@ -13,7 +13,7 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -32,50 +32,48 @@ class _Manifest:
 
 
 class Table:
-    """A stored table, optionally laid out by its ``month`` column.
+    """A stored table with a folder per value of the ``partition_by`` columns.
 
     A write that names a batch happens once: offering the same batch id again changes nothing.
+    Keywords such as ``month={"2018-01"}`` narrow a read or a replacement to some partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_month: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self._data = Location(spark, path) / "data"
         self._manifests = Location(spark, path) / "manifests"
-        self._by_month = by_month
+        self._partition_by = list(partition_by)
 
-    def version(self) -> int:
-        """How many writes the table has had."""
-        names = self._manifests.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+    def exists(self) -> bool:
+        return bool(self._manifests.names())
 
     def applied_batches(self) -> list[str]:
         return self._manifest().batches
 
-    def read(self, months: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows now or at a ``version``. With ``months``, no other month's folder is listed."""
-        manifest = self._manifest(version)
+    def read(self, **partitions: Collection[str]) -> DataFrame:
+        """The current rows. Folders of partitions that were not asked for are not even listed."""
+        manifest = self._manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no manifest in {self._manifests.uri}")
         schema = StructType.fromJson(manifest.schema)
-        folders = [name for name in manifest.folders if months is None or _month(name) in months]
-        if not folders:
+        paths = [(self._data / name).uri for name in manifest.folders if _is_in(name, partitions)]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
-        return reader.parquet(*((self._data / name).uri for name in folders)).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def read_like(self, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
+    def read_like(self, rows: DataFrame, **partitions: Collection[str]) -> DataFrame:
         """The current rows in the columns of ``rows``; none before the first write."""
-        return self.read(months).select(*rows.columns) if self.version() else rows.limit(0)
+        return self.read(**partitions).select(*rows.columns) if self.exists() else rows.limit(0)
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         self._commit(rows, batch_id, keep=lambda folder: True)
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        self._commit(rows, batch_id, keep=lambda folder: False)
-
-    def replace_months(self, rows: DataFrame, months: Collection[str], batch_id: str) -> None:
-        """Swap the given months for ``rows`` and leave the files of all others as they are."""
-        self._commit(rows, batch_id, keep=lambda folder: _month(folder) not in months)
+    def replace(
+        self, rows: DataFrame, batch_id: str | None = None, **partitions: Collection[str]
+    ) -> None:
+        """Swap the table, or just the given partitions of it, for ``rows``."""
+        self._commit(rows, batch_id, keep=lambda folder: not _is_in(folder, partitions))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are no longer part of the table, for a retention job to expire."""
@@ -93,31 +91,27 @@ class Table:
             folders=[*filter(keep, before.folders), *self._write(rows)],
             batches=before.batches if batch_id is None else [*before.batches, batch_id],
         )
-        self._manifest_file(after.version).publish_text(json.dumps(asdict(after)))
+        (self._manifests / f"{after.version:010d}.json").publish_text(json.dumps(asdict(after)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        if self._by_month:
-            # Rebalancing merges small months into few files and splits a large one over many tasks.
-            writer = rows.hint("rebalance", "month").write.partitionBy("month")
-        else:
-            writer = rows.write
-        writer.parquet((self._data / write).uri)
+        if self._partition_by:
+            # This gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        rows.write.partitionBy(*self._partition_by).parquet((self._data / write).uri)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self._by_month:
-            return [write]
-        return [f"{write}/{month}" for month in (self._data / write).names()]
+        folders = [write]
+        for _ in self._partition_by:
+            folders = [f"{up}/{name}" for up in folders for name in (self._data / up).names()]
+        return folders
 
-    def _manifest(self, version: int | None = None) -> _Manifest:
-        version = self.version() if version is None else version
-        if version == 0:
+    def _manifest(self) -> _Manifest:
+        names = self._manifests.names()
+        if not names:
             return _Manifest()
-        return _Manifest(**json.loads(self._manifest_file(version).read_text()))
-
-    def _manifest_file(self, version: int) -> Location:
-        return self._manifests / f"{version:010d}.json"
+        return _Manifest(**json.loads((self._manifests / names[-1]).read_text()))
 
 
 def months_in(rows: DataFrame) -> set[str]:
@@ -125,5 +119,6 @@ def months_in(rows: DataFrame) -> set[str]:
     return {row.month for row in rows.select("month").distinct().collect()}
 
 
-def _month(folder: str) -> str:
-    return folder.rpartition("/month=")[2]
+def _is_in(folder: str, partitions: Mapping[str, Collection[str]]) -> bool:
+    values = dict(level.split("=", 1) for level in folder.split("/"))
+    return all(values[column] in wanted for column, wanted in partitions.items())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.dates import MICROS_PER_SECOND, SECONDS_PER_WEEK, epoch_micros
 from tallychain.operators.ranking import first_per_key
+from tallychain.operators.sizing import fits_broadcast
 from tallychain.storage.table import Table
 
 ARRIVAL_ORDER = ("loaded_at", "line_id")
@@ -33,6 +34,8 @@ def append_first_arrivals(table: Table, rows: DataFrame, keys: Sequence[str], ba
     """
     keys = list(keys)
     offered = rows.select(*keys)
-    known = table.read_like(offered).join(offered.distinct(), keys, "left_semi")
+    known = table.read_like(offered)
+    if fits_broadcast(offered):
+        known = known.join(F.broadcast(offered), keys, "left_semi")
     first = first_per_key(rows, keys, ARRIVAL_ORDER).drop("loaded_at")
     table.append(first.join(known, keys, "left_anti"), batch_id)

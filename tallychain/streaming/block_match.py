@@ -23,6 +23,8 @@ class BlockTransactionMatch(StreamJob):
     hash does not fill a single state partition. The number must not change between restarts.
     """
 
+    waits_for_close = True
+
     def __init__(self, spark: SparkSession, folder: str, lanes: int = 8) -> None:
         super().__init__(spark, folder)
         self._lanes = lanes

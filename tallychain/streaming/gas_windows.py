@@ -26,7 +26,7 @@ class GasPriceWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.windows = self._table("windows", by_month=True)
+        self.windows = self._table("windows", "month")
         self.late = self._table("late")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
@@ -39,9 +39,9 @@ class GasPriceWindows(StreamJob):
 
     def _revise(self, revised: DataFrame, batch_id: str) -> None:
         months = months_in(revised)
-        stored = self.windows.read_like(revised, months)
+        stored = self.windows.read_like(revised, month=months)
         unchanged = stored.join(revised, ["start_time", "lead"], "left_anti")
-        self.windows.replace_months(revised.unionByName(unchanged), months, batch_id)
+        self.windows.replace(revised.unionByName(unchanged), batch_id, month=months)
 
     def result(self) -> DataFrame:
         return (

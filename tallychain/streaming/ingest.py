@@ -23,7 +23,7 @@ class TransactionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.transactions = self._table("transactions", by_month=True)
+        self.transactions = self._table("transactions", "month")
         self.quarantine = self._table("quarantine")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
@@ -45,7 +45,8 @@ class TransactionIngest(StreamJob):
         return {"transactions": self._each_batch(without_valid_text(classified), self._append)}
 
     def _append(self, classified: DataFrame, batch_id: str) -> None:
-        self.quarantine.append(rejected_lines(classified), batch_id)
+        # A few rejects from every task would otherwise be saved as that many tiny files.
+        self.quarantine.append(rejected_lines(classified).hint("rebalance"), batch_id)
         append_first_arrivals(self.transactions, accepted_rows(classified), ["hash"], batch_id)
 
     def result(self) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallychain.operators.sizing import partitions_for
 from tallychain.sources.inbox import Inbox
 from tallychain.sources.replay import BATCH_COUNT, redeliver
 from tallychain.storage.scratch import materialize, scratch_folder, scratch_scope
@@ -17,6 +19,9 @@ from tallychain.storage.table import Table
 class StreamJob(ABC):
     """A job that reads streams of ``line_id, loaded_at, line`` and keeps tables in ``folder``."""
 
+    # Whether the job holds rows back until its inboxes are closed.
+    waits_for_close = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -29,22 +34,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of its last finished batch."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Run a batch every ``interval``, or without one, process what has arrived and stop."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Run a batch every ``interval``, or without one, process what has arrived and stop.
+
+        ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes the number at
+        a job's first start, and every partition costs a few files per batch.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(*streams).items()
-        ]
-
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process what has arrived since the last run, and wait until that is done."""
-        queries = self.start(*streams)
+        checkpoints = f"{self.folder}/checkpoints"
+        with _shuffle_partitions(self.spark, state_partitions):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers(*streams).items()
+            ]
+
+    def run(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> None:
+        """:meth:`start` and wait. If one of the job's queries fails, the others are stopped."""
+        running = self.start(*streams, interval=interval, state_partitions=state_partitions)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
     def replay(self, *tables: DataFrame, deliveries: int = BATCH_COUNT) -> DataFrame:
@@ -53,14 +68,14 @@ class StreamJob(ABC):
             inboxes = [Inbox(self.spark, scratch_folder(self.spark, "inbox").uri) for _ in tables]
             streams = [inbox.stream() for inbox in inboxes]
             for still_to_come in redeliver(tables, inboxes, deliveries):
-                if not still_to_come:
+                if self.waits_for_close and not still_to_come:
                     for inbox in inboxes:
                         inbox.close()
-                self.catch_up(*streams)
+                self.run(*streams, state_partitions=partitions_for(tables[0]))
         return self.result()
 
-    def _table(self, name: str, by_month: bool = False) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", by_month)
+    def _table(self, name: str, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
     def _each_batch(
         self, rows: DataFrame, save: Callable[[DataFrame, str], None], mode: str = "append"
@@ -76,3 +91,15 @@ class StreamJob(ABC):
                 save(materialize(batch, reader=self.spark), f"batch-{number}")
 
         return rows.writeStream.outputMode(mode).foreachBatch(handle)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the change need not outlast that."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -10,7 +10,6 @@ from tallychain.functions.amounts import as_double
 from tallychain.functions.dates import whole_epoch_seconds
 from tallychain.operators.sessions import merge_spans
 from tallychain.sources.lines import parse_transactions
-from tallychain.storage.scratch import materialize
 from tallychain.streaming.arrivals import MAX_DELAY_SECONDS, is_too_late
 from tallychain.streaming.job import StreamJob
 
@@ -21,8 +20,8 @@ class SenderSessions(StreamJob):
     """Runs of a sender's transactions at most half an hour apart, for deliveries in order.
 
     A line up to seven days late can still extend a session or join two; later ones are left out.
-    Sessions that such a line could touch are kept in ``open`` and merged with every batch. Older ones
-    are appended to ``closed`` and never read again.
+    Sessions that such a line could touch are ``open`` and are merged with every batch. Older ones
+    move to the table's ``closed`` partition and are never rewritten.
 
     Spark's ``session_window`` would show a session only a week after it ended, and one line dated in
     the future would make its watermark drop all the others.
@@ -30,8 +29,7 @@ class SenderSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.open = self._table("open")
-        self.closed = self._table("closed")
+        self.sessions = self._table("sessions", "state")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         events = (
@@ -51,17 +49,12 @@ class SenderSessions(StreamJob):
     def _merge(self, events: DataFrame, batch_id: str) -> None:
         now = events.select(F.max("delivered")).first()[0] or 0
         spans = events.drop("delivered")
-        sessions = materialize(
-            merge_spans(spans.union(self.open.read_like(spans)), "from_address", SESSION_GAP_SECONDS)
-        )
+        still_open = self.sessions.read_like(spans, state={"open"})
         is_final = F.col("end_time") < now - MAX_DELAY_SECONDS - SESSION_GAP_SECONDS
-        # Closed sessions go first: if the job stops between the writes, the retry still has the old
-        # open ones to start from.
-        self.closed.append(sessions.where(is_final), batch_id)
-        self.open.replace(sessions.where(~is_final), batch_id)
+        merged = merge_spans(spans.union(still_open), "from_address", SESSION_GAP_SECONDS)
+        stated = merged.withColumn("state", F.when(is_final, "closed").otherwise("open"))
+        self.sessions.replace(stated, batch_id, state={"open"})
 
     def result(self) -> DataFrame:
-        # Both tables gain one version per batch, and ``open`` is never the one ahead.
-        version = self.open.version()
-        sessions = self.closed.read(version=version).union(self.open.read(version=version))
+        sessions = self.sessions.read().drop("state")
         return sessions.withColumn("total_value", as_double("total_value"))
