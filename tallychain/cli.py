@@ -93,7 +93,9 @@ def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview the first months of a series that a monthly-activity run saved."""
-    points = charts.load_monthly_series(spark, RunFolder(spark, args.output, args.run_id).location.uri)
+    points = charts.load_monthly_series(
+        spark, RunFolder(spark, args.output, args.run_id).location.uri
+    )
     preview(points, args.run_id, args.series).drop("file_id").show(PREVIEW_MONTHS, truncate=False)
 
 
@@ -134,7 +136,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_class, tables = STREAM_JOBS[args.job]
     fixed_inputs = [ledger.scams] if job_class in (ScamAlerts, TakingsThresholds) else []
     job = job_class(spark, args.output, *fixed_inputs)
-    job.run(*(Inbox(spark, ledger.path(table)).stream() for table in tables), interval=args.interval)
+    job.run(
+        *(Inbox(spark, ledger.path(table)).stream() for table in tables), interval=args.interval
+    )
     job.result().show(truncate=False)
 
 

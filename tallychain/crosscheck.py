@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-_PACKAGES = ("plans", "jobs", "streaming")
+_PACKAGES = ("sources", "plans", "jobs", "streaming")
 
 
 def cross_check_statements() -> dict[str, str]:

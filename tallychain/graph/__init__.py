@@ -1,6 +1,6 @@
 """Graph algorithms on DataFrames of edges with the columns ``src`` and ``dst``.
 
 Every iteration is saved to scratch space, so plans stay short and a lost executor costs one step.
-Joins go through :mod:`tallychain.operators.joins`, so a hub with a third of all edges is spread over
-many tasks, and long paths take a logarithmic number of iterations, not one per edge.
+Joins go through :mod:`tallychain.operators.joins`, so a hub with a third of all edges is spread
+over many tasks, and long paths take a logarithmic number of iterations, not one per edge.
 """

@@ -24,9 +24,9 @@ MIN_MODULARITY_GAIN = 0.05
 def louvain_communities(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with a number for its ``community``; ``edges`` holds each stored pair once.
 
-    Vertices move to the neighbouring community that raises the modularity most; then every community
-    becomes a vertex of a smaller graph, until a level gains too little. Unlike label propagation,
-    this does not let the exchanges, which touch everything, swallow the graph.
+    Vertices move to the neighbouring community that raises the modularity most; then every
+    community becomes a vertex of a smaller graph, until a level gains too little. Unlike label
+    propagation, this does not let the exchanges, which touch everything, swallow the graph.
     """
     graph = number_vertices(edges)
     arcs = materialize(both_ways(graph.edges).select("src", "dst", F.lit(1.0).alias("weight")))

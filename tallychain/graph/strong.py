@@ -83,8 +83,8 @@ def _cut_up(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def _lowest_upstream(arcs: DataFrame) -> DataFrame:
     """Per direction (``forward``) and vertex (``src``), the ``lowest`` vertex that reaches it.
 
-    Besides its neighbours' labels a vertex adopts the label of its label, which crosses a long cycle
-    in a logarithmic number of iterations.
+    Besides its neighbours' labels a vertex adopts the label of its label, which crosses a long
+    cycle in a logarithmic number of iterations.
     """
     key = ["forward", "src"]
     state = LoopState()
@@ -118,7 +118,9 @@ def _solve_small_parts(edges: DataFrame, task_count: int) -> DataFrame:
     """``(id, component)`` by Kosaraju's two passes, with whole parts dealt out to the tasks."""
 
     # Nested functions travel with the task, so executors need not have this package installed.
-    def post_order(start: int, neighbours: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
+    def post_order(
+        start: int, neighbours: Mapping[int, list[int]], seen: set[int]
+    ) -> Iterator[int]:
         path = [] if start in seen else [(start, iter(neighbours[start]))]
         seen.add(start)
         while path:

@@ -14,12 +14,14 @@ _BEFORE_ALL_TIME = -(2**63)
 def earliest_arrivals(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """Each ``vertex`` but the sources that a trail of at most ``max_hops`` edges reaches.
 
-    ``edges`` is stored and has a ``time`` that may not fall along a trail. ``hops`` is the length of
-    the shortest trail and ``time`` the earliest arrival over all of them. Trails are never listed:
-    the earliest arrival allows everything that a later one does, so only it is followed.
+    ``edges`` is stored and has a ``time`` that may not fall along a trail. ``hops`` is the length
+    of the shortest trail and ``time`` the earliest arrival over all of them. Trails are never
+    listed: the earliest arrival allows everything that a later one does, so only it is followed.
     """
     state = LoopState()
-    reached = sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
+    reached = sources.select(
+        "vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time")
+    )
     frontier = reached
     with repeated_join(edges, ["src"]) as departures:
         for hop in range(1, max_hops + 1):

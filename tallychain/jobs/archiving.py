@@ -16,7 +16,8 @@ def archive_export(
 ) -> DataFrame:
     """Add a text export to one of an archive's line tables as the named delivery, and return it.
 
-    Its lines are numbered on from the table's last. A delivery that is already there stays as it is.
+    Its lines are numbered on from the table's last. A delivery that is already there stays as it
+    is.
     """
     inbox = Inbox(spark, Ledger(spark, archive).path(table))
     if delivery not in inbox.deliveries():

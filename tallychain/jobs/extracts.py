@@ -22,7 +22,7 @@ def export_recipient_totals(
     run_id: str | None = None,
     formats: Sequence[str] = FORMATS,
 ) -> DataFrame:
-    """Save every recipient's exact total in each format, and return the copies as they read back."""
+    """Save every recipient's exact total in each format, and return what reads back."""
     run, name = RunFolder(transactions.sparkSession, output, run_id), "recipient_totals"
     missing = [file_format for file_format in formats if not run.is_finished(name, file_format)]
     if missing:

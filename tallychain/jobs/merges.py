@@ -1,7 +1,8 @@
 """Stored tables that are kept current one batch at a time.
 
 Each merge gives the same table for any split and order of the batches. A batch and the record that
-it was applied become visible together, so after a stop the same batches can simply be offered again.
+it was applied become visible together, so after a stop the same batches can simply be offered
+again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from tallychain.storage.table import Table, months_in
 
 Batches = Mapping[str, DataFrame]
 
-_TRANSACTION_FIELDS = ("block_hash", "block_timestamp", "from_address", "to_address", "value", "month")
+_TRANSACTION_FIELDS = (
+    "block_hash", "block_timestamp", "from_address", "to_address", "value", "month"
+)
 _TOTAL_FIELDS = ("tx_count", "total_value", "value_count", "total_gas_price", "price_count")
 _REGISTRY_FIELDS = ("url", "category", "status")
 
@@ -26,7 +29,8 @@ _REGISTRY_FIELDS = ("url", "category", "status")
 def upsert_transactions(spark: SparkSession, batches: Batches, output: str) -> DataFrame:
     """Merge batches of transaction lines into one current row per hash, and return the table.
 
-    The most recently delivered line of a hash wins whole; ``first_loaded_at`` remembers the earliest.
+    The most recently delivered line of a hash wins whole; ``first_loaded_at`` remembers the
+    earliest.
     """
     table = Table(spark, output, partition_by=["month"])
     _apply_new(batches, table, _upsert_batch)
@@ -46,8 +50,8 @@ def refresh_monthly_totals(spark: SparkSession, batches: Batches, output: str) -
 def merge_scam_registry(spark: SparkSession, batches: Batches, output: str) -> DataFrame:
     """Merge batches of the tracker's records into one current row per scam, and return them.
 
-    Each field holds the last non-null value in fetch order. It is stored with the fetch it came from,
-    so a record that arrives late never overwrites a newer value. Addresses accumulate.
+    Each field holds the last non-null value in fetch order. It is stored with the fetch it came
+    from, so a record that arrives late never overwrites a newer value. Addresses accumulate.
     """
     table = Table(spark, output)
     _apply_new(batches, table, _merge_fetches)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import as_double, or_zero
 from tallychain.plans import activity, gas, mining, rankings, scam_value
-from tallychain.plans.quality import require_readable_measures
+from tallychain.plans.quality import require_readable_measures, unreadable_measures
 from tallychain.plans.totals import MEASURES, sent_to, totals_by
 from tallychain.sources import lines
 from tallychain.sources.numbered import scan_numbered_lines
@@ -136,7 +136,7 @@ def make_reports(
     with scratch_scope(run.spark):
         if "transactions" in inputs:
             if strict:
-                require_readable_measures(scan_numbered_lines(run.spark, exports.transactions))
+                _check_measures(run.spark, exports.path("transactions"))
             inputs["transactions"] = _read_once(inputs, list(missing.values()))
         for name, report in missing.items():
             rows = report.build(*(inputs[export] for export in report.exports))
@@ -144,8 +144,14 @@ def make_reports(
     return {name: run.read(name, file_format) for name in names}
 
 
+def _check_measures(spark: SparkSession, path: str) -> None:
+    """Numbering the lines costs a copy of the export, so it is done only to name a finding."""
+    if not unreadable_measures(lines.scan_lines(spark, path)).isEmpty():
+        require_readable_measures(scan_numbered_lines(spark, path))
+
+
 def _read_once(inputs: dict[str, DataFrame], reports: Sequence[Report]) -> DataFrame:
-    """Boil the transaction export down, in one pass, to the coarsest totals that serve all reports."""
+    """Reduce the transactions, in one pass, to the coarsest totals that serve all reports."""
     transactions = inputs["transactions"]
     readers = [report for report in reports if "transactions" in report.exports]
     if len(readers) == 1:

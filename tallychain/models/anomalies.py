@@ -29,8 +29,9 @@ _MIN_VARIANCE = 0.1**2
 def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Each transaction with its z-scores, their Euclidean length as ``score``, and the ``reason``.
 
-    Measures are compared as logarithms, and a transaction is left out of its own baselines. A z-score
-    is null where the measure is unreadable or not positive. ``reason`` names the largest one.
+    Measures are compared as logarithms, and a transaction is left out of its own baselines. A
+    z-score is null where the measure is unreadable or not positive. ``reason`` names the largest
+    one.
     """
     stored = materialize(
         latest(transactions).select(

@@ -18,17 +18,17 @@ from tallychain.storage.scratch import materialize
 # The gas of a plain payment, which is all there is to go by without training examples.
 PLAIN_PAYMENT_GAS = 21_000
 
-# Groups whose mean residual corrects the estimate, in turn, each with the number of examples at which
-# half of that mean is believed.
+# Groups whose mean residual corrects the estimate, in turn, each with the number of examples at
+# which half of that mean is believed.
 _EFFECTS = ((["to_address"], 1), (["to_address", "selector"], 4))
 
 
 def estimate_call_gas(transactions: DataFrame, catalog: DataFrame) -> ModelResult:
     """Predict the gas of each held-out call to a catalog contract.
 
-    Gas is modelled as a product: a trend in time and call data length, a factor for the contract and
-    one for the function. A contract or function with few examples keeps a factor near 1. The report
-    sets the mean absolute error beside that of always predicting the training median.
+    Gas is modelled as a product: a trend in time and call data length, a factor for the contract
+    and one for the function. A contract or function with few examples keeps a factor near 1. The
+    report sets the mean absolute error beside that of always predicting the training median.
     """
     calls = _calls(transactions, catalog)
     is_training = ~is_held_out("hash")
@@ -47,7 +47,9 @@ def estimate_call_gas(transactions: DataFrame, catalog: DataFrame) -> ModelResul
         effects = (
             estimated.where(is_training)
             .groupBy(*keys)
-            .agg((F.sum(log_gas - F.col("estimate")) / (F.count("*") + half_belief)).alias("effect"))
+            .agg(
+                (F.sum(log_gas - F.col("estimate")) / (F.count("*") + half_belief)).alias("effect")
+            )
         )
         estimated = (
             spread_join(estimated, materialize(effects), keys, "left", sample_from=calls)

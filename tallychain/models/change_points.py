@@ -27,10 +27,10 @@ def activity_change_points(
     """The first days of lasting shifts in ``gas_price``, ``tx_count`` and ``scam_takings``.
 
     For every day, the logarithms of the ``days`` from it on are set against those of the ``days``
-    before with Welch's t statistic, the ``score``. A day is reported if the typical level changes by
-    a factor of ``min_change``, the score reaches ``min_score`` and no day within reach has a higher
-    one. Half of the change must also show between the far halves of the two spans, which a passing
-    spike fails to do. Levels are geometric means; takings are in coins.
+    before with Welch's t statistic, the ``score``. A day is reported if the typical level changes
+    by a factor of ``min_change``, the score reaches ``min_score`` and no day within reach has a
+    higher one. Half of the change must also show between the far halves of the two spans, which a
+    passing spike fails to do. Levels are geometric means; takings are in coins.
     """
     series = Window.partitionBy("metric").orderBy("day")
     before, after = series.rowsBetween(-days, -1), series.rowsBetween(0, days - 1)

@@ -27,9 +27,9 @@ _STEPS_PER_PAGE = 100_000
 def forecast_gas_price(transactions: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> ModelResult:
     """Predict the median gas price of every block time from ``cutoff`` on.
 
-    A linear model, fitted to the steps before the cutoff, predicts how far the logarithm of the price
-    moves from the last step, given how the steps before that and their median differ from it. The
-    report sets its mean absolute log error beside that of just repeating the last price.
+    A linear model, fitted to the steps before the cutoff, predicts how far the logarithm of the
+    price moves from the last step, given how the steps before that and their median differ from it.
+    The report sets its mean absolute log error beside that of just repeating the last price.
     """
     steps = materialize(_steps_with_history(transactions))
     history = F.col("history")
@@ -56,7 +56,7 @@ def forecast_gas_price(transactions: DataFrame, cutoff: datetime = DEFAULT_CUTOF
 
 
 def _steps_with_history(transactions: DataFrame) -> DataFrame:
-    """Each block time's ``actual_price`` and the ``history`` of log prices before it, last first."""
+    """Each block time's ``actual_price`` and the ``history`` of earlier log prices, last first."""
     priced = latest(transactions).where(F.col("gas_price") > 0)
     steps = medians(priced, ["block_timestamp"], "gas_price").select(
         F.col("block_timestamp").alias("block_time"), as_double("median").alias("actual_price")

@@ -22,9 +22,9 @@ _FOREST = {"numTrees": 40, "maxDepth": 7, "minInstancesPerNode": 5, "seed": 0}
 def recipient_features(transfers: DataFrame) -> DataFrame:
     """Each receiving ``address`` with an array of ``features`` that describe its traffic.
 
-    The features follow how scams are paid. Stolen wallets are emptied to the last digit at a hurried
-    gas price, giveaways draw small typed-in sums and offerings large ones; all collect in a burst
-    from one-time payers and seldom spend.
+    The features follow how scams are paid. Stolen wallets are emptied to the last digit at a
+    hurried gas price, giveaways draw small typed-in sums and offerings large ones; all collect in a
+    burst from one-time payers and seldom spend.
     """
     moves = materialize(
         transfers.select(

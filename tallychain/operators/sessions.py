@@ -12,8 +12,8 @@ def merge_spans(spans: DataFrame, key: str, max_gap: int) -> DataFrame:
     All other columns are summed. An event is a span of no length, and sessions are spans too, so
     stored sessions and new events can be merged in one go.
 
-    Spans that start within the same ``max_gap`` seconds of the clock always share a session. Merging
-    those first leaves a key one row per such slot, however many events it has.
+    Spans that start within the same ``max_gap`` seconds of the clock always share a session.
+    Merging those first leaves a key one row per such slot, however many events it has.
     """
     measures = [name for name in spans.columns if name not in (key, "start_time", "end_time")]
 

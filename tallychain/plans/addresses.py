@@ -68,7 +68,7 @@ def sender_cohort_retention(transactions: DataFrame) -> DataFrame:
 
 
 def recipient_value_concentration(transfers: DataFrame) -> DataFrame:
-    """Each month's Gini coefficient of value received, and the share of the top 1% of recipients."""
+    """Each month's Gini coefficient of value received, and the share that the top 1% got."""
     received = transfers.groupBy("month", "to_address").agg(F.sum("value").alias("value"))
     place, count, total = F.col("place"), F.col("count"), F.sum("value")
     in_top_percent = (count - place) * 100 < count

@@ -14,7 +14,7 @@ from tallychain.operators.joins import spread_join
 from tallychain.operators.overlap import overlapping_sets, similar_sets
 from tallychain.operators.ranking import first_per_key
 from tallychain.plans.totals import totals_by
-from tallychain.sources.views import latest
+from tallychain.sources.views import latest, transfer_legs
 from tallychain.storage.scratch import materialize
 
 
@@ -58,6 +58,30 @@ def token_transfers(transactions: DataFrame) -> DataFrame:
     )
 
 
+def token_holder_flows(transactions: DataFrame) -> DataFrame:
+    """What each holder received and sent of each token, in that token's own exact units.
+
+    Anyone can ask to move any amount, so a total that passes 38 digits is null and fails nothing.
+    """
+    moves = token_transfers(transactions).withColumnsRenamed(
+        {"sender": "from_address", "receiver": "to_address"}
+    )
+    incoming, amount = F.col("incoming"), F.col("amount")
+    received, sent = (
+        F.try_sum(F.when(side, amount).otherwise(0)) for side in (incoming, ~incoming)
+    )
+    return (
+        transfer_legs(moves.where(amount.isNotNull()))
+        .groupBy("token", F.col("address").alias("holder"))
+        .agg(
+            F.count("*").alias("transfer_count"),
+            received.alias("received"),
+            sent.alias("sent"),
+            (received - sent).alias("net"),
+        )
+    )
+
+
 def contract_clone_groups(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Groups of contracts with identical code, named by the oldest, and their combined traffic."""
     traffic = totals_by(latest(transactions), "to_address")

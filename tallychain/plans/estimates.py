@@ -35,7 +35,7 @@ def monthly_address_sketches(transactions: DataFrame) -> DataFrame:
 
 
 def approx_active_addresses(sketches: DataFrame) -> DataFrame:
-    """Distinct senders and recipients by month, by year and overall, from monthly sketches alone."""
+    """Distinct senders and recipients by month, by year and overall, from the sketches alone."""
     return (
         sketches.withColumn("period", F.explode(enclosing_periods("month")))
         .groupBy("period")
@@ -91,9 +91,10 @@ def monthly_transaction_sample(
     Each line draws a ticket by hashing its ``line_id``, and the lowest tickets win. A histogram of
     the tickets tells how high a winner can be, so little more than the sample is ever sorted.
     """
-    tickets = transactions.select(
-        "line_id", "month", "to_address", "value", F.xxhash64("line_id", F.lit(seed)).alias("ticket")
-    ).withColumn("bucket", F.shiftright("ticket", 64 - _TICKET_BUCKET_BITS))
+    ticket = F.xxhash64("line_id", F.lit(seed))
+    tickets = transactions.select("line_id", "month", "to_address", "value").withColumns(
+        {"ticket": ticket, "bucket": F.shiftright(ticket, 64 - _TICKET_BUCKET_BITS)}
+    )
     month = Window.partitionBy("month")
     size = F.sum("count").over(month)
     quota = F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))

@@ -99,6 +99,20 @@ def miner_fee_income(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def miner_payouts(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What each miner paid out per month, and to how many payees: a pool has many."""
+    miners = size_by_miner(blocks).select(F.col("miner").alias("from_address"))
+    return (
+        spread_join(transfers, materialize(miners), ["from_address"], "left_semi")
+        .groupBy(F.col("from_address").alias("miner"), "month")
+        .agg(
+            F.count("*").alias("payout_count"),
+            F.count_distinct("to_address").alias("payee_count"),
+            as_double(F.sum("value")).alias("total_value"),
+        )
+    )
+
+
 def block_production_trends(blocks: DataFrame) -> DataFrame:
     """Each month's block size, difficulty, fullness and mean seconds since the parent block."""
     dated = materialize(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallychain.functions.amounts import or_zero, ratio
+from tallychain.functions.amounts import as_double, or_zero, ratio
 from tallychain.functions.dates import SECONDS_PER_WEEK, utc_month, whole_epoch_seconds
 from tallychain.operators.quantiles import distribution, quantile
 from tallychain.operators.ranking import first_rows
@@ -46,12 +46,13 @@ def unreadable_measures(transaction_lines: DataFrame) -> DataFrame:
         found = F.struct(F.lit(name).alias("field"), field.raw.alias("raw_text"))
         return F.when(field.typed.isNull(), found)
 
+    line_id = [name for name in transaction_lines.columns if name == "line_id"]
     return (
         valid_lines(transaction_lines, TRANSACTIONS)
-        .select("line_id", "fields", F.inline(F.array(*map(finding, MEASURES))))
+        .select(*line_id, "fields", F.inline(F.array(*map(finding, MEASURES))))
         .where(F.col("field").isNotNull())
         .select(
-            "line_id",
+            *line_id,
             "field",
             "raw_text",
             utc_month(TRANSACTIONS["block_timestamp"].typed).alias("month"),
@@ -89,6 +90,36 @@ def late_arrival_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
+def monthly_repeat_inflation(transactions: DataFrame) -> DataFrame:
+    """How far the standard reports, which count every valid line, overstate each month.
+
+    ``current_count`` and ``current_value`` take only each hash's latest line. An inflation of 0.02
+    means that the lines add up to 2% more than that.
+    """
+    # A hash has one row here per month that it was ever dated in, however many lines repeat it.
+    versions = transactions.groupBy("hash", "month").agg(
+        F.count("*").alias("lines"),
+        F.sum("value").alias("value"),
+        F.max(F.struct("loaded_at", "line_id", "value")).alias("last"),
+    )
+    newest = F.max("last").over(Window.partitionBy("hash"))
+    is_current = (F.col("hash") != "") & (F.col("last") == newest)
+    line_count, current_count = F.sum("lines"), F.count("current")
+    line_value, current_value = or_zero(F.sum("value")), or_zero(F.sum("current.value"))
+    return (
+        versions.withColumn("current", F.when(is_current, F.col("last")))
+        .groupBy("month")
+        .agg(
+            line_count.alias("line_count"),
+            current_count.alias("current_count"),
+            ratio(line_count - current_count, current_count).alias("count_inflation"),
+            as_double(line_value).alias("line_value"),
+            as_double(current_value).alias("current_value"),
+            ratio(line_value - current_value, current_value).alias("value_inflation"),
+        )
+    )
+
+
 def block_transaction_reconciliation(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """The block hashes for which the two exports disagree about the number of transactions."""
     declared = latest(blocks).select(

@@ -20,7 +20,7 @@ TOP = 10
 
 
 def listing_counts(contracts: DataFrame) -> DataFrame:
-    """How many lines list each ``address``. Joining this instead of the lines multiplies no rows."""
+    """How many lines list each ``address``. A join with this multiplies no rows."""
     return contracts.groupBy("address").agg(F.count("*").alias("listings"))
 
 

@@ -110,7 +110,9 @@ def scam_value_by_nameserver(transfers: DataFrame, fetches: DataFrame) -> DataFr
         fetches.select("scam_id", nameservers.alias("nameservers"), "addresses")
         .distinct()
         .withColumn("nameserver", F.explode("nameservers"))
-        .select("nameserver", "scam_id", F.explode_outer(distinct_texts("addresses")).alias("address"))
+        .select(
+            "nameserver", "scam_id", F.explode_outer(distinct_texts("addresses")).alias("address")
+        )
         .distinct()
     )
     scam_counts = hosted.groupBy("nameserver").agg(F.count_distinct("scam_id").alias("scam_count"))

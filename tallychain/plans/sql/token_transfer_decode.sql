@@ -1,8 +1 @@
-WITH calls AS (
-    SELECT *, [('0x' || digit)::INT::HUGEINT FOR digit IN string_split(right(input, 64), '')] AS digits
-    FROM latest_transactions
-    WHERE to_address <> '' AND regexp_full_match(lower(input), '0xa9059cbb[0-9a-f]{128}')
-)
-SELECT hash, to_address AS token, from_address AS sender, '0x' || lower(input[35:74]) AS receiver,
-    try(list_reduce(digits, lambda number, digit: number * 16 + digit)::DECIMAL(38, 0)) AS amount, month
-FROM calls
+SELECT hash, token, sender, receiver, amount, month FROM token_transfers

@@ -39,22 +39,20 @@ def scam_taint_shares(
 
     This is the "haircut" rule (Möser, Böhme and Breuker 2014) with a day as its step. Each day an
     address pools its balance with what it receives, and all that it sends or keeps has the pool's
-    share of taint. What a scam address sends is wholly tainted, and what an address sends beyond its
-    known funds is clean. So taint never flows back to an earlier day, and only scams create it.
+    share of taint. What a scam address sends is wholly tainted, and what an address sends beyond
+    its known funds is clean. So taint never flows back to an earlier day, and only scams create it.
 
-    Each iteration moves the taint one hop on. The walk ends when less than ``tolerance`` of what the
-    scams sent is still moving, or after ``max_hops``, so the shares are lower bounds.
+    Each iteration moves the taint one hop on. The walk ends when less than ``tolerance`` of what
+    the scams sent is still moving, or after ``max_hops``, so the shares are lower bounds.
     """
-    flows = materialize(
-        transfers.groupBy("from_address", "to_address", utc_day("block_timestamp").alias("day")).agg(
-            F.sum("value").alias("value")
-        )
-    )
+    route = ("from_address", "to_address", utc_day("block_timestamp").alias("day"))
+    flows = materialize(transfers.groupBy(*route).agg(F.sum("value").alias("value")))
     pools = materialize(_daily_pools(flows, scams))
     state = LoopState()
     shares = pools.where("is_scam").withColumn("share", F.lit(1.0))
     moved = [0.0]
-    with repeated_join(flows.withColumnRenamed("from_address", "address"), ["address", "day"]) as out:
+    outflows = flows.withColumnRenamed("from_address", "address")
+    with repeated_join(outflows, ["address", "day"]) as out:
         for _ in range(max_hops):
             tainted = state.save(
                 out.join(shares.where(F.col("share") > 0).select("address", "day", "share"))
@@ -96,7 +94,8 @@ def _daily_pools(flows: DataFrame, scams: DataFrame) -> DataFrame:
         .groupBy("address", "day", F.col("is_scam").isNotNull().alias("is_scam"))
         .agg(total(F.col("incoming")).alias("received"), total(~F.col("incoming")).alias("sent"))
     )
-    # The deepest overdraft so far is the clean money that must have come from outside the transfers.
+    # The deepest overdraft so far is the clean money that must have come from outside the
+    # transfers.
     balance = F.col("net") - F.least(F.min("net").over(days), F.lit(0))
     growth = F.log(ratio("pool", F.lag("balance").over(days)))
     return (
@@ -122,6 +121,8 @@ def _mix(pools: DataFrame) -> DataFrame:
     share = (F.col("inherited") + F.sum(entered).over(this_era)) * F.exp(-level)
     return (
         pools.withColumn("era", F.floor(F.col("dilution") / _DILUTION_SPAN))
-        .withColumn("inherited", or_zero(F.sum(entered).over(era_before)) / math.exp(_DILUTION_SPAN))
+        .withColumn(
+            "inherited", or_zero(F.sum(entered).over(era_before)) / math.exp(_DILUTION_SPAN)
+        )
         .withColumn("share", F.when(F.col("is_scam"), 1.0).otherwise(F.least(share, F.lit(1.0))))
     )

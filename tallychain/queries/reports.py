@@ -100,6 +100,12 @@ def contract_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.contract_totals(ledger.transactions, ledger.contracts)
 
 
+def size_by_miner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each miner's total block size and block count."""
+    ledger = Ledger(spark, folder)
+    return mining.size_by_miner(ledger.blocks)
+
+
 def monthly_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the monthly count and mean value from the text export."""
     ledger = Ledger(spark, folder)

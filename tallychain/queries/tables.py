@@ -1,4 +1,4 @@
-"""Staged and merged tables, and the checks on their input."""
+"""Typed, staged and merged tables, and the checks on their input."""
 
 from __future__ import annotations
 
@@ -19,6 +19,31 @@ _LAYOUTS = {
 }
 
 
+def valid_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid transaction lines, typed, in the columns that the standard reports read."""
+    ledger = Ledger(spark, folder)
+    columns = ("to_address", "value", "gas", "gas_price", "block_timestamp", "month")
+    return ledger.transactions.select("line_id", *columns)
+
+
+def valid_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The miner and size of every valid block line."""
+    ledger = Ledger(spark, folder)
+    return ledger.blocks.select("line_id", "miner", "size")
+
+
+def valid_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The address of every valid contract line."""
+    ledger = Ledger(spark, folder)
+    return ledger.contracts.select("line_id", "address")
+
+
+def valid_scams(spark: SparkSession, folder: str) -> DataFrame:
+    """The id, category and address of every valid scam line."""
+    ledger = Ledger(spark, folder)
+    return ledger.scams.select("line_id", "scam_id", "category", "address")
+
+
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the transactions by month and read the table back."""
     ledger = Ledger(spark, folder)
@@ -92,6 +117,12 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrival_profile(ledger.transactions)
 
 
+def monthly_repeat_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far repeated and corrected lines inflate the monthly reports."""
+    ledger = Ledger(spark, folder)
+    return quality.monthly_repeat_inflation(ledger.transactions)
+
+
 def sender_nonce_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Senders whose counters have holes or repeats."""
     ledger = Ledger(spark, folder)

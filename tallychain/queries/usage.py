@@ -95,6 +95,12 @@ def miner_fee_income(spark: SparkSession, folder: str) -> DataFrame:
     return mining.miner_fee_income(ledger.transactions, ledger.blocks)
 
 
+def miner_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each miner paid out per month, and to how many payees."""
+    ledger = Ledger(spark, folder)
+    return mining.miner_payouts(ledger.transfers, ledger.blocks)
+
+
 def block_production_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Block size, difficulty, fullness and interval per month."""
     ledger = Ledger(spark, folder)
@@ -127,6 +133,12 @@ def token_transfer_decode(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.token_transfers(ledger.transactions)
 
 
+def token_holder_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """What each holder received and sent of each token."""
+    ledger = Ledger(spark, folder)
+    return contracts.token_holder_flows(ledger.transactions)
+
+
 def contract_clone_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Contracts with identical code and their combined traffic."""
     ledger = Ledger(spark, folder)

@@ -19,8 +19,8 @@ def is_closing_notice() -> Column:
 class Inbox:
     """A folder with one subfolder of Parquet files (``line_id, loaded_at, line``) per delivery.
 
-    The streaming jobs watch it, the merge jobs take its deliveries as batches, and inside an archive
-    it is a line table. A delivery is moved in whole, so nobody sees its later lines first.
+    The streaming jobs watch it, the merge jobs take its deliveries as batches, and inside an
+    archive it is a line table. A delivery is moved in whole, so nobody sees its later lines first.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = DELIVERED_LINES) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallychain.functions.dates import utc_timestamp
+from tallychain.operators.joins import spread_join
+from tallychain.operators.scans import running, scan
 from tallychain.storage.scratch import materialize
 
 _SPLIT = ("modified_at", "file", "split_start")
@@ -14,27 +16,27 @@ _SPLIT = ("modified_at", "file", "split_start")
 def scan_numbered_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
     """The lines of a text file, folder or glob as ``line_id``, ``loaded_at`` and ``line``.
 
-    ``loaded_at`` is the file's modification time in UTC. Lines are numbered without gaps through the
-    files in order of that time, then of their names.
+    ``loaded_at`` is the file's modification time in UTC. Lines are numbered without gaps through
+    the files in order of that time, then of their names.
 
-    A first pass counts the lines of every file split, and the second adds the lines before a split to
-    the place within it, so the lines themselves are never shuffled.
+    A line's number is its place in its file split plus the lines of all splits before, so the lines
+    themselves are never shuffled.
     """
-    placed = spark.read.text(path).select(
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    # How files are split depends on the executors alive at the time, so they are read only once.
+    placed = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
     )
-    # There is one row per split, of which Spark already holds a list to plan the scan.
-    lines_before = F.sum("lines").over(Window.orderBy(*_SPLIT)) - F.col("lines")
-    offsets = materialize(
-        placed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select(*_SPLIT, (lines_before - F.col("first_serial") + first_line_id).alias("offset"))
+    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    offsets = scan(splits, [], _SPLIT, lines_so_far=running(F.sum, "lines")).select(
+        *_SPLIT, (F.col("lines_so_far") - F.col("last") + first_line_id - 1).alias("offset")
     )
-    return placed.join(F.broadcast(offsets), list(_SPLIT)).select(
+    return spread_join(placed, materialize(offsets), _SPLIT).select(
         (F.col("serial") + F.col("offset")).alias("line_id"),
         utc_timestamp("modified_at").alias("loaded_at"),
         "line",

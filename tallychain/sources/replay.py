@@ -10,7 +10,10 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from tallychain.functions.amounts import or_zero
+from tallychain.functions.dates import epoch_micros, utc_timestamp
 from tallychain.sources.inbox import Inbox
 from tallychain.storage.scratch import scratch_folder
 
@@ -27,7 +30,7 @@ def restore_export(lines: DataFrame) -> str:
 def split_into_batches(
     rows: DataFrame, column: str, count: int = BATCH_COUNT
 ) -> dict[str, DataFrame]:
-    """Batches of similar size by ascending ranges of a column without nulls, keyed by batch id."""
+    """Batches by ascending ranges of a time or integer column without nulls, keyed by batch id."""
     ranges = _ranges(rows, column, count)
     return {f"batch-{number}": rows.where(within) for number, within in enumerate(ranges)}
 
@@ -37,8 +40,7 @@ def redeliver(
 ) -> Iterator[int]:
     """Put line tables into their inboxes in order of ``loaded_at``, one period per iteration.
 
-    All tables are cut at the times that divide the first one evenly. Yields the number of
-    deliveries still to come.
+    All tables are cut at the same times. Yields the number of deliveries still to come.
     """
     ranges = _ranges(tables[0], "loaded_at", count)
     period = F.coalesce(*(F.when(within, number) for number, within in enumerate(ranges)))
@@ -54,13 +56,17 @@ def redeliver(
 
 
 def _ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
-    """Conditions that put every row into exactly one of ``count`` ascending ranges."""
+    """Conditions that put every row into exactly one of ``count`` equally wide ranges.
+
+    The cuts depend only on the least and greatest value, so a resumed backfill finds the same ones.
+    """
     value = F.col(column)
-    shares = F.array(*(F.lit(number / count) for number in range(count)))
-    # The cuts travel as text so that no time zone touches a timestamp on the way.
-    cuts = rows.select(F.percentile_approx(value, shares).cast("array<string>")).first()[0]
-    data_type = rows.schema[column].dataType
-    starts = [F.lit(cut).cast(data_type) for cut in (cuts or [None] * count)[1:]]
-    lower = [F.lit(True), *(value >= start for start in starts)]
-    upper = [*(value < start for start in starts), F.lit(True)]
-    return [low & high for low, high in zip(lower, upper, strict=True)]
+    is_time = rows.schema[column].dataType == TimestampNTZType()
+    number = epoch_micros(value) if is_time else value
+    least, greatest = rows.select(or_zero(F.min(number)), or_zero(F.max(number))).first()
+    cuts = [F.lit(least + (greatest - least) * step // count) for step in range(1, count)]
+    if is_time:
+        cuts = [utc_timestamp(F.timestamp_micros(cut)) for cut in cuts]
+    above = [F.lit(True), *(value > cut for cut in cuts)]
+    up_to = [*(value <= cut for cut in cuts), F.lit(True)]
+    return [low & high for low, high in zip(above, up_to, strict=True)]

@@ -40,6 +40,15 @@ legs AS (
     SELECT to_address AS address, from_address AS counterparty, true AS incoming, * FROM transfers
     UNION ALL SELECT from_address, to_address, false, * FROM transfers
 ),
+token_transfers AS (
+    SELECT
+        hash, to_address AS token, from_address AS sender, '0x' || lower(input[35:74]) AS receiver,
+        [try_cast('0x' || d AS INT)::HUGEINT FOR d IN string_split(right(input, 64), '')] AS digits,
+        try(list_reduce(digits, lambda number, digit: number * 16 + digit)::DECIMAL(38, 0)) AS amount,
+        month
+    FROM latest_transactions
+    WHERE to_address <> '' AND regexp_full_match(lower(input), '0xa9059cbb[0-9a-f]{128}')
+),
 blocks AS (
     SELECT
         line_id, loaded_at, integers[1] AS number, texts[2] AS hash, texts[3] AS parent_hash,

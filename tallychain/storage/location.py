@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 def checked_name(name: str) -> str:
     """A caller's name for a run or a delivery, if it is safe to use as one visible folder."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
-        raise ValueError(f"{name!r} must be letters and digits, with '.', '_' or '-' after the first")
+        raise ValueError(
+            f"{name!r} must be letters and digits, with '.', '_' or '-' after the first"
+        )
     return name
 
 

@@ -35,14 +35,22 @@ class Table:
     """A stored table with a folder per value of the ``partition_by`` columns.
 
     A write that names a batch happens once: offering the same batch id again changes nothing.
-    Keywords such as ``month={"2018-01"}`` narrow a read or a replacement to some partitions.
+    Keywords such as ``month={"2018-01"}`` narrow a read or a replacement to some partitions. A
+    table with a declared ``schema`` reads as empty before its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        schema: str | None = None,
+    ) -> None:
         self.spark = spark
         self._data = Location(spark, path) / "data"
         self._manifests = Location(spark, path) / "manifests"
         self._partition_by = list(partition_by)
+        self._schema = schema
 
     def exists(self) -> bool:
         return bool(self._manifests.names())
@@ -53,9 +61,9 @@ class Table:
     def read(self, **partitions: Collection[str]) -> DataFrame:
         """The current rows. Folders of partitions that were not asked for are not even listed."""
         manifest = self._manifest()
-        if manifest.schema is None:
+        schema = StructType.fromJson(manifest.schema) if manifest.schema else self._schema
+        if schema is None:
             raise FileNotFoundError(f"no manifest in {self._manifests.uri}")
-        schema = StructType.fromJson(manifest.schema)
         paths = [(self._data / name).uri for name in manifest.folders if _is_in(name, partitions)]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)

@@ -22,7 +22,9 @@ class MonthlyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.months = self._table("months")
+        self.months = self._table(
+            "months", "month string, tx_count bigint, avg_value double, avg_gas_price double"
+        )
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         months = totals_by(parse_transactions(transaction_lines), "month").select(
@@ -46,7 +48,9 @@ class TopContracts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ranking = self._table("ranking")
+        self.ranking = self._table(
+            "ranking", "rank int, address string, total_value double, tx_count bigint"
+        )
 
     def writers(
         self, transaction_lines: DataFrame, contract_lines: DataFrame

@@ -25,12 +25,14 @@ def is_too_late() -> Column:
     return epoch_micros("loaded_at") > deadline
 
 
-def append_first_arrivals(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: str) -> None:
+def append_first_arrivals(
+    table: Table, rows: DataFrame, keys: Sequence[str], batch_id: str
+) -> None:
     """Append the earliest row of each key that the table does not hold yet.
 
     A repeat may come any time later, so the table itself is the memory of what was seen, where the
-    state of ``dropDuplicates`` would grow for ever. Its keys are searched for those of the batch, so
-    while a batch can be broadcast the table is scanned but never shuffled.
+    state of ``dropDuplicates`` would grow for ever. Its keys are searched for those of the batch,
+    so while a batch can be broadcast the table is scanned but never shuffled.
     """
     keys = list(keys)
     offered = rows.select(*keys)

@@ -12,6 +12,8 @@ from tallychain.streaming.job import StreamJob
 
 MAX_DAYS_APART = 7
 
+MATCH_SCHEMA = "line_id bigint, block_line_id bigint, hash string, block_hash string, miner string"
+
 
 class BlockTransactionMatch(StreamJob):
     """Each transaction line with every line of its block that was delivered within seven days.
@@ -19,8 +21,8 @@ class BlockTransactionMatch(StreamJob):
     A transaction without one is appended with nulls once both streams have moved on far enough, or
     their inboxes are closed. Each stream must be delivered in order of ``loaded_at``.
 
-    A block's transactions are dealt into ``lanes``, and the block is copied to each, so that one busy
-    hash does not fill a single state partition. The number must not change between restarts.
+    A block's transactions are dealt into ``lanes``, and the block is copied to each, so that one
+    busy hash does not fill a single state partition. The number must not change between restarts.
     """
 
     waits_for_close = True
@@ -28,7 +30,6 @@ class BlockTransactionMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lanes: int = 8) -> None:
         super().__init__(spark, folder)
         self._lanes = lanes
-        self.matches = self._table("matches")
 
     def writers(
         self, transaction_lines: DataFrame, block_lines: DataFrame
@@ -69,10 +70,10 @@ class BlockTransactionMatch(StreamJob):
                 "block.miner",
             )
         )
-        return {"matches": self._each_batch(matches, self.matches.append)}
+        return {"matches": self._to_files(matches, "matches")}
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self._from_files("matches", MATCH_SCHEMA)
 
 
 def _with_arrival_time(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallychain.functions.amounts import ratio
 from tallychain.functions.dates import utc_month, whole_epoch_seconds
+from tallychain.sources.ledger import DELIVERED_LINES
 from tallychain.sources.lines import parse_transactions
 from tallychain.storage.table import months_in
 from tallychain.streaming.arrivals import MAX_DELAY_SECONDS, is_too_late
@@ -16,33 +17,43 @@ from tallychain.streaming.job import StreamJob
 WINDOW_SECONDS = 3_600
 SLIDE_SECONDS = 900
 
+WINDOW_SCHEMA = (
+    "lead bigint, tx_count bigint, total_gas_price decimal(38,0), max_gas_price decimal(38,0), "
+    "start_time bigint, month string"
+)
+
 
 class GasPriceWindows(StreamJob):
     """Count, mean and maximum of the gas price in sliding windows, for deliveries in order.
 
     A window is published as soon as it has a line and revised until the watermark passes it. Lines
-    delivered more than seven days late go to the table ``late`` instead.
+    delivered more than seven days late are set aside as :meth:`late_lines`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.windows = self._table("windows", "month")
-        self.late = self._table("late")
+        self.windows = self._table("windows", WINDOW_SCHEMA, "month")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
-        priced = parse_transactions(transaction_lines).where(F.col("gas_price").isNotNull())
+        transactions = parse_transactions(transaction_lines.withColumn("text", F.col("line")))
+        priced = transactions.where(F.col("gas_price").isNotNull())
         windows = _window_totals(priced.where(~is_too_late()))
+        late = priced.where(is_too_late()).withColumnRenamed("text", "line")
         return {
             "windows": self._each_batch(windows, self._revise, mode="update"),
-            "late": self._each_batch(priced.where(is_too_late()), self.late.append),
+            "late": self._to_files(late.select("line_id", "loaded_at", "line"), "late"),
         }
 
     def _revise(self, revised: DataFrame, batch_id: str) -> None:
         months = months_in(revised)
-        stored = self.windows.read_like(revised, month=months)
+        stored = self.windows.read(month=months)
         unchanged = stored.join(revised, ["start_time", "lead"], "left_anti")
         self.windows.replace(revised.unionByName(unchanged), batch_id, month=months)
 
+    def late_lines(self) -> DataFrame:
+        """The raw lines that came too late to count."""
+        return self._from_files("late", DELIVERED_LINES)
+
     def result(self) -> DataFrame:
         return (
             self.windows.read()
@@ -58,9 +69,9 @@ class GasPriceWindows(StreamJob):
 def _window_totals(on_time: DataFrame) -> DataFrame:
     """Totals per window ``start_time`` and ``lead``, which is 0 for all ordinary lines.
 
-    One line dated far in the future would push the watermark past all honest lines. So a line that is
-    ahead of its delivery is moved back by whole slides, counted there under its ``lead``, and its
-    windows are moved forward again. The watermark then never passes a line that is on time.
+    One line dated far in the future would push the watermark past all honest lines. So a line that
+    is ahead of its delivery is moved back by whole slides, counted there under its ``lead``, and
+    its windows are moved forward again. The watermark then never passes a line that is on time.
     """
     ahead = F.greatest(F.col("block_timestamp") - whole_epoch_seconds("loaded_at"), F.lit(0))
     window = F.window("event_time", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")

@@ -14,6 +14,11 @@ from tallychain.sources.quarantine import accepted_rows, rejected_lines, without
 from tallychain.streaming.arrivals import append_first_arrivals
 from tallychain.streaming.job import StreamJob
 
+TRANSACTION_SCHEMA = (
+    "hash string, line_id bigint, from_address string, to_address string, value decimal(38,0), "
+    "block_timestamp bigint, month string"
+)
+
 
 class TransactionIngest(StreamJob):
     """Each hash's first delivered line, laid out by month, for deliveries in order of arrival.
@@ -23,8 +28,8 @@ class TransactionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.transactions = self._table("transactions", "month")
-        self.quarantine = self._table("quarantine")
+        self.transactions = self._table("transactions", TRANSACTION_SCHEMA, "month")
+        self.quarantine = self._table("quarantine", "line_id bigint, line string, reason string")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         outcome = F.col("outcome")

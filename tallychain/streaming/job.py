@@ -74,8 +74,15 @@ class StreamJob(ABC):
                 self.run(*streams, state_partitions=partitions_for(tables[0]))
         return self.result()
 
-    def _table(self, name: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+    def _table(self, name: str, schema: str, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", partition_by, schema)
+
+    def _to_files(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        """Append to a folder through Spark's own file sink, which commits every batch once."""
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+
+    def _from_files(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _each_batch(
         self, rows: DataFrame, save: Callable[[DataFrame, str], None], mode: str = "append"

@@ -16,6 +16,14 @@ from tallychain.streaming.job import StreamJob
 
 THRESHOLD_COINS = (1, 10, 100)
 
+PAYMENT_ALERT_SCHEMA = (
+    "hash string, scam_id string, line_id bigint, from_address string, to_address string, "
+    "value decimal(38,0), block_timestamp bigint"
+)
+THRESHOLD_ALERT_SCHEMA = (
+    "scam_id string, threshold_coins int, line_id bigint, running_value decimal(38,0)"
+)
+
 
 class ScamAlerts(StreamJob):
     """One alert per transaction hash and scam that it pays, raised by its first such line."""
@@ -23,7 +31,7 @@ class ScamAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scams: DataFrame) -> None:
         super().__init__(spark, folder)
         self._scams = scams
-        self.alerts = self._table("alerts")
+        self.alerts = self._table("alerts", PAYMENT_ALERT_SCHEMA)
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         payments = (
@@ -59,8 +67,8 @@ class TakingsThresholds(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scams: DataFrame) -> None:
         super().__init__(spark, folder)
         self._scams = scams
-        self.alerts = self._table("alerts")
-        self.takings = self._table("takings")
+        self.alerts = self._table("alerts", THRESHOLD_ALERT_SCHEMA)
+        self.takings = self._table("takings", "scam_id string, taken decimal(38,0)")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         payments = _arriving_payments(transaction_lines, self._scams)
@@ -68,8 +76,7 @@ class TakingsThresholds(StreamJob):
         return {"alerts": self._each_batch(entries, self._raise_alerts)}
 
     def _raise_alerts(self, payments: DataFrame, batch_id: str) -> None:
-        added = payments.select("scam_id", F.col("value").alias("taken"))
-        before = self.takings.read_like(added)
+        before = self.takings.read()
         below_top = spread_join(payments, before, ["scam_id"], "left").where(
             or_zero("taken") < max(THRESHOLD_COINS) * UNITS_PER_COIN
         )
@@ -83,7 +90,8 @@ class TakingsThresholds(StreamJob):
         )
         # Alerts go first: if the job stops between the writes, the retry still sees the old sums.
         self.alerts.append(alerts, batch_id)
-        after = before.union(added).groupBy("scam_id").agg(F.sum("taken").alias("taken"))
+        entries = before.union(payments.select("scam_id", "value"))
+        after = entries.groupBy("scam_id").agg(F.sum("taken").alias("taken"))
         self.takings.replace(after, batch_id)
 
     def result(self) -> DataFrame:

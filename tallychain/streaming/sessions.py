@@ -15,6 +15,11 @@ from tallychain.streaming.job import StreamJob
 
 SESSION_GAP_SECONDS = 1_800
 
+SESSION_SCHEMA = (
+    "from_address string, start_time bigint, end_time bigint, tx_count bigint, "
+    "total_value decimal(38,0), state string"
+)
+
 
 class SenderSessions(StreamJob):
     """Runs of a sender's transactions at most half an hour apart, for deliveries in order.
@@ -23,13 +28,13 @@ class SenderSessions(StreamJob):
     Sessions that such a line could touch are ``open`` and are merged with every batch. Older ones
     move to the table's ``closed`` partition and are never rewritten.
 
-    Spark's ``session_window`` would show a session only a week after it ended, and one line dated in
-    the future would make its watermark drop all the others.
+    Spark's ``session_window`` would show a session only a week after it ended, and one line dated
+    in the future would make its watermark drop all the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.sessions = self._table("sessions", "state")
+        self.sessions = self._table("sessions", SESSION_SCHEMA, "state")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         events = (
@@ -49,7 +54,7 @@ class SenderSessions(StreamJob):
     def _merge(self, events: DataFrame, batch_id: str) -> None:
         now = events.select(F.max("delivered")).first()[0] or 0
         spans = events.drop("delivered")
-        still_open = self.sessions.read_like(spans, state={"open"})
+        still_open = self.sessions.read(state={"open"}).drop("state")
         is_final = F.col("end_time") < now - MAX_DELAY_SECONDS - SESSION_GAP_SECONDS
         merged = merge_spans(spans.union(still_open), "from_address", SESSION_GAP_SECONDS)
         stated = merged.withColumn("state", F.when(is_final, "closed").otherwise("open"))

@@ -125,11 +125,16 @@ def _contracts(random: Random) -> list[tuple[float, str]]:
     lines = []
     for address in [*PLAIN[:16], *PLAIN[:6], *ODD, "unused", f'"{PLAIN[20]}"', '"a""b\\"']:
         offered = random.sample(SIGNATURES, random.choice([0, 1, 1, 1, 7, 8, 9]))
-        signatures = f'"{",".join(offered)},,{offered[0]}"' if len(offered) > 1 else "".join(offered)
-        code = random.choice(["", "0x", "0x60", "0x60", '"0x60"', "0x6A", "0x6a", "0x" + "é" * 30_000])
+        listed = ",".join(offered)
+        signatures = f'"{listed},,{offered[0]}"' if len(offered) > 1 else listed
+        code = random.choice(
+            ["", "0x", "0x60", "0x60", '"0x60"', "0x6A", "0x6a", "0x" + "é" * 30_000]
+        )
         flags = random.choices(["True", "FALSE", "", "yes", " true"], k=2)
         block = _mostly(random, random.choice([3, 3, 7, 12, 99]))
-        lines.append((_time(random) + DAY, ",".join([address, code, signatures, *flags, str(block)])))
+        lines.append(
+            (_time(random) + DAY, ",".join([address, code, signatures, *flags, str(block)]))
+        )
     return [(DAY, f"{PLAIN[0]},0x60,,,,3"), *lines]
 
 
@@ -178,7 +183,9 @@ def _report_files(random: Random) -> list[tuple]:
     months = ["2017-01", "2017-01", "2016-12", "0001-01", "9999-12", "2017-13", "2017-1", None, 7]
     numbers = [3, -3, "4", 2.5, 3e20, "1e3", "n/a", "NaN", "1e999", None, True, [1], 2**63]
     bodies = [None, "", "[]", "[[]]", '[["2017-01", 1]', '[["2017-01", 1]] x', '[["2017-01", 1]]]']
-    bodies += ['[["2017-01", 1], 2]', '[["2017-01", 1], null]', '{"2017-01": 1}', "[['2017-01', 1]]"]
+    bodies += [
+        '[["2017-01", 1], 2]', '[["2017-01", 1], null]', '{"2017-01": 1}', "[['2017-01', 1]]"
+    ]
     for _ in range(12):
         pairs = [[random.choice(months), random.choice(numbers)] for _ in range(25)]
         bodies.append(json.dumps([*pairs, ["2017-02"], ["2017-02", 1, 2]], indent=1))

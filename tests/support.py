@@ -68,7 +68,9 @@ def transactions_of(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
 def transfers_of(spark: SparkSession, moves: Iterable[tuple[str, str, int, int]]) -> DataFrame:
     """Transfers from ``(sender, recipient, value, seconds after New Year 2017)``."""
     names = ("from_address", "to_address", "value", "block_timestamp")
-    records = [dict(zip(names, (*move, NEW_YEAR_2017 + time), strict=True)) for *move, time in moves]
+    records = [
+        dict(zip(names, (*move, NEW_YEAR_2017 + time), strict=True)) for *move, time in moves
+    ]
     return views.transfers(transactions_of(spark, records))
 
 

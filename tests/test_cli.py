@@ -41,7 +41,9 @@ def test_an_archive_feeds_queries_tables_and_streams(run, tmp_path):
     def on_archive(line: str) -> str:
         return run(line + " --archive {tmp}/archive")
 
-    assert "3 lines" in on_archive("archive transaction_lines {tmp}/transactions.csv --delivery one")
+    assert "3 lines" in on_archive(
+        "archive transaction_lines {tmp}/transactions.csv --delivery one"
+    )
     on_archive("archive scam_lines {tmp}/scams.csv --delivery one")
     on_archive("query monthly_transaction_count --output {tmp}/out --run-id r --format json")
     (part,) = tmp_path.glob("out/r/json/monthly_transaction_count/part-*")

@@ -37,8 +37,8 @@ def test_distinct_addresses_are_within_five_percent(spark, archive):
 
 
 def test_value_quantiles_are_within_half_a_percent_of_the_rows(spark, archive):
-    statement = "SELECT month, list(value ORDER BY value) FROM transactions WHERE value > 0 GROUP BY 1"
-    values = dict(typed_sql(archive, statement))
+    statement = "SELECT month, list(value) FROM transactions WHERE value > 0 GROUP BY month"
+    values = {month: sorted(amounts) for month, amounts in typed_sql(archive, statement)}
     rows = usage.approx_value_quantiles(spark, archive).collect()
     assert len(rows) == len(values) * len(estimates.VALUE_PERCENTS)
     for month, percent, tx_count, estimate in rows:
@@ -55,7 +55,9 @@ def test_heavy_recipients_among_far_more_addresses_than_counters(spark):
         .when(number % 300 == 7, "a third of a percent")
         .otherwise(number.cast("string"))
     )
-    rows = spark.range(300_000).select(address.alias("to_address"), F.lit(0).alias("block_timestamp"))
+    rows = spark.range(300_000).select(
+        address.alias("to_address"), F.lit(0).alias("block_timestamp")
+    )
     assert rows_of(estimates.approx_heavy_recipients(rows)) == [
         (1970, "a third", pytest.approx(100_000, abs=1_500), 300_000),
         (1970, "just over one percent", pytest.approx(3_000, abs=1_500), 300_000),
@@ -94,10 +96,14 @@ def test_communities_have_a_high_modularity(spark, data_dir):
 
 class TestTaint:
     def test_taint_mixes_in_proportion_and_never_flows_back_in_time(self, spark):
-        moves = [("clean", "mixer", 40, 0), ("mixer", "before", 10, DAY), ("scam", "mixer", 10, 2 * DAY)]
+        moves = [
+            ("clean", "mixer", 40, 0), ("mixer", "before", 10, DAY), ("scam", "mixer", 10, 2 * DAY)
+        ]
         moves += [("mixer", "after", 20, 3 * DAY), ("after", "overdrawn", 50, 4 * DAY)]
         found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "scam"), tolerance=0)
-        by_address = {row.address: (row.taint_share, row.tainted_balance) for row in found.collect()}
+        by_address = {
+            row.address: (row.taint_share, row.tainted_balance) for row in found.collect()
+        }
         assert by_address == {
             "clean": (0, 0),
             "before": (0, 0),

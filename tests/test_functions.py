@@ -22,7 +22,7 @@ def assert_maps(session, function, expected: dict, data_type: str = "string") ->
 
 def test_integers(session):
     readable = {"5": 5, "+5": 5, "-0": 0, " \t12\v": 12, "0" * 40 + "7": 7, str(-(2**63)): -(2**63)}
-    unreadable = [None, "", " ", "5.0", "1e3", "1_000", "٣", "5\x00", "5 ", "- 5", str(2**63)]
+    unreadable = [None, "", " ", "5.0", "1e3", "1_000", "٣", "5\x00", "5\u2028", "- 5", str(2**63)]
     assert_maps(session, parsing.to_long, readable | dict.fromkeys(unreadable))
 
 
@@ -91,7 +91,9 @@ def test_folding_removes_only_spaces_and_ascii_case(spark):
 
 
 def test_json_rows_keep_types_nesting_and_digits(spark):
-    row = spark.createDataFrame([('a"é', Decimal(10**37 + 1), 2.5)], "t string, d decimal(38,0), x double")
+    row = spark.createDataFrame(
+        [('a"é', Decimal(10**37 + 1), 2.5)], "t string, d decimal(38,0), x double"
+    )
     encoded = row.select(text.json_row("t", ("d", ("x", F.lit(None).cast("long"))))).first()[0]
     assert json.loads(encoded) == ['a"é', [10**37 + 1, [2.5, None]]]
 

@@ -57,7 +57,9 @@ def test_connected_components(spark):
 @pytest.mark.parametrize("max_part_edges", [10_000, 12])
 def test_strong_components_in_tasks_and_across_them(spark, max_part_edges):
     long_cycle = {*pairwise(range(100, 140)), (139, 100), (3, 100)}
-    linked_pairs = {edge for n in range(200, 216, 2) for edge in ((n, n + 1), (n + 1, n), (n, n + 2))}
+    linked_pairs = {
+        edge for n in range(200, 216, 2) for edge in ((n, n + 1), (n + 1, n), (n, n + 2))
+    }
     edges = random_edges(2, 60, 75) | long_cycle | linked_pairs
     reach = reachable(edges)
     expected = {frozenset(u for u in list(reach[v]) if v in reach[u]) for v in list(reach)}

@@ -18,8 +18,17 @@ from tallychain.models.change_points import activity_change_points
 from tallychain.models.evaluation import is_held_out
 from tallychain.models.scam_classifiers import predict_scam_categories, score_scam_likeness
 from tallychain.models.segments import segment_addresses
-from tests.support import COIN, DAY, NEW_YEAR_2017, assert_same_rows, at, rows_of, scams_at
-from tests.support import transactions_of, typed_sql
+from tests.support import (
+    COIN,
+    DAY,
+    NEW_YEAR_2017,
+    assert_same_rows,
+    at,
+    rows_of,
+    scams_at,
+    transactions_of,
+    typed_sql,
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +44,9 @@ def large(spark, data_dir):
 def test_scam_scores_rank_well_and_ignore_held_out_labels(small):
     result = score_scam_likeness(small.transfers, small.scams)
     rows = result.rows.collect()
-    scams, others = (np.array([r.score for r in rows if r.is_scam == side]) for side in (True, False))
+    scams, others = (
+        np.array([r.score for r in rows if r.is_scam == side]) for side in (True, False)
+    )
     area = (np.sign(scams[:, None] - others).mean() + 1) / 2
     assert area > 0.9 and result.report["area_under_roc"] == pytest.approx(area, abs=0.01)
     assert all(row.address[-1] in "0123" and 0 <= row.score <= 1 for row in rows)
@@ -60,7 +71,7 @@ def test_the_forecast_beats_repeating_the_last_price(large):
     steps = sorted(
         typed_sql(
             large.folder,
-            """SELECT block_timestamp, list(gas_price ORDER BY gas_price)[(count(*) + 1) // 2]::DOUBLE
+            """SELECT block_timestamp, list_sort(list(gas_price))[(count(*) + 1) // 2]::DOUBLE
                FROM latest_transactions WHERE gas_price > 0 GROUP BY 1""",
         )
     )
@@ -94,7 +105,9 @@ def test_call_gas_beats_the_median_without_seeing_held_out_gas(small):
     assert result.report["error"] == pytest.approx(error)
 
     factor = F.when(is_held_out("hash"), 9).otherwise(1)
-    altered = estimate_call_gas(small.transactions.withColumn("gas", F.col("gas") * factor), small.catalog)
+    altered = estimate_call_gas(
+        small.transactions.withColumn("gas", F.col("gas") * factor), small.catalog
+    )
     columns = ("hash", "predicted_gas")
     assert_same_rows(rows_of(altered.rows, *columns), rows_of(result.rows, *columns))
 

@@ -16,8 +16,14 @@ from tallychain.operators.asof import asof_join
 from tallychain.operators.joins import repeated_join, spread_join
 from tallychain.operators.quantiles import distribution, quantile
 from tallychain.operators.ranking import first_per_key, top_k
-from tallychain.operators.scans import overall, position, preceding, running, scan
-from tallychain.operators.scans import with_shared_ranks
+from tallychain.operators.scans import (
+    overall,
+    position,
+    preceding,
+    running,
+    scan,
+    with_shared_ranks,
+)
 from tallychain.operators.sessions import merge_spans
 from tallychain.storage.scratch import materialize
 from tests.support import assert_same_rows, plan_of, rows_of, stored
@@ -107,7 +113,9 @@ def test_asof_join_finds_the_nearest_row(cluster, forward):
     )
 
     def nearest(key, time):
-        offers = [(t, tag) for k, t, tag in right if k == key and (t >= time if forward else t <= time)]
+        offers = [
+            (t, tag) for k, t, tag in right if k == key and (t >= time if forward else t <= time)
+        ]
         return (min if forward else max)(offers, default=None)
 
     assert_same_rows(joined.collect(), [(*row, nearest(*row)) for row in left])
@@ -119,7 +127,9 @@ class TestSpreadJoin:
         number = F.col("id")
         key = F.when(number % 5 < 3, 4).when(number % 50 != 4, number % 1_000)
         facts = materialize(cluster.range(20_000).select(key.alias("key"), "id"))
-        lookup = materialize(cluster.range(900).select((number % 600).alias("key"), number.alias("n")))
+        lookup = materialize(
+            cluster.range(900).select((number % 600).alias("key"), number.alias("n"))
+        )
         return facts, lookup
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -155,7 +165,9 @@ def test_top_k_breaks_ties_by_key(spark):
 
 
 def test_first_per_key_reduces_before_the_shuffle(spark):
-    first = first_per_key(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")])
+    first = first_per_key(
+        spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")]
+    )
     assert "Partial" in plan_of(first).partition("Exchange")[2]
     assert rows_of(first) == [(98, 0), (99, 1)]
 
@@ -183,7 +195,9 @@ def test_items_in_every_set_do_not_pair_all_sets(spark):
     # Pairing on the four common items would make twenty billion rows.
     own = F.col("id") + 10
     items = F.array(*map(F.lit, range(4)), own, own + 1)
-    members = spark.range(100_000).select(F.col("id").alias("owner"), F.explode(items).alias("item"))
+    members = spark.range(100_000).select(
+        F.col("id").alias("owner"), F.explode(items).alias("item")
+    )
     assert overlap.overlapping_sets(materialize(members), 5).count() == 99_999
 
 
@@ -196,14 +210,19 @@ def test_similar_sets_equal_all_pairs(spark, monkeypatch, threshold):
         for owner in range(120)
     ]
     table = stored(spark, enumerate(map(list, sets)), "owner long, items array<long>")
-    pairs = [(a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(enumerate(sets), 2)]
+    pairs = [
+        (a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])))
+        for a, b in combinations(range(len(sets)), 2)
+    ]
     assert any(similarity == threshold for *_, similarity in pairs)
     expected = [(a, b, float(similarity)) for a, b, similarity in pairs if similarity >= threshold]
     assert_same_rows(overlap.similar_sets(table, threshold).collect(), expected)
 
 
 def test_spans_merge_up_to_the_gap(cluster):
-    spans = [("a", 0, 0), ("a", 10, 10), ("a", 21, 21), ("a", 22, 90), ("a", 40, 41), ("a", 100, 100)]
+    spans = [
+        ("a", 0, 0), ("a", 10, 10), ("a", 21, 21), ("a", 22, 90), ("a", 40, 41), ("a", 100, 100)
+    ]
     rows = stored(cluster, [*spans, ("b", 5, 5)], "key string, start_time long, end_time long")
     merged = merge_spans(rows.withColumn("n", F.lit(1)), "key", max_gap=10)
     assert rows_of(merged) == [("a", 0, 10, 2), ("a", 21, 100, 4), ("b", 5, 5, 1)]

@@ -33,7 +33,9 @@ def write_archive(spark: SparkSession, folder: Path, tables: dict[str, list[tupl
     return folder
 
 
-def run_selected(request: pytest.FixtureRequest, spark: SparkSession, archive: Path) -> Iterator[Runs]:
+def run_selected(
+    request: pytest.FixtureRequest, spark: SparkSession, archive: Path
+) -> Iterator[Runs]:
     """Start the queries of all selected tests at once, since each alone leaves most cores idle."""
 
     def run(name: str) -> tuple[list[str], list]:
@@ -66,7 +68,9 @@ def awkward_on_cluster(request, cluster, tmp_path_factory):
 
 @pytest.fixture(scope="class")
 def empty(request, spark, tmp_path_factory):
-    yield from run_selected(request, spark, write_archive(spark, tmp_path_factory.mktemp("empty"), {}))
+    yield from run_selected(
+        request, spark, write_archive(spark, tmp_path_factory.mktemp("empty"), {})
+    )
 
 
 def checked_rows(runs: Runs, name: str) -> list:

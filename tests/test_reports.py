@@ -28,7 +28,14 @@ t7,,,,,,0xaa,1,1,1,,1.5,,,
 t8,,,,,,0xaa,1,1,1,,1485907200,,
 t9,,,,,,0xaa,1,1,1,,1485907200,"x,y",,
 """,
-    "contracts": 'address,c1,c2,c3,c4,c5\n0xaa,,,,,\n0xbb,,,,,\n0xbb,,,,,\n0xcc,,"s1,s2",,,\n0xdd,,,,,\n',
+    "contracts": """\
+address,c1,c2,c3,c4,c5
+0xaa,,,,,
+0xbb,,,,,
+0xbb,,,,,
+0xcc,,"s1,s2",,,
+0xdd,,,,,
+""",
     "blocks": """\
 c0,c1,c2,c3,c4,c5,c6,c7,c8,miner,c10,c11,size,c13,c14,c15,c16,c17,c18
 b1,,,,,,,,,0x02,,,1200,,,,,,
@@ -127,7 +134,9 @@ def test_totals_that_are_equal_as_doubles_are_ranked_exactly(spark, exports, tmp
     payments = (("0xaa", 10**30), ("0xdd", 10**30 + 1))
     lines = [transaction_line(to_address=address, value=value) for address, value in payments]
     (tmp_path / "transactions.csv").write_text("\n".join(lines))
-    top = top_contracts_by_value(exports.read(spark, "transactions"), exports.read(spark, "contracts"))
+    top = top_contracts_by_value(
+        exports.read(spark, "transactions"), exports.read(spark, "contracts")
+    )
     assert rows_of(top, "rank", "address") == [(1, "0xdd"), (2, "0xaa")]
 
 
@@ -162,7 +171,9 @@ def test_a_strict_run_names_the_bad_line_and_saves_nothing(spark, exports, tmp_p
     output, reports = tmp_path / "out", ["top_miners", "monthly_count"]
     assert run_reports(spark, exports, str(output), "clean", reports, strict=True).count() == 2
 
-    (tmp_path / "transactions.csv").write_text(EXPORTS["transactions"] + transaction_line(gas="n/a"))
+    (tmp_path / "transactions.csv").write_text(
+        EXPORTS["transactions"] + transaction_line(gas="n/a")
+    )
     with pytest.raises(UnreadableMeasure, match="line 11: cannot read gas from 'n/a'"):
         run_reports(spark, exports, str(output), "strict", reports, strict=True)
     assert not (output / "strict").exists()

@@ -59,7 +59,9 @@ def test_catalog_honours_quotes(spark):
         ('b"', 8, 2, ["s1"], None, False, False),
         ("c", 9, 200_000, ["s"], None, None, True),
     ]
-    reasons = [reason for _, reason in rows_of(classify_contract_lines(table), "line_id", "outcome")]
+    reasons = [
+        reason for _, reason in rows_of(classify_contract_lines(table), "line_id", "outcome")
+    ]
     assert reasons[3:] == ["bad_quoting", "bad_quoting", "field_count", "no_address", "bad_number"]
 
 
@@ -74,7 +76,8 @@ def test_lines_are_numbered_through_splits_and_files(cluster, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    for name, modified, numbers in (("z.csv", 100, range(1, 901)), ("a.csv", 200, range(901, 1_300))):
+    files = [("z.csv", 100, range(1, 901)), ("a.csv", 200, range(901, 1_300))]
+    for name, modified, numbers in files:
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
         os.utime(tmp_path / name, (modified, modified))
     assert rows_of(scan_numbered_lines(session, str(tmp_path))) == [
@@ -93,8 +96,8 @@ def test_archiving_numbers_on_and_takes_a_delivery_once(spark, tmp_path):
 def test_saved_series_are_reloaded_in_order_without_the_unreadable(spark, tmp_path):
     many_months = ",".join(f'["{year}-01", {year}]' for year in range(2_060, 2_000, -1))
     files = {
-        "one/monthly_count.json": '[["2017-02", 3], ["2016-12", "1"],\n["2017-13", 2], ["2017-01", 2.0]]',
-        "one/monthly_mean.json": '[["2017-02", 3e+20], ["2016-12", null], ["2017-01", 2.5]]',
+        "one/monthly_count.json": '[["2017-02", 3], ["2016-12", "1"],\n["2017-01", 2.0]]',
+        "one/monthly_mean.json": '[["2017-02", 3e+20], ["2017-13", 1], ["2017-01", 2.5]]',
         "cut/monthly_count.json": '[["2017-02", 3], ["20',
         "long/monthly_count.json": f"[{many_months}]",
         "long/top_miners.json": '[["2017-02", 3]]',

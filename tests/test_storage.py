@@ -66,7 +66,7 @@ class TestRunFolder:
     @pytest.mark.parametrize("file_format", FORMATS)
     def test_results_read_back_unchanged(self, spark, tmp_path, file_format):
         texts = [None, "", " ", " a ", "\tb", '"', '""', '"a"', "a\\", '\\"', "a,b", "null", "\\N"]
-        texts += ["#c", "é😀", "text", "\x00d", "﻿e"]
+        texts += ["#c", "é😀", "text", "\x00d", "\ufeffe"]
         rows = [(text, Decimal(10**38 - 1 - place)) for place, text in enumerate(texts)]
         result = stored(spark, rows, "text string, total decimal(38,0)")
         run = RunFolder(spark, str(tmp_path), "run")

@@ -16,8 +16,18 @@ from tallychain.streaming.gas_windows import GasPriceWindows
 from tallychain.streaming.ingest import TransactionIngest
 from tallychain.streaming.scam_alerts import ScamAlerts, TakingsThresholds
 from tallychain.streaming.sessions import SenderSessions
-from tests.support import COIN, DAY, at, block_line, rows_of, scams_at, transaction_line
-from tests.support import NEW_YEAR_2017 as START
+from tests.support import (
+    COIN,
+    DAY,
+    NEW_YEAR_2017,
+    at,
+    block_line,
+    rows_of,
+    scams_at,
+    transaction_line,
+)
+
+START = NEW_YEAR_2017
 
 
 class Feed:
@@ -154,7 +164,7 @@ def test_windows_are_revised_even_after_a_line_from_the_future(session, feed, fo
         *((START + quarter, 2, 20.0, 30) for quarter in quarters),
         *((START + 900 * DAY + quarter, 1, 70.0, 70) for quarter in quarters),
     ]
-    assert rows_of(job.late.read(), "line_id") == [(4,)]
+    assert rows_of(job.late_lines(), "line_id", "line") == [(4, offer(-1, 50))]
 
 
 def test_transactions_wait_a_week_for_their_block(session, feed, folder, tmp_path):

@@ -28,11 +28,15 @@ def awkward(spark, table):
         (staging.stage_scam_reports, "scam_lines"),
     ],
 )
-def test_every_line_is_staged_or_quarantined_once_however_often_it_runs(spark, tmp_path, stage, table):
+def test_every_line_is_staged_or_quarantined_once_however_often_it_runs(
+    spark, tmp_path, stage, table
+):
     lines = awkward(spark, table)
     stage(lines, str(tmp_path))
     staged = stage(lines, str(tmp_path))
-    kept, rejected = rows_of(staged.rows(), "line_id"), rows_of(staged.quarantine(), "line_id", "line")
+    kept, rejected = rows_of(staged.rows(), "line_id"), rows_of(
+        staged.quarantine(), "line_id", "line"
+    )
     assert sorted(row[0] for row in kept + rejected) == [row[0] for row in TABLES[table]]
     assert rejected and set(rejected) <= {(row[0], row[-1]) for row in TABLES[table]}
 
@@ -47,7 +51,8 @@ def test_a_rejected_contract_line_supersedes_nothing(spark, tmp_path):
 
 def test_plans_can_read_one_staged_month_alone(spark, tmp_path):
     lines = [transaction_line(block_timestamp=NEW_YEAR_2017 + seconds) for seconds in (-1, 0, 1)]
-    january = staging.stage_transactions(delivered(spark, lines), str(tmp_path)).rows(month={"2017-01"})
+    staged = staging.stage_transactions(delivered(spark, lines), str(tmp_path))
+    january = staged.rows(month={"2017-01"})
     assert all("month=2017-01" in file for file in january.inputFiles())
     assert rows_of(monthly_transaction_count(january)) == [("2017-01", 2)]
 
@@ -68,7 +73,9 @@ def test_merges_ignore_order_stops_and_repeated_batches(spark, tmp_path, merge,
 
     after_first = rows_of(merge(spark, {first: batches[first]}, output))
     with pytest.raises(PySparkException):
-        merge(spark, batches | {second: rows.where(F.raise_error(F.lit("stopped")).isNull())}, output)
+        merge(
+            spark, batches | {second: rows.where(F.raise_error(F.lit("stopped")).isNull())}, output
+        )
     assert rows_of(merge(spark, {}, output)) == after_first
 
     at_once = merge(spark, {"all": rows}, f"{tmp_path}/at_once")
