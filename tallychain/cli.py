@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallychain.jobs import charts, merges, staging
 from tallychain.jobs.archiving import archive_export
 from tallychain.jobs.reports import REPORTS, Exports, run_reports
-from tallychain.plans.series import PREVIEW_MONTHS, preview
+from tallychain.plans.series import PREVIEW_MONTHS
 from tallychain.queries import named_queries
 from tallychain.session import create_session
 from tallychain.sources.inbox import Inbox
@@ -93,10 +93,8 @@ def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview the first months of a series that a monthly-activity run saved."""
-    points = charts.load_monthly_series(
-        spark, RunFolder(spark, args.output, args.run_id).location.uri
-    )
-    preview(points, args.run_id, args.series).drop("file_id").show(PREVIEW_MONTHS, truncate=False)
+    points = charts.preview_monthly_series(spark, args.output, args.run_id, args.series)
+    points.drop("file_id").show(PREVIEW_MONTHS, truncate=False)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,7 +13,8 @@ from tallychain.functions.amounts import or_zero
 from tallychain.functions.text import json_row, report_line
 from tallychain.jobs.reports import Exports, make_reports
 from tallychain.plans.rankings import TOP
-from tallychain.sources.saved_series import scan_saved_series, series_points
+from tallychain.plans.series import preview
+from tallychain.sources.saved_series import scan_archived_series, scan_saved_series, series_points
 from tallychain.storage.runs import RunFolder
 
 # The most elements that a saved array of months, or of scam figures, may hold.
@@ -123,6 +124,17 @@ def run_scam_value(
     )
 
 
-def load_monthly_series(spark: SparkSession, output: str) -> DataFrame:
-    """The count and mean arrays of every run below ``output``, typed and numbered by month."""
-    return series_points(scan_saved_series(spark, output))
+def load_monthly_series(spark: SparkSession, path: str, archived: bool = False) -> DataFrame:
+    """Any number of saved count and mean arrays as typed points, numbered by month.
+
+    ``path`` is a folder of runs, or with ``archived``, Parquet files that hold one such array a
+    row.
+    """
+    scan = scan_archived_series if archived else scan_saved_series
+    return series_points(scan(spark, path))
+
+
+def preview_monthly_series(spark: SparkSession, output: str, run_id: str, series: str) -> DataFrame:
+    """The first 50 months of the ``count`` or ``mean`` series that one run saved."""
+    points = load_monthly_series(spark, RunFolder(spark, output, run_id).location.uri)
+    return preview(points, run_id, series)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallychain.jobs.parallel import in_parallel
 from tallychain.plans.estimates import monthly_address_sketches
 from tallychain.plans.scam_tracker import scam_status_history
 from tallychain.plans.totals import value_by_recipient
@@ -28,8 +29,7 @@ def export_recipient_totals(
     if missing:
         with scratch_scope(run.spark):
             totals = materialize(value_by_recipient(transactions))
-            for file_format in missing:
-                run.write(totals, name, file_format)
+            in_parallel(run.spark, partial(run.write, totals, name), missing)
     copies = (
         run.read(name, file_format).select(F.lit(file_format).alias("format"), "*")
         for file_format in formats

@@ -77,13 +77,17 @@ def _upsert_batch(table: Table, lines: DataFrame, batch_id: str) -> None:
             .withColumn("first_loaded_at", F.col("loaded_at"))
         )
     )
-    # A correction can move a hash to another month, so the hashes of all months are searched.
-    places = arrivals.select("hash", "month")
-    known = materialize(table.read_like(places).join(places, "hash", "left_semi"))
-    months = months_in(places.union(known))
-    versions = arrivals.unionByName(table.read_like(arrivals, month=months))
-    updated = _current_rows(versions.join(known, "hash", "left_semi"))
-    new_or_unchanged = versions.join(known, "hash", "left_anti")
+    # A correction can move a hash to another month, so all months are searched. Short fingerprints
+    # make that cheap, and a false match only sends a row through the exact comparison below.
+    fingerprint = F.xxhash64("hash").alias("fingerprint")
+    offered = arrivals.select(fingerprint, "month")
+    stored = table.read_like(arrivals).select(fingerprint, "month")
+    known = materialize(stored.join(offered, "fingerprint", "left_semi"))
+    months = months_in(offered.union(known))
+    versions = arrivals.union(table.read_like(arrivals, month=months))
+    is_known = fingerprint == known["fingerprint"]
+    updated = _current_rows(versions.join(known, is_known, "left_semi"))
+    new_or_unchanged = versions.join(known, is_known, "left_anti")
     table.replace(updated.unionByName(new_or_unchanged), batch_id, month=months)
 
 

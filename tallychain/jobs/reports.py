@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import as_double, or_zero
+from tallychain.jobs.parallel import in_parallel
 from tallychain.plans import activity, gas, mining, rankings, scam_value
 from tallychain.plans.quality import require_readable_measures, unreadable_measures
 from tallychain.plans.totals import MEASURES, sent_to, totals_by
@@ -131,16 +133,21 @@ def make_reports(
     if not names or not set(names) <= set(REPORTS):
         raise ValueError(f"choose reports from {', '.join(REPORTS)}, not {list(names)}")
     missing = {name: REPORTS[name] for name in names if not run.is_finished(name, file_format)}
-    needed = {export for report in missing.values() for export in report.exports}
-    inputs = {export: exports.read(run.spark, export) for export in needed}
+    readers = Counter(export for report in missing.values() for export in report.exports)
+    inputs = {export: exports.read(run.spark, export) for export in readers}
+
+    def save(name: str) -> None:
+        report = REPORTS[name]
+        run.write(report.build(*(inputs[export] for export in report.exports)), name, file_format)
+
     with scratch_scope(run.spark):
         if "transactions" in inputs:
             if strict:
                 _check_measures(run.spark, exports.path("transactions"))
-            inputs["transactions"] = _read_once(inputs, list(missing.values()))
-        for name, report in missing.items():
-            rows = report.build(*(inputs[export] for export in report.exports))
-            run.write(rows, name, file_format)
+            inputs["transactions"] = _shared_totals(inputs, list(missing.values()))
+        if readers["contracts"] > 1:
+            inputs["contracts"] = materialize(inputs["contracts"])
+        in_parallel(run.spark, save, missing)
     return {name: run.read(name, file_format) for name in names}
 
 
@@ -150,7 +157,7 @@ def _check_measures(spark: SparkSession, path: str) -> None:
         require_readable_measures(scan_numbered_lines(spark, path))
 
 
-def _read_once(inputs: dict[str, DataFrame], reports: Sequence[Report]) -> DataFrame:
+def _shared_totals(inputs: dict[str, DataFrame], reports: Sequence[Report]) -> DataFrame:
     """Reduce the transactions, in one pass, to the coarsest totals that serve all reports."""
     transactions = inputs["transactions"]
     readers = [report for report in reports if "transactions" in report.exports]

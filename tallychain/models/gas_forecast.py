@@ -22,6 +22,8 @@ HISTORY_STEPS = 8
 OPENING_PRICE = 2e10
 
 _STEPS_PER_PAGE = 100_000
+# Keeps the forecast finite if a freak history is far outside what the model was fitted to.
+_MAX_MOVE = math.log(1e6)
 
 
 def forecast_gas_price(transactions: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> ModelResult:
@@ -41,12 +43,13 @@ def forecast_gas_price(transactions: DataFrame, cutoff: datetime = DEFAULT_CUTOF
     is_training = F.col("block_time") < int(cutoff.timestamp())
     actual = F.log("actual_price")
     move = fit_linear(steps.where(is_training), features, actual - last, intercept=False)
-    forecasts = steps.where(~is_training).withColumn("predicted_price", F.exp(last + move))
+    predicted = last + F.greatest(F.lit(-_MAX_MOVE), F.least(move, F.lit(_MAX_MOVE)))
+    forecasts = steps.where(~is_training).withColumn("predicted_price", F.exp(predicted))
 
     def mean_error(log_price: Column) -> Column:
         return F.avg(F.abs(log_price - actual))
 
-    error, baseline_error = forecasts.select(mean_error(last + move), mean_error(last)).first()
+    error, baseline_error = forecasts.select(mean_error(predicted), mean_error(last)).first()
     return reported(
         "gas price forecast",
         forecasts.select("block_time", "actual_price", "predicted_price"),

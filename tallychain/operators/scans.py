@@ -77,17 +77,23 @@ def scan(
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
+    slice_count = len(sliced.inputFiles())
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    local = {
+        name: fold.aggregate(fold.value).over(
+            in_slice.rowsBetween(Window.unboundedPreceding, fold.last_row)
+        )
+        for name, fold in folds.items()
+    }
+    if slice_count == 1:
+        return sliced.withColumns(local).drop("_slice")
 
     def whole(name: str, fold: Fold) -> Column:
-        frame = in_slice.rowsBetween(Window.unboundedPreceding, fold.last_row)
-        local, carried = fold.aggregate(fold.value).over(frame), F.col("_carried")[name]
-        if fold.covers_group:
-            return F.coalesce(carried, local).alias(name)
-        return _COMBINE[fold.aggregate](carried, local).alias(name)
+        combine = F.coalesce if fold.covers_group else _COMBINE[fold.aggregate]
+        return combine(F.col("_carried")[name], local[name]).alias(name)
 
     return (
-        sliced.repartitionById(len(sliced.inputFiles()), "_slice")
+        sliced.repartitionById(slice_count, "_slice")
         .withColumn("_piece", F.struct("_slice", *keys))
         .join(F.broadcast(_carried(sliced, keys, folds)), "_piece", "left")
         .select(*rows.columns, *(whole(name, fold) for name, fold in folds.items()))

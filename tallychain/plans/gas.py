@@ -105,7 +105,7 @@ def gas_price_overpayments(
     """Transactions that offered at least ``factor`` times their block's median gas price.
 
     Only positive prices count, and blocks with too few of them for a median are skipped.
-    ``excess_fee`` is what the offer cost beyond the median price.
+    ``excess_fee`` is what the offer cost beyond the median price, if that has 38 digits at most.
     """
     price = F.col("gas_price")
     offers = materialize(
@@ -127,7 +127,7 @@ def gas_price_overpayments(
             "from_address",
             "gas_price",
             "block_median",
-            (F.col("gas") * (price - F.col("block_median"))).alias("excess_fee"),
+            F.try_multiply("gas", price - F.col("block_median")).alias("excess_fee"),
         )
     )
 

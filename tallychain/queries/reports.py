@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallychain.jobs import charts, extracts
+from tallychain.jobs.parallel import in_parallel
 from tallychain.jobs.reports import Exports, run_reports
 from tallychain.plans import activity, gas, mining, rankings, scam_value, series, totals
 from tallychain.sources.ledger import Ledger
@@ -139,7 +140,7 @@ def scam_value_job(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the archived count and mean files as typed series, numbered by month."""
     ledger = Ledger(spark, folder)
-    return series_points(ledger.table("report_files"))
+    return charts.load_monthly_series(spark, ledger.path("report_files"), archived=True)
 
 
 def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,10 +170,13 @@ def _run_on_exports(
     job: Callable[[SparkSession, Exports, str], DataFrame], ledger: Ledger, *names: str
 ) -> DataFrame:
     """Run a job on the named text exports, restored from the archive for as long as it takes."""
-    output = _output(ledger.spark)
-    with scratch_scope(ledger.spark):
-        paths = {name: restore_export(ledger.table(_ARCHIVED_AS[name])) for name in names}
-        return job(ledger.spark, Exports(**paths), output)
+    spark, output = ledger.spark, _output(ledger.spark)
+
+    def restore(name: str) -> str:
+        return restore_export(ledger.table(_ARCHIVED_AS[name]))
+
+    with scratch_scope(spark):
+        return job(spark, Exports(**in_parallel(spark, restore, names)), output)
 
 
 def _output(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.dates import month_start
 from tallychain.functions.parsing import to_finite_double, to_long
+from tallychain.sources.ledger import SCHEMAS
 
 SERIES = ("count", "mean")
 
@@ -34,6 +35,11 @@ def scan_saved_series(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def scan_archived_series(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows from Parquet, into which old runs' many small files are gathered."""
+    return spark.read.schema(SCHEMAS["report_files"]).parquet(path, recursiveFileLookup=True)
+
+
 def series_points(files: DataFrame) -> DataFrame:
     """One typed row per readable element, numbered by month within its file.
 

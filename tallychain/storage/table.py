@@ -7,7 +7,8 @@ small manifest, published last, names the folders that make up the table and the
     <table>/data/write=<id>/month=2018-01/part-*.parquet
     <table>/manifests/0000000007.json
 
-A table has one writer at a time and any number of readers.
+A table has one writer at a time and any number of readers. ``table.replace(table.read())`` compacts
+one that many small appends have scattered.
 """
 
 from __future__ import annotations
@@ -103,8 +104,9 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        if self._partition_by:
-            # This gathers a small partition into one file and splits a large one over many tasks.
+        if "month" in self._partition_by:
+            # Otherwise every task would write a file for every month. Rebalancing gathers a small
+            # month into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet((self._data / write).uri)
         return self._folders_of(write)

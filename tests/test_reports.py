@@ -157,10 +157,10 @@ def test_a_stopped_run_resumes_with_the_missing_reports(spark, exports, tmp_path
         patch.setitem(REPORTS, "gas_price", replace(REPORTS["gas_price"], build=stop))
         run_reports(spark, exports, str(output), "run", file_format="csv")
     finished = set(output.glob("run/csv/*/part-*"))
-    assert {part.parent.name for part in finished} == {name for name, *_ in SUMMARY[:4]}
+    assert {part.parent.name for part in finished} == set(REPORTS) - {"gas_price"}
 
-    without_blocks = replace(exports, blocks=None)
-    resumed = run_reports(spark, without_blocks, str(output), "run", file_format="csv")
+    still_needed = Exports(transactions=exports.transactions)
+    resumed = run_reports(spark, still_needed, str(output), "run", file_format="csv")
     assert_same_rows(resumed.collect(), SUMMARY)
     assert finished < set(output.glob("run/csv/*/part-*"))
     repeated = run_reports(spark, Exports(), str(output), "run", file_format="csv")
