@@ -1,8 +1,7 @@
 """Stored tables that are kept current one batch at a time.
 
 Each merge gives the same table for any split and order of the batches. A batch and the record that
-it was applied become visible together, so after a stop the same batches can simply be offered
-again.
+it was applied become visible together, so after a stop all batches can be offered again.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from tallychain.storage.table import Table, months_in
 
 Batches = Mapping[str, DataFrame]
 
-_TRANSACTION_FIELDS = (
-    "block_hash", "block_timestamp", "from_address", "to_address", "value", "month"
-)
 _TOTAL_FIELDS = ("tx_count", "total_value", "value_count", "total_gas_price", "price_count")
 _REGISTRY_FIELDS = ("url", "category", "status")
 
@@ -29,8 +25,9 @@ _REGISTRY_FIELDS = ("url", "category", "status")
 def upsert_transactions(spark: SparkSession, batches: Batches, output: str) -> DataFrame:
     """Merge batches of transaction lines into one current row per hash, and return the table.
 
-    The most recently delivered line of a hash wins whole; ``first_loaded_at`` remembers the
-    earliest.
+    The most recently delivered line of a hash wins whole, and ``first_loaded_at`` remembers the
+    earliest. All fields but the call data are kept, so analyses of transfers can start from this
+    table and skip both parsing and de-duplication.
     """
     table = Table(spark, output, partition_by=["month"])
     _apply_new(batches, table, _upsert_batch)
@@ -70,13 +67,8 @@ def _apply_new(
 
 def _upsert_batch(table: Table, lines: DataFrame, batch_id: str) -> None:
     """Rewrite only the months that gain a row or hold a hash that the batch names again."""
-    arrivals = materialize(
-        _current_rows(
-            parse_transactions(lines)
-            .where(F.col("hash") != "")
-            .withColumn("first_loaded_at", F.col("loaded_at"))
-        )
-    )
+    hashed = parse_transactions(lines).where(F.col("hash") != "").drop("input")
+    arrivals = materialize(_current_rows(hashed.withColumn("first_loaded_at", F.col("loaded_at"))))
     # A correction can move a hash to another month, so all months are searched. Short fingerprints
     # make that cheap, and a false match only sends a row through the exact comparison below.
     fingerprint = F.xxhash64("hash").alias("fingerprint")
@@ -92,12 +84,14 @@ def _upsert_batch(table: Table, lines: DataFrame, batch_id: str) -> None:
 
 
 def _current_rows(versions: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("loaded_at", "line_id", *_TRANSACTION_FIELDS))
+    bookkeeping = ("hash", "line_id", "loaded_at", "first_loaded_at")
+    fields = [name for name in versions.columns if name not in bookkeeping]
+    newest = F.max(F.struct("loaded_at", "line_id", *fields))
     return versions.groupBy("hash").agg(
         newest["line_id"].alias("line_id"),
         newest["loaded_at"].alias("loaded_at"),
         F.min("first_loaded_at").alias("first_loaded_at"),
-        *(newest[name].alias(name) for name in _TRANSACTION_FIELDS),
+        *(newest[name].alias(name) for name in fields),
     )
 
 

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import or_zero, to_coins
 from tallychain.functions.dates import utc_day
-from tallychain.operators.daily import every_day
 from tallychain.operators.joins import spread_join
 from tallychain.sources.views import latest, scam_addresses
 
+METRICS = ("gas_price", "tx_count", "scam_takings")
+
 # Keeps the score finite for a series without any noise.
 _MIN_VARIANCE = 1e-6
+# The least part of a shift that must show both near the day and far from it. A step shows all of it
+# in both places, a steady trend half of it nearby, and a passing spike none of it far away.
+_MIN_STEP_SHARE = 0.6
 
 
 def activity_change_points(
@@ -24,75 +28,69 @@ def activity_change_points(
     min_change: float = 1.25,
     min_score: float = 4.0,
 ) -> DataFrame:
-    """The first days of lasting shifts in ``gas_price``, ``tx_count`` and ``scam_takings``.
+    """The first days of sudden, lasting shifts in ``gas_price``, ``tx_count`` and ``scam_takings``.
 
     For every day, the logarithms of the ``days`` from it on are set against those of the ``days``
-    before with Welch's t statistic, the ``score``. A day is reported if the typical level changes
-    by a factor of ``min_change``, the score reaches ``min_score`` and no day within reach has a
-    higher one. Half of the change must also show between the far halves of the two spans, which a
-    passing spike fails to do. Levels are geometric means; takings are in coins.
+    before with Welch's t statistic, the ``score``. A day is reported if the typical level steps by
+    a factor of ``min_change``, the score reaches ``min_score`` and no day within reach has a higher
+    one. Levels are geometric means, and takings are in coins.
+
+    A day without any transaction is taken for a hole in the export and is not counted.
     """
+    # The windows see one row per metric and calendar day.
     series = Window.partitionBy("metric").orderBy("day")
-    before, after = series.rowsBetween(-days, -1), series.rowsBetween(0, days - 1)
-    long_before = series.rowsBetween(-days, -(days // 2) - 1)
-    long_after = series.rowsBetween(days // 2, days - 1)
-    mean, count = F.avg("level"), F.count("level")
 
-    def squared_error(span: WindowSpec) -> Column:
-        return F.try_divide(F.var_samp("level").over(span), count.over(span))
+    def over(summary: Column, first: int, last: int) -> Column:
+        return summary.over(series.rowsBetween(first, last))
 
-    shift = F.col("after") - F.col("before")
-    compared = (
-        _daily_levels(transactions, scams)
-        .select(
-            "metric",
-            "day",
-            mean.over(before).alias("before"),
-            mean.over(after).alias("after"),
-            (mean.over(long_after) - mean.over(long_before)).alias("lasting_shift"),
-            F.sqrt(squared_error(before) + squared_error(after) + _MIN_VARIANCE).alias("error"),
-            F.least(count.over(before), count.over(after)).alias("observed"),
-        )
-        .withColumn("score", F.when(F.col("observed") * 2 > days, F.abs(shift) / F.col("error")))
+    mean, count, half = F.avg("level"), F.count("level"), days // 2
+    before, after = (-days, -1), (0, days - 1)
+    squared_error = sum(
+        F.try_divide(over(F.var_samp("level"), *span), over(count, *span))
+        for span in (before, after)
     )
-    strength = F.struct("score", (-F.unix_date("day")).alias("earliness"))
-    within_reach = series.rowsBetween(1 - days, days - 1)
+    compared = _daily_levels(transactions, scams).select(
+        "metric",
+        "day",
+        over(mean, *before).alias("before"),
+        over(mean, *after).alias("after"),
+        (over(mean, 0, half - 1) - over(mean, -half, -1)).alias("near_shift"),
+        (over(mean, half, days - 1) - over(mean, -days, -half - 1)).alias("far_shift"),
+        F.sqrt(squared_error + _MIN_VARIANCE).alias("error"),
+    )
+
+    shift = F.col("after") - F.col("before")
+    score = F.when(F.col("far_shift").isNotNull(), F.abs(shift) / F.col("error"))
+    strength = F.struct(score, -F.unix_date("day"))
     return (
-        compared.withColumn("is_peak", strength == F.max(strength).over(within_reach))
-        .where(
-            F.col("is_peak")
-            & (F.col("score") >= min_score)
-            & (F.abs(shift) >= math.log(min_change))
-            & (F.col("lasting_shift") * F.signum(shift) >= F.abs(shift) / 2)
-        )
+        compared.withColumn("is_peak", strength == over(F.max(strength), 1 - days, days - 1))
+        .where(F.col("is_peak") & (score >= min_score) & (F.abs(shift) >= math.log(min_change)))
+        .where(F.try_divide("near_shift", shift) >= _MIN_STEP_SHARE)
+        .where(F.try_divide("far_shift", shift) >= _MIN_STEP_SHARE)
         .select(
             "metric",
             "day",
             F.when(shift > 0, "up").otherwise("down").alias("direction"),
             F.expm1("before").alias("level_before"),
             F.expm1("after").alias("level_after"),
-            "score",
+            score.alias("score"),
         )
     )
 
 
 def _daily_levels(transactions: DataFrame, scams: DataFrame) -> DataFrame:
-    """One row per ``metric`` and calendar ``day``, with ln(1 + figure) as its ``level``."""
+    """One row per ``metric`` and observed ``day``, with ln(1 + figure) as its ``level``."""
     reported = scam_addresses(scams, "to_address").withColumn("is_scam", F.lit(True))
     price, value = F.col("gas_price"), F.col("value")
-    daily = (
+    takings = or_zero(F.sum(F.when(F.col("is_scam") & (value > 0), value)))
+    return (
         spread_join(latest(transactions), reported, ["to_address"], "left")
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
             F.avg(F.when(price > 0, F.log1p(price))).alias("gas_price"),
-            F.count("*").alias("tx_count"),
-            F.sum(F.when(F.col("is_scam") & (value > 0), value)).alias("scam_takings"),
+            F.log1p(F.count("*")).alias("tx_count"),
+            F.log1p(to_coins(takings)).alias("scam_takings"),
         )
+        .unpivot("day", METRICS, "metric", "level")
+        .where(F.col("level").isNotNull())
     )
-    levels = every_day(daily).withColumns(
-        {
-            "tx_count": F.log1p(or_zero("tx_count")),
-            "scam_takings": F.log1p(to_coins(or_zero("scam_takings"))),
-        }
-    )
-    return levels.unpivot("day", ["gas_price", "tx_count", "scam_takings"], "metric", "level")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallychain.functions.amounts import as_double, ratio, to_coins
 from tallychain.functions.dates import utc_day
 from tallychain.models.evaluation import ModelResult, in_fixed_order, is_held_out, reported
+from tallychain.operators.joins import spread_join
 from tallychain.sources.views import scam_addresses, transfer_legs
 from tallychain.storage.scratch import materialize
 
@@ -19,8 +20,8 @@ CATEGORIES = ("Phishing", "Scamming", "Fake ICO")
 _FOREST = {"numTrees": 40, "maxDepth": 7, "minInstancesPerNode": 5, "seed": 0}
 
 
-def recipient_features(transfers: DataFrame) -> DataFrame:
-    """Each receiving ``address`` with an array of ``features`` that describe its traffic.
+def recipient_features(transfers: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each receiving ``address``, or each ``among`` a list, with the ``features`` of its traffic.
 
     The features follow how scams are paid. Stolen wallets are emptied to the last digit at a
     hurried gas price, giveaways draw small typed-in sums and offerings large ones; all collect in a
@@ -68,8 +69,11 @@ def recipient_features(transfers: DataFrame) -> DataFrame:
             for summary in (F.min, F.avg, F.max)
         ),
     ]
+    legs = transfer_legs(moves)
+    if among is not None:
+        legs = spread_join(legs, among, ["address"], "left_semi")
     return (
-        transfer_legs(moves.join(going_prices, "day"))
+        legs.join(going_prices, "day")
         .groupBy("address")
         .agg(
             payments.alias("payments"),
@@ -109,7 +113,7 @@ def predict_scam_categories(transfers: DataFrame, scams: DataFrame) -> ModelResu
         .agg(F.min("label").alias("label"), F.max("label").alias("last_label"))
         .where(F.col("label") == F.col("last_label"))
     )
-    examples = recipient_features(transfers).join(labels, "address")
+    examples = recipient_features(transfers, among=labels).join(labels, "address")
     likeliest = F.array_position("chances", F.array_max("chances")) - 1
     predictions = materialize(
         _predict_held_out(examples, len(CATEGORIES)).select(

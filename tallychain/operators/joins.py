@@ -15,10 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.sizing import fits_broadcast, partitions_for, shuffle_partitions
-from tallychain.storage.scratch import materialize
+from tallychain.operators.sizing import fits_broadcast, partitions_for
+from tallychain.operators.skew import hot_keys
 
-_HOT_KEY_SAMPLE = 0.01
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -65,12 +64,12 @@ class SpreadFacts:
         if self._hot_keys is None:
             return self._arranged(self._facts, self._on).join(lookup, self._on, how)
 
-        hot_keys, lanes = F.broadcast(self._hot_keys), F.coalesce("_lanes", F.lit(1))
+        hot, lanes = F.broadcast(self._hot_keys), F.coalesce("_lanes", F.lit(1))
         # A hash of the row, unlike a random number, picks the same lane when a task is retried.
-        dealt = self._facts.join(hot_keys, self._on, "left").select(
+        dealt = self._facts.join(hot, self._on, "left").select(
             *self._facts.columns, F.pmod(F.xxhash64(*self._facts.columns), lanes).alias("_lane")
         )
-        copied = lookup.join(hot_keys, self._on, "left").select(
+        copied = lookup.join(hot, self._on, "left").select(
             *lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
         )
         on_lane = [*self._on, "_lane"]
@@ -82,14 +81,7 @@ class SpreadFacts:
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        """The keys with more than one partition's share, so fewer than there are partitions."""
-        if fits_broadcast(self._sample_from):
-            return None
-        counts = self._sample_from.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*self._on).count()
-        share = F.col("count") / counts.select(F.sum("count")).scalar()
-        lanes = F.ceil(share * shuffle_partitions(counts)).alias("_lanes")
-        hot_keys = materialize(counts.select(*self._on, lanes).where(F.col("_lanes") > 1))
-        return None if hot_keys.isEmpty() else hot_keys
+        return hot_keys(self._sample_from, self._on)
 
 
 class _KeptFacts(SpreadFacts):

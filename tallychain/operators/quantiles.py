@@ -1,4 +1,4 @@
-"""Exact quantiles that never hold a group's values in one place.
+"""Exact quantiles that never hold a large group's values in one place.
 
 The p-quantile of n values is the one at place ceil(p * n) in ascending order.
 """
@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallychain.operators.scans import overall, running, scan
+from tallychain.operators.skew import by_key_size
 
 
 def distribution(
@@ -43,3 +44,23 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .groupBy(*keys)
         .agg(quantile(value, 50).alias("median"), F.sum("frequency").alias("row_count"))
     )
+
+
+def with_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Stored rows in mostly small groups, each with the :func:`medians` of its group."""
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        upper_half = F.when(F.col("_place") * 2 >= F.col("row_count"), F.col(value))
+        return (
+            small.withColumn("_place", F.row_number().over(in_order).cast("long"))
+            .withColumn("row_count", F.count("*").over(group))
+            .select(*small.columns, F.min(upper_half).over(group).alias("median"), "row_count")
+        )
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        # One row per hot key.
+        return large.join(F.broadcast(medians(large, keys, value)), list(keys))
+
+    return by_key_size(rows, keys, ordinary=in_one_window, hot=across_tasks)

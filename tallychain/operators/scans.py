@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions import ColumnOrName
 from tallychain.operators.joins import spread_join
+from tallychain.operators.skew import by_key_size
 from tallychain.storage.scratch import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -78,13 +79,7 @@ def scan(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     slice_count = len(sliced.inputFiles())
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    local = {
-        name: fold.aggregate(fold.value).over(
-            in_slice.rowsBetween(Window.unboundedPreceding, fold.last_row)
-        )
-        for name, fold in folds.items()
-    }
+    local = _windowed(["_slice", *keys], order, folds)
     if slice_count == 1:
         return sliced.withColumns(local).drop("_slice")
 
@@ -100,6 +95,45 @@ def scan(
     )
 
 
+def scan_many_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **folds: Fold
+) -> DataFrame:
+    """:func:`scan` for stored rows in mostly small groups, which take one plain window instead."""
+    return by_key_size(
+        rows,
+        keys,
+        ordinary=lambda small: small.withColumns(_windowed(keys, order, folds)),
+        hot=lambda large: scan(large, keys, order, **folds),
+    )
+
+
+def with_shared_ranks(rows: DataFrame, **measures: str) -> DataFrame:
+    """Add, per named measure, 1 plus the number of rows with a greater value. Ties share a rank.
+
+    ``rows`` is read several times and should be stored.
+    """
+    ranked = rows
+    for name, measure in measures.items():
+        ties = rows.groupBy(measure).agg(F.count("*").alias("_ties"))
+        ranks = scan(ties, [], [F.desc(measure)], _through=running(F.sum, "_ties")).select(
+            measure, (F.col("_through") - F.col("_ties") + 1).alias(name)
+        )
+        ranked = spread_join(ranked, ranks, [measure], sample_from=rows)
+    return ranked
+
+
+def _windowed(
+    keys: Sequence[str], order: Sequence[ColumnOrName], folds: dict[str, Fold]
+) -> dict[str, Column]:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return {
+        name: fold.aggregate(fold.value).over(
+            group.rowsBetween(Window.unboundedPreceding, fold.last_row)
+        )
+        for name, fold in folds.items()
+    }
+
+
 def _carried(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
     """For the first and last group of every slice, the folds over the group's other slices."""
     piece = F.struct(*keys, *folds)
@@ -121,18 +155,3 @@ def _carried(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) ->
         F.struct("_slice", *keys).alias("_piece"),
         F.struct(*(carried(name, fold) for name, fold in folds.items())).alias("_carried"),
     )
-
-
-def with_shared_ranks(rows: DataFrame, **measures: str) -> DataFrame:
-    """Add, per named measure, 1 plus the number of rows with a greater value. Ties share a rank.
-
-    ``rows`` is read several times and should be stored.
-    """
-    ranked = rows
-    for name, measure in measures.items():
-        ties = rows.groupBy(measure).agg(F.count("*").alias("_ties"))
-        ranks = scan(ties, [], [F.desc(measure)], _through=running(F.sum, "_ties")).select(
-            measure, (F.col("_through") - F.col("_ties") + 1).alias(name)
-        )
-        ranked = spread_join(ranked, ranks, [measure], sample_from=rows)
-    return ranked

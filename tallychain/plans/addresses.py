@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import as_double, or_zero, ratio, sum_of_products
 from tallychain.functions.dates import month_number
-from tallychain.operators.scans import group_size, position, running, scan
+from tallychain.operators.scans import group_size, position, running, scan, scan_many_groups
 from tallychain.sources.views import LEDGER_ORDER, transfer_legs
+from tallychain.storage.scratch import materialize
 
 
 def address_flow_summary(transfers: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def address_statements(transfers: DataFrame) -> DataFrame:
     """Every address's transfers in ledger order, each with the net value after it, fees aside."""
     # Spark's unary minus keeps only 34 digits of a decimal; subtraction keeps all 38.
     delta = F.when(F.col("incoming"), F.col("value")).otherwise(0 - F.col("value"))
-    entries = transfer_legs(transfers).select("address", *LEDGER_ORDER, delta.alias("delta"))
-    return scan(
-        entries,
+    moves = materialize(transfers.select("from_address", "to_address", "value", *LEDGER_ORDER))
+    return scan_many_groups(
+        transfer_legs(moves).select("address", *LEDGER_ORDER, delta.alias("delta")),
         ["address"],
         [F.asc_nulls_last(name) for name in LEDGER_ORDER],
         position=position(),

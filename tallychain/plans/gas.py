@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import AMOUNT, as_double, or_zero, ratio, sum_of_products
 from tallychain.operators.joins import spread_join
-from tallychain.operators.quantiles import distribution, medians, quantile
+from tallychain.operators.quantiles import distribution, quantile, with_medians
 from tallychain.operators.ranking import top_k
 from tallychain.plans.rankings import TOP, listing_counts
 from tallychain.plans.totals import (
@@ -113,13 +113,10 @@ def gas_price_overpayments(
         .where((price > 0) & (F.col("block_hash") != ""))
         .select("hash", "block_hash", "from_address", "gas", "gas_price")
     )
-    usual = (
-        medians(offers, ["block_hash"], "gas_price")
-        .where(F.col("row_count") >= min_block_size)
-        .select("block_hash", F.col("median").alias("block_median"))
-    )
     return (
-        spread_join(offers, usual, ["block_hash"])
+        with_medians(offers, ["block_hash"], "gas_price")
+        .withColumnRenamed("median", "block_median")
+        .where(F.col("row_count") >= min_block_size)
         .where(price >= F.try_multiply("block_median", F.lit(factor)))
         .select(
             "hash",

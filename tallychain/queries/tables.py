@@ -75,7 +75,17 @@ def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the deliveries, batch by batch, into one current row per hash."""
     ledger = Ledger(spark, folder)
     batches = split_into_batches(ledger.table("transaction_lines"), "loaded_at")
-    return merges.upsert_transactions(spark, batches, _output(spark)).drop("month")
+    return merges.upsert_transactions(spark, batches, _output(spark)).select(
+        "hash",
+        "line_id",
+        "loaded_at",
+        "first_loaded_at",
+        "block_hash",
+        "block_timestamp",
+        "from_address",
+        "to_address",
+        "value",
+    )
 
 
 def monthly_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,13 @@ def latest(rows: DataFrame, key: str = "hash") -> DataFrame:
 
 def transfers(transactions: DataFrame) -> DataFrame:
     """The latest transactions that move value between two different addresses."""
+    return only_transfers(latest(transactions))
+
+
+def only_transfers(current: DataFrame) -> DataFrame:
+    """:func:`transfers` without its shuffle, for a table that already has one row per hash."""
     sender, recipient = F.col("from_address"), F.col("to_address")
-    return latest(transactions).where(
+    return current.where(
         (F.col("value") > 0) & (sender != "") & (recipient != "") & (sender != recipient)
     )
 

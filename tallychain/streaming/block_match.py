@@ -25,7 +25,7 @@ class BlockTransactionMatch(StreamJob):
     busy hash does not fill a single state partition. The number must not change between restarts.
     """
 
-    waits_for_close = True
+    holds_rows_back = True
 
     def __init__(self, spark: SparkSession, folder: str, lanes: int = 8) -> None:
         super().__init__(spark, folder)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,15 +13,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallychain.operators.sizing import partitions_for
 from tallychain.sources.inbox import Inbox
 from tallychain.sources.replay import BATCH_COUNT, redeliver
+from tallychain.storage.location import Location
 from tallychain.storage.scratch import materialize, scratch_folder, scratch_scope
 from tallychain.storage.table import Table
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A job that reads streams of ``line_id, loaded_at, line`` and keeps tables in ``folder``."""
 
-    # Whether the job holds rows back until its inboxes are closed.
-    waits_for_close = False
+    # Whether some rows appear only once the watermark has passed them or the inboxes are closed.
+    holds_rows_back = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,9 +46,17 @@ class StreamJob(ABC):
         ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes the number at
         a job's first start, and every partition costs a few files per batch.
         """
+        started = Location(self.spark, self.folder).names()
+        if started and "checkpoints" not in started:
+            # Batches would be numbered from 0 again, and the tables would skip them as known.
+            raise ValueError(f"{self.folder} is not empty but has no checkpoints to resume from")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoints = f"{self.folder}/checkpoints"
-        with _shuffle_partitions(self.spark, state_partitions):
+        # A batch without new data does nothing but release rows that were held back.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": self.holds_rows_back}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        with _while_starting(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers(*streams).items()
@@ -68,7 +80,7 @@ class StreamJob(ABC):
             inboxes = [Inbox(self.spark, scratch_folder(self.spark, "inbox").uri) for _ in tables]
             streams = [inbox.stream() for inbox in inboxes]
             for still_to_come in redeliver(tables, inboxes, deliveries):
-                if self.waits_for_close and not still_to_come:
+                if self.holds_rows_back and not still_to_come:
                     for inbox in inboxes:
                         inbox.close()
                 self.run(*streams, state_partitions=partitions_for(tables[0]))
@@ -101,12 +113,14 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the change need not outlast that."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def _while_starting(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so changes need not outlast that."""
+    with _starting:
+        usual = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                spark.conf.set(name, value)

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,22 @@ def test_amounts(session):
     assert_maps(session, parsing.to_amount, readable | dict.fromkeys(unreadable))
 
 
+def test_amounts_agree_with_exact_decimal_arithmetic_on_random_text(spark):
+    random = Random(0)
+    pieces = ["0", "1", "5", "49", "9" * 19, ".", "e", "E", "-", "+", " "]
+    texts = {"".join(random.choices(pieces, k=random.randrange(1, 7))) for _ in range(4_000)}
+
+    def amount(written: str) -> Decimal | None:
+        # Decimal refuses exponents this long, and any above a thousand has the same effect.
+        written = re.sub(r"([eE][+-]?)0*[1-9][0-9]{3,}", r"\g<1>1000", written)
+        try:
+            return Decimal(written).quantize(1, ROUND_HALF_UP, Context(prec=38))
+        except InvalidOperation:
+            return None
+
+    assert_maps(spark, parsing.to_amount, {written: amount(written) for written in texts})
+
+
 def test_finite_doubles_and_flags(session):
     doubles = {"3e+20": 3e20, "-1": -1.0, "1e999": None, "NaN": None, "1d": None}
     assert_maps(session, parsing.to_finite_double, doubles)

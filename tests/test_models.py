@@ -179,3 +179,20 @@ def test_lasting_shifts_are_found_and_spikes_are_not(spark):
         ("scam_takings", first_day + timedelta(150), "up"),
         ("tx_count", first_day + timedelta(100), "up"),
     ]
+
+
+def test_a_step_is_found_across_holes_and_a_steady_trend_is_no_step(spark):
+    records = [
+        {
+            "block_timestamp": NEW_YEAR_2017 + week * 7 * DAY,
+            "to_address": "scam",
+            "value": int(100 * COIN * 1.03**week),
+            "gas_price": 10**9 if week < 50 else 2 * 10**9,
+        }
+        for week in range(100)
+    ]
+    found = activity_change_points(transactions_of(spark, records), scams_at(spark, "scam"))
+    assert_same_rows(
+        found.drop("score").collect(),
+        [("gas_price", at(NEW_YEAR_2017 + 350 * DAY).date(), "up", 1e9, 2e9)],
+    )

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallychain.operators import overlap
 from tallychain.operators.asof import asof_join
 from tallychain.operators.joins import repeated_join, spread_join
-from tallychain.operators.quantiles import distribution, quantile
+from tallychain.operators.quantiles import distribution, quantile, with_medians
 from tallychain.operators.ranking import first_per_key, top_k
 from tallychain.operators.scans import (
     overall,
@@ -22,6 +23,7 @@ from tallychain.operators.scans import (
     preceding,
     running,
     scan,
+    scan_many_groups,
     with_shared_ranks,
 )
 from tallychain.operators.sessions import merge_spans
@@ -80,6 +82,30 @@ def test_scan_spreads_a_single_group_over_all_tasks(cluster):
     assert largest_task_share(scan(one_group, ["key"], ["id"], place=position())) < 0.35
 
 
+@pytest.fixture
+def one_hot_group(cluster):
+    number = F.col("id")
+    key = F.when(number % 2 == 0, 0).otherwise(number % 700)
+    return materialize(cluster.range(8_000).select("id", key.alias("key")))
+
+
+def test_only_hot_groups_are_sliced(one_hot_group):
+    numbered = scan_many_groups(one_hot_group, ["key"], ["id"], place=position())
+    groups = grouped((row.key, row.id) for row in one_hot_group.collect())
+    expected = [(n, key, i + 1) for key, ids in groups.items() for i, n in enumerate(sorted(ids))]
+    assert_same_rows(numbered.collect(), expected)
+    assert largest_task_share(numbered) < 0.2
+
+
+def test_rows_get_the_median_of_hot_and_ordinary_groups(one_hot_group):
+    found = with_medians(one_hot_group, ["key"], "id")
+    groups = grouped((row.key, row.id) for row in one_hot_group.collect())
+    summaries = {key: (median_low(ids), len(ids)) for key, ids in groups.items()}
+    expected = [(n, key, *summaries[key]) for key, ids in groups.items() for n in ids]
+    assert_same_rows(found.collect(), expected)
+    assert largest_task_share(found) < 0.2
+
+
 def test_ties_share_a_rank(cluster):
     rows = stored(cluster, enumerate([7, 9, 7, 1, 9, 9]), "id long, size long")
     ranked = with_shared_ranks(rows, rank="size")

@@ -90,9 +90,7 @@ def test_every_statement_belongs_to_a_query():
 @pytest.mark.parametrize("name", QUERIES)
 class TestSampleArchive:
     def test_result(self, sample, name):
-        rows = checked_rows(sample, name)
-        # This archive has too few transactions a day for any shift to stand out.
-        assert rows or name == "activity_change_points"
+        assert checked_rows(sample, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)

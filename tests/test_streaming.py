@@ -101,6 +101,13 @@ def test_a_running_job_picks_up_new_deliveries(session, feed, folder):
         query.stop()
 
 
+def test_tables_without_their_checkpoints_are_not_continued(session, feed, folder):
+    job = MonthlyActivity(session, folder)
+    job.months.replace(job.result(), "batch-0")
+    with pytest.raises(ValueError, match="no checkpoints"):
+        job.run(feed.stream)
+
+
 def test_a_contract_is_ranked_once_its_listing_arrives(session, feed, folder, tmp_path):
     job, listings = TopContracts(session, folder), Feed(session, tmp_path / "contracts")
     feed.deliver(0, transaction_line(to_address="c", value=7))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tallychain.jobs import merges, staging
 from tallychain.plans.activity import monthly_transaction_count
 from tallychain.sources.ledger import SCHEMAS
+from tallychain.sources.lines import parse_transactions
 from tallychain.sources.replay import split_into_batches
+from tallychain.sources.views import only_transfers, transfers
+from tallychain.storage.table import Table
 from tests.awkward_archive import awkward_tables
 from tests.support import DAY, NEW_YEAR_2017, at, delivered, rows_of, stored, transaction_line
 
@@ -96,3 +99,11 @@ def test_an_upsert_moves_a_corrected_row_and_rewrites_only_its_months(spark, tmp
     ]
     (untouched,) = files_before & set(table.inputFiles())
     assert "month=2017-03" in untouched
+
+
+def test_analyses_of_transfers_can_start_from_the_merged_table(spark, tmp_path):
+    lines = awkward(spark, "transaction_lines")
+    merges.upsert_transactions(spark, {"all": lines}, str(tmp_path))
+    from_lines = transfers(parse_transactions(lines)).drop("input")
+    from_table = only_transfers(Table(spark, str(tmp_path)).read())
+    assert rows_of(from_table, *from_lines.columns) == rows_of(from_lines)
