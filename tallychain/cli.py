@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallychain.jobs import charts, merges, staging
@@ -72,7 +73,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallychain").setLevel(logging.INFO)
     try:
         args.run(spark or create_session(f"tallychain {args.command}", dict(args.conf)), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"tallychain: {error}", file=sys.stderr)
         return 1
     return 0
@@ -134,9 +135,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_class, tables = STREAM_JOBS[args.job]
     fixed_inputs = [ledger.scams] if job_class in (ScamAlerts, TakingsThresholds) else []
     job = job_class(spark, args.output, *fixed_inputs)
-    job.run(
-        *(Inbox(spark, ledger.path(table)).stream() for table in tables), interval=args.interval
-    )
+    streams = [Inbox(spark, ledger.path(table)).stream() for table in tables]
+    job.run(*streams, interval=args.interval)
     job.result().show(truncate=False)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.graph.numbering import both_ways, number_vertices, rename_ends
@@ -24,7 +24,7 @@ MAX_EDGES_PER_PART = 200_000
 
 
 def strong_components(edges: DataFrame, max_part_edges: int = MAX_EDGES_PER_PART) -> DataFrame:
-    """Each ``vertex`` on a cycle, with a number that identifies its ``component``.
+    """Each ``vertex`` on a cycle, with a value that identifies its ``component``.
 
     ``edges`` is stored, has no loops, and has a whole number ``part`` that is equal on all edges of
     any one cycle. A constant will do, but finer parts save work.
@@ -54,30 +54,31 @@ def _cut_up(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     the two lots are one and the same, its holder and the vertex are in one component.
     """
     # With a fixed seed, this hash maps different 64-bit ids to different lots.
-    ids = both_ways(edges).select(F.col("src").alias("id")).distinct()
-    lots = materialize(ids.withColumn("lot", F.xxhash64(F.lit(seed), "id")))
-    drawn = edges.select(*(F.xxhash64(F.lit(seed), end).alias(end) for end in ("src", "dst")))
-    forward = F.col("forward")
-    labels = materialize(
-        _lowest_upstream(materialize(both_ways(drawn)))
-        .groupBy(F.col("src").alias("lot"))
-        .agg(
-            F.min(F.when(forward, F.col("lowest"))).alias("upstream"),
-            F.min(F.when(~forward, F.col("lowest"))).alias("downstream"),
-        )
-        .join(lots, "lot")
-        .select("id", F.struct("id", F.struct("upstream", "downstream").alias("lots")).alias("end"))
+    drawn = edges.select(
+        *(F.xxhash64(F.lit(seed), end).alias(end) for end in ("src", "dst")),
+        F.struct("src", "dst").alias("ids"),
     )
-    inner = materialize(rename_ends(edges, labels).where(F.col("src.lots") == F.col("dst.lots")))
-    is_closed = F.col("src.lots.upstream") == F.col("src.lots.downstream")
-    members = inner.where(is_closed).select("src.id", F.col("src.lots.upstream").alias("lot"))
-    found = spread_join(members.distinct(), lots.toDF("component", "lot"), ["lot"])
-    rest = inner.where(~is_closed).select(
-        F.col("src.id").alias("src"),
-        F.col("dst.id").alias("dst"),
-        F.xxhash64("src.lots").alias("part"),
+    forward, lowest = F.col("forward"), F.col("lowest")
+    label = F.struct(
+        F.min(F.when(forward, lowest)).alias("upstream"),
+        F.min(F.when(~forward, lowest)).alias("downstream"),
     )
-    return found.select("id", "component"), materialize(rest)
+    arcs = materialize(both_ways(drawn.drop("ids")))
+    labels = materialize(_lowest_upstream(arcs).groupBy("src").agg(label.alias("label")))
+    agreeing = materialize(
+        rename_ends(drawn, labels)
+        .where(F.col("src") == F.col("dst"))
+        .select("ids.*", F.col("src").alias("label"))
+    )
+    is_whole = F.col("label.upstream") == F.col("label.downstream")
+    found = agreeing.where(is_whole).select("src", _component(seed, "label.upstream")).distinct()
+    rest = agreeing.where(~is_whole).select("src", "dst", F.xxhash64("label").alias("part"))
+    return found.toDF("id", "component"), materialize(rest)
+
+
+def _component(seed: int, member: str) -> Column:
+    """A component's name: one member's lot under ``seed``, or its id under seed 0."""
+    return F.struct(F.lit(seed).alias("seed"), F.col(member).alias("member")).alias("component")
 
 
 def _lowest_upstream(arcs: DataFrame) -> DataFrame:
@@ -96,15 +97,11 @@ def _lowest_upstream(arcs: DataFrame) -> DataFrame:
     )
     with repeated_join(arcs, key) as links:
         while not (changed := labels.where("changed")).isEmpty():
-            own = labels.select(*key, "lowest", F.col("lowest").alias("before"))
-            along_edges = links.join(changed).select("forward", "dst", "lowest", F.lit(None))
             followers = labels.select("forward", "lowest", "src").toDF(*key, "dst")
-            along_labels = spread_join(followers, labels, key).select(
-                "forward", "dst", "lowest", F.lit(None)
-            )
+            offers = links.join(changed).unionByName(spread_join(followers, labels, key))
             labels = state.save(
-                own.union(along_edges)
-                .union(along_labels)
+                labels.select(*key, "lowest", F.col("lowest").alias("before"))
+                .union(offers.select("forward", "dst", "lowest", F.lit(None)))
                 .groupBy(*key)
                 .agg(
                     F.min("lowest").alias("lowest"),
@@ -142,10 +139,11 @@ def _solve_small_parts(edges: DataFrame, task_count: int) -> DataFrame:
             component = list(post_order(leader, predecessors, assigned))
             if len(component) > 1:
                 members += [(vertex, leader) for vertex in component]
-        return pd.DataFrame(members, columns=["id", "component"], dtype="int64")
+        return pd.DataFrame(members, columns=["id", "leader"], dtype="int64")
 
     return (
         edges.select("src", "dst", F.pmod(F.xxhash64("part"), task_count).alias("task"))
         .groupBy("task")
-        .applyInPandas(solve, "id long, component long")
+        .applyInPandas(solve, "id long, leader long")
+        .select("id", _component(0, "leader"))
     )

@@ -57,33 +57,15 @@ def main_chain_selection(blocks: DataFrame) -> DataFrame:
     hash. Nearly all of a chain is uncontested, so such stretches are folded into one node each and
     only the small forest of stretches is walked.
     """
-    members = materialize(_with_stretches(_linked_blocks(blocks)))
-    stretch_of_parent = members.select(
-        F.col("hash").alias("parent"), F.col("stretch").alias("parent_stretch")
-    )
-    starts = members.where(F.col("hash") == F.col("stretch"))
-    forest = materialize(
-        spread_join(starts, stretch_of_parent, ["parent"], "left").select(
-            F.col("stretch").alias("node"), F.col("parent_stretch").alias("parent")
-        )
-    )
-    roots = follow_to_roots(forest).select(
-        F.col("node").alias("stretch"), F.col("root").alias("root_hash")
-    )
+    members = materialize(_with_stretches(materialize(_linked_blocks(blocks))))
+    forest = materialize(_stretch_forest(members))
+    roots = follow_to_roots(forest).select("node", "root").toDF("stretch", "root_hash")
+
     highest_first = [F.desc("number"), "hash"]
     ends = materialize(first_per_key(members, ["stretch"], highest_first).join(roots, "stretch"))
     tips = first_per_key(ends, ["root_hash"], highest_first)
-    # The main chain has a block at every number, so it cannot avoid one that has no rival.
-    unrivalled = (
-        ends.groupBy("root_hash", "number")
-        .agg(F.count("*").alias("rivals"), F.min("stretch").alias("stretch"))
-        .where(F.col("rivals") == 1)
-    )
-    known_main = tips.select("stretch").union(unrivalled.select("stretch")).toDF("node")
-    main = ancestors(forest, known_main).select(
-        F.col("node").alias("stretch"), F.lit(True).alias("is_main")
-    )
     tip_hashes = tips.select("root_hash", F.col("hash").alias("tip_hash"))
+    main = _main_stretches(forest, ends, tips).withColumn("is_main", F.lit(True))
     stretches = materialize(
         spread_join(roots, tip_hashes, ["root_hash"]).join(main, "stretch", "left")
     )
@@ -115,7 +97,6 @@ def _with_stretches(linked: DataFrame) -> DataFrame:
     A block continues its parent's stretch if neither has a rival at its number. So a tree can only
     branch at the end of a stretch, and a stretch is on the main chain wholly or not at all.
     """
-    linked = materialize(linked)
     forks = linked.groupBy("number").count().where(F.col("count") > 1)
     contested = forks.select(
         F.explode(F.array("number", F.try_add("number", F.lit(1)))).alias("number"),
@@ -127,3 +108,26 @@ def _with_stretches(linked: DataFrame) -> DataFrame:
     return scan(marked, [], ["number", "hash"], start=last_start).select(
         "hash", "number", "parent", F.col("start.hash").alias("stretch")
     )
+
+
+def _stretch_forest(members: DataFrame) -> DataFrame:
+    """Each stretch as a ``node`` whose ``parent`` is the stretch that it branches off."""
+    starts = members.where(F.col("hash") == F.col("stretch"))
+    stretch_of = members.select("hash", "stretch").toDF("parent", "parent_stretch")
+    linked = spread_join(starts, stretch_of, ["parent"], "left")
+    return linked.select("stretch", "parent_stretch").toDF("node", "parent")
+
+
+def _main_stretches(forest: DataFrame, ends: DataFrame, tips: DataFrame) -> DataFrame:
+    """Every ``stretch`` between a tip and its root.
+
+    The main chain has a block at every number, so it also passes each stretch whose last block has
+    no rival in its tree. Starting from those as well leaves only the forks to be walked.
+    """
+    unrivalled = (
+        ends.groupBy("root_hash", "number")
+        .agg(F.count("*").alias("blocks"), F.min("stretch").alias("stretch"))
+        .where(F.col("blocks") == 1)
+    )
+    known = tips.select("stretch").union(unrivalled.select("stretch"))
+    return ancestors(forest, known.toDF("node")).toDF("stretch")

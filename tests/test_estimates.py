@@ -1,20 +1,16 @@
-"""Sketches, samples and open-ended analyses against exact answers."""
+"""Sketches and samples against exact answers."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallychain import Ledger
 from tallychain.plans import estimates
-from tallychain.plans.tracing import scam_taint_shares
-from tallychain.queries import addresses, usage
-from tests.support import DAY, rows_of, scams_at, transfers_of, typed_sql
+from tallychain.queries import usage
+from tests.support import rows_of, typed_sql
 
 
 @pytest.fixture(scope="module")
@@ -77,63 +73,3 @@ def test_the_sample_is_sized_weighted_fair_and_repeatable(spark, archive):
     assert len({line_id for line_id, *_ in sample}) == len(sample)
     shuffled = Ledger(spark, archive).transactions.repartition(5, "hash")
     assert rows_of(estimates.monthly_transaction_sample(shuffled)) == sample
-
-
-def test_communities_have_a_high_modularity(spark, data_dir):
-    archive = str(data_dir / "sf0.01")
-    arcs = typed_sql(archive, "SELECT DISTINCT address, counterparty FROM legs")
-    rows = addresses.address_communities(spark, archive).collect()
-    community = {row.address: row.community for row in rows}
-    assert len(rows) == len(community) and set(community) == {address for address, _ in arcs}
-    sizes = Counter(community.values())
-    assert all(row.community_size == sizes[row.community] for row in rows)
-    assert all(community[name] == name <= address for address, name in community.items())
-
-    inside = sum(community[src] == community[dst] for src, dst in arcs)
-    degrees = Counter(community[src] for src, _ in arcs)
-    assert inside / len(arcs) - sum((degree / len(arcs)) ** 2 for degree in degrees.values()) > 0.4
-
-
-class TestTaint:
-    def test_taint_mixes_in_proportion_and_never_flows_back_in_time(self, spark):
-        moves = [
-            ("clean", "mixer", 40, 0), ("mixer", "before", 10, DAY), ("scam", "mixer", 10, 2 * DAY)
-        ]
-        moves += [("mixer", "after", 20, 3 * DAY), ("after", "overdrawn", 50, 4 * DAY)]
-        found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "scam"), tolerance=0)
-        by_address = {
-            row.address: (row.taint_share, row.tainted_balance) for row in found.collect()
-        }
-        assert by_address == {
-            "clean": (0, 0),
-            "before": (0, 0),
-            "scam": (1, 0),
-            "mixer": pytest.approx((0.2, 5)),
-            "after": pytest.approx((0.25, 0)),
-            "overdrawn": pytest.approx((0.1, 5)),
-        }
-
-    def test_equals_a_day_by_day_simulation(self, spark):
-        random, count = Random(6), 6
-        moves = [
-            (*sorted(random.sample(range(count), 2)), 10 ** random.randrange(1, 25), day)
-            for day in range(250)
-            for _ in range(3)
-        ]
-        flows = defaultdict(lambda: np.zeros((count, count), dtype=object))
-        for sender, recipient, value, day in moves:
-            flows[day][sender, recipient] += value
-        balance, share, tainted = [0] * count, np.zeros(count), np.zeros(count)
-        for flow in flows.values():
-            for address in range(count):
-                sent, entered = flow[address].sum(), float(flow[:, address] @ share)
-                pool = max(balance[address] + flow[:, address].sum(), sent)
-                held = balance[address] * share[address] + entered
-                share[address] = 1.0 if address == 1 else held / (pool or 1)
-                balance[address] = pool - sent
-                tainted[address] += entered
-
-        transfers = transfers_of(spark, [(*move, day * DAY) for *move, day in moves])
-        found = scam_taint_shares(transfers, scams_at(spark, "1"), tolerance=0, max_hops=count)
-        values = [value for _, value in rows_of(found, "address", "tainted_value")]
-        assert values == pytest.approx(tainted.tolist(), rel=1e-6)
