@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.functions.amounts import as_double, or_zero, ratio
+from tallychain.functions.amounts import or_zero, ratio
 from tallychain.functions.dates import utc_day
+from tallychain.graph.taint import spread_taint
 from tallychain.graph.trails import earliest_arrivals
-from tallychain.operators.joins import repeated_join, spread_join
 from tallychain.plans.network import as_edges
-from tallychain.sources.views import scam_addresses, transfer_legs
-from tallychain.storage.scratch import LoopState, materialize
-
-logger = logging.getLogger(__name__)
-
-# Taint that has been diluted by more than exp(-_DILUTION_SPAN) counts as gone.
-_DILUTION_SPAN = 200.0
+from tallychain.sources.views import scam_addresses
+from tallychain.storage.scratch import materialize
 
 
 def scam_fund_tracing(transfers: DataFrame, scams: DataFrame, max_hops: int = 5) -> DataFrame:
@@ -37,92 +29,22 @@ def scam_taint_shares(
 ) -> DataFrame:
     """How much of what each address received, and of what it still holds, stems from scams.
 
-    This is the "haircut" rule (Möser, Böhme and Breuker 2014) with a day as its step. Each day an
-    address pools its balance with what it receives, and all that it sends or keeps has the pool's
-    share of taint. What a scam address sends is wholly tainted, and what an address sends beyond
-    its known funds is clean. So taint never flows back to an earlier day, and only scams create it.
-
-    Each iteration moves the taint one hop on. The walk ends when less than ``tolerance`` of what
-    the scams sent is still moving, or after ``max_hops``, so the shares are lower bounds.
+    Trails soon reach most of the ledger through the exchanges, so this weighs them: tainted and
+    clean money mix in proportion, as :mod:`tallychain.graph.taint` describes. ``taint_share`` is
+    the tainted part of all that an address received, and 1 for a scam address itself.
     """
-    route = ("from_address", "to_address", utc_day("block_timestamp").alias("day"))
-    flows = materialize(transfers.groupBy(*route).agg(F.sum("value").alias("value")))
-    pools = materialize(_daily_pools(flows, scams))
-    state = LoopState()
-    shares = pools.where("is_scam").withColumn("share", F.lit(1.0))
-    moved = [0.0]
-    outflows = flows.withColumnRenamed("from_address", "address")
-    with repeated_join(outflows, ["address", "day"]) as out:
-        for _ in range(max_hops):
-            tainted = state.save(
-                out.join(shares.where(F.col("share") > 0).select("address", "day", "share"))
-                .groupBy(F.col("to_address").alias("address"), "day")
-                .agg(F.sum(as_double("value") * F.col("share")).alias("tainted"))
-            )
-            shares = _mix(pools.join(tainted, ["address", "day"], "left"))
-            moved.append(tainted.select(or_zero(F.sum("tainted"))).first()[0])
-            still_moving = (moved[-1] - moved[-2]) / (moved[1] or 1.0)
-            logger.info("taint after hop %d: %.4f still moving", len(moved) - 1, still_moving)
-            if still_moving <= tolerance:
-                break
-
-    balance = as_double(F.max_by("balance", "day"))
-    received_share = F.least(or_zero(ratio(F.sum("tainted"), F.sum("received"))), F.lit(1.0))
-    return shares.groupBy("address", "is_scam").agg(
-        as_double(F.sum("received")).alias("received_value"),
-        or_zero(F.sum("tainted")).alias("tainted_value"),
-        F.when(F.col("is_scam"), 1.0).otherwise(received_share).alias("taint_share"),
-        balance.alias("balance"),
-        (balance * F.max_by("share", "day")).alias("tainted_balance"),
+    flows = materialize(
+        as_edges(transfers, "block_timestamp", "value")
+        .groupBy("src", "dst", utc_day("block_timestamp").alias("day"))
+        .agg(F.sum("value").alias("value"))
     )
-
-
-def _daily_pools(flows: DataFrame, scams: DataFrame) -> DataFrame:
-    """Per address and active day: what it ``received``, its ``pool`` and its closing ``balance``.
-
-    ``dilution`` sums the logarithms of the factors by which the pools exceeded the balances brought
-    into them. The windows see at most one row per calendar day.
-    """
-
-    def total(side: Column) -> Column:
-        return or_zero(F.sum(F.when(side, F.col("value"))))
-
-    days = Window.partitionBy("address").orderBy("day")
-    reported = scam_addresses(scams).withColumn("is_scam", F.lit(True))
-    daily = (
-        spread_join(transfer_legs(flows), reported, ["address"], "left")
-        .groupBy("address", "day", F.col("is_scam").isNotNull().alias("is_scam"))
-        .agg(total(F.col("incoming")).alias("received"), total(~F.col("incoming")).alias("sent"))
-    )
-    # The deepest overdraft so far is the clean money that must have come from outside the
-    # transfers.
-    balance = F.col("net") - F.least(F.min("net").over(days), F.lit(0))
-    growth = F.log(ratio("pool", F.lag("balance").over(days)))
-    return (
-        daily.withColumn("net", F.sum(F.col("received") - F.col("sent")).over(days))
-        .withColumn("balance", balance)
-        .withColumn("pool", as_double(F.col("balance") + F.col("sent")))
-        .withColumn("growth", F.coalesce(growth, F.lit(3 * _DILUTION_SPAN)))
-        .withColumn("dilution", F.sum("growth").over(days))
-        .drop("sent", "net", "growth")
-    )
-
-
-def _mix(pools: DataFrame) -> DataFrame:
-    """Add each pool's ``share`` of taint, given the ``tainted`` value that entered on each day.
-
-    Taint that entered on an earlier day has since faded by exp(its dilution - today's). Counting
-    the dilution from the start of eras of a fixed span keeps those powers within a double.
-    """
-    level = F.col("dilution") - F.col("era") * _DILUTION_SPAN
-    entered = or_zero("tainted") / F.col("pool") * F.exp(level)
-    era_before = Window.partitionBy("address").orderBy("era").rangeBetween(-1, -1)
-    this_era = Window.partitionBy("address", "era").orderBy("day")
-    share = (F.col("inherited") + F.sum(entered).over(this_era)) * F.exp(-level)
-    return (
-        pools.withColumn("era", F.floor(F.col("dilution") / _DILUTION_SPAN))
-        .withColumn(
-            "inherited", or_zero(F.sum(entered).over(era_before)) / math.exp(_DILUTION_SPAN)
-        )
-        .withColumn("share", F.when(F.col("is_scam"), 1.0).otherwise(F.least(share, F.lit(1.0))))
+    share = F.least(or_zero(ratio("tainted_received", "received")), F.lit(1.0))
+    return spread_taint(flows, scam_addresses(scams, "vertex"), tolerance, max_hops).select(
+        F.col("vertex").alias("address"),
+        F.col("is_source").alias("is_scam"),
+        F.col("received").alias("received_value"),
+        F.col("tainted_received").alias("tainted_value"),
+        F.when(F.col("is_source"), 1.0).otherwise(share).alias("taint_share"),
+        "balance",
+        "tainted_balance",
     )
