@@ -4,7 +4,7 @@ WITH calls AS (
 measures (report, measure) AS (
     SELECT 'monthly_count', count(*)::DOUBLE FROM transactions GROUP BY month
     UNION ALL
-    SELECT 'monthly_mean', sum(value)::DOUBLE / count(value) FROM transactions GROUP BY month
+    SELECT 'monthly_mean', sum(value)::TEXT::DOUBLE / count(value) FROM transactions GROUP BY month
     UNION ALL
     (SELECT 'top_contracts', sum(value) FROM calls GROUP BY listing ORDER BY 2 DESC LIMIT 10)
     UNION ALL
@@ -14,9 +14,9 @@ measures (report, measure) AS (
     UNION ALL
     SELECT 'contract_gas', sum(gas) FROM calls GROUP BY month
     UNION ALL
-    SELECT 'scam_month_category', sum(value)::DOUBLE / 1e20 FROM scam_pairs GROUP BY month, category
+    SELECT 'scam_month_category', sum(value)::TEXT::DOUBLE / 1e20 FROM scam_pairs GROUP BY month, category
     UNION ALL
-    SELECT 'scam', sum(value)::DOUBLE / 1e20 FROM scam_pairs GROUP BY scam_id
+    SELECT 'scam', sum(value)::TEXT::DOUBLE / 1e20 FROM scam_pairs GROUP BY scam_id
 )
 SELECT report, count(measure) AS row_count, coalesce(sum(measure), 0) AS measure_total
 FROM unnest([

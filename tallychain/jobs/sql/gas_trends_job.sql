@@ -1,5 +1,5 @@
 WITH prices AS (
-    SELECT month, sum(gas_price)::DOUBLE AS total, count(*) AS n
+    SELECT month, sum(gas_price)::TEXT::DOUBLE AS total, count(*) AS n
     FROM transactions WHERE gas_price IS NOT NULL GROUP BY month
 ),
 calls AS (

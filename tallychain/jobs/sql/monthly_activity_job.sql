@@ -1,2 +1,2 @@
-SELECT month, count(*) AS tx_count, sum(value)::DOUBLE / count(value) AS avg_value
+SELECT month, count(*) AS tx_count, sum(value)::TEXT::DOUBLE / count(value) AS avg_value
 FROM transactions GROUP BY month

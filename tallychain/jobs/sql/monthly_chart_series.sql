@@ -2,7 +2,7 @@ WITH points AS (
     SELECT 'count' AS series, month, count(*) AS tx_count, NULL AS avg_value
     FROM transactions GROUP BY month
     UNION ALL
-    SELECT 'mean', month, NULL, sum(value)::DOUBLE / count(*)
+    SELECT 'mean', month, NULL, sum(value)::TEXT::DOUBLE / count(*)
     FROM transactions WHERE value IS NOT NULL GROUP BY month
 )
 SELECT row_number() OVER (PARTITION BY series ORDER BY month)::INT AS position, series,

@@ -3,6 +3,6 @@ WITH totals AS (
     FROM transactions WHERE value IS NOT NULL GROUP BY ALL
 )
 SELECT row_number() OVER (ORDER BY total DESC, address)::INT AS rank, address,
-    total::DOUBLE AS total_value
+    total::TEXT::DOUBLE AS total_value
 FROM totals JOIN contracts USING (address)
 QUALIFY rank <= 10

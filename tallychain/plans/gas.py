@@ -40,7 +40,7 @@ def monthly_contract_gas(transactions: DataFrame, contracts: DataFrame) -> DataF
         .join(listing_counts(contracts), "address")
         .groupBy("month")
         .agg(
-            F.sum(F.col("total_gas") * F.col("listings")).alias("total_gas"),
+            F.sum(F.col("total_gas") * F.col("listings")).cast("long").alias("total_gas"),
             F.sum(F.col("tx_count") * F.col("listings")).alias("tx_count"),
         )
         .withColumn("avg_gas", ratio("total_gas", "tx_count"))
@@ -50,7 +50,11 @@ def monthly_contract_gas(transactions: DataFrame, contracts: DataFrame) -> DataF
 def contract_gas_by_month(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """The detail behind :func:`monthly_contract_gas`: one row per contract line and month."""
     return spread_join(contracts, gas_by_recipient_month(transactions), ["address"]).select(
-        F.col("line_id").alias("contract_line_id"), "month", "address", "total_gas", "tx_count"
+        F.col("line_id").alias("contract_line_id"),
+        "month",
+        "address",
+        F.col("total_gas").cast("long"),
+        "tx_count",
     )
 
 

@@ -8,6 +8,6 @@ WITH kinds AS (
     FROM transactions
 )
 SELECT coalesce(month, year, 'all') AS period, coalesce(own_kind, 'all') AS kind,
-    count(*) AS tx_count, sum(value)::DOUBLE AS total_value,
+    count(*) AS tx_count, sum(value)::TEXT::DOUBLE AS total_value,
     count(DISTINCT nullif(to_address, '')) AS recipient_count
 FROM kinds GROUP BY ROLLUP (year, month), ROLLUP (own_kind) HAVING count(*) > 0

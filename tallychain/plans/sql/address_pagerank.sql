@@ -3,7 +3,7 @@ WITH RECURSIVE addresses AS MATERIALIZED (
 ),
 shares AS MATERIALIZED (
     SELECT from_address, to_address,
-        sum(value)::DOUBLE / (sum(sum(value)) OVER (PARTITION BY from_address))::DOUBLE AS share
+        sum(value)::TEXT::DOUBLE / (sum(sum(value)) OVER (PARTITION BY from_address))::TEXT::DOUBLE AS share
     FROM transfers GROUP BY from_address, to_address
 ),
 scores AS (

@@ -5,6 +5,6 @@ WITH miners AS (
 )
 SELECT month, sum(n)::BIGINT AS block_count, count(*) AS miner_count,
     first(miner ORDER BY n DESC, miner) AS top_miner, max(n / total) AS top_share,
-    sum((n / total) ** 2) AS concentration,
+    sum(n * n) / sum(n) ** 2 AS concentration,
     count(*) FILTER (2 * held_before <= total) AS majority_miners
 FROM miners GROUP BY month

@@ -1,2 +1,2 @@
-SELECT month, sum(value)::DOUBLE / count(*) AS avg_value
+SELECT month, sum(value)::TEXT::DOUBLE / count(*) AS avg_value
 FROM transactions WHERE value IS NOT NULL GROUP BY month

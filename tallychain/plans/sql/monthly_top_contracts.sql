@@ -1,7 +1,7 @@
 WITH ranked AS (
     SELECT month, (month || '-01')::DATE AS month_start, to_address AS address,
-        sum(value)::DOUBLE AS total_value,
-        total_value / nullif(sum(sum(value)) OVER (PARTITION BY month), 0)::DOUBLE AS share,
+        sum(value)::TEXT::DOUBLE AS total_value,
+        total_value / nullif(sum(sum(value)) OVER (PARTITION BY month), 0)::TEXT::DOUBLE AS share,
         row_number() OVER (PARTITION BY month ORDER BY sum(value) DESC, to_address) AS place
     FROM transactions WHERE value IS NOT NULL AND to_address IN (SELECT address FROM contracts)
     GROUP BY month, to_address

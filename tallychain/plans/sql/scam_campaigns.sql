@@ -17,5 +17,5 @@ takings AS (
     LEFT JOIN transfers ON to_address = address GROUP BY campaign_id
 )
 SELECT scam_id, campaign_id, scam_count, coalesce(addresses, 0) AS address_count,
-    coalesce(total, 0)::DOUBLE AS campaign_value
+    coalesce(total, 0)::TEXT::DOUBLE AS campaign_value
 FROM members LEFT JOIN takings USING (campaign_id)

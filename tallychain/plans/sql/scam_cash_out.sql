@@ -1,6 +1,6 @@
 SELECT scam_id, to_address AS destination, count(*) AS transfer_count,
-    sum(value)::DOUBLE AS total_value, min(block_timestamp) AS first_time,
-    total_value / (sum(sum(value)) OVER (PARTITION BY scam_id))::DOUBLE AS share,
+    sum(value)::TEXT::DOUBLE AS total_value, min(block_timestamp) AS first_time,
+    total_value / (sum(sum(value)) OVER (PARTITION BY scam_id))::TEXT::DOUBLE AS share,
     count(*) OVER (PARTITION BY to_address) AS scams_served
 FROM transfers t JOIN scam_links sender ON sender.address = from_address
 WHERE NOT EXISTS (

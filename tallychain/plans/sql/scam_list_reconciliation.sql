@@ -10,5 +10,5 @@ entries AS (
     FULL JOIN (SELECT DISTINCT * FROM records WHERE address <> '') f USING (scam_id, address)
 )
 SELECT scam_id, address, found_in, count(hash) AS payment_count,
-    coalesce(sum(value), 0)::DOUBLE AS total_value
+    coalesce(sum(value), 0)::TEXT::DOUBLE AS total_value
 FROM entries LEFT JOIN transfers ON to_address = address GROUP BY ALL

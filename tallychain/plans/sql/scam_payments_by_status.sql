@@ -7,6 +7,6 @@ WITH payments AS (
     ) AS status
     FROM transfers t JOIN scam_links l ON address = to_address
 )
-SELECT month, status, count(*) AS payment_count, sum(value)::DOUBLE AS total_value,
+SELECT month, status, count(*) AS payment_count, sum(value)::TEXT::DOUBLE AS total_value,
     count(DISTINCT scam_id) AS scam_count
 FROM payments GROUP BY month, status

@@ -14,5 +14,5 @@ payments AS (
     FROM (SELECT nameserver, unnest(addresses) AS to_address FROM servers) JOIN transfers USING (to_address)
 )
 SELECT nameserver, scam_count, len(addresses) AS address_count, count(value) AS payment_count,
-    coalesce(sum(value), 0)::DOUBLE AS total_value
+    coalesce(sum(value), 0)::TEXT::DOUBLE AS total_value
 FROM servers LEFT JOIN payments USING (nameserver) GROUP BY ALL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallychain.functions.amounts import AMOUNT
 from tallychain.operators.joins import spread_join
 
 # Each measure of a transaction, with the names of its exact sum and of its number of readable rows.
@@ -28,7 +29,9 @@ def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
         totals = [F.count("*").alias("tx_count")]
         for measure, (total, count) in MEASURES.items():
             if measure in rows.columns:
-                totals += [F.sum(measure).alias(total), F.count(measure).alias(count)]
+                # Gas is widened too, so that one absurd line cannot overflow a sum nobody needs.
+                exact_sum = F.sum(F.col(measure).cast(AMOUNT))
+                totals += [exact_sum.alias(total), F.count(measure).alias(count)]
     return rows.groupBy(*keys).agg(*totals)
 
 
@@ -45,7 +48,7 @@ def value_by_recipient(transactions: DataFrame) -> DataFrame:
 
 
 def gas_by_recipient_month(transactions: DataFrame) -> DataFrame:
-    """The gas of the transactions that each address received in each month."""
+    """The exact gas of the transactions that each address received in each month."""
     return by_recipient(transactions, "gas", "month")
 
 

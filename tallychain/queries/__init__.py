@@ -17,10 +17,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """All queries by name."""
+    """All queries by name: the public functions that the modules of this package define."""
     return {
         name: function
         for module in (reports, tables, usage, scams, addresses, streams, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
     }

@@ -1,4 +1,5 @@
 -- The typed views of an archive, in DuckDB's SQL. Lists count from 1.
+-- Statements turn amounts into doubles by way of text, since the direct cast can be a digit off.
 WITH split_lines AS NOT MATERIALIZED (
     SELECT
         *,
@@ -108,7 +109,10 @@ scam_pairs AS (
 fetches AS (SELECT DISTINCT * FROM scam_feed WHERE scam_id IS NOT NULL),
 series_elements AS (
     SELECT file_id, run_id, series, unnest(elements) AS element, generate_subscripts(elements, 1) AS place
-    FROM (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$[*]') END AS elements FROM report_files)
+    FROM (
+        SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$[*]') END AS elements
+        FROM report_files
+    )
     WHERE list_bool_and([json_type(e) = 'ARRAY' FOR e IN elements])
 ),
 series_points AS (

@@ -3,6 +3,6 @@ WITH windowed AS (
     FROM transactions
     WHERE gas_price IS NOT NULL AND epoch_us(loaded_at) <= (block_timestamp + 604800) * 1000000
 )
-SELECT start_time, count(*) AS tx_count, sum(gas_price)::DOUBLE / count(*) AS avg_gas_price,
+SELECT start_time, count(*) AS tx_count, sum(gas_price)::TEXT::DOUBLE / count(*) AS avg_gas_price,
     max(gas_price) AS max_gas_price
 FROM windowed GROUP BY start_time

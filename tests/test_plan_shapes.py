@@ -51,7 +51,7 @@ def test_scam_reports_drop_other_transactions_before_any_shuffle(plan):
 
 def test_recipients_are_totalled_before_they_meet_the_contracts(plan):
     below_join = plan(reports.monthly_contract_gas).partition("Join")[2]
-    assert "partial_sum(gas" in below_join
+    assert re.search(r"keys=\[to_address#\d+, month#\d+\].*partial_sum\(cast\(gas#", below_join)
 
 
 def test_call_data_and_bytecode_are_not_shuffled(plan):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = cross_check_statements()
+DOCUMENT = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", DOCUMENT, re.MULTILINE))
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,9 @@ def run_selected(
 ) -> Iterator[Runs]:
     """Start the queries of all selected tests at once, since each alone leaves most cores idle."""
 
-    def run(name: str) -> tuple[list[str], list]:
+    def run(name: str) -> tuple[list[tuple[str, str]], list]:
         result = QUERIES[name](spark, str(archive))
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
@@ -75,16 +78,17 @@ def empty(request, spark, tmp_path_factory):
 
 def checked_rows(runs: Runs, name: str) -> list:
     columns, rows = runs.results[name].result()
+    assert ", ".join(map(" ".join, columns)) == DOCUMENTED_COLUMNS[name]
     if name in STATEMENTS:
         expected_columns, expected_rows = run_sql(runs.archive, STATEMENTS[name])
-        assert columns == expected_columns
+        assert [column for column, _ in columns] == expected_columns
         assert_same_rows(rows, expected_rows)
     assert all(value == value for row in rows for value in row), "a value is not a number"
     return rows
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(QUERIES)
+def test_every_statement_belongs_to_a_query_and_every_query_is_documented():
+    assert set(STATEMENTS) <= set(QUERIES) == set(DOCUMENTED_COLUMNS)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -140,6 +140,16 @@ def test_totals_that_are_equal_as_doubles_are_ranked_exactly(spark, exports, tmp
     assert rows_of(top, "rank", "address") == [(1, "0xdd"), (2, "0xaa")]
 
 
+def test_absurd_gas_sent_to_a_plain_account_does_not_stop_the_contract_report(
+    spark, exports, tmp_path
+):
+    lines = [transaction_line(to_address="account", gas=2**63 - 1)] * 2
+    lines.append(transaction_line(to_address="0xaa", gas=5))
+    (tmp_path / "transactions.csv").write_text("\n".join(lines))
+    summary = run_reports(spark, exports, str(tmp_path), reports=["contract_gas"])
+    assert rows_of(summary) == [("contract_gas", 1, 5.0)]
+
+
 def test_only_the_array_is_capped(spark, exports, tmp_path):
     lines = [transaction_line(block_timestamp=number * 31 * DAY) for number in range(230)]
     (tmp_path / "transactions.csv").write_text("\n".join(lines))
