@@ -125,3 +125,12 @@ def typed_sql(archive: Path | str, statement: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as when their executor dies."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

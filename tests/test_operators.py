@@ -28,7 +28,7 @@ from tallychain.operators.scans import (
 )
 from tallychain.operators.sessions import merge_spans
 from tallychain.storage.scratch import materialize
-from tests.support import assert_same_rows, plan_of, rows_of, stored
+from tests.support import assert_same_rows, lose_executor, plan_of, rows_of, stored
 
 
 def skewed_key(random: Random) -> int:
@@ -180,6 +180,14 @@ class TestSpreadJoin:
                 assert kept.join(part).count() == facts.join(part, "key").count()
             assert "InMemoryTableScan" in plan_of(kept.join(lookup))
 
+    def test_results_are_rebuilt_after_the_executor_is_lost(self, cluster, sides):
+        facts, lookup = sides
+        with repeated_join(facts, ["key"]) as kept:
+            joined = kept.join(scan(lookup, [], ["n"], place=position()))
+            before = Counter(joined.collect())
+            lose_executor(cluster)
+            assert Counter(joined.collect()) == before
+
     def test_joins_that_keep_the_lookup_are_refused(self, spark):
         with pytest.raises(ValueError):
             spread_join(spark.range(1), spark.range(1), ["id"], "full")
