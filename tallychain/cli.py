@@ -93,8 +93,8 @@ def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Preview the first months of a series that a monthly-activity run saved."""
-    points = charts.preview_monthly_series(spark, args.output, args.run_id, args.series)
+    """Preview the first months of a saved array of [month, number]."""
+    points = charts.preview_monthly_series(spark, args.file, args.series)
     points.drop("file_id").show(PREVIEW_MONTHS, truncate=False)
 
 
@@ -185,9 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     reports = command(_reports, exports, output, run_id, file_format)
     reports.add_argument("--only", nargs="+", choices=REPORTS, help="default: all eight")
     command(_chart, exports, output, run_id).add_argument("job", choices=CHART_JOBS)
-    series = command(_series, output)
+    series = command(_series)
     series.add_argument("series", choices=SERIES)
-    series.add_argument("--run-id", required=True)
+    series.add_argument("file")
     archiving = command(_archive, archive)
     archiving.add_argument("table", choices=STAGING_JOBS)
     archiving.add_argument("export", help="text file, folder or glob")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallychain.functions.amounts import or_zero
 from tallychain.sources.inbox import Inbox
 from tallychain.sources.ledger import Ledger
 from tallychain.sources.numbered import scan_numbered_lines
@@ -21,7 +22,12 @@ def archive_export(
     """
     inbox = Inbox(spark, Ledger(spark, archive).path(table))
     if delivery not in inbox.deliveries():
-        last_line_id = inbox.read().select(F.max("line_id")).first()[0] or 0
         with scratch_scope(spark):
-            inbox.deliver(scan_numbered_lines(spark, export, last_line_id + 1), delivery)
+            inbox.deliver(scan_numbered_lines(spark, export, _last_line_id(inbox) + 1), delivery)
     return inbox.read(delivery)
+
+
+def _last_line_id(inbox: Inbox) -> int:
+    if not inbox.deliveries():
+        return 0
+    return inbox.read().select(or_zero(F.max("line_id"))).first()[0]

@@ -134,7 +134,6 @@ def load_monthly_series(spark: SparkSession, path: str, archived: bool = False)
     return series_points(scan(spark, path))
 
 
-def preview_monthly_series(spark: SparkSession, output: str, run_id: str, series: str) -> DataFrame:
-    """The first 50 months of the ``count`` or ``mean`` series that one run saved."""
-    points = load_monthly_series(spark, RunFolder(spark, output, run_id).location.uri)
-    return preview(points, run_id, series)
+def preview_monthly_series(spark: SparkSession, path: str, series: str) -> DataFrame:
+    """The first 50 months of the saved ``count`` or ``mean`` array in the file ``path``."""
+    return preview(series_points(scan_saved_series(spark, path, series)))

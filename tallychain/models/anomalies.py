@@ -51,11 +51,28 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
         .withColumn("premium", F.col("price") - F.col("going_price"))
         .drop("going_price")
     )
+    scored = _with_z_scores(measured, stored)
+    z_scores = [name for names in COMPARISONS.values() for name in names.values()]
+    largest = F.greatest(
+        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in z_scores)
+    )
+    return scored.select(
+        "hash",
+        "from_address",
+        "to_address",
+        "day",
+        F.sqrt(sum(or_zero(name) ** 2 for name in z_scores)).alias("score"),
+        F.when(largest["size"].isNotNull(), largest["name"]).alias("reason"),
+        *z_scores,
+    )
+
+
+def _with_z_scores(measured: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add every z-score of ``COMPARISONS``. ``stored`` is a cheap table with the same keys."""
     measures = sorted({measure for names in COMPARISONS.values() for measure in names})
     ledger_wide = measured.select(
         *(F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in measures)
     ).first()
-
     scored = measured
     for peers, names in COMPARISONS.items():
         sums = (_moments(measure).alias(name) for measure, name in names.items())
@@ -66,20 +83,7 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
                 for measure, name in names.items()
             }
         )
-
-    z_scores = [name for names in COMPARISONS.values() for name in names.values()]
-    largest = F.greatest(
-        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in z_scores)
-    )
-    return scored.select(
-        "hash",
-        "from_address",
-        "to_address",
-        "day",
-        F.sqrt(sum(or_zero(name) ** 2 for name in z_scores)).alias("score"),
-        F.when(largest["size"].isNotNull(), largest["name"]).alias("reason"),
-        *z_scores,
-    )
+    return scored
 
 
 def _moments(measure: str) -> Column:

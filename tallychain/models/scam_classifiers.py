@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.functions.amounts import as_double, ratio, to_coins
+from tallychain.functions.amounts import as_double, or_zero, ratio, to_coins
 from tallychain.functions.dates import utc_day
 from tallychain.models.evaluation import ModelResult, in_fixed_order, is_held_out, reported
 from tallychain.operators.joins import spread_join
@@ -42,6 +42,20 @@ def recipient_features(transfers: DataFrame, among: DataFrame | None = None) ->
     )
     # One row per calendar day.
     going_prices = F.broadcast(moves.groupBy("day").agg(F.avg("log_price").alias("going_price")))
+    legs = transfer_legs(moves)
+    if among is not None:
+        legs = spread_join(legs, among, ["address"], "left_semi")
+    return (
+        legs.join(going_prices, "day")
+        .groupBy("address")
+        .agg(F.bool_or("incoming").alias("is_paid"), _traffic_features().alias("features"))
+        .where("is_paid")
+        .drop("is_paid")
+    )
+
+
+def _traffic_features() -> Column:
+    """Aggregate over an address's legs: its features as an array of doubles, 0 where undefined."""
     premium = F.col("log_price") - F.col("going_price")
     time, log_coins = F.col("block_timestamp"), F.log("coins")
 
@@ -69,19 +83,7 @@ def recipient_features(transfers: DataFrame, among: DataFrame | None = None) ->
             for summary in (F.min, F.avg, F.max)
         ),
     ]
-    legs = transfer_legs(moves)
-    if among is not None:
-        legs = spread_join(legs, among, ["address"], "left_semi")
-    return (
-        legs.join(going_prices, "day")
-        .groupBy("address")
-        .agg(
-            payments.alias("payments"),
-            F.array(*(F.coalesce(as_double(f), F.lit(0.0)) for f in features)).alias("features"),
-        )
-        .where(F.col("payments") > 0)
-        .drop("payments")
-    )
+    return F.array(*(or_zero(as_double(feature)) for feature in features))
 
 
 def score_scam_likeness(transfers: DataFrame, scams: DataFrame) -> ModelResult:

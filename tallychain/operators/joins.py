@@ -57,6 +57,7 @@ class SpreadFacts:
         self._sample_from = facts if sample_from is None else sample_from
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to a lookup, as :func:`spread_join` does."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"a {how!r} join would repeat the copied lookup rows")
         if fits_broadcast(lookup):
@@ -85,6 +86,8 @@ class SpreadFacts:
 
 
 class _KeptFacts(SpreadFacts):
+    """Facts that stay partitioned and sorted from their first shuffled join until released."""
+
     _cached: DataFrame | None = None
 
     def _arranged(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:

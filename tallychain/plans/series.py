@@ -22,10 +22,9 @@ def monthly_average_series(points: DataFrame) -> DataFrame:
     return _series(points, "mean", "avg_value")
 
 
-def preview(points: DataFrame, run_id: str, series: str, months: int = PREVIEW_MONTHS) -> DataFrame:
-    """The earliest months of one run's ``count`` or ``mean`` series."""
-    chosen = points.where((F.col("run_id") == run_id) & (F.col("series") == series))
-    return first_rows(chosen, ["month_start", "file_id", "position"], months)
+def preview(points: DataFrame, months: int = PREVIEW_MONTHS) -> DataFrame:
+    """The first points in chart order: for one series, its earliest months."""
+    return first_rows(points, [*_CHART_ORDER, "position"], months)
 
 
 def _series(points: DataFrame, series: str, measure: str) -> DataFrame:

@@ -27,10 +27,12 @@ class Inbox:
         self.spark = spark
         self._schema = schema
         self._location = Location(spark, path)
-        self._location.make_folder()
+        if self._location.is_file():
+            raise ValueError(f"{path} is a single file, not a folder of deliveries")
 
     def stream(self) -> DataFrame:
         """The arriving rows as a streaming DataFrame."""
+        self._location.make_folder()
         reader = self.spark.readStream.schema(self._schema)
         return reader.parquet(self._location.uri, recursiveFileLookup=True)
 

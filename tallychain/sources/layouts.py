@@ -27,6 +27,7 @@ class Field:
 
     @cached_property
     def typed(self) -> Column:
+        """The field's value; null if its reader cannot read the text."""
         return self.reader(self.raw) if self.reader else self.raw
 
 

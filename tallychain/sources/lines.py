@@ -36,6 +36,7 @@ def with_fields(lines: DataFrame, split: Callable[[Column], Column] = split_fiel
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is null or empty."""
     return line.isNull() | (line == "")
 
 

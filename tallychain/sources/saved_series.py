@@ -14,29 +14,26 @@ SERIES = ("count", "mean")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def scan_saved_series(spark: SparkSession, output: str) -> DataFrame:
-    """One row per ``<run_id>/monthly_<series>.json`` below a folder of runs.
+def scan_saved_series(spark: SparkSession, path: str, series: str | None = None) -> DataFrame:
+    """One row per saved array: ``file_id``, ``run_id`` (its folder), ``series`` and ``body``.
 
-    The columns are ``file_id`` (a hash of the run id and series), ``run_id``, ``series`` and
-    ``body``.
+    By default ``path`` is a folder of runs, and the arrays are its ``monthly_<series>.json`` files.
+    Given a ``series``, every file of the path or glob is taken as one, whatever its name.
     """
-    files = spark.read.text(
-        output, wholetext=True, recursiveFileLookup=True, pathGlobFilter="monthly_*.json"
-    )
-    run_id, series = (
-        F.regexp_extract("_metadata.file_path", r"([^/]*)/monthly_([^/]*)\.json\z", group)
-        for group in (1, 2)
-    )
+    names = "monthly_*.json" if series is None else "*"
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    file_path = F.col("_metadata.file_path")
+    named_series = F.regexp_extract(file_path, r"/monthly_([^/]*)\.json\z", 1)
     return files.select(
-        F.xxhash64(run_id, series).alias("file_id"),
-        run_id.alias("run_id"),
-        series.alias("series"),
+        F.xxhash64(file_path).alias("file_id"),
+        F.regexp_extract(file_path, r"/([^/]*)/[^/]*\z", 1).alias("run_id"),
+        F.coalesce(F.lit(series), named_series).alias("series"),
         F.col("value").alias("body"),
     )
 
 
 def scan_archived_series(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows from Parquet, into which old runs' many small files are gathered."""
+    """The same rows from Parquet files that hold one saved array a row."""
     return spark.read.schema(SCHEMAS["report_files"]).parquet(path, recursiveFileLookup=True)
 
 

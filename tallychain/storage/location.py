@@ -40,6 +40,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark skips as well."""
         if not self.exists():
@@ -82,6 +85,7 @@ class OwnFolder(Location):
 
     @classmethod
     def under(cls, parent: Location, label: str) -> OwnFolder:
+        """A name in ``parent`` that nothing else has."""
         return cls(parent.spark, (parent / f"{label}-{uuid4().hex}").uri)
 
     def remove(self) -> None:

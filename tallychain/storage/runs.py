@@ -43,6 +43,7 @@ class RunFolder:
         self.location = Location(spark, output) / self.run_id
 
     def is_finished(self, name: str, file_format: str = "parquet") -> bool:
+        """Whether a result is complete. Its schema file is the last thing to be written."""
         return (self._folder(name, file_format) / _SCHEMA_FILE).exists()
 
     def write(self, rows: DataFrame, name: str, file_format: str = "parquet") -> None:

@@ -70,6 +70,7 @@ class LoopState:
         self._folder: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The rows may be computed from the table that they replace."""
         folder = scratch_folder(rows.sparkSession, "iteration")
         saved = _write(rows, folder)
         if self._folder:

@@ -54,9 +54,11 @@ class Table:
         self._schema = schema
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._manifests.names())
 
     def applied_batches(self) -> list[str]:
+        """The ids of the batches in the table, in the order they were applied."""
         return self._manifest().batches
 
     def read(self, **partitions: Collection[str]) -> DataFrame:
@@ -76,6 +78,7 @@ class Table:
         return self.read(**partitions).select(*rows.columns) if self.exists() else rows.limit(0)
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
+        """Add the rows to the table."""
         self._commit(rows, batch_id, keep=lambda folder: True)
 
     def replace(

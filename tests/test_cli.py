@@ -29,7 +29,7 @@ def test_every_query_is_listed_with_its_purpose(run):
 def test_from_a_text_export_to_a_previewed_series(run):
     where = "--output {tmp}/out --run-id first"
     run(f"chart monthly-activity --transactions {{tmp}}/transactions.csv {where}")
-    assert "2017-01-01" in run(f"series count {where}")
+    assert "2017-01-01" in run("series count {tmp}/out/first/monthly_count.json")
     assert "monthly_mean" in run(f"reports --only monthly_mean {where}")
 
 
@@ -37,6 +37,11 @@ def test_a_missing_export_is_explained(run):
     assert "need the blocks export" in run("chart top-miners --output {tmp}/out", exit_code=1)
 
 
+def test_a_table_that_is_one_file_cannot_be_watched(run, data_dir):
+    command = f"stream sessions --archive {data_dir}/sf0.001 --output {{tmp}}/sessions"
+    assert "not a folder of deliveries" in run(command, exit_code=1)
+
+
 def test_an_archive_feeds_queries_tables_and_streams(run, tmp_path):
     def on_archive(line: str) -> str:
         return run(line + " --archive {tmp}/archive")

@@ -114,5 +114,11 @@ def test_saved_series_are_reloaded_in_order_without_the_unreadable(spark, tmp_pa
         ("one", date(2017, 1, 1), 2.5),
         ("one", date(2017, 2, 1), 3e20),
     ]
-    previewed = series.preview(points, "long", "count").collect()
+    previewed = series.preview(points.where("run_id = 'long'")).collect()
     assert [row.tx_count for row in previewed] == list(range(2_001, 2_051))
+
+
+def test_a_saved_series_may_have_any_file_name(spark, tmp_path):
+    (tmp_path / "averages.csv").write_text('[["2017-02", 3e+20], ["2016-12", 1e+20]]')
+    points = series_points(scan_saved_series(spark, f"{tmp_path}/*.csv", "mean"))
+    assert rows_of(points, "position", "avg_value") == [(1, 1e20), (2, 3e20)]
