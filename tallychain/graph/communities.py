@@ -63,6 +63,7 @@ def _move_vertices(arcs: DataFrame, total_weight: float) -> DataFrame:
                 .agg(F.sum("weight").alias("pull"))
             )
             if not fits_broadcast(vertices):
+                # The joins will sample the options for hot keys, so they are computed only once.
                 options = stored_options.save(options)
             vertices = state.save(_best_homes(vertices, options, total_weight, towards_larger))
     return vertices.select("src", "home").toDF("vertex", "leader")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import or_zero, to_coins
 from tallychain.functions.dates import utc_day
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list
 from tallychain.sources.views import latest, scam_addresses
 
 METRICS = ("gas_price", "tx_count", "scam_takings")
@@ -84,7 +84,7 @@ def _daily_levels(transactions: DataFrame, scams: DataFrame) -> DataFrame:
     price, value = F.col("gas_price"), F.col("value")
     takings = or_zero(F.sum(F.when(F.col("is_scam") & (value > 0), value)))
     return (
-        spread_join(latest(transactions), reported, ["to_address"], "left")
+        join_short_list(latest(transactions), reported, ["to_address"], "left")
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
             F.avg(F.when(price > 0, F.log1p(price))).alias("gas_price"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallychain.functions.amounts import as_double, or_zero, ratio, to_coins
 from tallychain.functions.dates import utc_day
 from tallychain.models.evaluation import ModelResult, in_fixed_order, is_held_out, reported
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list
 from tallychain.sources.views import scam_addresses, transfer_legs
 from tallychain.storage.scratch import materialize
 
@@ -44,7 +44,7 @@ def recipient_features(transfers: DataFrame, among: DataFrame | None = None) ->
     going_prices = F.broadcast(moves.groupBy("day").agg(F.avg("log_price").alias("going_price")))
     legs = transfer_legs(moves)
     if among is not None:
-        legs = spread_join(legs, among, ["address"], "left_semi")
+        legs = join_short_list(legs, among, ["address"], "left_semi")
     return (
         legs.join(going_prices, "day")
         .groupBy("address")

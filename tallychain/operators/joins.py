@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.sizing import fits_broadcast, partitions_for
+from tallychain.operators.sizing import fits_broadcast, is_short_list, partitions_for
 from tallychain.operators.skew import hot_keys
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -36,6 +36,18 @@ def spread_join(
     return SpreadFacts(facts, on, sample_from).join(lookup, how)
 
 
+def join_short_list(
+    facts: DataFrame, listed: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`spread_join` for a hand-kept list, which does not grow with the facts.
+
+    Up to a fixed size it is broadcast even where the session's own limit is lower.
+    """
+    if is_short_list(listed):
+        return facts.join(F.broadcast(listed), list(on), how)
+    return spread_join(facts, listed, on, how)
+
+
 @contextmanager
 def repeated_join(facts: DataFrame, on: Sequence[str]) -> Iterator[SpreadFacts]:
     """Stored facts that a loop joins to many lookups. They are shuffled once, not every time."""

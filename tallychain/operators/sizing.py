@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
-# Rows are several times larger in memory than in Parquet, so this is a comfortable task's worth.
-_STORED_BYTES_PER_TASK = 16 * 2**20
+# Rows are several times larger in a shuffle than in Parquet.
+_EXPANSION = 8
+_SHORT_LIST_BYTES = 32 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -15,6 +14,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _planned_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def is_short_list(rows: DataFrame) -> bool:
+    """Whether the rows are few enough that shuffling a whole ledger to meet them never pays."""
+    return _planned_bytes(rows) <= _SHORT_LIST_BYTES
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows would fill less than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``."""
+    return _tasks_needed(rows) == 1
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle starts with in the session of ``rows``."""
     return _sql_settings(rows).numShufflePartitions()
@@ -25,9 +34,14 @@ def partitions_for(rows: DataFrame) -> int:
 
     It keeps every core busy and every task small, within the session's shuffle partitions.
     """
-    needed = math.ceil(min(_planned_bytes(rows), 2**63) / _STORED_BYTES_PER_TASK)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_partitions(rows), max(needed, cores))
+    return min(shuffle_partitions(rows), max(_tasks_needed(rows), cores))
+
+
+def _tasks_needed(rows: DataFrame) -> int:
+    task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
+    return _planned_bytes(rows) * _EXPANSION // sizes.byteStringAsBytes(task_size) + 1
 
 
 def _planned_bytes(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.sizing import fits_broadcast, shuffle_partitions
+from tallychain.operators.sizing import fits_one_task, shuffle_partitions
 from tallychain.storage.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -21,7 +21,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There are fewer of them than partitions, so they can always be broadcast; ``None`` if there are
     none. They are estimated from a sample, which only decides where rows go and never a result.
     """
-    if fits_broadcast(rows):
+    if fits_one_task(rows):
         return None
     counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()

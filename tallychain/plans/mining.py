@@ -102,8 +102,9 @@ def miner_fee_income(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
 def miner_payouts(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     """What each miner paid out per month, and to how many payees: a pool has many."""
     miners = size_by_miner(blocks).select(F.col("miner").alias("from_address"))
+    payments = transfers.select("from_address", "to_address", "month", "value")
     return (
-        spread_join(transfers, materialize(miners), ["from_address"], "left_semi")
+        spread_join(payments, materialize(miners), ["from_address"], "left_semi")
         .groupBy(F.col("from_address").alias("miner"), "month")
         .agg(
             F.count("*").alias("payout_count"),

@@ -12,7 +12,7 @@ from tallychain.functions.amounts import as_double, or_zero, ratio
 from tallychain.functions.dates import utc_day
 from tallychain.functions.text import url_host
 from tallychain.graph.components import connected_components
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list, spread_join
 from tallychain.operators.ranking import first_per_key
 from tallychain.operators.scans import overall, running, scan
 from tallychain.plans.totals import sent_to, value_by_recipient
@@ -23,7 +23,7 @@ from tallychain.storage.scratch import materialize
 def payments_by_scam(payments: DataFrame, scams: DataFrame) -> DataFrame:
     """Each payment once for every ``scam_id`` that lists its recipient."""
     links = scam_links(scams).withColumnRenamed("address", "to_address")
-    return spread_join(payments, links, ["to_address"])
+    return join_short_list(payments, links, ["to_address"])
 
 
 def scam_lifetimes(transfers: DataFrame, scams: DataFrame) -> DataFrame:
@@ -98,8 +98,9 @@ def scam_repeat_victims(transfers: DataFrame, scams: DataFrame) -> DataFrame:
 def scam_cash_out(transfers: DataFrame, scams: DataFrame) -> DataFrame:
     """Where each scam sends value outside its own addresses, and how many scams use that place."""
     links = scam_links(scams)
+    senders = links.withColumnRenamed("address", "from_address")
     outflows = materialize(
-        spread_join(transfers, links.withColumnRenamed("address", "from_address"), ["from_address"])
+        join_short_list(transfers, senders, ["from_address"])
         .groupBy("scam_id", F.col("to_address").alias("address"))
         .agg(
             F.count("*").alias("transfer_count"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import CHART_DIVISOR, as_double, or_zero, ratio, scale_value
 from tallychain.functions.text import fold_address
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list
 from tallychain.operators.ranking import top_k
 from tallychain.plans.rankings import TOP
 from tallychain.plans.totals import by_recipient, sent_to
@@ -27,7 +27,7 @@ def scam_payments(transactions: DataFrame, scams: DataFrame) -> DataFrame:
         "line_id", F.col("to_address").alias("address"), "from_address", "value", "month"
     ).where(F.col("value").isNotNull())
     reports = scams.select(F.col("line_id").alias("scam_line_id"), "scam_id", "category", "address")
-    return spread_join(payments, reports, ["address"]).select(
+    return join_short_list(payments, reports, ["address"]).select(
         "line_id", *reports.columns, "from_address", "value", "month"
     )
 
@@ -92,7 +92,7 @@ def scam_address_spelling_gap(transactions: DataFrame, scams: DataFrame) -> Data
         .agg(F.collect_set("address").alias("spellings"))
         .where(F.col("folded") != "")
     )
-    near_matches = spread_join(
+    near_matches = join_short_list(
         transactions.withColumn("folded", fold_address("to_address")),
         spellings.select("folded").distinct(),
         ["folded"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import AMOUNT
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list
 
 # Each measure of a transaction, with the names of its exact sum and of its number of readable rows.
 MEASURES = {
@@ -64,4 +64,4 @@ def sent_to(transactions: DataFrame, listed: DataFrame) -> DataFrame:
     While the list can be broadcast, the others are dropped where they are read and never shuffled.
     """
     recipients = listed.select(F.col("address").alias("to_address")).distinct()
-    return spread_join(transactions, recipients, ["to_address"], "left_semi")
+    return join_short_list(transactions, recipients, ["to_address"], "left_semi")

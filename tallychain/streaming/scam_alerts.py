@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallychain.functions.amounts import UNITS_PER_COIN, or_zero
 from tallychain.operators.joins import spread_join
 from tallychain.operators.scans import running, scan
+from tallychain.operators.sizing import is_short_list
 from tallychain.sources.lines import parse_transactions
 from tallychain.sources.views import scam_links
 from tallychain.streaming.arrivals import ARRIVAL_ORDER, append_first_arrivals
@@ -100,4 +101,6 @@ class TakingsThresholds(StreamJob):
 
 def _arriving_payments(transaction_lines: DataFrame, scams: DataFrame) -> DataFrame:
     links = scam_links(scams).withColumnRenamed("address", "to_address")
+    if is_short_list(links):
+        links = F.broadcast(links)
     return parse_transactions(transaction_lines).where(F.col("value") > 0).join(links, "to_address")

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # defaults wherever a result could wrongly depend on them.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/New_York",

@@ -12,9 +12,9 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tallychain.operators import overlap
+from tallychain.operators import overlap, sizing
 from tallychain.operators.asof import asof_join
-from tallychain.operators.joins import repeated_join, spread_join
+from tallychain.operators.joins import join_short_list, repeated_join, spread_join
 from tallychain.operators.quantiles import distribution, quantile, with_medians
 from tallychain.operators.ranking import first_per_key, top_k
 from tallychain.operators.scans import (
@@ -173,6 +173,11 @@ class TestSpreadJoin:
         plan = plan_of(spread_join(spark.range(10**12), spark.range(10), ["id"]))
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
+    def test_a_short_list_is_broadcast_only_while_it_is_short(self, sides, monkeypatch):
+        assert "hashpartitioning" not in plan_of(join_short_list(*sides, ["key"]))
+        monkeypatch.setattr(sizing, "_SHORT_LIST_BYTES", 100)
+        assert "_lane" in plan_of(join_short_list(*sides, ["key"]))
+
     def test_repeated_joins_read_the_facts_already_shuffled(self, sides):
         facts, lookup = sides
         with repeated_join(facts, ["key"]) as kept:
