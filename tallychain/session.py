@@ -1,4 +1,4 @@
-"""The Spark settings that the command line starts with.
+"""The Spark settings that the command line starts with, and sessions for single steps.
 
 Library functions work in the caller's session, and their results depend on none of these
 settings. Applications that own their session may copy the ones they like.
@@ -7,8 +7,9 @@ settings. Applications that own their session may copy the ones they like.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Split an oversized join partition even where that costs one more shuffle.
@@ -28,3 +29,23 @@ def create_session(app_name: str, settings: Mapping[str, str] | None = None) ->
     """Start a session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that the caller's own never changes."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value and (name in settings or spark.conf.isModifiable(name)):
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, planned and run under the settings of another session."""
+    name = f"tallychain_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -8,14 +8,17 @@ by column, and the planner learns its true size when it decides what to broadcas
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallychain.session import in_session, side_session
 from tallychain.storage.location import Location, OwnFolder
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_roots: dict[str, OwnFolder] = {}
 _scope_root: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,6 +66,20 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _write(rows, scratch_folder(reader or rows.sparkSession, "step"))
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for a step with large shuffles, whose files are freed when it ends.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to notice them.
+    """
+    spark = rows.sparkSession
+    return materialize(in_session(rows, side_session(spark, _FREE_SHUFFLES)), reader=spark)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    return LoopState().save_result(spark, compute)
+
+
 class LoopState:
     """The table that a loop carries forward. Each save removes the one before it."""
 
@@ -72,7 +89,15 @@ class LoopState:
     def save(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`. The rows may be computed from the table that they replace."""
         folder = scratch_folder(rows.sparkSession, "iteration")
-        saved = _write(rows, folder)
+        return self._replace(folder, _write(rows, folder))
+
+    def save_result(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`save`, and removes the scratch tables that ``compute`` made on the way."""
+        folder = scratch_folder(spark, "result")
+        with scratch_scope(spark):
+            return self._replace(folder, _write(compute(), folder))
+
+    def _replace(self, folder: OwnFolder, saved: DataFrame) -> DataFrame:
         if self._folder:
             self._folder.remove()
         self._folder = folder
