@@ -1,127 +1,149 @@
-"""Taint that mixes in proportion: the "haircut" rule (Möser, Böhme and Breuker 2014), day by day.
+"""Taint that mixes in proportion: the "haircut" rule (Möser, Böhme and Breuker 2014).
 
-Each day a vertex pools its balance with what it receives, and all that it sends or keeps has the
-pool's share of taint. What a source sends is wholly tainted, and what a vertex sends beyond its
-known funds is clean. So taint never flows back to an earlier day, and only sources create it.
+Payments take effect one after another. Whatever a vertex pays has the share of taint that its balance
+has just then; what it pays beyond its balance is clean, and what a source pays is wholly tainted.
 
-All windows here see at most one row per calendar day.
+The rule is linear, so each iteration moves only what the last one added, and only through the
+vertices that it reached. Taint always moves on to later payments. It can therefore never circle, and
+the walk ends by itself, when no payment's share grows by more than rounding.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import as_double, or_zero, ratio
 from tallychain.graph.numbering import both_ways, number_vertices
-from tallychain.operators.joins import repeated_join
-from tallychain.storage.scratch import LoopState, materialize
+from tallychain.operators.balances import with_balances
+from tallychain.operators.joins import repeated_join, spread_join
+from tallychain.operators.scans import running, scan_many_groups
+from tallychain.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Taint that has been diluted by more than exp(-_DILUTION_SPAN) counts as gone.
-_DILUTION_SPAN = 200.0
-_POOL = ["src", "day"]
+# Shares pass through logarithms of up to _ERA_SPAN, which leaves them about twelve exact places.
+_ROUNDING = 1e-12
+_ERA_SPAN = 200.0
+# The gains of this many iterations are added up together, which keeps plans short.
+_GAINS_PER_SUM = 24
+_ACCOUNT = ["src", "era"]
 
 
-def spread_taint(
-    flows: DataFrame, sources: DataFrame, tolerance: float, max_hops: int
-) -> DataFrame:
+def spread_taint(payments: DataFrame, sources: DataFrame) -> DataFrame:
     """What each ``vertex`` ``received`` and holds as ``balance``, and the tainted part of both.
 
-    ``flows`` is stored and has a ``value`` per edge and ``day``. Each iteration moves the taint one
-    hop on. The walk ends when less than ``tolerance`` of what the sources sent is still moving, or
-    after ``max_hops``, so the tainted amounts are lower bounds.
+    ``payments`` is stored and has a positive ``value`` per edge, and a ``step`` that orders them.
     """
-    graph = number_vertices(flows)
-    source_ids = materialize(graph.vertices.join(sources, "vertex", "left_semi").select("id"))
-    pools = materialize(_daily_pools(graph.edges, source_ids))
-
-    state, moved = LoopState(), [0.0]
-    shares = pools.where("is_source").withColumn("share", F.lit(1.0))
-    with repeated_join(graph.edges.withColumn("value", as_double("value")), _POOL) as outflows:
-        for hop in range(1, max_hops + 1):
-            tainted = state.save(
-                outflows.join(shares.where("sends AND share > 0").select(*_POOL, "share"))
-                .groupBy(F.col("dst").alias("src"), "day")
-                .agg(F.sum(F.col("value") * F.col("share")).alias("tainted"))
-            )
-            moved.append(tainted.select(or_zero(F.sum("tainted"))).first()[0])
-            still_moving = (moved[hop] - moved[hop - 1]) / (moved[1] or 1.0)
-            logger.info("taint after hop %d: %.4f still moving", hop, still_moving)
-            if still_moving <= tolerance:
-                break
-            shares = _mix(pools.where("will_send"), tainted)
-
-    balance = F.max_by("balance", "day")
-    totals = (
-        _mix(pools, tainted)
-        .groupBy(F.col("src").alias("id"), "is_source")
+    graph = number_vertices(payments)
+    source_ids = materialize(
+        graph.vertices.join(sources, "vertex", "left_semi").select(F.col("id").alias("src"))
+    )
+    legs = materialize(_diluted_legs(graph.edges))
+    receipt = F.struct("src", "era", "scale", "value").alias("receipt")
+    sent = legs.where(~F.col("incoming")).select("step", *_ACCOUNT, "scale")
+    sends = materialize(sent.join(legs.where("incoming").select("step", receipt), "step"))
+
+    last = F.max_by(F.struct("era", "level", "after"), "step").alias("last")
+    received = as_double(F.max("received")).alias("received")
+    closing = materialize(legs.groupBy("src").agg(last, received))
+    entered = materialize(
+        _gains(sends, source_ids)
+        .groupBy("receipt.src", "receipt.era")
         .agg(
-            as_double(F.sum("received")).alias("received"),
-            or_zero(F.sum("tainted")).alias("tainted_received"),
-            balance.alias("balance"),
-            (balance * F.max_by("share", "day")).alias("tainted_balance"),
+            F.sum(F.col("gain") * F.col("receipt.value")).alias("tainted"),
+            F.sum(F.col("gain") * F.col("receipt.scale")).alias("entered"),
         )
     )
-    return graph.vertices.join(totals, "id").drop("id")
-
-
-def _daily_pools(edges: DataFrame, source_ids: DataFrame) -> DataFrame:
-    """Per vertex and active day: what it ``received``, its ``pool`` and its closing ``balance``.
-
-    ``dilution`` sums the logarithms of the factors by which the pools exceeded the balances brought
-    into them.
-    """
-
-    def total(side: Column) -> Column:
-        return or_zero(F.sum(F.when(side, F.col("value"))))
-
-    days = Window.partitionBy("src").orderBy("day")
-    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sends, pool = F.col("sent") > 0, as_double(F.col("balance") + F.col("sent"))
-    # An empty balance carries nothing over, which is the same as diluting it out of reach.
-    growth = F.coalesce(F.log(ratio(pool, F.lag("balance").over(days))), F.lit(3 * _DILUTION_SPAN))
+    eras_ago = F.col("last.era") - F.col("era")
+    fading = F.when(eras_ago <= 1, F.exp(-F.col("last.level") - eras_ago * _ERA_SPAN))
+    taint = (
+        spread_join(entered, closing, ["src"])
+        .groupBy("src")
+        .agg(F.sum("tainted").alias("tainted"), F.sum(F.col("entered") * fading).alias("share"))
+    )
+    is_source = F.col("is_source").isNotNull()
+    share = F.when(is_source, 1.0).otherwise(F.least(or_zero("share"), F.lit(1.0)))
     return (
-        both_ways(edges)
-        .groupBy(*_POOL)
-        .agg(total(~F.col("forward")).alias("received"), total(F.col("forward")).alias("sent"))
-        .join(source_ids, F.col("src") == F.col("id"), "left")
-        .withColumn("net", F.sum(F.col("received") - F.col("sent")).over(days))
-        # The deepest overdraft so far is the clean money that must have come from elsewhere.
-        .withColumn("balance", F.col("net") - F.least(F.min("net").over(days), F.lit(0)))
-        .withColumn("growth", growth)
+        graph.vertices.withColumnRenamed("id", "src")
+        .join(closing, "src")
+        .join(taint, "src", "left")
+        .join(source_ids.withColumn("is_source", F.lit(True)), "src", "left")
         .select(
-            *_POOL,
-            F.col("id").isNotNull().alias("is_source"),
+            "vertex",
+            is_source.alias("is_source"),
             "received",
-            pool.alias("pool"),
-            as_double("balance").alias("balance"),
-            F.sum("growth").over(days).alias("dilution"),
-            sends.alias("sends"),
-            (F.col("day") <= F.max(F.when(sends, F.col("day"))).over(all_days)).alias("will_send"),
+            or_zero("tainted").alias("tainted_received"),
+            F.col("last.after").alias("balance"),
+            (F.col("last.after") * share).alias("tainted_balance"),
         )
     )
 
 
-def _mix(pools: DataFrame, tainted: DataFrame) -> DataFrame:
-    """Add each pool's ``share`` of taint, given the ``tainted`` value that entered on each day.
+def _diluted_legs(edges: DataFrame) -> DataFrame:
+    """Both ends of each payment, with a ``scale`` that turns the rule into a running sum.
 
-    Taint that entered on an earlier day has since faded by exp(its dilution - today's). Counting
-    the dilution from the start of eras of a fixed span keeps those powers within a double.
+    A receipt dilutes the balance before it, and ``dilution`` sums the logarithms of those factors.
+    Taint that came in earlier has faded by exp(its dilution - the present one). So a payment's share
+    is its scale times the sum, over earlier receipts, of their share times their scale. Counting the
+    dilution as a ``level`` within an ``era`` of fixed span keeps the powers within a double. Nothing
+    outlasts the next era, and an empty balance skips one.
     """
-    level = F.col("dilution") - F.col("era") * _DILUTION_SPAN
-    entered = or_zero("tainted") / F.col("pool") * F.exp(level)
-    era_before = Window.partitionBy("src").orderBy("era").rangeBetween(-1, -1)
-    this_era = Window.partitionBy("src", "era").orderBy("day")
-    inherited = or_zero(F.sum(entered).over(era_before)) / math.exp(_DILUTION_SPAN)
-    share = (F.col("inherited") + F.sum(entered).over(this_era)) * F.exp(-level)
-    return (
-        pools.join(tainted, _POOL, "left")
-        .withColumn("era", F.floor(F.col("dilution") / _DILUTION_SPAN))
-        .withColumn("inherited", inherited)
-        .withColumn("share", F.when(F.col("is_source"), 1.0).otherwise(F.least(share, F.lit(1.0))))
+    sides = both_ways(edges).select("src", "step", "value", (~F.col("forward")).alias("incoming"))
+    incoming, level = F.col("incoming"), F.col("dilution") % _ERA_SPAN
+    diluted = scan_many_groups(
+        with_balances(sides, "src", ["step"]),
+        ["src"],
+        ["step"],
+        dilution=running(F.sum, or_zero(F.when(incoming, F.log(ratio("after", "before"))))),
+        fresh_starts=running(F.sum, (F.col("before") == 0).cast("long")),
     )
+    era = 2 * F.col("fresh_starts") + F.round((F.col("dilution") - level) / _ERA_SPAN)
+    funded = F.least(ratio("before", "value"), F.lit(1.0))
+    scale = F.when(incoming, ratio("value", "after") * F.exp(level))
+    return diluted.select(
+        "src",
+        "step",
+        "incoming",
+        "received",
+        as_double("value").alias("value"),
+        as_double("after").alias("after"),
+        era.cast("long").alias("era"),
+        level.alias("level"),
+        scale.otherwise(funded * F.exp(-level)).alias("scale"),
+    )
+
+
+def _gains(sends: DataFrame, source_ids: DataFrame) -> DataFrame:
+    """Rows of ``step``, ``receipt`` and ``gain``, whose gains add up to each payment's share."""
+    from_sources = spread_join(sends, source_ids, ["src"], "left_semi")
+    newest = materialize(from_sources.select("step", "receipt", F.lit(1.0).alias("gain")))
+    onward = materialize(spread_join(sends, source_ids, ["src"], "left_anti"))
+    gains = [newest]
+    with repeated_join(onward, _ACCOUNT) as waiting:
+        for hop in count(1):
+            entries = newest.select("step", F.inline(F.array(_entry(0), _entry(1))))
+            reached = waiting.join(entries.select(*_ACCOUNT).distinct(), "left_semi")
+            timeline = entries.unionByName(reached, allowMissingColumns=True)
+            mixed = scan_many_groups(timeline, _ACCOUNT, ["step"], held=running(F.sum, "entered"))
+            gain = (F.col("held") * F.col("scale")).alias("gain")
+            newest = materialize(mixed.where(gain > _ROUNDING).select("step", "receipt", gain))
+            if newest.isEmpty():
+                logger.info("taint settled after %d hops", hop)
+                return reduce(DataFrame.union, gains)
+            gains.append(newest)
+            if len(gains) == _GAINS_PER_SUM:
+                summed = reduce(DataFrame.union, gains).groupBy("step", "receipt")
+                gains = [materialize(summed.agg(F.sum("gain").alias("gain")))]
+
+
+def _entry(eras_later: int) -> Column:
+    """What a gain adds to its recipient's running sum, in the era of its receipt or a later one."""
+    entered = F.col("gain") * F.col("receipt.scale") * math.exp(-eras_later * _ERA_SPAN)
+    era = F.col("receipt.era") + eras_later
+    return F.struct("receipt.src", era.alias("era"), entered.alias("entered"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import or_zero, ratio
-from tallychain.functions.dates import utc_day
 from tallychain.graph.taint import spread_taint
 from tallychain.graph.trails import earliest_arrivals
+from tallychain.operators.scans import position, scan
 from tallychain.plans.network import as_edges
-from tallychain.sources.views import scam_addresses
-from tallychain.storage.scratch import materialize
+from tallychain.sources.views import ledger_place, scam_addresses
+from tallychain.storage.scratch import materialize, materialize_result
 
 
 def scam_fund_tracing(transfers: DataFrame, scams: DataFrame, max_hops: int = 5) -> DataFrame:
@@ -24,22 +24,23 @@ def scam_fund_tracing(transfers: DataFrame, scams: DataFrame, max_hops: int = 5)
     return arrivals.toDF("address", "hops", "earliest_time")
 
 
-def scam_taint_shares(
-    transfers: DataFrame, scams: DataFrame, tolerance: float = 0.01, max_hops: int = 30
-) -> DataFrame:
+def scam_taint_shares(transfers: DataFrame, scams: DataFrame) -> DataFrame:
     """How much of what each address received, and of what it still holds, stems from scams.
 
     Trails soon reach most of the ledger through the exchanges, so this weighs them: tainted and
-    clean money mix in proportion, as :mod:`tallychain.graph.taint` describes. ``taint_share`` is
-    the tainted part of all that an address received, and 1 for a scam address itself.
+    clean money mix in proportion, transfer by transfer in ledger order and over any number of hops
+    (see :mod:`tallychain.graph.taint`). ``taint_share`` is the tainted part of all that an address
+    received, and 1 for a scam address itself.
     """
-    flows = materialize(
-        as_edges(transfers, "block_timestamp", "value")
-        .groupBy("src", "dst", utc_day("block_timestamp").alias("day"))
-        .agg(F.sum("value").alias("value"))
-    )
+
+    def spread() -> DataFrame:
+        placed = transfers.withColumn("place", ledger_place())
+        edges = materialize(as_edges(placed, "value", "place"))
+        payments = materialize(scan(edges, [], ["place"], step=position()).drop("place"))
+        return spread_taint(payments, scam_addresses(scams, "vertex"))
+
     share = F.least(or_zero(ratio("tainted_received", "received")), F.lit(1.0))
-    return spread_taint(flows, scam_addresses(scams, "vertex"), tolerance, max_hops).select(
+    return materialize_result(transfers.sparkSession, spread).select(
         F.col("vertex").alias("address"),
         F.col("is_source").alias("is_scam"),
         F.col("received").alias("received_value"),

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
-import numpy as np
 import pytest
 
+from tallychain.crosscheck import cross_check_statements
 from tallychain.plans.tracing import scam_taint_shares
 from tallychain.queries import addresses
-from tests.support import DAY, rows_of, scams_at, transfers_of, typed_sql
+from tests.support import COIN, DAY, rows_of, run_sql, scams_at, transfers_of, typed_sql
 
 
 def test_communities_have_a_high_modularity(spark, data_dir):
@@ -23,6 +24,10 @@ def test_communities_have_a_high_modularity(spark, data_dir):
     assert all(row.community_size == sizes[row.community] for row in rows)
     assert all(community[name] == name <= address for address, name in community.items())
 
+    _, parts = run_sql(archive, cross_check_statements()["address_components"])
+    component = {address: name for address, name, *_ in parts}
+    assert all(component[address] == component[name] for address, name in community.items())
+
     inside = sum(community[src] == community[dst] for src, dst in arcs)
     degrees = Counter(community[src] for src, _ in arcs)
     assert inside / len(arcs) - sum((degree / len(arcs)) ** 2 for degree in degrees.values()) > 0.4
@@ -34,7 +39,7 @@ class TestTaint:
             ("clean", "mixer", 40, 0), ("mixer", "before", 10, DAY), ("scam", "mixer", 10, 2 * DAY)
         ]
         moves += [("mixer", "after", 20, 3 * DAY), ("after", "overdrawn", 50, 4 * DAY)]
-        found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "scam"), tolerance=0)
+        found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "scam"))
         by_address = {
             row.address: (row.taint_share, row.tainted_balance) for row in found.collect()
         }
@@ -47,27 +52,42 @@ class TestTaint:
             "overdrawn": pytest.approx((0.1, 5)),
         }
 
-    def test_equals_a_day_by_day_simulation(self, spark):
-        random, count = Random(6), 6
+    def test_small_trails_long_chains_and_cycles_settle_and_lose_nothing(self, spark):
+        trail, chain = ["small", *"abcd"], ["small", *(f"hop{n}" for n in range(40))]
+        moves = [("large", "sink", 1_000 * COIN, 0)]
+        moves += [(*pair, 5 * COIN, day * DAY) for day, pair in enumerate(pairwise(trail))]
+        moves += [(*pair, 1, second) for second, pair in enumerate(pairwise(chain))]
+        moves += [("small", "x", COIN, 0), ("clean", "x", 999 * COIN, 1)]
+        moves += [(*pair, 1_000 * COIN, second) for second, pair in enumerate(pairwise("xyxyxy"), 2)]
+        found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "large", "small"))
+        rows = {row.address: row for row in found.collect()}
+        assert all(rows[name].taint_share == pytest.approx(1) for name in trail + chain)
+        assert rows["y"].taint_share == pytest.approx(0.001)
+        held = {name: row.tainted_balance for name, row in rows.items() if row.tainted_balance}
+        assert held == pytest.approx({"sink": 1_000 * COIN, "d": 5 * COIN, "hop39": 1, "y": COIN})
+
+    @pytest.mark.parametrize("settings", ["spark", "cluster"])
+    def test_equals_a_transfer_by_transfer_simulation(self, request, settings):
+        session, random, count = request.getfixturevalue(settings), Random(6), 6
         moves = [
-            (*sorted(random.sample(range(count), 2)), 10 ** random.randrange(1, 25), day)
-            for day in range(250)
-            for _ in range(3)
+            (*sorted(random.sample(range(count), 2)), 10 ** random.randrange(1, 25), second)
+            for second in range(750)
         ]
-        flows = defaultdict(lambda: np.zeros((count, count), dtype=object))
-        for sender, recipient, value, day in moves:
-            flows[day][sender, recipient] += value
-        balance, share, tainted = [0] * count, np.zeros(count), np.zeros(count)
-        for flow in flows.values():
-            for address in range(count):
-                sent, entered = flow[address].sum(), float(flow[:, address] @ share)
-                pool = max(balance[address] + flow[:, address].sum(), sent)
-                held = balance[address] * share[address] + entered
-                share[address] = 1.0 if address == 1 else held / (pool or 1)
-                balance[address] = pool - sent
-                tainted[address] += entered
+        # This address passes on all but a trace of what it gets, and so dilutes through many eras.
+        for turn in range(40):
+            moves += [(turn % 3, 6, 10**24 + 1, 1_000 + 2 * turn), (6, 5, 10**24, 1_001 + 2 * turn)]
+        balance, share, tainted = ([0] * (count + 1) for _ in range(3))
+        for sender, recipient, value, _ in moves:
+            funded = min(value, balance[sender])
+            moved = value if sender == 1 else funded * share[sender]
+            held = balance[recipient] * share[recipient] + moved
+            balance[sender] -= funded
+            balance[recipient] += value
+            share[recipient] = 1 if recipient == 1 else held / balance[recipient]
+            tainted[recipient] += moved
 
-        transfers = transfers_of(spark, [(*move, day * DAY) for *move, day in moves])
-        found = scam_taint_shares(transfers, scams_at(spark, "1"), tolerance=0, max_hops=count)
-        values = [value for _, value in rows_of(found, "address", "tainted_value")]
-        assert values == pytest.approx(tainted.tolist(), rel=1e-6)
+        found = scam_taint_shares(transfers_of(session, moves), scams_at(session, "1"))
+        for address, *taint in rows_of(found, "address", "tainted_value", "tainted_balance"):
+            at = int(address)
+            assert taint == pytest.approx([tainted[at], balance[at] * share[at]], rel=1e-6)
+        assert found.count() == count + 1
