@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,58 +16,66 @@ from tallychain.storage.scratch import LoopState, materialize
 
 logger = logging.getLogger(__name__)
 
-# Neighbours that move at once could just swap places. So each sweep of a level allows moves in one
-# direction only: to communities of a larger total degree, or to those of a smaller one.
-SWEEPS_TOWARDS_LARGER = (True, False, True)
-MIN_MODULARITY_GAIN = 0.05
+# Two sums of the same terms in another order differ by less than this.
+_ROUNDING = 1e-12
 
 
 def louvain_communities(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with a number for its ``community``; ``edges`` holds each stored pair once.
 
     Vertices move to the neighbouring community that raises the modularity most; then every
-    community becomes a vertex of a smaller graph, until a level gains too little. Unlike label
-    propagation, this does not let the exchanges, which touch everything, swallow the graph.
+    community becomes a vertex of a smaller graph, until the modularity stops rising. Unlike
+    label propagation, this does not let the exchanges, which touch everything, swallow the graph.
     """
     graph = number_vertices(edges)
     arcs = materialize(both_ways(graph.edges).select("src", "dst", F.lit(1.0).alias("weight")))
     total_weight = float(max(arcs.count(), 1))
-    merges, quality = [], float("-inf")
+    merges = []
     while True:
-        merge = _move_vertices(arcs, total_weight)
+        merge, gain = _move_vertices(arcs, total_weight)
+        merges.append(merge)
+        logger.info("level %d raised the modularity by %.6f", len(merges), gain)
+        if not gain:
+            break
         arcs = materialize(
             rename_ends(arcs, merge).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         )
-        before, quality = quality, _modularity(arcs, total_weight)
-        logger.info("modularity after level %d: %.4f", len(merges) + 1, quality)
-        if quality > before:
-            merges.append(merge)
-        if quality - before < MIN_MODULARITY_GAIN:
-            break
     members = compose(merges).toDF("id", "community")
     return members.join(graph.vertices, "id").select("vertex", "community")
 
 
-def _move_vertices(arcs: DataFrame, total_weight: float) -> DataFrame:
-    """Group the vertices of one level; returns each ``vertex`` with its community as ``leader``."""
-    state, stored_options = LoopState(), LoopState()
-    vertices = state.save(
+def _move_vertices(arcs: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
+    """Each ``vertex`` of one level with its community as ``leader``, and the modularity gained.
+
+    Neighbours that move at once could just swap places. So sweeps come in pairs: one allows moves to
+    communities of a larger total degree, the other to those of a smaller one. They go on as long as
+    a pair raises the modularity.
+    """
+    best = materialize(
         arcs.groupBy("src").agg(F.sum("weight").alias("degree"), F.col("src").alias("home"))
     )
+    start = quality = _modularity(arcs, total_weight)
+    stored_options = LoopState()
     with repeated_join(arcs.where(F.col("src") != F.col("dst")), ["dst"]) as links:
-        for towards_larger in SWEEPS_TOWARDS_LARGER:
-            options = (
-                links.join(vertices.select("src", "home").toDF("dst", "option"))
-                .select("src", "option", "weight")
-                .union(vertices.select("src", "home", F.lit(0.0)))
-                .groupBy("src", "option")
-                .agg(F.sum("weight").alias("pull"))
-            )
-            if not fits_broadcast(vertices):
-                # The joins will sample the options for hot keys, so they are computed only once.
-                options = stored_options.save(options)
-            vertices = state.save(_best_homes(vertices, options, total_weight, towards_larger))
-    return vertices.select("src", "home").toDF("vertex", "leader")
+        # Two states take turns, so that the best grouping outlives the attempt to improve it.
+        for state in cycle([LoopState(), LoopState()]):
+            vertices = best
+            for towards_larger in (True, False):
+                options = (
+                    links.join(vertices.select("src", "home").toDF("dst", "option"))
+                    .select("src", "option", "weight")
+                    .union(vertices.select("src", "home", F.lit(0.0)))
+                    .groupBy("src", "option")
+                    .agg(F.sum("weight").alias("pull"))
+                )
+                if not fits_broadcast(vertices):
+                    # The joins will sample the options for hot keys, so compute them only once.
+                    options = stored_options.save(options)
+                vertices = state.save(_best_homes(vertices, options, total_weight, towards_larger))
+            reached = _modularity(rename_ends(arcs, vertices.select("src", "home")), total_weight)
+            if reached <= quality + _ROUNDING:
+                return best.select("src", "home").toDF("vertex", "leader"), quality - start
+            best, quality = vertices, reached
 
 
 def _best_homes(

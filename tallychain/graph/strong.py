@@ -1,53 +1,55 @@
 """Strongly connected components: the largest sets of vertices that all reach each other.
 
-The edges come in parts that no component crosses. Parts of bounded size are solved inside tasks,
-many at a time. A larger part is cut up by reachability labels (Yan et al. 2014) until its pieces
-are either whole components or small enough.
+Edges that cannot lie on a cycle are trimmed away. Reachability labels (Yan et al. 2014) then find
+some whole components and cut the rest of the graph into pieces, and so on until no edge is left.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.graph.numbering import both_ways, number_vertices, rename_ends
 from tallychain.operators.joins import repeated_join, spread_join
-from tallychain.operators.sizing import partitions_for
 from tallychain.storage.scratch import LoopState, materialize
 
-MAX_EDGES_PER_PART = 200_000
+# Trimming takes a step per link of a chain, which the labels cross in a few. So it hands over to
+# them as soon as a step leaves more than this share of the edges. The result is the same.
+_SLOW_TRIM = 0.9
 
 
-def strong_components(edges: DataFrame, max_part_edges: int = MAX_EDGES_PER_PART) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` on a cycle, with a value that identifies its ``component``.
 
-    ``edges`` is stored, has no loops, and has a whole number ``part`` that is equal on all edges of
-    any one cycle. A constant will do, but finer parts save work.
+    ``edges`` is stored and has no loops.
     """
-    graph = number_vertices(edges.select("src", "dst", "part"), cyclic_only=True)
-    unsolved, solved = graph.edges, []
-    while True:
-        sizes = materialize(unsolved.groupBy("part").count())
-        large_parts = sizes.where(F.col("count") > max_part_edges).select("part")
-        small = spread_join(unsolved, large_parts, ["part"], "left_anti")
-        task_count = max(partitions_for(unsolved), unsolved.count() // max_part_edges)
-        solved.append(_solve_small_parts(small, task_count))
-        if large_parts.isEmpty():
-            break
-        large = materialize(spread_join(unsolved, large_parts, ["part"], "left_semi"))
-        found, unsolved = _cut_up(large, seed=len(solved))
+    graph = number_vertices(edges.select("src", "dst"), cyclic_only=True)
+    unsolved, solved = _trimmed(graph.edges), []
+    while not solved or not unsolved.isEmpty():
+        found, rest = _cut_up(unsolved, seed=len(solved))
         solved.append(found)
+        unsolved = _trimmed(rest)
     members = reduce(DataFrame.union, solved)
     return members.join(graph.vertices, "id").select("vertex", "component")
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Drop the edges from a vertex that nothing enters, or to one that nothing leaves."""
+    state, before, count = LoopState(), float("inf"), edges.count()
+    while 0 < count <= _SLOW_TRIM * before:
+        kept = edges
+        for end, other in (("src", "dst"), ("dst", "src")):
+            passed = edges.select(F.col(other).alias(end)).distinct()
+            kept = spread_join(kept, passed, [end], "left_semi", sample_from=edges)
+        edges = state.save(kept.select("src", "dst"))
+        before, count = count, edges.count()
+    return edges
+
+
 def _cut_up(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Some whole components as ``(id, component)``, and the other edges in finer parts.
+    """Some whole components as ``(id, component)``, and the other edges that may be on cycles.
 
     Each vertex learns the lowest lot among the vertices that reach it and among those it reaches.
     All members of a component agree on both, so an edge whose ends disagree is on no cycle. Where
@@ -71,14 +73,9 @@ def _cut_up(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .select("ids.*", F.col("src").alias("label"))
     )
     is_whole = F.col("label.upstream") == F.col("label.downstream")
-    found = agreeing.where(is_whole).select("src", _component(seed, "label.upstream")).distinct()
-    rest = agreeing.where(~is_whole).select("src", "dst", F.xxhash64("label").alias("part"))
-    return found.toDF("id", "component"), materialize(rest)
-
-
-def _component(seed: int, member: str) -> Column:
-    """A component's name: one member's lot under ``seed``, or its id under seed 0."""
-    return F.struct(F.lit(seed).alias("seed"), F.col(member).alias("member")).alias("component")
+    component = F.struct(F.lit(seed).alias("seed"), "label.upstream")
+    found = agreeing.where(is_whole).select("src", component).distinct().toDF("id", "component")
+    return found, agreeing.where(~is_whole).select("src", "dst")
 
 
 def _lowest_upstream(arcs: DataFrame) -> DataFrame:
@@ -109,41 +106,3 @@ def _lowest_upstream(arcs: DataFrame) -> DataFrame:
                 )
             )
     return labels
-
-
-def _solve_small_parts(edges: DataFrame, task_count: int) -> DataFrame:
-    """``(id, component)`` by Kosaraju's two passes, with whole parts dealt out to the tasks."""
-
-    # Nested functions travel with the task, so executors need not have this package installed.
-    def post_order(
-        start: int, neighbours: Mapping[int, list[int]], seen: set[int]
-    ) -> Iterator[int]:
-        path = [] if start in seen else [(start, iter(neighbours[start]))]
-        seen.add(start)
-        while path:
-            step = next((vertex for vertex in path[-1][1] if vertex not in seen), None)
-            if step is None:
-                yield path.pop()[0]
-            else:
-                seen.add(step)
-                path.append((step, iter(neighbours[step])))
-
-    def solve(batch: pd.DataFrame) -> pd.DataFrame:
-        successors, predecessors = defaultdict(list), defaultdict(list)
-        for src, dst in zip(batch["src"].tolist(), batch["dst"].tolist(), strict=True):
-            successors[src].append(dst)
-            predecessors[dst].append(src)
-        visited, assigned, members = set(), set(), []
-        finished = [v for start in list(successors) for v in post_order(start, successors, visited)]
-        for leader in reversed(finished):
-            component = list(post_order(leader, predecessors, assigned))
-            if len(component) > 1:
-                members += [(vertex, leader) for vertex in component]
-        return pd.DataFrame(members, columns=["id", "leader"], dtype="int64")
-
-    return (
-        edges.select("src", "dst", F.pmod(F.xxhash64("part"), task_count).alias("task"))
-        .groupBy("task")
-        .applyInPandas(solve, "id long, leader long")
-        .select("id", _component(0, "leader"))
-    )

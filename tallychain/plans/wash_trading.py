@@ -11,7 +11,7 @@ from tallychain.graph.strong import strong_components
 from tallychain.operators.asof import asof_join
 from tallychain.operators.joins import spread_join
 from tallychain.sources.views import ledger_place
-from tallychain.storage.scratch import materialize
+from tallychain.storage.scratch import materialize, materialize_result
 
 
 def wash_trade_round_trips(transfers: DataFrame, max_seconds: int = SECONDS_PER_WEEK) -> DataFrame:
@@ -50,14 +50,9 @@ def wash_trading_rings(transfers: DataFrame) -> DataFrame:
     edges = materialize(
         transfers.groupBy("month", "value", "from_address", "to_address")
         .count()
-        .select(
-            stop("from_address").alias("src"),
-            stop("to_address").alias("dst"),
-            F.xxhash64("month", "value").alias("part"),
-            "count",
-        )
+        .select(stop("from_address").alias("src"), stop("to_address").alias("dst"), "count")
     )
-    members = materialize(strong_components(edges))
+    members = materialize_result(edges.sparkSession, lambda: strong_components(edges))
     inner_transfers = (
         rename_ends(edges, members)
         .where(F.col("src") == F.col("dst"))

@@ -54,8 +54,7 @@ def test_connected_components(spark):
     assert_same_rows(found.collect(), [(vertex, min(others)) for vertex, others in reach.items()])
 
 
-@pytest.mark.parametrize("max_part_edges", [10_000, 12])
-def test_strong_components_in_tasks_and_across_them(spark, max_part_edges):
+def test_strong_components(spark):
     long_cycle = {*pairwise(range(100, 140)), (139, 100), (3, 100)}
     linked_pairs = {
         edge for n in range(200, 216, 2) for edge in ((n, n + 1), (n + 1, n), (n, n + 2))
@@ -63,8 +62,7 @@ def test_strong_components_in_tasks_and_across_them(spark, max_part_edges):
     edges = random_edges(2, 60, 75) | long_cycle | linked_pairs
     reach = reachable(edges)
     expected = {frozenset(u for u in list(reach[v]) if v in reach[u]) for v in list(reach)}
-    table = stored(spark, edges, EDGES).withColumn("part", F.lit(0))
-    assert as_groups(strong_components(table, max_part_edges)) == expected - {frozenset()}
+    assert as_groups(strong_components(stored(spark, edges, EDGES))) == expected - {frozenset()}
 
 
 def test_three_cycles(cluster):
