@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import or_zero
@@ -18,6 +18,7 @@ COMPARISONS = {
     "from_address": {"value": "value_for_sender", "premium": "price_for_sender"},
     "to_address": {"value": "value_for_recipient", "gas": "gas_for_recipient"},
 }
+_FIELDS = {"value": "value", "gas": "gas", "price": "gas_price", "premium": "gas_price"}
 
 # Every group is taken to hold this many average transactions besides its own, so that a new address
 # is judged by the whole ledger and a uniform one keeps a variance above zero.
@@ -29,9 +30,10 @@ _MIN_VARIANCE = 0.1**2
 def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Each transaction with its z-scores, their Euclidean length as ``score``, and the ``reason``.
 
-    Measures are compared as logarithms, and a transaction is left out of its own baselines. A
-    z-score is null where the measure is unreadable or not positive. ``reason`` names the largest
-    one.
+    Measures are compared as logarithms, and a transaction is left out of its own baselines. A zero
+    has no logarithm and is scored by how rare zeros are among the peers, as is a negative number.
+    A value of zero is ordinary if it is for either party, as calls to many contracts are. A z-score
+    is null only where the measure is unreadable. ``reason`` names the largest one.
     """
     stored = materialize(
         latest(transactions).select(
@@ -42,6 +44,9 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
             F.log("value").alias("value"),
             F.log("gas").alias("gas"),
             F.log("gas_price").alias("price"),
+            F.struct(*((F.col(field) <= 0).alias(name) for name, field in _FIELDS.items())).alias(
+                "is_zero"
+            ),
         )
     )
     # One row per calendar day.
@@ -51,7 +56,11 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
         .withColumn("premium", F.col("price") - F.col("going_price"))
         .drop("going_price")
     )
-    scored = _with_z_scores(measured, stored)
+    of_value = ("value_for_sender", "value_for_recipient")
+    milder = F.when(F.col("is_zero.value"), F.greatest(*of_value))
+    scored = _with_z_scores(measured, stored).withColumns(
+        {name: milder.otherwise(F.col(name)) for name in of_value}
+    )
     z_scores = [name for names in COMPARISONS.values() for name in names.values()]
     largest = F.greatest(
         *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in z_scores)
@@ -69,17 +78,16 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
 
 def _with_z_scores(measured: DataFrame, stored: DataFrame) -> DataFrame:
     """Add every z-score of ``COMPARISONS``. ``stored`` is a cheap table with the same keys."""
-    measures = sorted({measure for names in COMPARISONS.values() for measure in names})
-    ledger_wide = measured.select(
-        *(F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in measures)
-    ).first()
+    ledger_wide = measured.select(*(_moments(name).alias(name) for name in _FIELDS)).first()
     scored = measured
     for peers, names in COMPARISONS.items():
         sums = (_moments(measure).alias(name) for measure, name in names.items())
         moments = materialize(measured.groupBy(peers).agg(*sums))
         scored = spread_join(scored, moments, [peers], sample_from=stored).withColumns(
             {
-                name: _z_score(F.col(measure), F.col(name), *ledger_wide[measure])
+                name: F.when(
+                    F.col("is_zero")[measure], _zero_score(F.col(name), ledger_wide[measure])
+                ).otherwise(_z_score(F.col(measure), F.col(name), ledger_wide[measure]))
                 for measure, name in names.items()
             }
         )
@@ -89,15 +97,23 @@ def _with_z_scores(measured: DataFrame, stored: DataFrame) -> DataFrame:
 def _moments(measure: str) -> Column:
     return F.struct(
         F.count(measure).alias("count"),
-        F.sum(measure).alias("sum"),
-        F.sum(F.col(measure) ** 2).alias("squares"),
+        or_zero(F.sum(measure)).alias("sum"),
+        or_zero(F.sum(F.col(measure) ** 2)).alias("squares"),
+        F.count_if(F.col("is_zero")[measure]).alias("zeros"),
     )
 
 
-def _z_score(own: Column, group: Column, mean: float | None, variance: float | None) -> Column:
+def _zero_score(group: Column, ledger: Row) -> Column:
+    """The z-score of being zero, given the share of zeros among the rest of the group."""
+    usual = (ledger["zeros"] - 0.5) / max(ledger["zeros"] + ledger["count"], 1)
+    zeros = group["zeros"] - 1 + _PRIOR_WEIGHT * usual
+    return -F.sqrt((group["count"] + _PRIOR_WEIGHT * (1 - usual)) / zeros)
+
+
+def _z_score(own: Column, group: Column, ledger: Row) -> Column:
     """How unusual a value is among the rest of its group, blended with the ledger as a whole."""
-    mean, variance = mean or 0.0, variance or 0.0
+    mean, square = (ledger[name] / max(ledger["count"], 1) for name in ("sum", "squares"))
     weight = group["count"] - 1 + _PRIOR_WEIGHT
     expected = (group["sum"] - own + _PRIOR_WEIGHT * mean) / weight
-    mean_square = (group["squares"] - own**2 + _PRIOR_WEIGHT * (variance + mean**2)) / weight
+    mean_square = (group["squares"] - own**2 + _PRIOR_WEIGHT * square) / weight
     return (own - expected) / F.sqrt(F.greatest(mean_square - expected**2, F.lit(_MIN_VARIANCE)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import or_zero, to_coins
 from tallychain.functions.dates import utc_day
+from tallychain.operators.daily import every_day
 from tallychain.operators.joins import join_short_list
 from tallychain.sources.views import latest, scam_addresses
 
@@ -35,7 +36,9 @@ def activity_change_points(
     a factor of ``min_change``, the score reaches ``min_score`` and no day within reach has a higher
     one. Levels are geometric means, and takings are in coins.
 
-    A day without any transaction is taken for a hole in the export and is not counted.
+    Both levels must also hold for twice as long again, so a dip of six weeks is no shift.
+    Windows count calendar days, and a quiet day has no transactions and no takings. Only ``days`` or
+    more quiet days in a row are taken for a hole in the export, and are left out.
     """
     # The windows see one row per metric and calendar day.
     series = Window.partitionBy("metric").orderBy("day")
@@ -49,24 +52,32 @@ def activity_change_points(
         F.try_divide(over(F.var_samp("level"), *span), over(count, *span))
         for span in (before, after)
     )
-    compared = _daily_levels(transactions, scams).select(
+    # Each serves where the other fails: a spike moves the mean, and rare payments miss the median.
+    centres = mean, F.percentile_approx("level", 0.5)
+    long_before, long_after = (-3 * days, -days - 1), (days, 3 * days - 1)
+    held_shifts = [over(centre, *long_after) - over(centre, *long_before) for centre in centres]
+    compared = _daily_levels(transactions, scams, days).select(
         "metric",
         "day",
         over(mean, *before).alias("before"),
         over(mean, *after).alias("after"),
         (over(mean, 0, half - 1) - over(mean, -half, -1)).alias("near_shift"),
         (over(mean, half, days - 1) - over(mean, -days, -half - 1)).alias("far_shift"),
+        F.array(*held_shifts).alias("held_shifts"),
         F.sqrt(squared_error + _MIN_VARIANCE).alias("error"),
+        F.col("level").isNotNull().alias("is_observed"),
     )
 
     shift = F.col("after") - F.col("before")
-    score = F.when(F.col("far_shift").isNotNull(), F.abs(shift) / F.col("error"))
+    is_scored = F.col("is_observed") & F.col("far_shift").isNotNull()
+    score = F.when(is_scored, F.abs(shift) / F.col("error"))
     strength = F.struct(score, -F.unix_date("day"))
     return (
         compared.withColumn("is_peak", strength == over(F.max(strength), 1 - days, days - 1))
         .where(F.col("is_peak") & (score >= min_score) & (F.abs(shift) >= math.log(min_change)))
         .where(F.try_divide("near_shift", shift) >= _MIN_STEP_SHARE)
         .where(F.try_divide("far_shift", shift) >= _MIN_STEP_SHARE)
+        .where(F.exists("held_shifts", lambda held: F.try_divide(held, shift) >= _MIN_STEP_SHARE))
         .select(
             "metric",
             "day",
@@ -78,12 +89,12 @@ def activity_change_points(
     )
 
 
-def _daily_levels(transactions: DataFrame, scams: DataFrame) -> DataFrame:
-    """One row per ``metric`` and observed ``day``, with ln(1 + figure) as its ``level``."""
+def _daily_levels(transactions: DataFrame, scams: DataFrame, hole_days: int) -> DataFrame:
+    """One row per ``metric`` and ``day`` outside holes, with ln(1 + figure) as its ``level``."""
     reported = scam_addresses(scams, "to_address").withColumn("is_scam", F.lit(True))
     price, value = F.col("gas_price"), F.col("value")
-    takings = or_zero(F.sum(F.when(F.col("is_scam") & (value > 0), value)))
-    return (
+    takings = F.sum(F.when(F.col("is_scam") & (value > 0), value))
+    observed = (
         join_short_list(latest(transactions), reported, ["to_address"], "left")
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
@@ -91,6 +102,9 @@ def _daily_levels(transactions: DataFrame, scams: DataFrame) -> DataFrame:
             F.log1p(F.count("*")).alias("tx_count"),
             F.log1p(to_coins(takings)).alias("scam_takings"),
         )
+    )
+    return (
+        every_day(observed, longest_gap=hole_days - 1)
+        .fillna(0.0, ["tx_count", "scam_takings"])
         .unpivot("day", METRICS, "metric", "level")
-        .where(F.col("level").isNotNull())
     )

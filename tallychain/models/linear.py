@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -9,24 +10,27 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # Just enough ridge to keep features that repeat each other solvable.
 _RIDGE = 1e-4
-_MIN_ROWS_PER_FEATURE = 5
 
 
 def fit_linear(
     training: DataFrame, features: Sequence[Column], target: Column, intercept: bool = True
 ) -> Column:
-    """The expression that best predicts ``target`` from the features; 0 with too few rows to tell.
+    """The expression that best predicts ``target`` from the features.
 
-    The fit is one distributed pass that sums the normal equations.
+    The fit is one distributed pass that sums the normal equations. A target that is empty or
+    constant says nothing about the features; that is logged, and the constant, or 0, is predicted.
     """
     examples = training.select(
         array_to_vector(F.array(*features)).alias("features"), target.alias("label")
     )
-    rows, spread = examples.select(F.count("*"), F.max("label") - F.min("label")).first()
-    if rows < _MIN_ROWS_PER_FEATURE * len(features) or not spread:
-        return F.lit(0.0)
+    least, greatest = examples.select(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        logger.warning("no model was fitted: the target is empty or constant")
+        return F.lit(float(least or 0))
     model = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=intercept).fit(examples)
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
     return sum((weight * feature for weight, feature in terms), F.lit(model.intercept))

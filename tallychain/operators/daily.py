@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def every_day(daily: DataFrame) -> DataFrame:
+def every_day(daily: DataFrame, longest_gap: int | None = None) -> DataFrame:
     """Add a row of nulls for each ``day`` that is missing between the first and the last.
 
-    The input has one row per day, so the calendar bounds the window, whatever the days summarise.
+    Gaps of more than ``longest_gap`` days stay open. The input has one row per day, so the calendar
+    bounds the window, whatever the days summarise.
     """
     missing_days = F.datediff(F.lead("day").over(Window.orderBy("day")), "day") - 1
+    if longest_gap is not None:
+        missing_days = F.when(missing_days <= longest_gap, missing_days)
     is_given = F.col("_days_after") == 0
     return (
         daily.withColumn("_missing_days", F.coalesce(missing_days, F.lit(0)))

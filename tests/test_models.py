@@ -16,6 +16,7 @@ from tallychain.models.anomalies import transaction_anomaly_scores
 from tallychain.models.call_gas import estimate_call_gas
 from tallychain.models.change_points import activity_change_points
 from tallychain.models.evaluation import is_held_out
+from tallychain.models.linear import fit_linear
 from tallychain.models.scam_classifiers import predict_scam_categories, score_scam_likeness
 from tallychain.models.segments import segment_addresses
 from tests.support import (
@@ -158,6 +159,43 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert (ranked[-1].hash, ranked[-1].score, ranked[-1].reason) == ("unreadable", 0.0, None)
 
 
+def test_a_zero_is_unusual_only_where_zeros_are_rare(spark):
+    random = Random(9)
+
+    def payment(**changes: object) -> dict:
+        value, price = (int(usual * random.uniform(0.8, 1.2)) for usual in (COIN, 10**9))
+        return {"from_address": "a", "to_address": "shop", "value": value, "gas_price": price} | changes
+
+    records = [payment() for _ in range(200)]
+    records += [payment(from_address=f"user{n}", to_address="token", value=0) for n in range(50)]
+    records += [payment(hash="free", gas_price=0), payment(hash="nothing", value=0)]
+    records += [payment(hash="call", to_address="token", value=0)]
+    scores = transaction_anomaly_scores(transactions_of(spark, records)).collect()
+    ranked = sorted(scores, key=lambda row: -row.score)
+    measures = {row.hash: row.reason.partition("_for_")[0] for row in ranked[:2]}
+    assert measures == {"free": "price", "nothing": "value"}
+    assert ranked[1].score > 10 and ranked[2].score < 4
+
+
+def test_a_line_is_fitted_through_few_rows_and_a_constant_is_reported(spark, caplog):
+    rows, x = spark.range(3), F.col("id").cast("double")
+    fitted = rows.select(fit_linear(rows, [x, x * 2], 3 * x + 1)).collect()
+    assert [y for (y,) in fitted] == pytest.approx([1, 4, 7], abs=0.01)
+    assert rows.select(fit_linear(rows, [x], F.lit(5.0))).first()[0] == 5
+    assert "empty or constant" in caplog.text
+
+
+def test_a_fall_to_weekly_traffic_is_a_shift_but_a_dip_or_a_hole_is_not(spark):
+    days = [*range(300), *range(360, 480), *range(483, 640, 7)]
+    records = [
+        {"block_timestamp": NEW_YEAR_2017 + day * DAY, "gas_price": 50 if 100 <= day < 142 else 100}
+        for day in days
+    ]
+    found = activity_change_points(transactions_of(spark, records), scams_at(spark, "scam"))
+    first_quiet_day = at(NEW_YEAR_2017 + 480 * DAY).date()
+    assert rows_of(found, "metric", "day", "direction") == [("tx_count", first_quiet_day, "down")]
+
+
 def test_lasting_shifts_are_found_and_spikes_are_not(spark):
     random = Random(8)
     records = [
