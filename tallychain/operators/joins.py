@@ -41,7 +41,7 @@ def join_short_list(
 ) -> DataFrame:
     """:func:`spread_join` for a hand-kept list, which does not grow with the facts.
 
-    Up to a fixed size it is broadcast even where the session's own limit is lower.
+    Up to a fixed size it is broadcast even where the session's own limit is lower, but not off.
     """
     if is_short_list(listed):
         return facts.join(F.broadcast(listed), list(on), how)

@@ -9,6 +9,8 @@ two still meet. The very common items, which would pair nearly all sets, are exa
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from tallychain.storage.scratch import materialize
 
 # The holders of one item are compared in tiles of about this many a side, each in its own task.
 TILE_SIZE = 1_000
+_BITMAP_WORDS = 3
+_PAIR = ("owner_a", "owner_b")
 
 
 def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
@@ -27,6 +31,26 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
     ``members`` is a stored table of distinct ``(owner, item)``; sets may be of any size. Returns
     ``owner_a < owner_b``, their set sizes ``size_a`` and ``size_b``, and ``shared``.
     """
+    pair = ["owner_a", "owner_b", "size_a", "size_b"]
+    to_look_up = materialize(
+        overlap_candidates(members, min_shared).withColumn("item", F.explode_outer("unsure"))
+    )
+    return (
+        spread_join(to_look_up, members.withColumn("held", F.lit(1)), ["owner", "item"], "left")
+        .groupBy(*pair)
+        .agg((F.max("sure") + F.count("held")).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+
+
+def overlap_candidates(members: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that can share ``min_shared`` items: ``sure`` many, and the ``unsure`` ones that
+    the set ``owner`` turns out to hold.
+
+    A set's left-out items are its tail. A shared item outside both prefixes lies in the tail that
+    starts at the rarer item, and either in the other tail or in the other prefix. A small bitmap of
+    that prefix rules out most such items, so pairs that merely meet are never stored.
+    """
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     sizes = materialize(sizes.where(F.col("size") >= min_shared))
     eligible = materialize(spread_join(members, sizes.select("owner"), ["owner"]))
@@ -39,33 +63,50 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
         shareable.withColumn("place", commonness).where(F.col("place") < min_shared)
     )
     prefixes = materialize(shareable.join(left_out, ["owner", "item"], "left_anti"))
-    candidates = materialize(
-        _meetings(prefixes, prefixes)
-        .where(F.col("a.owner") < F.col("b.owner"))
-        .groupBy(F.col("a.owner").alias("owner_a"), F.col("b.owner").alias("owner_b"))
-        .agg(F.count("*").alias("in_prefixes"))
-    )
 
     tails = left_out.groupBy("owner").agg(F.sort_array(F.collect_list(rarity)).alias("tail"))
-    pairs = _with_both_owners(candidates, materialize(sizes.join(tails, "owner", "left")))
-    # A shared item that was not counted above lies in the tail that starts at the rarer item.
-    a_starts_first = F.get("tail_a", 0) <= F.get("tail_b", 0)
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    to_look_up = materialize(
-        pairs.select(
-            *pair,
-            "in_prefixes",
-            F.when(a_starts_first, F.col("owner_b")).otherwise(F.col("owner_a")).alias("owner"),
-            F.explode_outer(
-                F.when(a_starts_first, F.col("tail_a.item")).otherwise(F.col("tail_b.item"))
-            ).alias("item"),
-        )
-    )
+    words = (F.bit_or(_bit(F.col("item"), word)) for word in range(_BITMAP_WORDS))
+    bitmaps = prefixes.groupBy("owner").agg(F.array(*words).alias("bitmap"))
+    outlines = sizes.join(bitmaps, "owner").join(tails, "owner", "left")
+    outlines = materialize(outlines.withColumn("tail", F.coalesce("tail", F.array())))
+    met = _prefix_overlaps(prefixes)
+    pairs = _with_both_owners(met, outlines, prefixes.select("owner", "owner").toDF(*_PAIR))
+
+    def where_a_starts_first(then: str, otherwise: str) -> Column:
+        a_starts_first = F.get("tail_a", 0) <= F.get("tail_b", 0)
+        return F.when(a_starts_first, F.col(then)).otherwise(F.col(otherwise))
+
+    def may_be_in_prefix(item: Column) -> Column:
+        bitmap = where_a_starts_first("bitmap_b", "bitmap_a")
+        tests = (bitmap[word].bitwiseAND(_bit(item, word)) != 0 for word in range(_BITMAP_WORDS))
+        return reduce(and_, tests)
+
+    in_tails = F.array_intersect("tail_a.item", "tail_b.item")
+    others = F.array_except(where_a_starts_first("tail_a.item", "tail_b.item"), in_tails)
+    return pairs.select(
+        *_PAIR,
+        "size_a",
+        "size_b",
+        (F.col("count") + F.size(in_tails)).alias("sure"),
+        F.filter(others, may_be_in_prefix).alias("unsure"),
+        where_a_starts_first("owner_b", "owner_a").alias("owner"),
+    ).where(F.col("sure") + F.size("unsure") >= min_shared)
+
+
+def _bit(item: Column, word: int) -> Column:
+    """The bit that an item sets in one word of a bitmap."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(item, F.lit(word)), 64))
+
+
+def _prefix_overlaps(prefixes: DataFrame) -> DataFrame:
+    """The ``count`` of items in both prefixes, from the tiles on and above the diagonal."""
+    a, b = F.col("a.owner"), F.col("b.owner")
+    row, column = F.col("tile_row"), F.col("tile_column")
     return (
-        spread_join(to_look_up, shareable, ["owner", "item"], "left")
-        .groupBy(*pair)
-        .agg((F.max("in_prefixes") + F.count("holders")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        _meetings(prefixes, prefixes, tiles_wanted=row <= column)
+        .where((row < column) | (a < b))
+        .groupBy(F.least(a, b).alias("owner_a"), F.greatest(a, b).alias("owner_b"))
+        .count()
     )
 
 
@@ -93,7 +134,7 @@ def similar_sets(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
     )
     as_smaller = as_larger.where(reaches(remaining, size, size))
     candidates = materialize(
-        _meetings(as_smaller, as_larger)
+        _meetings(as_smaller, as_larger, tiles_wanted=F.lit(True))
         .where(F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner"))
         .where(reaches(F.least("a.remaining", "b.remaining"), F.col("a.size"), F.col("b.size")))
         .select(
@@ -105,7 +146,7 @@ def similar_sets(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
     shared = F.array_size(F.array_intersect("items_a", "items_b")).cast("long")
     size_a, size_b = F.array_size("items_a"), F.array_size("items_b")
     return (
-        _with_both_owners(candidates, sets)
+        _with_both_owners(candidates, sets, sample_from=candidates)
         .where(reaches(shared, size_a, size_b))
         .select("owner_a", "owner_b", (shared / (size_a + size_b - shared)).alias("similarity"))
     )
@@ -116,7 +157,7 @@ def _shared_items(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
 
 
-def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+def _meetings(left: DataFrame, right: DataFrame, tiles_wanted: Column) -> DataFrame:
     """Join two prefix tables on ``item`` as ``a`` and ``b``, in tiles of bounded size."""
     tiles = F.ceil(F.col("holders") / TILE_SIZE)
     own, every = F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
@@ -125,15 +166,15 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     def tiled(rows: DataFrame, row: Column, column: Column) -> DataFrame:
         # The output is much larger than the input, so the partitions must not be merged by size.
         placed = rows.select("*", row.alias("tile_row"), column.alias("tile_column"))
-        return placed.repartition(shuffle_partitions(rows), *tile)
+        return placed.where(tiles_wanted).repartition(shuffle_partitions(rows), *tile)
 
     return tiled(left, own, every).alias("a").join(tiled(right, every, own).alias("b"), tile)
 
 
-def _with_both_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+def _with_both_owners(pairs: DataFrame, owners: DataFrame, sample_from: DataFrame) -> DataFrame:
     """Add the columns of ``owners`` for both sides of a pair, suffixed ``_a`` and ``_b``."""
     joined = pairs
     for side in "ab":
         renamed = owners.toDF(*(f"{name}_{side}" for name in owners.columns))
-        joined = spread_join(joined, renamed, [f"owner_{side}"], sample_from=pairs)
+        joined = spread_join(joined, renamed, [f"owner_{side}"], sample_from=sample_from)
     return joined

@@ -15,8 +15,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_short_list(rows: DataFrame) -> bool:
-    """Whether the rows are few enough that shuffling a whole ledger to meet them never pays."""
-    return _planned_bytes(rows) <= _SHORT_LIST_BYTES
+    """Whether the rows are few enough that shuffling a whole ledger to meet them never pays.
+
+    No list is short in a session that has turned broadcasts off.
+    """
+    allowed = _sql_settings(rows).autoBroadcastJoinThreshold() >= 0
+    return allowed and _planned_bytes(rows) <= _SHORT_LIST_BYTES
 
 
 def fits_one_task(rows: DataFrame) -> bool:

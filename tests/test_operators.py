@@ -27,6 +27,7 @@ from tallychain.operators.scans import (
     with_shared_ranks,
 )
 from tallychain.operators.sessions import merge_spans
+from tallychain.session import in_session, side_session
 from tallychain.storage.scratch import materialize
 from tests.support import assert_same_rows, lose_executor, plan_of, rows_of, stored
 
@@ -173,7 +174,10 @@ class TestSpreadJoin:
         plan = plan_of(spread_join(spark.range(10**12), spark.range(10), ["id"]))
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
-    def test_a_short_list_is_broadcast_only_while_it_is_short(self, sides, monkeypatch):
+    def test_a_short_list_is_broadcast_only_while_it_is_short(self, cluster, sides, monkeypatch):
+        assert "_lane" in plan_of(join_short_list(*sides, ["key"]))
+        allowing = side_session(cluster, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+        sides = [in_session(side, allowing) for side in sides]
         assert "hashpartitioning" not in plan_of(join_short_list(*sides, ["key"]))
         monkeypatch.setattr(sizing, "_SHORT_LIST_BYTES", 100)
         assert "_lane" in plan_of(join_short_list(*sides, ["key"]))
@@ -230,6 +234,17 @@ def test_overlapping_sets_equal_all_pairs(spark, monkeypatch, min_shared):
     assert_same_rows(found.collect(), expected)
 
 
+def test_very_busy_items_leave_few_candidates(spark):
+    random = Random(6)
+    sets = [{*random.sample(range(24), 6), 100 + owner // 2} for owner in range(700)]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    members = stored(spark, rows, "owner long, item long")
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(700), 2)}
+    expected = [(*pair, 7, 7, count) for pair, count in shared.items() if count >= 5]
+    assert_same_rows(overlap.overlapping_sets(members, 5).collect(), expected)
+    assert 100 < len(expected) <= overlap.overlap_candidates(members, 5).count() < 2 * len(expected)
+
+
 def test_items_in_every_set_do_not_pair_all_sets(spark):
     # Pairing on the four common items would make twenty billion rows.
     own = F.col("id") + 10
