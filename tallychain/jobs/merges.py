@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.text import distinct_texts
 from tallychain.sources.lines import parse_transactions
-from tallychain.storage.scratch import materialize, scratch_scope
-from tallychain.storage.table import Table, months_in
+from tallychain.storage.keyed import KeyedTable
+from tallychain.storage.scratch import scratch_scope
+from tallychain.storage.table import Table
 
 Batches = Mapping[str, DataFrame]
 
@@ -26,14 +27,22 @@ def upsert_transactions(spark: SparkSession, batches: Batches, output: str) -> D
     """Merge batches of transaction lines into one current row per hash, and return the table.
 
     The most recently delivered line of a hash wins whole, and ``first_loaded_at`` remembers the
-    earliest. All fields but the call data are kept, so analyses of transfers can start from this
-    table and skip both parsing and de-duplication.
+    earliest. A batch appends its own rows and reads none of the stored ones.
     """
-    table = Table(spark, output, partition_by=["month"])
+    table = transaction_table(spark, output)
     _apply_new(batches, table, _upsert_batch)
     return table.read()
 
 
+def transaction_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`upsert_transactions` keeps, which reads as one row per hash.
+
+    It has all fields but the call data, so analyses of transfers can start from it and skip both
+    the parsing and the shuffle by hash.
+    """
+    return KeyedTable(spark, path, ["hash"], _current_rows)
+
+
 def refresh_monthly_totals(spark: SparkSession, batches: Batches, output: str) -> DataFrame:
     """Add batches of transaction lines to exact monthly totals, and return them.
 
@@ -66,21 +75,8 @@ def _apply_new(
 
 
 def _upsert_batch(table: Table, lines: DataFrame, batch_id: str) -> None:
-    """Rewrite only the months that gain a row or hold a hash that the batch names again."""
     hashed = parse_transactions(lines).where(F.col("hash") != "").drop("input")
-    arrivals = materialize(_current_rows(hashed.withColumn("first_loaded_at", F.col("loaded_at"))))
-    # A correction can move a hash to another month, so all months are searched. Short fingerprints
-    # make that cheap, and a false match only sends a row through the exact comparison below.
-    fingerprint = F.xxhash64("hash").alias("fingerprint")
-    offered = arrivals.select(fingerprint, "month")
-    stored = table.read_like(arrivals).select(fingerprint, "month")
-    known = materialize(stored.join(offered, "fingerprint", "left_semi"))
-    months = months_in(offered.union(known))
-    versions = arrivals.union(table.read_like(arrivals, month=months))
-    is_known = fingerprint == known["fingerprint"]
-    updated = _current_rows(versions.join(known, is_known, "left_semi"))
-    new_or_unchanged = versions.join(known, is_known, "left_anti")
-    table.replace(updated.unionByName(new_or_unchanged), batch_id, month=months)
+    table.append(_current_rows(hashed.withColumn("first_loaded_at", F.col("loaded_at"))), batch_id)
 
 
 def _current_rows(versions: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def full(self) -> str:
+        """The absolute URI, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -67,11 +67,10 @@ class Table:
         schema = StructType.fromJson(manifest.schema) if manifest.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"no manifest in {self._manifests.uri}")
-        paths = [(self._data / name).uri for name in manifest.folders if _is_in(name, partitions)]
-        if not paths:
+        folders = [name for name in manifest.folders if _is_in(name, partitions)]
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._scan(folders, schema)
 
     def read_like(self, rows: DataFrame, **partitions: Collection[str]) -> DataFrame:
         """The current rows in the columns of ``rows``; none before the first write."""
@@ -97,15 +96,21 @@ class Table:
         before = self._manifest()
         if batch_id in before.batches:
             return
+        kept = list(filter(keep, before.folders))
         after = _Manifest(
             version=before.version + 1,
             schema=rows.schema.jsonValue(),
-            folders=[*filter(keep, before.folders), *self._write(rows)],
+            folders=[*kept, *self._write(rows, beside=kept)],
             batches=before.batches if batch_id is None else [*before.batches, batch_id],
         )
         (self._manifests / f"{after.version:010d}.json").publish_text(json.dumps(asdict(after)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
+        return reader.parquet(*((self._data / name).uri for name in folders)).select(*schema.names)
+
+    def _write(self, rows: DataFrame, beside: Sequence[str]) -> list[str]:
+        """Write rows that will be read together with the folders ``beside``; return their own."""
         write = f"write=w{uuid4().hex}"
         if "month" in self._partition_by:
             # Otherwise every task would write a file for every month. Rebalancing gathers a small
