@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallychain.functions.amounts import as_double, ratio
-from tallychain.operators.ranking import first_rows, top_k
+from tallychain.operators.ranking import first_per_key, top_k
 from tallychain.plans.rankings import TOP
 from tallychain.plans.totals import totals_by
 from tallychain.sources.lines import parse_contracts, parse_transactions
+from tallychain.storage.keyed import KeyedTable
 from tallychain.streaming.job import StreamJob
 
 
@@ -44,10 +45,19 @@ class TopContracts(StreamJob):
 
     A listing may arrive long after the payments, so both streams feed one aggregation that holds a
     total and a flag per address. A join of the streams would have to keep every transaction.
+    A batch touches only its own addresses in that state. The paid contracts among them go to the
+    table ``contracts``, from which the ranking is taken.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        # A contract's count only grows, so it tells the latest version.
+        self.contracts = KeyedTable(
+            spark,
+            f"{folder}/contracts",
+            ["address"],
+            lambda versions: first_per_key(versions, ["address"], [F.desc("tx_count")]),
+        )
         self.ranking = self._table(
             "ranking", "rank int, address string, total_value double, tx_count bigint"
         )
@@ -69,11 +79,11 @@ class TopContracts(StreamJob):
             )
             .where(F.col("listed") & (F.col("tx_count") > 0))
         )
-        leaders = first_rows(paid_contracts, [F.desc("total_value"), "address"], TOP)
-        return {"ranking": self._each_batch(leaders, self._publish, mode="complete")}
+        return {"ranking": self._each_batch(paid_contracts, self._publish, mode="update")}
 
-    def _publish(self, leaders: DataFrame, batch_id: str) -> None:
-        ranking = top_k(leaders, "total_value", "address", TOP).select(
+    def _publish(self, changed: DataFrame, batch_id: str) -> None:
+        self.contracts.append(changed.drop("listed"), batch_id)
+        ranking = top_k(self.contracts.read(), "total_value", "address", TOP).select(
             "rank", "address", as_double("total_value").alias("total_value"), "tx_count"
         )
         self.ranking.replace(ranking, batch_id)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallychain.functions.dates import MICROS_PER_SECOND, SECONDS_PER_WEEK, epoch_micros
 from tallychain.operators.ranking import first_per_key
-from tallychain.operators.sizing import fits_broadcast
-from tallychain.storage.table import Table
+from tallychain.storage.keyed import KeyedTable
 
 ARRIVAL_ORDER = ("loaded_at", "line_id")
 MAX_DELAY_SECONDS = SECONDS_PER_WEEK
@@ -25,19 +22,11 @@ def is_too_late() -> Column:
     return epoch_micros("loaded_at") > deadline
 
 
-def append_first_arrivals(
-    table: Table, rows: DataFrame, keys: Sequence[str], batch_id: str
-) -> None:
-    """Append the earliest row of each key that the table does not hold yet.
+def first_arrivals(rows: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The earliest row of each key that ``seen`` does not hold yet, without its ``loaded_at``.
 
-    A repeat may come any time later, so the table itself is the memory of what was seen, where the
-    state of ``dropDuplicates`` would grow for ever. Its keys are searched for those of the batch,
-    so while a batch can be broadcast the table is scanned but never shuffled.
+    A repeat may come any time later, so a table is the memory of what was seen, where the state of
+    ``dropDuplicates`` would grow for ever. Only the batch is shuffled, into the table's buckets.
     """
-    keys = list(keys)
-    offered = rows.select(*keys)
-    known = table.read_like(offered)
-    if fits_broadcast(offered):
-        known = known.join(F.broadcast(offered), keys, "left_semi")
-    first = first_per_key(rows, keys, ARRIVAL_ORDER).drop("loaded_at")
-    table.append(first.join(known, keys, "left_anti"), batch_id)
+    first = first_per_key(rows, seen.keys, ARRIVAL_ORDER).drop("loaded_at")
+    return first.join(seen.versions(), seen.keys, "left_anti")

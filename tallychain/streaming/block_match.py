@@ -2,85 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallychain.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
+from tallychain.functions.dates import MICROS_PER_SECOND, SECONDS_PER_WEEK, epoch_micros, month_of
+from tallychain.operators.joins import spread_join
 from tallychain.sources.lines import parse_blocks, parse_transactions
+from tallychain.storage.keyed import KeyedTable
+from tallychain.storage.scratch import materialize
+from tallychain.storage.table import months_in
 from tallychain.streaming.job import StreamJob
 
-MAX_DAYS_APART = 7
-
 MATCH_SCHEMA = "line_id bigint, block_line_id bigint, hash string, block_hash string, miner string"
+_LINE_SCHEMA = (
+    "line_id bigint, loaded_at timestamp_ntz, hash string, block_hash string, miner string, "
+    "is_block boolean, month string"
+)
 
 
 class BlockTransactionMatch(StreamJob):
     """Each transaction line with every line of its block that was delivered within seven days.
 
-    A transaction without one is appended with nulls once both streams have moved on far enough, or
-    their inboxes are closed. Each stream must be delivered in order of ``loaded_at``.
-
-    A block's transactions are dealt into ``lanes``, and the block is copied to each, so that one
-    busy hash does not fill a single state partition. The number must not change between restarts.
+    A transaction shows at once, with nulls until such a block arrives. Deliveries may come in any
+    order. A watermarked join would drop those behind its watermark, so earlier lines wait in a table
+    instead. It is laid out by month of delivery, and a batch reads only the months within its reach.
     """
 
-    holds_rows_back = True
-
-    def __init__(self, spark: SparkSession, folder: str, lanes: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._lanes = lanes
+        self.lines = self._table("lines", _LINE_SCHEMA, "month")
+        self.matches = KeyedTable(
+            spark, f"{folder}/matches", ["line_id"], _without_superseded, MATCH_SCHEMA
+        )
 
     def writers(
         self, transaction_lines: DataFrame, block_lines: DataFrame
     ) -> dict[str, DataStreamWriter]:
-        transactions = parse_transactions(_with_arrival_time(transaction_lines)).select(
-            "line_id",
-            "hash",
-            "block_hash",
-            "arrived",
-            "arrived_micros",
-            F.pmod(F.hash("line_id"), self._lanes).alias("lane"),
+        transactions = parse_transactions(transaction_lines).select(
+            "line_id", "loaded_at", "hash", "block_hash"
         )
-        blocks = (
-            parse_blocks(_with_arrival_time(block_lines))
-            .where(F.col("hash") != "")
-            .select("line_id", "hash", "miner", "arrived", "arrived_micros")
-            .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
+        blocks = parse_blocks(block_lines).select(
+            "line_id", "loaded_at", F.col("hash").alias("block_hash"), "miner"
         )
-        # Intervals follow the session's daylight saving. So the loose one only tells Spark when to
-        # drop state, and the microseconds decide what matches.
-        loose = F.expr(f"INTERVAL {MAX_DAYS_APART + 1} DAYS")
-        micros_apart = F.abs(F.col("tx.arrived_micros") - F.col("block.arrived_micros"))
-        belongs = (
-            (F.col("tx.block_hash") == F.col("block.hash"))
-            & (F.col("tx.lane") == F.col("block.lane"))
-            & (F.col("block.arrived") >= F.col("tx.arrived") - loose)
-            & (F.col("block.arrived") <= F.col("tx.arrived") + loose)
-            & (micros_apart <= MAX_DAYS_APART * SECONDS_PER_DAY * MICROS_PER_SECOND)
+        arrivals = transactions.unionByName(blocks, allowMissingColumns=True).withColumns(
+            {"is_block": F.col("miner").isNotNull(), "month": _delivery_month()}
         )
-        matches = (
-            transactions.alias("tx")
-            .join(blocks.alias("block"), belongs, "left")
-            .select(
-                "tx.line_id",
-                F.col("block.line_id").alias("block_line_id"),
-                "tx.hash",
-                "tx.block_hash",
-                "block.miner",
-            )
+        return {"lines": self._each_batch(arrivals, self._match)}
+
+    def _match(self, arrivals: DataFrame, batch_id: str) -> None:
+        new = arrivals.where(F.col("block_hash") != "")
+        reach = F.explode(F.array(_delivery_month(-7), _delivery_month(7))).alias("month")
+        earlier = self.lines.read(month=months_in(new.select(reach)))
+        pairs = materialize(_pairs(new, new.union(earlier)).union(_pairs(earlier, new)))
+        unmatched = arrivals.where(~F.col("is_block")).select("line_id", "hash", "block_hash")
+        rows = pairs.unionByName(
+            unmatched.join(pairs, "line_id", "left_anti"), allowMissingColumns=True
         )
-        return {"matches": self._to_files(matches, "matches")}
+        # Matches go first: if the job stops between the writes, the retry sees the same lines.
+        self.matches.append(rows, batch_id)
+        self.lines.append(new, batch_id)
 
     def result(self) -> DataFrame:
-        return self._from_files("matches", MATCH_SCHEMA)
+        return self.matches.read()
+
 
+def _delivery_month(days_later: int = 0) -> Column:
+    return month_of(F.date_add(F.col("loaded_at").cast("date"), days_later))
 
-def _with_arrival_time(lines: DataFrame) -> DataFrame:
-    """Watermark the raw lines, so that invalid ones move time on as well."""
+
+def _pairs(transaction_side: DataFrame, block_side: DataFrame) -> DataFrame:
+    transactions = transaction_side.where(~F.col("is_block")).select(
+        "line_id", "hash", "block_hash", epoch_micros("loaded_at").alias("micros")
+    )
+    blocks = block_side.where("is_block").select(
+        F.col("line_id").alias("block_line_id"),
+        "block_hash",
+        "miner",
+        epoch_micros("loaded_at").alias("block_micros"),
+    )
+    apart = F.abs(F.col("micros") - F.col("block_micros"))
     return (
-        lines.withColumn("arrived_micros", epoch_micros("loaded_at"))
-        .withColumn("arrived", F.timestamp_micros("arrived_micros"))
-        # The slack lets lines with one delivery time fall into two batches.
-        .withWatermark("arrived", "1 minute")
+        spread_join(transactions, blocks, ["block_hash"])
+        .where(apart <= SECONDS_PER_WEEK * MICROS_PER_SECOND)
+        .select("line_id", "block_line_id", "hash", "block_hash", "miner")
     )
+
+
+def _without_superseded(rows: DataFrame) -> DataFrame:
+    """Drop the row of nulls that a transaction got before its block arrived."""
+    blocks = F.count("block_line_id").over(Window.partitionBy("line_id"))
+    counted = rows.withColumn("blocks", blocks)
+    return counted.where(F.col("block_line_id").isNotNull() | (F.col("blocks") == 0)).drop("blocks")

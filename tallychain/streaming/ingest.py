@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallychain.functions.dates import utc_month
-from tallychain.sources.inbox import is_closing_notice
 from tallychain.sources.layouts import TRANSACTIONS
 from tallychain.sources.lines import VALID, classify_lines
 from tallychain.sources.quarantine import accepted_rows, rejected_lines, without_valid_text
-from tallychain.streaming.arrivals import append_first_arrivals
+from tallychain.storage.keyed import KeyedTable
+from tallychain.storage.scratch import materialize
+from tallychain.streaming.arrivals import first_arrivals
 from tallychain.streaming.job import StreamJob
 
 TRANSACTION_SCHEMA = (
@@ -23,19 +24,20 @@ TRANSACTION_SCHEMA = (
 class TransactionIngest(StreamJob):
     """Each hash's first delivered line, laid out by month, for deliveries in order of arrival.
 
-    Invalid lines and those without a hash go to the ``quarantine`` with their reason.
+    Invalid lines and those without a hash go to the ``quarantine`` with their reason. The narrow
+    table ``hashes`` tells a batch which of its lines are repeats.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.transactions = self._table("transactions", TRANSACTION_SCHEMA, "month")
+        self.hashes = KeyedTable(spark, f"{folder}/hashes", ["hash"], schema="hash string")
         self.quarantine = self._table("quarantine", "line_id bigint, line string, reason string")
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         outcome = F.col("outcome")
         lacks_hash = (outcome == VALID) & (F.col("hash") == "")
-        delivered = transaction_lines.where(~is_closing_notice())
-        classified = classify_lines(delivered, TRANSACTIONS).select(
+        classified = classify_lines(transaction_lines, TRANSACTIONS).select(
             "hash",
             "line_id",
             "from_address",
@@ -52,7 +54,10 @@ class TransactionIngest(StreamJob):
     def _append(self, classified: DataFrame, batch_id: str) -> None:
         # A few rejects from every task would otherwise be saved as that many tiny files.
         self.quarantine.append(rejected_lines(classified).hint("rebalance"), batch_id)
-        append_first_arrivals(self.transactions, accepted_rows(classified), ["hash"], batch_id)
+        new = materialize(first_arrivals(accepted_rows(classified), self.hashes))
+        # Hashes go last: if the job stops between the writes, the retry finds the same rows new.
+        self.transactions.append(new, batch_id)
+        self.hashes.append(new.select("hash"), batch_id)
 
     def result(self) -> DataFrame:
         return self.transactions.read()

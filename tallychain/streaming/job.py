@@ -3,29 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallychain.operators.sizing import partitions_for
+from tallychain.session import in_session, side_session
 from tallychain.sources.inbox import Inbox
 from tallychain.sources.replay import BATCH_COUNT, redeliver
 from tallychain.storage.location import Location
 from tallychain.storage.scratch import materialize, scratch_folder, scratch_scope
 from tallychain.storage.table import Table
 
-_starting = Lock()
-
 
 class StreamJob(ABC):
     """A job that reads streams of ``line_id, loaded_at, line`` and keeps tables in ``folder``."""
 
-    # Whether some rows appear only once the watermark has passed them or the inboxes are closed.
-    holds_rows_back = False
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -44,7 +38,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, or without one, process what has arrived and stop.
 
         ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes the number at
-        a job's first start, and every partition costs a few files per batch.
+        a job's first start, and every partition costs a few files per batch. The queries run in a
+        session of their own, so watch them through the handles that are returned.
         """
         started = Location(self.spark, self.folder).names()
         if started and "checkpoints" not in started:
@@ -52,15 +47,16 @@ class StreamJob(ABC):
             raise ValueError(f"{self.folder} is not empty but has no checkpoints to resume from")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoints = f"{self.folder}/checkpoints"
-        # A batch without new data does nothing but release rows that were held back.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": self.holds_rows_back}
+        # No job holds rows back for a watermark, so a batch without new data would do nothing.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = state_partitions
-        with _while_starting(self.spark, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-                for name, writer in self.writers(*streams).items()
-            ]
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        session = side_session(self.spark, settings)
+        writers = self.writers(*(in_session(stream, session) for stream in streams))
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+            for name, writer in writers.items()
+        ]
 
     def run(
         self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
@@ -79,10 +75,7 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             inboxes = [Inbox(self.spark, scratch_folder(self.spark, "inbox").uri) for _ in tables]
             streams = [inbox.stream() for inbox in inboxes]
-            for still_to_come in redeliver(tables, inboxes, deliveries):
-                if self.holds_rows_back and not still_to_come:
-                    for inbox in inboxes:
-                        inbox.close()
+            for _ in redeliver(tables, inboxes, deliveries):
                 self.run(*streams, state_partitions=partitions_for(tables[0]))
         return self.result()
 
@@ -110,17 +103,3 @@ class StreamJob(ABC):
                 save(materialize(batch, reader=self.spark), f"batch-{number}")
 
         return rows.writeStream.outputMode(mode).foreachBatch(handle)
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so changes need not outlast that."""
-    with _starting:
-        usual = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in usual.items():
-                spark.conf.set(name, value)

@@ -12,7 +12,8 @@ from tallychain.operators.scans import running, scan
 from tallychain.operators.sizing import is_short_list
 from tallychain.sources.lines import parse_transactions
 from tallychain.sources.views import scam_links
-from tallychain.streaming.arrivals import ARRIVAL_ORDER, append_first_arrivals
+from tallychain.storage.keyed import KeyedTable
+from tallychain.streaming.arrivals import ARRIVAL_ORDER, first_arrivals
 from tallychain.streaming.job import StreamJob
 
 THRESHOLD_COINS = (1, 10, 100)
@@ -32,7 +33,9 @@ class ScamAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scams: DataFrame) -> None:
         super().__init__(spark, folder)
         self._scams = scams
-        self.alerts = self._table("alerts", PAYMENT_ALERT_SCHEMA)
+        self.alerts = KeyedTable(
+            spark, f"{folder}/alerts", ["hash", "scam_id"], schema=PAYMENT_ALERT_SCHEMA
+        )
 
     def writers(self, transaction_lines: DataFrame) -> dict[str, DataStreamWriter]:
         payments = (
@@ -52,7 +55,7 @@ class ScamAlerts(StreamJob):
         return {"alerts": self._each_batch(payments, self._raise_alerts)}
 
     def _raise_alerts(self, payments: DataFrame, batch_id: str) -> None:
-        append_first_arrivals(self.alerts, payments, ["hash", "scam_id"], batch_id)
+        self.alerts.append(first_arrivals(payments, self.alerts), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -118,13 +118,13 @@ def test_a_contract_is_ranked_once_its_listing_arrives(session, feed, folder, tm
     assert rows_of(job.result()) == [(1, "c", 7.0, 1)]
 
 
-def test_ingest_keeps_first_arrivals_and_quarantines_once(session, feed, folder, monkeypatch):
+@pytest.mark.parametrize("last_written", ["quarantine", "transactions"])
+def test_ingest_keeps_first_arrivals_once(session, feed, folder, monkeypatch, last_written):
     job = TransactionIngest(session, folder)
     feed.deliver(0, transaction_line(hash="a", value=1), transaction_line(hash=""), None)
-    run_and_stop_after_writing(job, job.quarantine, monkeypatch, feed.stream)
+    run_and_stop_after_writing(job, getattr(job, last_written), monkeypatch, feed.stream)
     moved = transaction_line(hash="a", value=2, block_timestamp=START + 90 * DAY)
     feed.deliver(400 * DAY, moved, transaction_line(hash="b", value=3))
-    feed.inbox.close()
     job.run(feed.stream)
     assert rows_of(job.result(), "hash", "value") == [("a", 1), ("b", 3)]
     assert rows_of(job.quarantine.read(), "line_id", "reason") == [(2, "no_hash"), (3, "blank")]
@@ -174,17 +174,25 @@ def test_windows_are_revised_even_after_a_line_from_the_future(session, feed, fo
     assert rows_of(job.late_lines(), "line_id", "line") == [(4, offer(-1, 50))]
 
 
-def test_transactions_wait_a_week_for_their_block(session, feed, folder, tmp_path):
+def test_blocks_match_within_a_week_in_any_order(session, feed, folder, tmp_path, monkeypatch):
     job, blocks = BlockTransactionMatch(session, folder), Feed(session, tmp_path / "blocks")
-    feed.deliver(0, transaction_line(block_hash="in time"), transaction_line(block_hash="too late"))
-    job.run(feed.stream, blocks.stream)
-    assert rows_of(job.result()) == []
-    blocks.deliver(7 * DAY, block_line(hash="in time", miner="m"))
+    feed.deliver(0, *(transaction_line(block_hash=name) for name in ("", "in time", "too late")))
+    run_and_stop_after_writing(job, job.matches, monkeypatch, feed.stream, blocks.stream)
+    assert rows_of(job.result(), "miner") == [(None,)] * 3
+
+    blocks.deliver(7 * DAY, block_line(hash="in time", miner="m"), block_line(hash="", miner="m"))
     blocks.deliver(7 * DAY + 1, block_line(hash="too late", miner="m"))
-    feed.inbox.close()
-    blocks.inbox.close()
+    blocks.deliver(400 * DAY, block_line(hash="far ahead", miner="m"))
+    job.run(feed.stream, blocks.stream)
+    assert rows_of(job.result(), "line_id", "miner") == [(1, None), (2, "m"), (3, None)]
+
+    feed.deliver(1, transaction_line(block_hash="too late"))
+    blocks.deliver(-7 * DAY, block_line(hash="in time", miner="n"))
     job.run(feed.stream, blocks.stream)
-    assert rows_of(job.result(), "block_hash", "miner") == [("in time", "m"), ("too late", None)]
+    found = rows_of(job.result(), "line_id", "miner")
+    assert found == [(1, None), (2, "m"), (2, "n"), (3, None), (4, "m")]
+    assert job.lines.read().where("block_hash = ''").isEmpty()
+    assert feed.inbox.read().count() == 4
 
 
 def test_a_late_line_joins_two_sessions_and_old_ones_close(session, feed, folder):
