@@ -12,10 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallychain.functions.text import json_row
+from tallychain.jobs.charts import MAX_SCAM_ELEMENTS
+from tallychain.storage import keyed
 from tallychain.storage.runs import FORMATS, RunFolder
 from tallychain.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
 from tallychain.storage.table import Table
-from tests.support import rows_of, stored
+from tallychain.streaming.arrivals import first_arrivals
+from tests.support import plan_of, rows_of, stored
 
 
 def monthly(spark, *rows):
@@ -94,6 +97,13 @@ class TestRunFolder:
         assert json.loads((tmp_path / "run/top.json").read_text()) == [[499 - n] for n in range(12)]
         assert json.loads((tmp_path / "run/none.json").read_text()) == []
 
+    @pytest.mark.parametrize("rows", [2_000, 2_001])
+    def test_an_array_that_is_cut_is_logged(self, spark, tmp_path, caplog, rows):
+        run = RunFolder(spark, str(tmp_path), "run")
+        run.write_json_array(spark.range(rows), "scam", json_row("id"), ["id"], MAX_SCAM_ELEMENTS)
+        assert len(json.loads((tmp_path / "run/scam.json").read_text())) == 2_000
+        assert ("only the first 2000 rows" in caplog.text) == (rows > 2_000)
+
     def test_run_ids_are_safe_folder_names(self, spark, tmp_path):
         assert re.fullmatch(r"\d{8}T\d{6}Z", RunFolder(spark, str(tmp_path)).run_id)
         for run_id in ("", "..", "a/b", "12:30", "_hidden"):
@@ -101,6 +111,40 @@ class TestRunFolder:
                 RunFolder(spark, str(tmp_path), run_id)
 
 
+class TestKeyedTable:
+    @staticmethod
+    def totals(session, folder):
+        def summed(rows):
+            return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+        return keyed.KeyedTable(session, str(folder), ["key"], summed)
+
+    @staticmethod
+    def ones(session, count):
+        return session.range(count).selectExpr("id AS key", "1L AS n")
+
+    def test_stored_rows_are_never_shuffled_even_without_broadcasts(self, cluster, tmp_path):
+        table = self.totals(cluster, tmp_path / "it's here")
+        for batch_id in ("a", "b", "a"):
+            table.append(self.ones(cluster, 50), batch_id)
+        assert rows_of(table.read()) == [(key, 2) for key in range(50)]
+        assert "Exchange" not in plan_of(table.read())
+
+        batch = stored(cluster, [(49, 0, 1), (50, 0, 2)], "key long, loaded_at long, line_id long")
+        new = first_arrivals(batch, table)
+        assert plan_of(new).count("Exchange") == 1 and "Bucketed: true" in plan_of(new)
+        assert rows_of(new) == [(50, 2)] and cluster.catalog.listTables() == []
+
+    def test_a_plain_or_scattered_table_is_compacted(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed, "_MIN_FOLDERS_TO_COMPACT", 3)
+        Table(spark, str(tmp_path)).append(self.ones(spark, 1), "plain")
+        table = self.totals(spark, tmp_path)
+        for batch_id in "abc":
+            table.append(self.ones(spark, 1), batch_id)
+        assert rows_of(table.versions()) == [(0, 1), (0, 3)]
+        assert table.applied_batches() == ["plain", *"abc"]
+
+
 class TestScratch:
     def test_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(self, spark):
         outside = materialize(spark.range(1))
