@@ -24,9 +24,10 @@ def contract_method_usage(transactions: DataFrame, catalog: DataFrame) -> DataFr
     The selector ``''`` stands for plain payments and call data too short to name a function.
     """
     # The selector is taken first so that long call data never enters a shuffle.
-    calls = latest(transactions.withColumn("selector", calldata.selector("input")))
+    selected = transactions.withColumn("selector", calldata.selector("input"))
+    calls = _calls(selected, catalog, "selector", "gas")
     usage = materialize(
-        calls.groupBy(F.col("to_address").alias("address"), "selector").agg(
+        calls.groupBy("address", "selector").agg(
             F.count("*").alias("call_count"),
             _sender_count().alias("sender_count"),
             F.avg("gas").alias("avg_gas"),
@@ -105,8 +106,8 @@ def contract_clone_groups(transactions: DataFrame, catalog: DataFrame) -> DataFr
 def contract_lifecycle(transactions: DataFrame, catalog: DataFrame, blocks: DataFrame) -> DataFrame:
     """When each contract was created and first and last called, unused contracts included."""
     calls = (
-        latest(transactions)
-        .groupBy(F.col("to_address").alias("address"))
+        _calls(transactions, catalog, "block_timestamp")
+        .groupBy("address")
         .agg(
             F.count("*").alias("call_count"),
             F.count_distinct(utc_day("block_timestamp")).alias("active_days"),
@@ -175,5 +176,13 @@ def similar_contract_interfaces(
     )
 
 
+def _calls(transactions: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """The latest transactions to a catalog ``address``, with their sender and the given columns."""
+    address = F.col("to_address").alias("address")
+    calls = latest(transactions).select(address, "from_address", *columns)
+    contracts = materialize(catalog.select("address"))
+    return spread_join(calls, contracts, ["address"], "left_semi", transactions.select(address))
+
+
 def _sender_count() -> Column:
     return F.count_distinct(F.nullif("from_address", F.lit("")))

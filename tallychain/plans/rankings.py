@@ -6,15 +6,16 @@ draws a third of all traffic enters the join as one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import as_double, ratio
 from tallychain.functions.dates import month_number
 from tallychain.operators.joins import spread_join
 from tallychain.operators.ranking import top_k
-from tallychain.operators.scans import overall, position, scan
+from tallychain.operators.scans import position, scan
 from tallychain.plans.totals import by_recipient, value_by_recipient
+from tallychain.storage.scratch import materialize
 
 TOP = 10
 
@@ -63,28 +64,40 @@ def contract_ranking_with_recovered(
 
 
 def monthly_top_contracts(transactions: DataFrame, contracts: DataFrame, k: int = TOP) -> DataFrame:
-    """Each month's top ``k`` contracts, with their share and their place the month before."""
-    monthly = by_recipient(transactions, "value", "month").join(
-        listing_counts(contracts), "address", "left_semi"
+    """Each month's top ``k`` contracts, with their share and their place the month before.
+
+    No month is sorted whole: a leader's earlier place is the count of those who then did as well.
+    """
+    monthly = materialize(
+        by_recipient(transactions, "value", "month")
+        .join(listing_counts(contracts), "address", "left_semi")
+        .select("month", month_number("month").alias("number"), "address", "total_value")
+    )
+    best_first = Window.partitionBy("month").orderBy(F.desc("total_value"), "address")
+    # The calendar bounds all that is broadcast below to k rows a month.
+    leaders = materialize(
+        monthly.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     )
-    ranked = scan(
-        monthly.drop("tx_count"),
-        ["month"],
-        [F.desc("total_value"), "address"],
-        rank=position(),
-        month_total=overall(F.sum, "total_value"),
-    ).withColumn("month_number", month_number("month"))
-    month_before = ranked.select(
+    key = ["number", "address"]
+    month_before = monthly.select(
+        (F.col("number") + 1).alias("number"),
         "address",
-        (F.col("month_number") + 1).alias("month_number"),
-        F.col("rank").alias("previous_rank"),
+        F.struct((0 - F.col("total_value")).alias("less"), "address").alias("standing"),
+    )
+    own = month_before.join(F.broadcast(leaders), key, "left_semi").toDF(*key, "own")
+    previous_ranks = (
+        month_before.drop("address")
+        .join(F.broadcast(own), "number")
+        .groupBy(*key)
+        .agg(F.count_if(F.col("standing") <= F.col("own")).alias("previous_rank"))
     )
+    month_totals = monthly.groupBy("month").agg(F.sum("total_value").alias("month_total"))
     return (
-        ranked.where(F.col("rank") <= k)
-        .join(month_before, ["address", "month_number"], "left")
+        leaders.join(F.broadcast(month_totals), "month")
+        .join(F.broadcast(previous_ranks), key, "left")
         .select(
             "month",
-            F.col("rank").cast("int").alias("rank"),
+            "rank",
             "address",
             as_double("total_value").alias("total_value"),
             ratio("total_value", "month_total").alias("share"),

@@ -35,43 +35,46 @@ def scam_address_spelling_gap(spark: SparkSession, folder: str) -> DataFrame:
 def scam_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     """How long and from how many payers each scam collected."""
     ledger = Ledger(spark, folder)
-    return scam_flows.scam_lifetimes(ledger.transfers, ledger.scams)
+    return scam_flows.scam_lifetimes(ledger.transfers_to(ledger.scams), ledger.scams)
 
 
 def scam_repeat_victims(spark: SparkSession, folder: str) -> DataFrame:
     """Senders that paid several scam addresses."""
     ledger = Ledger(spark, folder)
-    return scam_flows.scam_repeat_victims(ledger.transfers, ledger.scams)
+    return scam_flows.scam_repeat_victims(ledger.transfers_to(ledger.scams), ledger.scams)
 
 
 def scam_cash_out(spark: SparkSession, folder: str) -> DataFrame:
     """Where each scam sends its takings."""
     ledger = Ledger(spark, folder)
-    return scam_flows.scam_cash_out(ledger.transfers, ledger.scams)
+    return scam_flows.scam_cash_out(ledger.transfers_from(ledger.scams), ledger.scams)
 
 
 def scam_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Scams joined into campaigns by shared addresses and hosts."""
     ledger = Ledger(spark, folder)
-    return scam_flows.scam_campaigns(ledger.transfers, ledger.scams)
+    return scam_flows.scam_campaigns(ledger.transfers_to(ledger.scams), ledger.scams)
 
 
 def scam_payments_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly takings by the status that a scam had when it was paid."""
     ledger = Ledger(spark, folder)
-    return scam_tracker.scam_payments_by_status(ledger.transfers, ledger.scams, ledger.fetches)
+    payments = ledger.transfers_to(ledger.scams)
+    return scam_tracker.scam_payments_by_status(payments, ledger.scams, ledger.fetches)
 
 
 def scam_list_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The scam list compared with the tracker's latest records."""
     ledger = Ledger(spark, folder)
-    return scam_tracker.scam_list_reconciliation(ledger.transfers, ledger.scams, ledger.fetches)
+    payments = ledger.transfers_to(ledger.scams.select("address").union(ledger.tracked_addresses))
+    return scam_tracker.scam_list_reconciliation(payments, ledger.scams, ledger.fetches)
 
 
 def scam_value_by_nameserver(spark: SparkSession, folder: str) -> DataFrame:
     """The takings of the scams behind each name server."""
     ledger = Ledger(spark, folder)
-    return scam_tracker.scam_value_by_nameserver(ledger.transfers, ledger.fetches)
+    payments = ledger.transfers_to(ledger.tracked_addresses)
+    return scam_tracker.scam_value_by_nameserver(payments, ledger.fetches)
 
 
 def scam_fund_tracing(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,14 @@ class Ledger:
         """One row per transaction hash that moves value between two different addresses."""
         return views.transfers(self.transactions)
 
+    def transfers_to(self, listed: DataFrame) -> DataFrame:
+        """The transfers to an ``address`` of a short list, without shuffling all the others."""
+        return views.listed_transfers(self.transactions, listed, "to_address")
+
+    def transfers_from(self, listed: DataFrame) -> DataFrame:
+        """The transfers from an ``address`` of a short list, without shuffling all the others."""
+        return views.listed_transfers(self.transactions, listed, "from_address")
+
     @property
     def blocks(self) -> DataFrame:
         """Valid block lines, repeats and rival blocks included."""
@@ -81,3 +89,8 @@ class Ledger:
     def fetches(self) -> DataFrame:
         """The scam tracker's fetched records that name a scam, repeats included."""
         return self.table("scam_feed").where(F.col("scam_id").isNotNull())
+
+    @property
+    def tracked_addresses(self) -> DataFrame:
+        """Every ``address`` that the scam tracker has ever listed, repeats included."""
+        return self.fetches.select(F.explode("addresses").alias("address"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallychain.operators.joins import join_short_list
 from tallychain.operators.ranking import first_per_key
+from tallychain.storage.scratch import materialize
 
 LEDGER_ORDER = ("block_timestamp", "block_number", "transaction_index", "hash")
 
@@ -27,10 +29,30 @@ def transfers(transactions: DataFrame) -> DataFrame:
 
 def only_transfers(current: DataFrame) -> DataFrame:
     """:func:`transfers` without its shuffle, for a table that already has one row per hash."""
+    return current.where(is_transfer())
+
+
+def is_transfer() -> Column:
+    """Whether a transaction moves value between two different addresses."""
     sender, recipient = F.col("from_address"), F.col("to_address")
-    return current.where(
-        (F.col("value") > 0) & (sender != "") & (recipient != "") & (sender != recipient)
-    )
+    return (F.col("value") > 0) & (sender != "") & (recipient != "") & (sender != recipient)
+
+
+def listed_transfers(transactions: DataFrame, listed: DataFrame, end: str) -> DataFrame:
+    """The :func:`transfers` whose ``end``, an address column, is an ``address`` of a short list.
+
+    Filtering the lines first would be wrong, since a correction may name another address. So the
+    lines that touch the list are stored, and a second pass finds the latest line of their hashes.
+    That reads the export twice, but shuffles no other line while those hashes can be broadcast,
+    and only their keys beyond that.
+    """
+    addresses = listed.select(F.col("address").alias(end)).where(F.col(end) != "").distinct()
+    lines = only_transfers(transactions).drop("input")
+    touching = materialize(join_short_list(lines, addresses, [end], "left_semi"))
+    versions = transactions.select("hash", "loaded_at", "line_id")
+    hashes = touching.select("hash").distinct()
+    newest = latest(join_short_list(versions, hashes, ["hash"], "left_semi"))
+    return touching.join(newest, ["hash", "loaded_at", "line_id"], "left_semi")
 
 
 def transfer_legs(moves: DataFrame) -> DataFrame:
