@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallychain.jobs import charts, merges, staging
 from tallychain.jobs.archiving import archive_export
 from tallychain.jobs.reports import REPORTS, Exports, run_reports
+from tallychain.jobs.scam_takings import refresh_scam_takings
+from tallychain.jobs.series import load_monthly_series
 from tallychain.plans.series import PREVIEW_MONTHS
 from tallychain.queries import named_queries
 from tallychain.session import create_session
@@ -43,11 +45,12 @@ STAGING_JOBS = {
     "contract_lines": staging.stage_contract_catalog,
     "scam_lines": staging.stage_scam_reports,
 }
-# Each merge with the table whose deliveries it takes.
+# Each merge with the tables whose deliveries it takes.
 MERGE_JOBS = {
-    "transactions": (merges.upsert_transactions, "transaction_lines"),
-    "monthly-totals": (merges.refresh_monthly_totals, "transaction_lines"),
-    "scam-registry": (merges.merge_scam_registry, "scam_feed"),
+    "transactions": (merges.upsert_transactions, ["transaction_lines"]),
+    "monthly-totals": (merges.refresh_monthly_totals, ["transaction_lines"]),
+    "scam-registry": (merges.merge_scam_registry, ["scam_feed"]),
+    "scam-takings": (refresh_scam_takings, ["transaction_lines", "scam_feed"]),
 }
 # Each stream with the tables that it watches.
 STREAM_JOBS = {
@@ -93,9 +96,15 @@ def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Preview the first months of a saved array of [month, number]."""
-    points = charts.preview_monthly_series(spark, args.file, args.series)
-    points.drop("file_id").show(PREVIEW_MONTHS, truncate=False)
+    """Preview saved arrays of [month, number], or save them whole, typed and in order."""
+    saved = load_monthly_series(spark, dict.fromkeys(args.paths, args.series))
+    if args.output:
+        run = RunFolder(spark, args.output, args.run_id)
+        run.write(saved.whole(), f"{args.series}_series", args.format)
+        _announce(args)
+        return
+    months = saved.previews().where("preview = 'sorted'").orderBy("file_id", "position")
+    months.drop("file_id", "preview").show(PREVIEW_MONTHS * len(args.paths), truncate=False)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,9 +133,10 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the archive's new deliveries into a stored table."""
-    merge, table = MERGE_JOBS[args.job]
-    inbox = Inbox(spark, Ledger(spark, args.archive).path(table), SCHEMAS[table])
-    print(f"the table holds {merge(spark, inbox.batches(), args.output).count()} rows")
+    ledger = Ledger(spark, args.archive)
+    merge, tables = MERGE_JOBS[args.job]
+    batches = [Inbox(spark, ledger.path(table), SCHEMAS[table]).batches() for table in tables]
+    print(f"the table holds {merge(spark, *batches, args.output).count()} rows")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,9 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     reports = command(_reports, exports, output, run_id, file_format)
     reports.add_argument("--only", nargs="+", choices=REPORTS, help="default: all eight")
     command(_chart, exports, output, run_id).add_argument("job", choices=CHART_JOBS)
-    series = command(_series)
+    series = command(_series, run_id, file_format)
     series.add_argument("series", choices=SERIES)
-    series.add_argument("file")
+    series.add_argument("paths", nargs="+", help="files, folders or globs of any name")
+    series.add_argument("--output", help="folder for the whole series")
     archiving = command(_archive, archive)
     archiving.add_argument("table", choices=STAGING_JOBS)
     archiving.add_argument("export", help="text file, folder or glob")

@@ -13,8 +13,6 @@ from tallychain.functions.amounts import or_zero
 from tallychain.functions.text import json_row, report_line
 from tallychain.jobs.reports import Exports, make_reports
 from tallychain.plans.rankings import TOP
-from tallychain.plans.series import preview
-from tallychain.sources.saved_series import scan_archived_series, scan_saved_series, series_points
 from tallychain.storage.runs import RunFolder
 
 # The most elements that a saved array of months, or of scam figures, may hold.
@@ -122,18 +120,3 @@ def run_scam_value(
         .unionByName(by_scam.withColumn("report", F.lit("scam")), allowMissingColumns=True)
         .select("report", "month", "category", "scam_id", "value_scaled", "tx_count")
     )
-
-
-def load_monthly_series(spark: SparkSession, path: str, archived: bool = False) -> DataFrame:
-    """Any number of saved count and mean arrays as typed points, numbered by month.
-
-    ``path`` is a folder of runs, or with ``archived``, Parquet files that hold one such array a
-    row.
-    """
-    scan = scan_archived_series if archived else scan_saved_series
-    return series_points(scan(spark, path))
-
-
-def preview_monthly_series(spark: SparkSession, path: str, series: str) -> DataFrame:
-    """The first 50 months of the saved ``count`` or ``mean`` array in the file ``path``."""
-    return preview(series_points(scan_saved_series(spark, path, series)))

@@ -17,6 +17,8 @@ from tallychain.sources.layouts import TRANSACTIONS, Layout
 from tallychain.sources.lines import classify_lines, valid_lines
 from tallychain.sources.views import latest
 
+_SKETCH_BITS = 14
+
 
 class UnreadableMeasure(ValueError):
     """A strict run met a valid transaction whose value, gas or gas price is no number."""
@@ -38,6 +40,34 @@ def line_validation_audit(sources: Mapping[str, tuple[DataFrame, Layout]]) -> Da
     )
 
 
+def export_field_profile(sources: Mapping[str, tuple[DataFrame, Layout]]) -> DataFrame:
+    """Per named source and field of its valid lines: how often it is empty, and the bytes it takes.
+
+    Fields are raw text. All figures are exact but ``distinct_estimate``, the number of different
+    non-empty texts, whose standard error is under 1%.
+    """
+
+    def fields(source: str, lines: DataFrame, layout: Layout) -> DataFrame:
+        placed = F.posexplode("fields").alias("position", "text")
+        return valid_lines(lines, layout).select(F.lit(source).alias("source"), placed)
+
+    size = F.octet_length("text").cast("long")
+    sketch = F.hll_sketch_agg(F.when(size > 0, F.xxhash64("text")), _SKETCH_BITS)
+    source_bytes = F.sum(F.sum(size)).over(Window.partitionBy("source"))
+    return (
+        reduce(DataFrame.union, (fields(name, *source) for name, source in sources.items()))
+        .groupBy("source", "position")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(size == 0).alias("empty_count"),
+            F.sum(size).alias("total_bytes"),
+            F.max(size).alias("max_bytes"),
+            ratio(F.sum(size), source_bytes).alias("byte_share"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        )
+    )
+
+
 def unreadable_measures(transaction_lines: DataFrame) -> DataFrame:
     """The value, gas and gas price fields of valid lines that the reports skip as unreadable."""
 

@@ -1,32 +1,107 @@
-"""Chart-ready series from the points of saved monthly reports."""
+"""Chart-ready series, previews and revisions of saved monthly reports.
+
+All take ``files``, one row per saved array, as :mod:`tallychain.sources.saved_series` reads them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.ranking import first_rows
+from tallychain.operators.scans import preceding, scan
+from tallychain.sources.saved_series import series_points, with_points
+from tallychain.storage.scratch import materialize
 
+PREVIEW_SAVED = 5
 PREVIEW_MONTHS = 50
 
-_CHART_ORDER = ("run_id", "file_id", "month_start")
+_FILE_ORDER = ("run_id", "file_id")
 
 
-def monthly_count_series(points: DataFrame) -> DataFrame:
+def monthly_count_series(files: DataFrame) -> DataFrame:
     """Every saved series of transaction counts, each in the order of its months."""
-    return _series(points, "count", "tx_count")
+    return _series(files, "count", "tx_count")
 
 
-def monthly_average_series(points: DataFrame) -> DataFrame:
+def monthly_average_series(files: DataFrame) -> DataFrame:
     """Every saved series of mean values, each in the order of its months."""
-    return _series(points, "mean", "avg_value")
+    return _series(files, "mean", "avg_value")
+
+
+def in_chart_order(files: DataFrame) -> DataFrame:
+    """The points of all files, by run, file and month.
+
+    The files are put in order before they are parsed, and each gives its points in order.
+    """
+    ranges = files.repartitionByRange(*_FILE_ORDER)
+    return series_points(ranges.sortWithinPartitions(*_FILE_ORDER))
+
+
+def previews(files: DataFrame) -> DataFrame:
+    """Each file's first 5 points as ``saved`` and its first 50 ``sorted`` by month."""
+
+    def first(name: str, points: Column, count: int) -> Column:
+        return F.struct(F.lit(name).alias("preview"), F.slice(points, 1, count).alias("shown"))
+
+    both = F.array(
+        first("saved", F.col("points"), PREVIEW_SAVED),
+        first("sorted", F.sort_array("points"), PREVIEW_MONTHS),
+    )
+    return (
+        with_points(files)
+        .select("file_id", "series", F.size("points").alias("series_length"), F.inline(both))
+        .select("*", F.posexplode("shown").alias("offset", "point"))
+        .select(
+            "file_id",
+            "preview",
+            (F.col("offset") + 1).alias("position"),
+            "series",
+            "point.month_start",
+            "point.tx_count",
+            "point.avg_value",
+            "series_length",
+        )
+    )
+
+
+def revisions(files: DataFrame) -> DataFrame:
+    """The months that each file ``added``, ``dropped`` or ``revised`` against the one saved before.
+
+    Files without a readable element are passed over, and a repeated month has its last number.
+    """
+    number = F.coalesce(F.col("point.tx_count").cast("double"), "point.avg_value")
+    readable = materialize(with_points(files).where(F.size("points") > 0))
+    when_saved = F.struct("saved_at", "file_id")
+    steps = materialize(
+        scan(readable.drop("points"), ["series"], [when_saved], before=preceding(F.max, when_saved))
+        .select("file_id", F.col("before.file_id").alias("previous_file_id"), "run_id", "series")
+        .where(F.col("previous_file_id").isNotNull())
+    )
+
+    def side(file_id: str, is_new: bool) -> DataFrame:
+        points = readable.select(F.col("file_id").alias(file_id), "points")
+        return steps.join(points, file_id).select(
+            *steps.columns, F.lit(is_new).alias("is_new"), F.explode("points").alias("point")
+        )
 
+    def last_number(is_side: Column) -> Column:
+        return F.max_by(number, F.when(is_side, F.col("point.place")))
 
-def preview(points: DataFrame, months: int = PREVIEW_MONTHS) -> DataFrame:
-    """The first points in chart order: for one series, its earliest months."""
-    return first_rows(points, [*_CHART_ORDER, "position"], months)
+    old, new = F.col("old_value"), F.col("new_value")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("revised")
+    return (
+        side("file_id", is_new=True)
+        .union(side("previous_file_id", is_new=False))
+        .groupBy(*steps.columns, "point.month_start")
+        .agg(
+            last_number(~F.col("is_new")).alias("old_value"),
+            last_number(F.col("is_new")).alias("new_value"),
+        )
+        .where(~old.eqNullSafe(new))
+        .select("file_id", "month_start", *steps.columns[1:], change.alias("change"), old, new)
+    )
 
 
-def _series(points: DataFrame, series: str, measure: str) -> DataFrame:
-    chosen = points.where(F.col("series") == series)
-    return chosen.orderBy(*_CHART_ORDER, "position").select(*_CHART_ORDER, measure)
+def _series(files: DataFrame, series: str, measure: str) -> DataFrame:
+    chosen = files.where(F.col("series") == series)
+    return in_chart_order(chosen).select(*_FILE_ORDER, "month_start", measure)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallychain.jobs import charts, extracts
 from tallychain.jobs.parallel import in_parallel
 from tallychain.jobs.reports import Exports, run_reports
+from tallychain.jobs.series import SavedSeries, load_monthly_series
 from tallychain.plans import activity, gas, mining, rankings, scam_value, series, totals
 from tallychain.sources.ledger import Ledger
-from tallychain.sources.replay import restore_export
-from tallychain.sources.saved_series import series_points
-from tallychain.storage.scratch import scratch_folder, scratch_scope
+from tallychain.sources.replay import restore_export, restore_series_files, with_archived_labels
+from tallychain.storage.scratch import materialize_result, scratch_folder, scratch_scope
 
 _ARCHIVED_AS = {
     "transactions": "transaction_lines",
@@ -74,13 +74,13 @@ def scam_value_by_id(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_count_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived series of counts, in chart order."""
     ledger = Ledger(spark, folder)
-    return series.monthly_count_series(series_points(ledger.table("report_files")))
+    return series.monthly_count_series(ledger.table("report_files"))
 
 
 def monthly_average_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived series of means, in chart order."""
     ledger = Ledger(spark, folder)
-    return series.monthly_average_series(series_points(ledger.table("report_files")))
+    return series.monthly_average_series(ledger.table("report_files"))
 
 
 def value_by_recipient(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +139,17 @@ def scam_value_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the archived count and mean files as typed series, numbered by month."""
-    ledger = Ledger(spark, folder)
-    return charts.load_monthly_series(spark, ledger.path("report_files"), archived=True)
+    return _restored_series(Ledger(spark, folder)).whole()
+
+
+def monthly_series_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved series' first five entries as saved and first fifty in chart order."""
+    return _restored_series(Ledger(spark, folder)).previews()
+
+
+def saved_series_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The months that each saved series added, dropped or revised."""
+    return _restored_series(Ledger(spark, folder)).revisions()
 
 
 def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +169,7 @@ def monthly_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
     def save_and_reload(spark: SparkSession, exports: Exports, output: str) -> DataFrame:
         charts.run_monthly_activity(spark, exports, output, run_id="archive")
-        return charts.load_monthly_series(spark, output).drop("file_id", "run_id")
+        return load_monthly_series(spark, output).whole().drop("file_id", "run_id")
 
     ledger = Ledger(spark, folder)
     return _run_on_exports(save_and_reload, ledger, "transactions")
@@ -179,5 +188,16 @@ def _run_on_exports(
         return job(spark, Exports(**in_parallel(spark, restore, names)), output)
 
 
+def _restored_series(ledger: Ledger) -> SavedSeries:
+    """The archived arrays, written out as files again and loaded from those."""
+    archived = ledger.table("report_files")
+
+    def reload() -> DataFrame:
+        loaded = load_monthly_series(ledger.spark, restore_series_files(archived))
+        return with_archived_labels(loaded.files, archived)
+
+    return SavedSeries(materialize_result(ledger.spark, reload))
+
+
 def _output(spark: SparkSession) -> str:
     return scratch_folder(spark, "runs").uri

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallychain.jobs import extracts, merges, staging
+from tallychain.jobs import extracts, merges, scam_takings, staging
 from tallychain.plans import chain, quality
 from tallychain.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
 from tallychain.sources.ledger import Ledger
@@ -102,6 +102,14 @@ def scam_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merges.merge_scam_registry(spark, batches, _output(spark))
 
 
+def scam_takings_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each scam's monthly takings current while payments and listed addresses change."""
+    ledger = Ledger(spark, folder)
+    deliveries = split_into_batches(ledger.table("transaction_lines"), "loaded_at")
+    fetches = split_into_batches(ledger.table("scam_feed"), "fetch_id")
+    return scam_takings.refresh_scam_takings(spark, deliveries, fetches, _output(spark))
+
+
 def scam_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Save the periods in which each scam's status stayed the same."""
     ledger = Ledger(spark, folder)
@@ -115,6 +123,13 @@ def line_validation_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_validation_audit(sources)
 
 
+def export_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each field of each export is empty, its distinct texts and the space it takes."""
+    ledger = Ledger(spark, folder)
+    sources = {name: (ledger.table(name), layout) for name, layout in _LAYOUTS.items()}
+    return quality.export_field_profile(sources)
+
+
 def strict_measure_check(spark: SparkSession, folder: str) -> DataFrame:
     """The unreadable measures on which a strict run would stop."""
     ledger = Ledger(spark, folder)

@@ -14,7 +14,9 @@ from pyspark.sql.types import TimestampNTZType
 
 from tallychain.functions.amounts import or_zero
 from tallychain.functions.dates import epoch_micros, utc_timestamp
+from tallychain.operators.sizing import partitions_for
 from tallychain.sources.inbox import Inbox
+from tallychain.sources.saved_series import SERIES
 from tallychain.storage.scratch import scratch_folder
 
 BATCH_COUNT = 3
@@ -27,6 +29,24 @@ def restore_export(lines: DataFrame) -> str:
     return folder.uri
 
 
+def restore_series_files(archived: DataFrame) -> dict[str, str]:
+    """Write each archived array as a file in scratch space; return the folders with their series."""
+    root = scratch_folder(archived.sparkSession, "series")
+    dealt = archived.where(F.col("series").isin(*SERIES)).repartition(partitions_for(archived))
+    dealt.select("series", "file_id", "body").write.partitionBy("series", "file_id").text(root.uri)
+    folders = {series: root / f"series={series}" for series in SERIES}
+    for folder in folders.values():
+        folder.make_folder()
+    return {folder.uri: series for series, folder in folders.items()}
+
+
+def with_archived_labels(restored: DataFrame, archived: DataFrame) -> DataFrame:
+    """Give files read from :func:`restore_series_files` the id, run and time they were saved with."""
+    file_id = F.regexp_extract("path", r"/file_id=([^/]*)/[^/]*\z", 1).cast("long").alias("file_id")
+    labels = archived.select("file_id", "run_id", "saved_at")
+    return restored.select(file_id, "series", "body").join(labels, "file_id")
+
+
 def split_into_batches(
     rows: DataFrame, column: str, count: int = BATCH_COUNT
 ) -> dict[str, DataFrame]:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallychain.functions.dates import month_start
+from tallychain.functions.dates import month_start, utc_timestamp
 from tallychain.functions.parsing import to_finite_double, to_long
-from tallychain.sources.ledger import SCHEMAS
 
 SERIES = ("count", "mean")
 
@@ -15,8 +14,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_saved_series(spark: SparkSession, path: str, series: str | None = None) -> DataFrame:
-    """One row per saved array: ``file_id``, ``run_id`` (its folder), ``series`` and ``body``.
+    """One row per saved array: ``file_id``, ``run_id``, ``saved_at``, ``series``, ``body``, ``path``.
 
+    A file's run is the name of its folder, and it was saved when it was last modified.
     By default ``path`` is a folder of runs, and the arrays are its ``monthly_<series>.json`` files.
     Given a ``series``, every file of the path or glob is taken as one, whatever its name.
     """
@@ -27,21 +27,18 @@ def scan_saved_series(spark: SparkSession, path: str, series: str | None = None)
     return files.select(
         F.xxhash64(file_path).alias("file_id"),
         F.regexp_extract(file_path, r"/([^/]*)/[^/]*\z", 1).alias("run_id"),
+        utc_timestamp("_metadata.file_modification_time").alias("saved_at"),
         F.coalesce(F.lit(series), named_series).alias("series"),
         F.col("value").alias("body"),
+        file_path.alias("path"),
     )
 
 
-def scan_archived_series(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows from Parquet files that hold one saved array a row."""
-    return spark.read.schema(SCHEMAS["report_files"]).parquet(path, recursiveFileLookup=True)
+def with_points(files: DataFrame) -> DataFrame:
+    """The readable files, with their readable elements as typed ``points`` in place of ``body``.
 
-
-def series_points(files: DataFrame) -> DataFrame:
-    """One typed row per readable element, numbered by month within its file.
-
-    Unreadable files and elements are skipped. ``tx_count`` is filled for a count series and
-    ``avg_value`` for a mean series. Each file is sorted where it is read, so nothing is shuffled.
+    A point has a ``month_start``, its ``place`` in the array, and a ``tx_count`` in a count series or
+    an ``avg_value`` in a mean series.
     """
     series = F.col("series")
 
@@ -58,10 +55,20 @@ def series_points(files: DataFrame) -> DataFrame:
         has_number = candidate["tx_count"].isNotNull() | candidate["avg_value"].isNotNull()
         return candidate["month_start"].isNotNull() & has_number
 
-    points = F.sort_array(F.filter(F.transform("elements", point), is_readable))
+    points = F.filter(F.transform("elements", point), is_readable)
+    parsed = _with_elements(files.where(series.isin(*SERIES)))
+    return parsed.select(*files.drop("body").columns, F.explode(F.array(points)).alias("points"))
+
+
+def series_points(files: DataFrame) -> DataFrame:
+    """One typed row per readable element, numbered by month within its file.
+
+    Each file is sorted where it is read, so nothing is shuffled.
+    """
+    in_order = F.posexplode(F.sort_array("points")).alias("offset", "point")
     return (
-        _with_elements(files.where(series.isin(*SERIES)))
-        .select("file_id", "run_id", "series", F.posexplode(points).alias("offset", "point"))
+        with_points(files)
+        .select("file_id", "run_id", "series", in_order)
         .select(
             "file_id",
             (F.col("offset") + 1).alias("position"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallychain import Ledger
 from tallychain.plans import estimates
-from tallychain.queries import usage
+from tallychain.queries import tables, usage
 from tests.support import rows_of, typed_sql
 
 
@@ -73,3 +73,14 @@ def test_the_sample_is_sized_weighted_fair_and_repeatable(spark, archive):
     assert len({line_id for line_id, *_ in sample}) == len(sample)
     shuffled = Ledger(spark, archive).transactions.repartition(5, "hash")
     assert rows_of(estimates.monthly_transaction_sample(shuffled)) == sample
+
+
+def test_distinct_texts_per_field_are_within_five_percent(spark, archive):
+    exact = typed_sql(
+        archive,
+        "SELECT count(DISTINCT nullif(hash, '')), count(DISTINCT nullif(from_address, '')), "
+        "count(DISTINCT nullif(to_address, '')) FROM transactions",
+    )
+    profile = tables.export_field_profile(spark, archive).where("source = 'transaction_lines'")
+    estimate = dict(rows_of(profile, "position", "distinct_estimate"))
+    assert (estimate[0], estimate[5], estimate[6]) == pytest.approx(exact[0], rel=0.05)

@@ -7,6 +7,7 @@ import os
 from datetime import date
 
 from tallychain.jobs.archiving import archive_export
+from tallychain.jobs.series import load_monthly_series
 from tallychain.plans import series
 from tallychain.sources.catalog import classify_contract_lines, contract_catalog
 from tallychain.sources.layouts import TRANSACTIONS
@@ -105,16 +106,16 @@ def test_saved_series_are_reloaded_in_order_without_the_unreadable(spark, tmp_pa
     for name, body in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(body)
-    points = series_points(scan_saved_series(spark, str(tmp_path)))
+    saved = scan_saved_series(spark, str(tmp_path))
 
-    counts = series.monthly_count_series(points).collect()
+    counts = series.monthly_count_series(saved).collect()
     assert [row.tx_count for row in counts] == [*range(2_001, 2_061), 1, 3]
-    means = series.monthly_average_series(points).collect()
+    means = series.monthly_average_series(saved).collect()
     assert [(row.run_id, row.month_start, row.avg_value) for row in means] == [
         ("one", date(2017, 1, 1), 2.5),
         ("one", date(2017, 2, 1), 3e20),
     ]
-    previewed = series.preview(points.where("run_id = 'long'")).collect()
+    previewed = series.previews(saved.where("run_id = 'long'")).where("preview = 'sorted'").collect()
     assert [row.tx_count for row in previewed] == list(range(2_001, 2_051))
 
 
@@ -122,3 +123,37 @@ def test_a_saved_series_may_have_any_file_name(spark, tmp_path):
     (tmp_path / "averages.csv").write_text('[["2017-02", 3e+20], ["2016-12", 1e+20]]')
     points = series_points(scan_saved_series(spark, f"{tmp_path}/*.csv", "mean"))
     assert rows_of(points, "position", "avg_value") == [(1, 1e20), (2, 3e20)]
+
+
+def test_files_of_any_name_are_loaded_whole_and_each_is_previewed_alone(spark, tmp_path):
+    body = ",".join(f'["{year}-01", {year}]' for year in range(2_060, 2_000, -1))
+    held = {f"{tmp_path}/totals.csv": "count", f"{tmp_path}/averages": "mean"}
+    for path in held:
+        (tmp_path / path).write_text(f'[["no month", 1], {body}]')
+    saved = load_monthly_series(spark, held)
+    assert [row.month_start.year for row in saved.whole().collect()] == [*range(2_001, 2_061)] * 2
+    shown = rows_of(saved.previews(), "series", "preview", "position", "month_start", "series_length")
+    assert shown == [
+        (kind, preview, position, date(year, 1, 1), 60)
+        for kind in ("count", "mean")
+        for preview, years in (("saved", range(2_060, 2_055, -1)), ("sorted", range(2_001, 2_051)))
+        for position, year in enumerate(years, 1)
+    ]
+
+
+def test_revisions_follow_the_order_of_saving_and_pass_over_unreadable_files(spark, tmp_path):
+    bodies = {
+        "z": '[["2017-01", 1], ["2017-02", 2], ["2017-03", 3]]',
+        "cut": '[["2017-01", 9], ["20',
+        "b": '[["2017-02", 7], ["2017-04", 4], ["2017-03", 5], ["2017-02", "2"]]',
+        "same": '[["2017-02", 2], ["2017-03", 5], ["2017-04", 4]]',
+    }
+    for second, (name, body) in enumerate(bodies.items(), 1):
+        (tmp_path / name).write_text(body)
+        os.utime(tmp_path / name, (second, second))
+    changes = load_monthly_series(spark, {str(tmp_path): "count"}).revisions()
+    assert rows_of(changes, "month_start", "change", "old_value", "new_value") == [
+        (date(2017, 1, 1), "dropped", 1.0, None),
+        (date(2017, 3, 1), "revised", 3.0, 5.0),
+        (date(2017, 4, 1), "added", None, 4.0),
+    ]

@@ -7,12 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallychain.jobs import merges, staging
+from tallychain.jobs.scam_takings import ScamTakings
 from tallychain.plans.activity import monthly_transaction_count
 from tallychain.sources.ledger import SCHEMAS
 from tallychain.sources.lines import parse_transactions
 from tallychain.sources.replay import split_into_batches
 from tallychain.sources.views import only_transfers, transfers
-from tallychain.storage.table import Table
 from tests.awkward_archive import awkward_tables
 from tests.support import DAY, NEW_YEAR_2017, at, delivered, rows_of, stored, transaction_line
 
@@ -85,7 +85,7 @@ def test_merges_ignore_order_stops_and_repeated_batches(spark, tmp_path, merge,
     assert rows_of(merge(spark, batches, output)) == rows_of(at_once)
 
 
-def test_an_upsert_moves_a_corrected_row_and_rewrites_only_its_months(spark, tmp_path):
+def test_an_upsert_moves_a_corrected_row_and_rewrites_nothing(spark, tmp_path):
     def line(tx_hash, day):
         return transaction_line(hash=tx_hash, block_timestamp=NEW_YEAR_2017 + day * DAY)
 
@@ -97,13 +97,43 @@ def test_an_upsert_moves_a_corrected_row_and_rewrites_only_its_months(spark, tmp
         ("moved", "2017-02", at(10), at(20)),
         ("still", "2017-03", at(10), at(10)),
     ]
-    (untouched,) = files_before & set(table.inputFiles())
-    assert "month=2017-03" in untouched
+    assert files_before < set(table.inputFiles())
+    assert merges.transaction_table(spark, str(tmp_path)).versions().count() == 3
 
 
 def test_analyses_of_transfers_can_start_from_the_merged_table(spark, tmp_path):
     lines = awkward(spark, "transaction_lines")
     merges.upsert_transactions(spark, {"all": lines}, str(tmp_path))
     from_lines = transfers(parse_transactions(lines)).drop("input")
-    from_table = only_transfers(Table(spark, str(tmp_path)).read())
+    from_table = only_transfers(merges.transaction_table(spark, str(tmp_path)).read())
     assert rows_of(from_table, *from_lines.columns) == rows_of(from_lines)
+
+
+def test_scam_takings_follow_listings_and_corrections_through_a_stop(spark, tmp_path, monkeypatch):
+    def paying(time, recipient, value):
+        line = transaction_line(hash="h", from_address="v", to_address=recipient, value=value * 10**20)
+        return delivered(spark, [(time, line)]), str(time)
+
+    def listing(time, addresses):
+        schema = "fetch_id long, fetched_at timestamp_ntz, scam_id string, addresses array<string>"
+        return stored(spark, [(time, at(time), "s", addresses)], schema), str(time)
+
+    def stop(*_):
+        raise InterruptedError
+
+    takings = ScamTakings(spark, str(tmp_path))
+    takings.add_transactions(*paying(1, "x", 1))
+    assert rows_of(takings.read()) == []
+    takings.add_fetches(*listing(2, ["x", "x", None]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(takings.receipts, "append", stop)
+        takings.add_transactions(*paying(3, "y", 3))
+    assert rows_of(takings.read()) == [("s", "2017-01", 1, 1.0)]
+
+    for batch in (paying(5, "x", 5), paying(3, "y", 3), paying(4, "x", 4), paying(5, "x", 5)):
+        takings.add_transactions(*batch)
+        assert rows_of(takings.read()) == [("s", "2017-01", 1, 5.0)]
+    takings.add_fetches(*listing(9, None))
+    assert takings.read().count() == 1
+    takings.add_fetches(*listing(8, []))
+    assert rows_of(takings.read()) == []
