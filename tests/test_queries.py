@@ -21,6 +21,23 @@ QUERIES = named_queries()
 STATEMENTS = cross_check_statements()
 DOCUMENT = (Path(__file__).parents[1] / "QUERIES.md").read_text()
 DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", DOCUMENT, re.MULTILINE))
+# The further passes always run these, which lean most on shared code, and the rest on request.
+REPRESENTATIVE = {
+    "all_reports_run",
+    "contract_co_usage",
+    "contract_lifecycle",
+    "gas_price_overpayments",
+    "monthly_top_contracts",
+    "saved_series_revisions",
+    "scam_payments_by_status",
+    "scam_takings_refresh",
+    "stream_block_transaction_match",
+    "stream_top_contracts",
+}
+FURTHER_PASSES = [
+    pytest.param(name, marks=[] if name in REPRESENTATIVE else [pytest.mark.exhaustive])
+    for name in QUERIES
+]
 
 
 @dataclass(frozen=True)
@@ -103,15 +120,13 @@ class TestAwkwardArchive:
         checked_rows(awkward, name)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", FURTHER_PASSES)
 class TestAwkwardArchiveWithClusterSettings:
     def test_result(self, awkward_on_cluster, name):
         checked_rows(awkward_on_cluster, name)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", FURTHER_PASSES)
 class TestEmptyArchive:
     def test_result(self, empty, name):
         rows = checked_rows(empty, name)
