@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallychain.llm.batches import map_slabs
 from tallychain.llm.documents import doc_id, text_bytes
+from tallychain.operators.sizing import shuffle_partitions
 from tallychain.storage.scratch import materialize
 
 # Kinds of bytes whose shares of a text are statistics.
@@ -145,7 +146,8 @@ def _normal_equations(labelled: DataFrame, fourier: FourierFeatures) -> np.ndarr
         return pa.table({"row": parts["row"][:1], "sums": [sums.sum(axis=0)]})
 
     schema = "row long, sums array<double>"
-    dealt = labelled.repartition(labelled.count() // _ROWS_PER_FIT_TASK + 1)
+    tasks = min(labelled.count() // _ROWS_PER_FIT_TASK + 1, shuffle_partitions(labelled))
+    dealt = labelled.repartition(tasks)
     total = dealt.mapInArrow(over_partition, schema).groupBy("row").applyInArrow(add_up, schema)
     return np.array(total.toArrow().sort_by("row")["sums"].to_pylist())
 

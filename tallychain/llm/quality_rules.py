@@ -25,6 +25,8 @@ MAX_REPEAT_PERCENT = 50
 LEVELS = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_TERMS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -222,9 +224,13 @@ def most_failures(trials: Column, rate: float, error: float) -> Column:
         most = F.when(summed["tail"] <= math.log(error), k).otherwise(summed["most"])
         return state(term, tail, most)
 
-    none_fail = trials * math.log1p(-rate)
-    up_to_mean = F.sequence(F.lit(0), F.floor(trials * rate))
-    return F.aggregate(up_to_mean, state(none_fail, none_fail, F.lit(-1)), add_term)["most"]
+    def add_block(summed: Column, first: Column) -> Column:
+        block = F.sequence(first, F.least(first + _TERMS_AT_ONCE - 1, mean))
+        return F.aggregate(block, summed, add_term)
+
+    none_fail, mean = trials * math.log1p(-rate), F.floor(trials * rate)
+    firsts = F.sequence(F.lit(0), mean, F.lit(_TERMS_AT_ONCE))
+    return F.aggregate(firsts, state(none_fail, none_fail, F.lit(-1)), add_block)["most"]
 
 
 def judge(measures: DataFrame, levels: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The operators with production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Where an operator's output
-is as large as the corpus, these functions report digests of it.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``conversations`` as Parquet. Where an
+operator's output is as large as the corpus, these functions report digests of it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallychain.llm import bpe
+from tallychain.llm.chat_layouts import turns_from_rows
+from tallychain.llm.chat_template import format_chats
 from tallychain.llm.license_scan import license_report
 from tallychain.llm.mixing import plan_mix
 from tallychain.llm.near_dedup import Likeness, near_duplicate_groups
@@ -94,6 +96,11 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that the loss is taken on."""
+    return format_chats(turns_from_rows(read_table(spark, sf_dir, "conversations")))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and whether the rules, calibrated per language, keep it."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))

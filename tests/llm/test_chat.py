@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallychain.llm.__main__ import main
 from tallychain.llm.chat_layouts import LAYOUTS, Fields, Layout, canonical_turns, turns_from_rows
 from tallychain.llm.chat_template import ChatTemplate, format_chats
 from tests.llm.support import prose, table
@@ -111,3 +112,9 @@ def test_hostile_texts_come_back_exactly(spark, template):
         assert learned == "".join(said for role, said in turns if role == "assistant")
         assert text.count(template.turn_end) == len(turns)
         assert not any(control in text for control in template.reserved)
+
+
+def test_the_command_line_saves_formatted_conversations(spark, sample, tmp_path):
+    main(["formatted_chats", str(sample), "--output", f"{tmp_path}/chats"], spark)
+    saved = spark.read.parquet(f"{tmp_path}/chats")
+    assert saved.columns == ["conv_id", "formatted", "loss_mask"] and saved.count() == 100
