@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-They work on DataFrames with a ``doc_id`` and a ``text`` and know nothing about ledgers. Nothing else
-in the library imports this package.
+They work on DataFrames with a ``doc_id`` and a ``text`` and know nothing about ledgers. Nothing
+else in the library imports this package.
 """
 
 import sys

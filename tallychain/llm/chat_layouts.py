@@ -129,9 +129,9 @@ LAYOUTS = (
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """``conv_id``, ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
 
-    Paths that no layout names, such as ids and scores, are no part of a fingerprint. A record that is
-    null, is not JSON or fits no layout keeps its row, with a null layout and null turns. Rows with
-    null or repeated ids pass through, and texts of any length are taken whole.
+    Paths that no layout names, such as ids and scores, are no part of a fingerprint. A record that
+    is null, is not JSON or fits no layout keeps its row, with a null layout and null turns. Rows
+    with null or repeated ids pass through, and texts of any length are taken whole.
     """
     names: dict[str, str] = {}
     for layout in layouts:

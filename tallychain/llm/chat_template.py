@@ -109,6 +109,5 @@ def format_chats(chats: DataFrame, template: ChatTemplate | None = None) -> Data
 
     Each row gives one row. No turns give an empty text and mask, and null turns null ones.
     """
-    others = chats.drop("turns", "formatted", "loss_mask").columns
-    rendered = (template or ChatTemplate()).render(F.col("turns"))
-    return chats.select(*others, F.inline(F.array(rendered)))
+    rendered = F.inline(F.array((template or ChatTemplate()).render(F.col("turns"))))
+    return chats.drop("formatted", "loss_mask").select("*", rendered).drop("turns")

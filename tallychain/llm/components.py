@@ -16,7 +16,8 @@ def link_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFr
     """Each ``doc_id`` in stored ``(src, dst)`` links, with the least id that it is connected to.
 
     The links are dealt into parts by ``dst``, the end with few of them, and each part is contracted
-    to stars. Spark's iterations then only have to join the centres that different parts disagree on.
+    to stars. Spark's iterations then only have to join the centres that different parts disagree
+    on.
     """
     parts = links.count() // links_per_task + 1
     centres = materialize(

@@ -25,8 +25,8 @@ def find_notices(docs: DataFrame, templates: Templates = NOTICES) -> DataFrame:
     """``doc_id``, ``n_words`` and all ``matches`` of the ``(label, template)`` pairs.
 
     A match has the number of its ``template``, its ``label``, and a ``start`` and exclusive ``end``
-    in words from 0. Matches may overlap. Texts are read whole, and a null or empty one has no words.
-    Each input row gives one row, whether its id is null or repeated.
+    in words from 0. Matches may overlap. Texts are read whole, and a null or empty one has no
+    words. Each input row gives one row, whether its id is null or repeated.
     """
     automata = [(label, compile_template(template)) for label, template in templates]
     telling = frozenset().union(*(automaton.mandatory for _, automaton in automata))

@@ -79,7 +79,7 @@ class Automaton:
         for at, word in enumerate(words):
             if active or opens_anywhere or word in openers:
                 reached: dict[int, int] = {}
-                # States stay in order of their starts, so the first to reach a state is the longest.
+                # States stay in order of their starts, so the longest match gets there first.
                 for state, start in (active | {_START: at}).items():
                     for symbol in (word, _ANY_WORD):
                         for target in self.moves[state].get(symbol, ()):

@@ -36,7 +36,7 @@ class Mix:
     schedule: DataFrame
 
     def shares(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         copies = self.schedule.groupBy("doc_id").count()
         taken = F.col("size") * F.coalesce("count", F.lit(0))
         return (
@@ -66,7 +66,7 @@ def plan_mix(
     are left out.
     """
     if epochs < 1 or budget_share < 0 or not weights:
-        raise ValueError("a mix needs weights, at least one epoch and a budget that is not negative")
+        raise ValueError("a mix needs weights, an epoch and a budget that is not negative")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sizes = materialize(one_per_id(docs.select(doc_id(), version(), _source(), size), "source"))
     sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))

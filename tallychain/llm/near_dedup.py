@@ -1,7 +1,7 @@
 """Groups of near copies, by the Jaccard similarity of word shingles.
 
-Documents with equal sets collapse to one. The others are sketched, and those that agree in a band of
-the sketch share a bucket. Every two documents in a bucket end up either connected or shown to be
+Documents with equal sets collapse to one. The others are sketched, and those that agree in a band
+of the sketch share a bucket. Every two documents in a bucket end up either connected or shown to be
 dissimilar, without listing a bucket's pairs:
 
 1. Each is compared with the bucket's first document. That connects nearly all true copies.
@@ -39,7 +39,7 @@ _FIRST_PARTNERS = 4
 class Likeness:
     """When two documents are linked, and how such pairs are searched for.
 
-    A pair of similarity s shares no bucket with a chance of about ``(1 - s ** band_size) ** bands``.
+    A pair of similarity s shares no bucket with a chance of about (1 - s^band_size)^bands.
     With the default bands that is 6e-5 at 80 percent and 3e-7 at 85.
     """
 

@@ -1,8 +1,9 @@
-"""Approximate search for the largest inner products, by a permutation index (Amato and Savino 2008).
+"""Searching for the largest inner products with a permutation index (Amato and Savino 2008).
 
-A vector is represented by the pivots nearest to its direction, in order. Near vectors see the pivots
-in a similar order, which Spearman's footrule measures. Inverted files, one per pivot, give that
-distance from a query to all vectors without touching them; the closest are then scored exactly.
+A vector is represented by the pivots nearest to its direction, in order. Near vectors see the
+pivots in a similar order, which Spearman's footrule measures. Inverted files, one per pivot, give
+that distance from a query to all vectors without touching them; the closest are then scored
+exactly.
 
 The index is split into shards by id, not by pivot, so a crowd of equal vectors spreads evenly. Each
 block of queries visits every shard, and only its best rows leave the task.
@@ -42,9 +43,9 @@ class PermutationIndex:
         """Index every usable row of ``vec_id`` and ``embedding`` by its ``prefix`` nearest pivots.
 
         The pivots are chosen, far from each other, among at most ``sample`` rows. Vectors that are
-        null, empty or zero, or hold a null or a number that is not finite, take no part; nor do rows
-        without an id. Of rows that repeat an id the least vector counts. Shorter vectors read as
-        padded with zeros.
+        null, empty or zero, or hold a null or a number that is not finite, take no part; nor do
+        rows without an id. Of rows that repeat an id the least vector counts. Shorter vectors read
+        as padded with zeros.
         """
         usable = materialize(_usable(vectors))
         drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()

@@ -49,7 +49,7 @@ def _statistics(text: bytes) -> np.ndarray:
     lines = [line for line in text.splitlines() if line.strip()]
     triples = list(zip(words, words[1:], words[2:], strict=False))
     sizes = [len(words), len(text) / max(len(words), 1), len(words) / max(len(lines), 1)]
-    repeats = [1 - len(set(items)) / len(items) if items else 0 for items in (words, triples, lines)]
+    repeats = [1 - len(set(each)) / len(each) if each else 0 for each in (words, triples, lines)]
     kinds = _IS_OF_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     return np.concatenate([np.log1p(sizes), np.sqrt(repeats), np.sqrt(kinds / max(len(text), 1))])
 

@@ -3,8 +3,8 @@
 The rules tighten together along a ladder of levels. Labelled documents, which had no part in making
 the ladder, then choose a level for each stratum ("Learn then Test"; Angelopoulos et al. 2021). A
 level is certified if an exact binomial test shows that it rejects at most ``risk`` of the good
-documents. Rejections only grow along the ladder, so testing its levels in order needs no correction;
-across strata the error is split evenly (Bonferroni). Everything runs inside the JVM.
+documents. Rejections only grow along the ladder, so testing its levels in order needs no
+correction; across strata the error is split evenly (Bonferroni). Everything runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ _TERMS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects where ``count / per`` is above a cutoff: ``lenient`` at level 1, ``strict`` at last."""
+    """Rejects where ``count / per`` is above a cutoff, which goes from lenient to strict."""
 
     name: str
     count: str
@@ -64,19 +64,21 @@ def apply_quality_rules(
     risk: float = 0.05,
     error: float = 0.05,
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, the ``failed_rules``, and a
-    ``version`` that tells apart the rows of one id.
+    """Measure the documents, calibrate the rules on their labels and apply them.
+
+    Each row gives ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, the ``failed_rules``, and
+    a ``version`` that tells apart the rows of one id.
 
     A document fails the base rules if it is too short or mostly repeats itself, as null and empty
     texts do; long ones are measured whole. Of the good documents that pass them, the calibrated
     rules reject at most ``risk`` in every stratum, except with probability ``error``. A stratum
     with too few labels to show that has only the base rules. Null is a stratum. A measure equal to
-    its cutoff passes. Rows with null or repeated ids are judged each by itself.
+    its cutoff passes. Rows with null or repeated ids are decided each by itself.
     """
     measures = materialize(measure(docs, stratum))
     levels = materialize(calibrate(measures, labels, rules, risk, error))
-    judged = judge(measures, levels, rules)
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules", "version")
+    verdicts = decide(measures, levels, rules)
+    return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules", "version")
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -118,7 +120,7 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
         _version(stratum),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        # A generator is evaluated once; a projection would be repeated for each field taken from it.
+        # A generator is evaluated once; a projection would be repeated for each of its fields.
         F.inline(F.array(F.struct(of_words.alias("words"), of_lines.alias("lines")))),
     )
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
@@ -233,11 +235,11 @@ def most_failures(trials: Column, rate: float, error: float) -> Column:
     return F.aggregate(firsts, state(none_fail, none_fail, F.lit(-1)), add_block)["most"]
 
 
-def judge(measures: DataFrame, levels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def decide(measures: DataFrame, levels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``failed_rules`` and ``kept`` to measures, by the stored result of :func:`calibrate`."""
     leveled = spread_join(measures, levels.select("stratum", "level"), ["stratum"], "left")
-    judged = leveled.withColumn("failed_rules", _failed(rules, F.col("level")))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    verdicts = leveled.withColumn("failed_rules", _failed(rules, F.col("level")))
+    return verdicts.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
 def _failed(rules: Sequence[Rule], level: Column) -> Column:

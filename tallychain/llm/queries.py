@@ -1,7 +1,7 @@
 """The operators with production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``conversations`` as Parquet. Where an
-operator's output is as large as the corpus, these functions report digests of it.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``conversations`` as Parquet. Where
+an operator's output is as large as the corpus, these functions report digests of it.
 """
 
 from __future__ import annotations

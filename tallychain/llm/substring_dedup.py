@@ -9,7 +9,8 @@ A suffix array of a whole corpus is many times its size. But only suffixes that
    (see :mod:`suffix_sort`) and marks each that stands among equal ones of an earlier document.
 3. The marks return to the chunks, which cut their texts.
 
-A chunk sends a fragment twice at most, so a passage in a third of all documents makes no large block.
+A chunk sends a fragment twice at most, so a passage in a third of all documents makes no large
+block.
 """
 
 from __future__ import annotations
@@ -50,9 +51,11 @@ def remove_repeats(
     ends, the ``kept`` bytes, and the columns named in ``carry``, which need other names. With
     ``whole_characters`` a character goes if any of its bytes does, so that ``kept`` stays UTF-8.
 
-    Earlier means a smaller ``doc_id``; a null id comes last. Each input row gives one row, and
-    rows with the same id take nothing from each other. Null, empty and short texts lose nothing.
-    A task holds about ``task_bytes`` of text at a time, or one longer document whole.
+    Earlier means a smaller ``doc_id``; a null id comes last. Each input row gives one row, and rows
+    with the same id take nothing from each other. Null, empty and short texts lose nothing. A task
+    holds about ``task_bytes`` of text at a time, or one longer document whole. Raise it for a large
+    corpus, since larger chunks exchange fewer and fuller parcels. ``docs`` is read four times and
+    must give the same rows each time.
     """
     if min_bytes < 2 * WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * WORD_BYTES}")
@@ -113,7 +116,7 @@ class _Job:
 
     def report_anchors(self, chunk: pa.Table) -> pa.Table:
         fragments = self._fragments(_in_order(chunk), np.empty(0, _SHARED))
-        anchors, counts = np.unique(fragments.addresses, return_counts=True)
+        anchors, counts = np.unique(fragments.anchors, return_counts=True)
         home = np.full(len(anchors), chunk["route"][0].as_py())
         sightings = np.rec.fromarrays([anchors, home, counts], dtype=_SIGHTING)
         return parcels.pack(sightings, anchors % self.chunks)

@@ -27,7 +27,7 @@ Merged = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """The tables of a tokenizer. Their size is fixed by its file, and they travel with the tasks."""
+    """The tables of a tokenizer. Its file fixes their size, and they travel with the tasks."""
 
     splitter: Splitter
     pieces: pa.Array

@@ -91,4 +91,5 @@ def test_report_on_odd_rows(spark):
 
 def test_sample_corpus(spark, sample):
     columns, expected = over_documents(sample, LICENSE_PHRASES_SQL)
-    assert_same_rows(queries.license_notices(spark, str(sample)).select(columns).collect(), expected)
+    found = queries.license_notices(spark, str(sample))
+    assert_same_rows(found.select(columns).collect(), expected)

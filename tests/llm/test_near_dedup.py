@@ -67,12 +67,13 @@ def test_a_single_element_fills_every_bin():
 
 def test_bitmaps_never_overstate_a_difference():
     for seed in range(50):
-        left, right = (int.from_bytes(shingles.parity_bitmap(x)) for x in random_sets(seed, 200, 20))
+        left, right = map(int.from_bytes, map(shingles.parity_bitmap, random_sets(seed, 200, 20)))
         assert 25 < (left ^ right).bit_count() <= 40
 
 
 def test_odd_rows_chains_and_the_exact_threshold(spark):
-    chain, edge, long = prose("chain", 200).split(), prose("edge", 24).split(), prose("long", 60_000)
+    chain, edge = prose("chain", 200).split(), prose("edge", 24).split()
+    long = prose("long", 60_000)
     rows = [
         *((20 - step, " ".join(chain[5 * step : 5 * step + 100])) for step in range(10)),
         (30, " ".join(edge)),
@@ -90,7 +91,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_a_crowded_bucket_whose_first_document_is_like_no_other(cluster):
-    """Bands of one value put most of these in the same buckets, so the tiles must find the links."""
+    """Bands of one value put most of these together, so the tiles must find the links."""
     draw, base = random.Random(1), prose("base", 300)
     centres = [edited(base, 6, draw) for _ in range(4)]
     rows = [(0, edited(base, 9, draw)), (1, edited(base, 9, draw)), (2, edited(base, 9, draw))]

@@ -39,7 +39,8 @@ def test_inverted_files_give_the_footrule():
 def test_odd_rows_and_ties(spark):
     usable = [(0, [1, 0]), (3, [2, 1]), (1, [2, -1]), (2, [-1, 0]), (4, [0.5, 0]), (5, [1e-200, 0])]
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
-    given = [*usable[:4], (4, [0.5]), *usable[5:], usable[1], (None, [9, 9]), *enumerate(unusable, 6)]
+    given = [*usable[:4], (4, [0.5]), *usable[5:], usable[1], (None, [9, 9])]
+    given += enumerate(unusable, 6)
     vectors = table(spark, given, VECTORS)
     found = PermutationIndex.build(vectors).search(vectors).collect()
     assert_same_rows(found, brute_force(usable, list(range(6)), 20))

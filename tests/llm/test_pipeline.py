@@ -63,5 +63,6 @@ def test_sample_corpus(spark, sample, library):
     rows = corpus_pipeline.run(spark, str(sample)).collect()
     texts = {row.doc_id: decoded(library, row) for row in rows}
     assert len(rows) > len(texts) > 400
-    long_lines = [line for text in texts.values() for line in {*text.split("\n")} if len(line) > 120]
+    lines = [line for text in texts.values() for line in {*text.split("\n")}]
+    long_lines = [line for line in lines if len(line) > 120]
     assert len(long_lines) == len(set(long_lines))

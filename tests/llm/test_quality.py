@@ -143,7 +143,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path):
     assert sum(scored[key].predicted == truth[key] for key in held_out) >= 0.95 * len(held_out)
 
     flipped = [label ^ (key in held_out) for key, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    changed = pa.table({"doc_id": list(truth), "quality": flipped})
+    pq.write_table(changed, tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(sample / "documents.parquet"), tmp_path / "documents.parquet")
     for row in queries.quality_scores(spark, str(tmp_path)).collect():
         assert row.score == pytest.approx(scored[row.doc_id].score, abs=1e-6)

@@ -100,7 +100,7 @@ def test_many_chunks_and_blocks_with_a_passage_in_most_documents(cluster, window
 
 
 def test_hot_anchors_are_spread_and_copies_held_twice():
-    texts = [f"{prose(key, 9)} one common phrase of some forty bytes {key:050}" for key in range(300)]
+    texts = [f"{prose(n, 9)} one common phrase of some forty bytes {n:050}" for n in range(300)]
 
     def cut(texts: list[str], hot: list[int]) -> Fragments:
         data = np.frombuffer("".join(texts).encode(), np.uint8)
@@ -127,8 +127,9 @@ def test_empty_table_and_short_window(spark):
 
 
 def test_sample_corpus(spark, sample):
+    rows = sample_rows(sample, "documents", "doc_id", "text")
     expected = [
         (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for key, size, spans, kept in brute_force(sample_rows(sample, "documents", "doc_id", "text"))
+        for key, size, spans, kept in brute_force(rows)
     ]
     assert_same_rows(queries.repeated_passages(spark, str(sample)).collect(), expected)

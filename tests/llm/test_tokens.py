@@ -73,7 +73,8 @@ def test_odd_rows_encode_and_come_back(spark, tokenizer, library):
 
 def test_decoding_cut_characters_and_unknown_ids(spark, tokenizer, library):
     cut = [*ids_of(library, "日本😀")[1:-1], 99_999, 50_256]
-    rows = table(spark, [(1, cut), (2, None), (3, [None, -1, 64])], "doc_id long, token_ids array<int>")
+    lists = [(1, cut), (2, None), (3, [None, -1, 64])]
+    rows = table(spark, lists, "doc_id long, token_ids array<int>")
     expected = [(1, library.decode(cut, skip_special_tokens=False)), (2, ""), (3, "a")]
     assert rows_of(bpe.decode(rows, tokenizer)) == expected
 
