@@ -28,7 +28,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the quality rules keep. Each is judged by itself, whatever its id."""
+    """The rows that the quality rules keep. Each is decided by itself, whatever its id."""
     docs = docs.select(*COLUMNS)
     return kept_documents(docs, apply_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
