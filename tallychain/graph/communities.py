@@ -47,9 +47,9 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
 def _move_vertices(arcs: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
     """Each ``vertex`` of one level with its community as ``leader``, and the modularity gained.
 
-    Neighbours that move at once could just swap places. So sweeps come in pairs: one allows moves to
-    communities of a larger total degree, the other to those of a smaller one. They go on as long as
-    a pair raises the modularity.
+    Neighbours that move at once could just swap places. So sweeps come in pairs: one allows moves
+    to communities of a larger total degree, the other to those of a smaller one. They go on as long
+    as a pair raises the modularity.
     """
     best = materialize(
         arcs.groupBy("src").agg(F.sum("weight").alias("degree"), F.col("src").alias("home"))

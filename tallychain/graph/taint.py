@@ -1,11 +1,12 @@
 """Taint that mixes in proportion: the "haircut" rule (Möser, Böhme and Breuker 2014).
 
-Payments take effect one after another. Whatever a vertex pays has the share of taint that its balance
-has just then; what it pays beyond its balance is clean, and what a source pays is wholly tainted.
+Payments take effect one after another. Whatever a vertex pays has the share of taint that its
+balance has just then; what it pays beyond its balance is clean, and what a source pays is wholly
+tainted.
 
 The rule is linear, so each iteration moves only what the last one added, and only through the
-vertices that it reached. Taint always moves on to later payments. It can therefore never circle, and
-the walk ends by itself, when no payment's share grows by more than rounding.
+vertices that it reached. Taint always moves on to later payments. It can therefore never circle,
+and the walk ends by itself, when no payment's share grows by more than rounding.
 """
 
 from __future__ import annotations
@@ -89,10 +90,10 @@ def _diluted_legs(edges: DataFrame) -> DataFrame:
     """Both ends of each payment, with a ``scale`` that turns the rule into a running sum.
 
     A receipt dilutes the balance before it, and ``dilution`` sums the logarithms of those factors.
-    Taint that came in earlier has faded by exp(its dilution - the present one). So a payment's share
-    is its scale times the sum, over earlier receipts, of their share times their scale. Counting the
-    dilution as a ``level`` within an ``era`` of fixed span keeps the powers within a double. Nothing
-    outlasts the next era, and an empty balance skips one.
+    Taint that came in earlier has faded by exp(its dilution - the present one). So a payment's
+    share is its scale times the sum, over earlier receipts, of their share times their scale.
+    Counting the dilution as a ``level`` within an ``era`` of fixed span keeps the powers within a
+    double. Nothing outlasts the next era, and an empty balance skips one.
     """
     sides = both_ways(edges).select("src", "step", "value", (~F.col("forward")).alias("incoming"))
     incoming, level = F.col("incoming"), F.col("dilution") % _ERA_SPAN

@@ -3,7 +3,7 @@
 Four tables follow each other, and each records the batches that it holds:
 
 - ``transfers``: the latest line of every hash, with what it replaced.
-- ``receipts``: what every address received per month, so that a newly listed one brings its history.
+- ``receipts``: every address's monthly totals, so that a newly listed one brings its history.
 - ``listings``: the latest list of addresses of every scam.
 - ``report``: the takings. It changes last and in one step, so readers see whole batches only.
 """
@@ -31,7 +31,7 @@ _PAYMENT = "struct<address: string, month: string, value: decimal(38,0)>"
 
 
 class ScamTakings:
-    """The tables in ``folder``. Batches may come in any order, and one offered again counts once."""
+    """The tables in ``folder``. Batches may come in any order, and each counts once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -73,7 +73,7 @@ class ScamTakings:
             self._publish(batch)
 
     def add_fetches(self, fetches: DataFrame, batch_id: str) -> None:
-        """Take a batch of the tracker's records. A null list says nothing, an empty one withdraws."""
+        """Take a batch of the tracker's records. An empty list withdraws; a null one does not."""
         batch, known = f"fetches/{batch_id}", self.listings.read()
         offered = fetches.select(*known.columns).dropna(subset=["scam_id", "addresses"])
         newest_first = [F.desc("fetched_at"), F.desc("fetch_id")]

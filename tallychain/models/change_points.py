@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallychain.functions.amounts import or_zero, to_coins
+from tallychain.functions.amounts import to_coins
 from tallychain.functions.dates import utc_day
 from tallychain.operators.daily import every_day
 from tallychain.operators.joins import join_short_list
@@ -36,9 +36,9 @@ def activity_change_points(
     a factor of ``min_change``, the score reaches ``min_score`` and no day within reach has a higher
     one. Levels are geometric means, and takings are in coins.
 
-    Both levels must also hold for twice as long again, so a dip of six weeks is no shift.
-    Windows count calendar days, and a quiet day has no transactions and no takings. Only ``days`` or
-    more quiet days in a row are taken for a hole in the export, and are left out.
+    Both levels must also hold for twice as long again, so a dip of six weeks is no shift. Windows
+    count calendar days, and a quiet day has no transactions and no takings. Only ``days`` or more
+    quiet days in a row are taken for a hole in the export, and are left out.
     """
     # The windows see one row per metric and calendar day.
     series = Window.partitionBy("metric").orderBy("day")

@@ -44,8 +44,9 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
 
 
 def overlap_candidates(members: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs that can share ``min_shared`` items: ``sure`` many, and the ``unsure`` ones that
-    the set ``owner`` turns out to hold.
+    """The pairs that can still share ``min_shared`` items.
+
+    A pair shares ``sure`` many, and those of the ``unsure`` items that the set ``owner`` holds.
 
     A set's left-out items are its tail. A shared item outside both prefixes lies in the tail that
     starts at the rarer item, and either in the other tail or in the other prefix. A small bitmap of
@@ -95,7 +96,8 @@ def overlap_candidates(members: DataFrame, min_shared: int) -> DataFrame:
 
 def _bit(item: Column, word: int) -> Column:
     """The bit that an item sets in one word of a bitmap."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(item, F.lit(word)), 64))
+    place = F.pmod(F.hash(item, F.lit(word)), 64)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def _prefix_overlaps(prefixes: DataFrame) -> DataFrame:

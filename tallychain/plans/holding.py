@@ -18,9 +18,9 @@ def value_holding_times(transfers: DataFrame) -> DataFrame:
     Every receipt is a lot, and lots are spent in ledger order, split if need be. What they cannot
     cover is unfunded and is never charged to later lots. Ages are weighted by the amounts taken.
 
-    Laid end to end, an address's lots form a line, and so do the funded parts of its payments. Where
-    a payment overlaps a lot it takes from it, so merging the two lines replaces a queue that one
-    task would have to work through.
+    Laid end to end, an address's lots form a line, and so do the funded parts of its payments.
+    Where a payment overlaps a lot it takes from it, so merging the two lines replaces a queue that
+    one task would have to work through.
     """
     place = ledger_place().alias("place")
     moves = materialize(transfers.select("from_address", "to_address", "value", place))

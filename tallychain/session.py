@@ -7,8 +7,10 @@ settings. Applications that own their session may copy the ones they like.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -36,8 +38,10 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value and (name in settings or spark.conf.isModifiable(name)):
-            session.conf.set(name, value)
+        if inherited.get(name) != value:
+            # Spark refuses the settings that belong to the whole application.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session
 
 

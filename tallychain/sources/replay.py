@@ -30,7 +30,7 @@ def restore_export(lines: DataFrame) -> str:
 
 
 def restore_series_files(archived: DataFrame) -> dict[str, str]:
-    """Write each archived array as a file in scratch space; return the folders with their series."""
+    """Write each archived array as a scratch file, and return the folders with their series."""
     root = scratch_folder(archived.sparkSession, "series")
     dealt = archived.where(F.col("series").isin(*SERIES)).repartition(partitions_for(archived))
     dealt.select("series", "file_id", "body").write.partitionBy("series", "file_id").text(root.uri)
@@ -41,7 +41,7 @@ def restore_series_files(archived: DataFrame) -> dict[str, str]:
 
 
 def with_archived_labels(restored: DataFrame, archived: DataFrame) -> DataFrame:
-    """Give files read from :func:`restore_series_files` the id, run and time they were saved with."""
+    """Give files read from :func:`restore_series_files` their archived id, run and time."""
     file_id = F.regexp_extract("path", r"/file_id=([^/]*)/[^/]*\z", 1).cast("long").alias("file_id")
     labels = archived.select("file_id", "run_id", "saved_at")
     return restored.select(file_id, "series", "body").join(labels, "file_id")

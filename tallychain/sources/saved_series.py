@@ -14,7 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_saved_series(spark: SparkSession, path: str, series: str | None = None) -> DataFrame:
-    """One row per saved array: ``file_id``, ``run_id``, ``saved_at``, ``series``, ``body``, ``path``.
+    """Per file: ``file_id``, ``run_id``, ``saved_at``, ``series``, ``body`` and ``path``.
 
     A file's run is the name of its folder, and it was saved when it was last modified.
     By default ``path`` is a folder of runs, and the arrays are its ``monthly_<series>.json`` files.
@@ -37,8 +37,8 @@ def scan_saved_series(spark: SparkSession, path: str, series: str | None = None)
 def with_points(files: DataFrame) -> DataFrame:
     """The readable files, with their readable elements as typed ``points`` in place of ``body``.
 
-    A point has a ``month_start``, its ``place`` in the array, and a ``tx_count`` in a count series or
-    an ``avg_value`` in a mean series.
+    A point has a ``month_start``, its ``place`` in the array, and a ``tx_count`` in a count series
+    or an ``avg_value`` in a mean series.
     """
     series = F.col("series")
 

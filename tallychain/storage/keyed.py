@@ -2,7 +2,8 @@
 
 A batch only appends its own rows, as new versions of their keys. All files are bucketed by key, so
 the versions of a key lie in one bucket, and neither resolving them nor joining a batch to the table
-shuffles what is stored. The table is compacted, and given more buckets, when its batches have doubled.
+shuffles what is stored. The table is compacted, and given more buckets, when its batches have
+doubled.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ class KeyedTable(Table):
         return self._resolve(self.versions()) if self._resolve else self.versions()
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
-        """Add the rows as new versions. Until the next append they can be read as they were given."""
+        """Add the rows as new versions. They stay as given until the next append."""
         manifest = self._manifest()
         is_scattered = len(manifest.folders) >= max(
             _MIN_FOLDERS_TO_COMPACT, len(manifest.batches) // 2
@@ -88,7 +89,7 @@ class KeyedTable(Table):
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only by its catalog. Dropping an external table keeps its files."""
         name = f"tallychain_{uuid4().hex}"
         try:
             yield name

@@ -25,8 +25,9 @@ class BlockTransactionMatch(StreamJob):
     """Each transaction line with every line of its block that was delivered within seven days.
 
     A transaction shows at once, with nulls until such a block arrives. Deliveries may come in any
-    order. A watermarked join would drop those behind its watermark, so earlier lines wait in a table
-    instead. It is laid out by month of delivery, and a batch reads only the months within its reach.
+    order. A watermarked join would drop those behind its watermark, so earlier lines wait in a
+    table instead. It is laid out by month of delivery, and a batch reads only the months within its
+    reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -7,8 +7,6 @@ from itertools import combinations, pairwise, permutations
 from random import Random
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from tallychain.graph.communities import louvain_communities
 from tallychain.graph.components import connected_components

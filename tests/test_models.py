@@ -163,8 +163,9 @@ def test_a_zero_is_unusual_only_where_zeros_are_rare(spark):
     random = Random(9)
 
     def payment(**changes: object) -> dict:
-        value, price = (int(usual * random.uniform(0.8, 1.2)) for usual in (COIN, 10**9))
-        return {"from_address": "a", "to_address": "shop", "value": value, "gas_price": price} | changes
+        value, price = (int(mean * random.uniform(0.8, 1.2)) for mean in (COIN, 10**9))
+        usual = {"from_address": "a", "to_address": "shop", "value": value, "gas_price": price}
+        return usual | changes
 
     records = [payment() for _ in range(200)]
     records += [payment(from_address=f"user{n}", to_address="token", value=0) for n in range(50)]

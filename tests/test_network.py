@@ -58,7 +58,7 @@ class TestTaint:
         moves += [(*pair, 5 * COIN, day * DAY) for day, pair in enumerate(pairwise(trail))]
         moves += [(*pair, 1, second) for second, pair in enumerate(pairwise(chain))]
         moves += [("small", "x", COIN, 0), ("clean", "x", 999 * COIN, 1)]
-        moves += [(*pair, 1_000 * COIN, second) for second, pair in enumerate(pairwise("xyxyxy"), 2)]
+        moves += [(*pair, 1_000 * COIN, time) for time, pair in enumerate(pairwise("xyxyxy"), 2)]
         found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "large", "small"))
         rows = {row.address: row for row in found.collect()}
         assert all(rows[name].taint_share == pytest.approx(1) for name in trail + chain)

@@ -115,8 +115,8 @@ def test_saved_series_are_reloaded_in_order_without_the_unreadable(spark, tmp_pa
         ("one", date(2017, 1, 1), 2.5),
         ("one", date(2017, 2, 1), 3e20),
     ]
-    previewed = series.previews(saved.where("run_id = 'long'")).where("preview = 'sorted'").collect()
-    assert [row.tx_count for row in previewed] == list(range(2_001, 2_051))
+    previewed = series.previews(saved.where("run_id = 'long'")).where("preview = 'sorted'")
+    assert [row.tx_count for row in previewed.collect()] == list(range(2_001, 2_051))
 
 
 def test_a_saved_series_may_have_any_file_name(spark, tmp_path):
@@ -132,8 +132,8 @@ def test_files_of_any_name_are_loaded_whole_and_each_is_previewed_alone(spark, t
         (tmp_path / path).write_text(f'[["no month", 1], {body}]')
     saved = load_monthly_series(spark, held)
     assert [row.month_start.year for row in saved.whole().collect()] == [*range(2_001, 2_061)] * 2
-    shown = rows_of(saved.previews(), "series", "preview", "position", "month_start", "series_length")
-    assert shown == [
+    shown = "series", "preview", "position", "month_start", "series_length"
+    assert rows_of(saved.previews(), *shown) == [
         (kind, preview, position, date(year, 1, 1), 60)
         for kind in ("count", "mean")
         for preview, years in (("saved", range(2_060, 2_055, -1)), ("sorted", range(2_001, 2_051)))

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.text import json_row
 from tallychain.jobs.charts import MAX_SCAM_ELEMENTS
+from tallychain.session import side_session
 from tallychain.storage import keyed
 from tallychain.storage.runs import FORMATS, RunFolder
-from tallychain.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
+from tallychain.storage.scratch import (
+    LoopState,
+    materialize,
+    materialize_large,
+    materialize_result,
+    scratch_scope,
+    shared_folder,
+)
 from tallychain.storage.table import Table
 from tallychain.streaming.arrivals import first_arrivals
 from tests.support import plan_of, rows_of, stored
@@ -145,7 +153,25 @@ class TestKeyedTable:
         assert table.applied_batches() == ["plain", *"abc"]
 
 
+def test_a_side_session_inherits_settings_and_changes_none(spark):
+    caller = spark.newSession()
+    caller.conf.set("fs.example.endpoint", "somewhere")
+    side = side_session(caller, {"spark.sql.shuffle.partitions": "3"})
+    assert side.conf.get("fs.example.endpoint") == "somewhere"
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (side, caller)] == ["3", "8"]
+
+
 class TestScratch:
+    def test_a_result_outlives_the_tables_that_it_was_made_from(self, spark):
+        steps = []
+
+        def compute():
+            steps.append(materialize_large(spark.range(3).repartition(2)))
+            return steps[0]
+
+        assert materialize_result(spark, compute).count() == 3
+        assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+
     def test_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(self, spark):
         outside = materialize(spark.range(1))
         with scratch_scope(spark):

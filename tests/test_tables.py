@@ -111,7 +111,8 @@ def test_analyses_of_transfers_can_start_from_the_merged_table(spark, tmp_path):
 
 def test_scam_takings_follow_listings_and_corrections_through_a_stop(spark, tmp_path, monkeypatch):
     def paying(time, recipient, value):
-        line = transaction_line(hash="h", from_address="v", to_address=recipient, value=value * 10**20)
+        ends = {"from_address": "v", "to_address": recipient}
+        line = transaction_line(hash="h", value=value * 10**20, **ends)
         return delivered(spark, [(time, line)]), str(time)
 
     def listing(time, addresses):

@@ -83,7 +83,8 @@ def test_a_status_that_returns_starts_a_new_period(spark):
 
 def test_a_payment_has_the_status_last_seen_up_to_its_second(spark):
     scams = scams_of(spark, [("s", "x", ""), ("s", "x", ""), ("unseen", "x", "")])
-    sightings = [(1, 10, "s", "Down"), (2, 10, "s", "Up"), (3, 15, "s", None), (4, 20.5, "s", "Down")]
+    sightings = [(1, 10, "s", "Down"), (2, 10, "s", "Up"), (3, 15, "s", None)]
+    sightings += [(4, 20.5, "s", "Down")]
     payments = [("v", "x", value, time) for value, time in ((1, 9), (2, 10), (4, 20), (8, 21))]
     found = scam_tracker.scam_payments_by_status(
         transfers_of(spark, payments), scams, fetches_of(spark, sightings)
@@ -95,7 +96,8 @@ def test_a_payment_has_the_status_last_seen_up_to_its_second(spark):
 
 def test_exactly_half_counts_and_the_earlier_of_two_best_days_wins(spark):
     scams = scams_of(spark, [("s", "x", ""), ("s", "x", ""), ("s", "y", ""), ("t", "y", "")])
-    payments = [("v", "x", 2, 0), ("w", "x", 3, DAY - 1), ("v", "y", 5, DAY), ("u", "x", 0, 9 * DAY)]
+    payments = [("v", "x", 2, 0), ("w", "x", 3, DAY - 1), ("v", "y", 5, DAY)]
+    payments += [("u", "x", 0, 9 * DAY)]
     assert rows_of(scam_flows.scam_lifetimes(transfers_of(spark, payments), scams)) == [
         ("s", 3, 2, 10.0, START, START + DAY, START + DAY - 1, date(2017, 1, 1)),
         ("t", 1, 1, 5.0, START + DAY, START + DAY, START + DAY, date(2017, 1, 2)),
@@ -103,8 +105,8 @@ def test_exactly_half_counts_and_the_earlier_of_two_best_days_wins(spark):
 
 
 def test_campaigns_chain_through_hosts_and_addresses_but_not_through_blanks(spark):
-    entries = [("9", "x", "HTTP://www.One.example/a"), ("10", "y", "one.example:80"), ("8", "y", "")]
-    entries += [("1", "", ""), ("2", "", ""), ("3", "one.example", "")]
+    entries = [("9", "x", "HTTP://www.One.example/a"), ("10", "y", "one.example:80")]
+    entries += [("8", "y", ""), ("1", "", ""), ("2", "", ""), ("3", "one.example", "")]
     payments = transfers_of(spark, [("v", "x", 1, 0), ("v", "y", 2, 0), ("v", "Y", 4, 0)])
     assert rows_of(scam_flows.scam_campaigns(payments, scams_of(spark, entries))) == [
         ("1", "1", 1, 0, 0.0),
@@ -119,7 +121,7 @@ def test_campaigns_chain_through_hosts_and_addresses_but_not_through_blanks(spar
 def test_half_of_the_blocks_is_no_majority(spark):
     mined = [*((miner, START - 1) for miner in "bbaa"), *((miner, START) for miner in "ccd")]
     mined += [("", START), ("d", "never")]
-    lines = [block_line(hash=n, miner=miner, block_time=time) for n, (miner, time) in enumerate(mined)]
+    lines = [block_line(hash=n, miner=who, block_time=time) for n, (who, time) in enumerate(mined)]
     assert_same_rows(
         mining.mining_concentration(parse_blocks(delivered(spark, [*lines, lines[0]]))).collect(),
         [("2016-12", 4, 2, "a", 0.5, 0.5, 2), ("2017-01", 3, 2, "c", 2 / 3, 5 / 9, 1)],
@@ -140,7 +142,7 @@ def test_an_earlier_rank_may_lie_beyond_the_top_but_not_beyond_a_month(spark):
     paid += [("c", 3, 0), ("c", 3, 0), ("d", 3, 0), ("a", 1, 0), ("c", 0, 70)]
     transactions = transactions_of(
         spark,
-        [{"to_address": to, "value": v, "block_timestamp": START + day * DAY} for to, v, day in paid],
+        [{"to_address": to, "value": v, "block_timestamp": START + d * DAY} for to, v, d in paid],
     )
     contracts = parse_contracts(delivered(spark, [f"{address},,,,," for address in "abccd"]))
     assert rows_of(rankings.monthly_top_contracts(transactions, contracts, k=2)) == [
@@ -175,8 +177,9 @@ def test_a_correction_moves_a_payment_onto_or_off_the_list(spark):
 
 
 def test_fields_are_profiled_as_raw_bytes(spark):
+    lines = ["é,a,,,,", "é,a,,,,", "e, a,,,,", "short", None]
     sources = {
-        "contracts": (delivered(spark, ["é,a,,,,", "é,a,,,,", "e, a,,,,", "short", None]), CONTRACTS),
+        "contracts": (delivered(spark, lines), CONTRACTS),
         "blank": (delivered(spark, [",,,,,,,"]), SCAMS),
     }
     assert rows_of(export_field_profile(sources)) == [
