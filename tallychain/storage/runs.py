@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,23 +79,19 @@ class RunFolder:
     ) -> None:
         """Save the first ``limit`` rows as the single file ``<name>.json``, ready for a chart.
 
-        A warning is logged if there are more.
+        A warning is logged if there are more. The rows are read twice and should be stored.
         """
-        file_name, seen = f"{name}.json", Observation()
-        if (self.location / file_name).exists():
-            return
+        if rows.limit(limit + 1).count() > limit:
+            logger.warning("%s.json holds only the first %d rows of its report", name, limit)
         elements = _joined(rows, element, order, limit, separator=",")
-        counted = elements.observe(seen, F.bool_or("is_cut").alias("is_cut"))
-        self._write_file(counted.select(F.concat(F.lit("["), "text", F.lit("]"))), file_name)
-        if seen.get["is_cut"]:
-            logger.warning("%s holds only the first %d rows of its report", file_name, limit)
+        self._write_file(elements.select(F.concat(F.lit("["), "text", F.lit("]"))), f"{name}.json")
 
     def write_lines(
         self, rows: DataFrame, name: str, line: Column, order: Sequence[ColumnOrName], limit: int
     ) -> None:
         """Save the first ``limit`` rows as the lines of the single file ``<name>.txt``."""
         lines = _joined(rows, line, order, limit, separator="\n")
-        self._write_file(lines.select("text").where(F.col("text") != ""), f"{name}.txt")
+        self._write_file(lines.where(F.col("text") != ""), f"{name}.txt")
 
     def _write_file(self, text: DataFrame, file_name: str) -> None:
         target = self.location / file_name
@@ -119,9 +115,8 @@ class RunFolder:
 def _joined(
     rows: DataFrame, text: Column, order: Sequence[ColumnOrName], limit: int, separator: str
 ) -> DataFrame:
-    """One row: the ``text`` of the first ``limit`` rows in order, and whether it ``is_cut``."""
+    """One row that holds the texts of the first ``limit`` rows, in order."""
     entries = F.sort_array(F.collect_list(F.struct("_place", text.alias("text"))))
-    return first_rows(rows, order, limit + 1, place="_place").agg(
-        F.array_join(F.slice(entries["text"], 1, limit), separator).alias("text"),
-        (F.count("*") > limit).alias("is_cut"),
+    return first_rows(rows, order, limit, place="_place").agg(
+        F.array_join(entries["text"], separator).alias("text")
     )
