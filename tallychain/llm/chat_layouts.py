@@ -130,8 +130,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """``conv_id``, ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
 
     Paths that no layout names, such as ids and scores, are no part of a fingerprint. A record that
-    is null, is not JSON or fits no layout keeps its row, with a null layout and null turns. Rows
-    with null or repeated ids pass through, and texts of any length are taken whole.
+    is null, is not JSON or fits no layout keeps its row, with a null layout and null turns. So does
+    one that Spark's parser refuses for holding a string of over 20 million characters; no text is
+    ever cut, and :func:`turns_from_rows` has no such limit. Null and repeated ids pass through.
     """
     names: dict[str, str] = {}
     for layout in layouts:

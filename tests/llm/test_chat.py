@@ -57,6 +57,14 @@ def test_layouts_are_told_by_their_paths(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(format_chats(chats)))
 
 
+def test_a_long_text_is_taken_whole_or_its_record_is_flagged(spark):
+    sizes = table(spark, [(1_000_001,), (20_000_001,)], "conv_id int")
+    record = "to_json(named_struct('prompt', repeat('x', conv_id), 'completion', ''))"
+    records = sizes.withColumn("record", F.expr(record))
+    found = canonical_turns(records).select("layout", F.length(F.col("turns")[0]["text"]))
+    assert rows_of(found) == [(None, None), ("prompt", 1_000_001)]
+
+
 def test_a_new_layout_is_only_declared(spark):
     mapping = [Fields("user", ["qa.ask"]), Fields("assistant", ["qa.reply.body"])]
     nested = Layout("nested", ["qa.ask", "qa.reply.body"], [], mapping)
