@@ -82,8 +82,9 @@ def plan_mix(
         served=running(F.sum, "size"),
     )
     finish = (F.col("served") / F.col("target")).alias("finish")
+    # A range sort reads its input twice, once to sample it.
     merged = scan(
-        queued.select("doc_id", "epoch", "size", finish),
+        materialize(queued.select("doc_id", "epoch", "size", finish)),
         [],
         ["finish", "doc_id", "epoch"],
         spent=running(F.sum, "size"),
