@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallychain.llm.documents import WORD, doc_id, group_key, let, whole_text
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list, spread_join
 from tallychain.storage.scratch import materialize
 
 MIN_WORDS = 50
@@ -56,18 +56,23 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Policy:
+    """The rules, and what their calibration guarantees within each value of the ``stratum``."""
+
+    rules: Sequence[Rule] = RULES
+    stratum: str = "lang"
+    risk: float = 0.05
+    error: float = 0.05
+
+
+DEFAULT_POLICY = Policy()
+
+
 def apply_quality_rules(
-    docs: DataFrame,
-    labels: DataFrame,
-    stratum: str = "lang",
-    rules: Sequence[Rule] = RULES,
-    risk: float = 0.05,
-    error: float = 0.05,
+    docs: DataFrame, labels: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Measure the documents, calibrate the rules on their labels and apply them.
-
-    Each row gives ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, the ``failed_rules``, and
-    a ``version`` that tells apart the rows of one id.
+    """Per row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the ``failed_rules``.
 
     A document fails the base rules if it is too short or mostly repeats itself, as null and empty
     texts do; long ones are measured whole. Of the good documents that pass them, the calibrated
@@ -75,27 +80,29 @@ def apply_quality_rules(
     with too few labels to show that has only the base rules. Null is a stratum. A measure equal to
     its cutoff passes. Rows with null or repeated ids are decided each by itself.
     """
-    measures = materialize(measure(docs, stratum))
-    levels = materialize(calibrate(measures, labels, rules, risk, error))
-    verdicts = decide(measures, levels, rules)
-    return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules", "version")
-
+    measures = materialize(measure(docs, policy.stratum))
+    levels = materialize(calibrate(measures, labels, policy))
+    verdicts = decide(measures, levels, policy.rules)
+    return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`apply_quality_rules` did not reject."""
-    row = F.struct(doc_id(), _version(stratum))
-    rejected = materialize(
-        verdicts.where(~F.col("kept")).select(F.struct("doc_id", "version").alias("row")).distinct()
-    )
-    wrapped = docs.select(row.alias("row"), F.struct("*").alias("document"))
-    return wrapped.join(rejected, "row", "left_anti").select("document.*")
 
+def kept_documents(
+    docs: DataFrame, labels: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`apply_quality_rules` keeps.
 
-def _version(stratum: str) -> Column:
-    return F.xxhash64(whole_text(), group_key(stratum)).alias("version")
+    Joining verdicts back would shuffle the corpus. So the labelled documents are measured first,
+    and all are then filtered where they are read.
+    """
+    texts = docs.select(doc_id(), whole_text(), F.col(policy.stratum).alias("stratum"))
+    ids = materialize(labels.select(doc_id()).distinct())
+    labelled = materialize(measure(join_short_list(texts, ids, ["doc_id"], "left_semi"), "stratum"))
+    levels = materialize(calibrate(labelled, labels, policy))
+    measures = measure(docs, policy.stratum, F.struct("*").alias("document"))
+    return decide(measures, levels, policy.rules).where("kept").select("document.*")
 
 
-def measure(docs: DataFrame, stratum: str) -> DataFrame:
+def measure(docs: DataFrame, stratum: str, *carried: Column) -> DataFrame:
     """The counts that rules are made of, with ``doc_id``, ``stratum`` and ``base_failed``."""
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -117,7 +124,7 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
     counted = docs.select(
         doc_id(),
         group_key(stratum).alias("stratum"),
-        _version(stratum),
+        *carried,
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         # A generator is evaluated once; a projection would be repeated for each of its fields.
@@ -170,15 +177,14 @@ def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
     )
 
 
-def calibrate(
-    measures: DataFrame, labels: DataFrame, rules: Sequence[Rule], risk: float, error: float
-) -> DataFrame:
+def calibrate(measures: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
     """Per ``stratum`` that has one: the chosen ``level``, its evidence and each rule's cutoff.
 
     Among certified levels it is the one that rejects the most bad documents beyond good ones, the
     most lenient on a tie. ``labels`` has ``doc_id`` and ``quality``: 1 is good, 0 is bad, and other
     values are no labels. An id counts once, as good if any of its labels says so.
     """
+    rules = policy.rules
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id())
     ladder = F.sequence(F.lit(1), F.lit(LEVELS))
     failing = F.filter(ladder, lambda level: F.size(_failed(rules, level)) > 0)
@@ -191,7 +197,7 @@ def calibrate(
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )
     strata = steps.groupBy("stratum").agg(F.sum("good").alias("n_good"))
-    allowed = most_failures(F.col("n_good"), risk, error / max(strata.count(), 1))
+    allowed = most_failures(F.col("n_good"), policy.risk, policy.error / max(strata.count(), 1))
 
     upward = Window.partitionBy("stratum").orderBy("level")
     gain = F.col("bad_rejected") - F.col("good_rejected")

@@ -42,7 +42,8 @@ def test_counts_on_odd_rows(spark):
         *[(None, prose("unnamed", 60))] * 2,
     ]
     docs = documents(spark, rows)
-    verdicts = apply_quality_rules(docs, labels(spark, [(5, None), (None, 1), (7, 1), (7, 0)]))
+    marks = labels(spark, [(5, None), (None, 1), (7, 1), (7, 0)])
+    verdicts = apply_quality_rules(docs, marks)
     chars = [len("".join((text or "").split())) for _, text in rows]
     assert_same_rows(
         verdicts.select("doc_id", *COUNTS, "base_failed", "kept").collect(),
@@ -59,8 +60,9 @@ def test_counts_on_odd_rows(spark):
             *[(None, 60, chars[-1], 0, 0, 0, False, True)] * 2,
         ],
     )
-    kept = kept_documents(docs, verdicts)
-    assert kept.columns == docs.columns
+    kept = kept_documents(docs, marks)
+    assert kept.columns == docs.columns and "hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).count("regexp_extract_all(") == 3
     assert_same_rows(kept.select("doc_id", "text").collect(), [rows[at] for at in (4, 6, 8, 9, 10)])
     assert apply_quality_rules(documents(spark, []), labels(spark, [])).collect() == []
 
@@ -86,7 +88,9 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(cluster):
             text = prose(len(rows), 60) if at < plain else with_symbols(len(rows))
             marks.append((len(rows), int(at < plain + good_with_symbols)))
             rows.append((len(rows), text, lang))
-    verdicts = apply_quality_rules(documents(cluster, rows), labels(cluster, marks))
+    given = documents(cluster, rows), labels(cluster, marks)
+    verdicts = apply_quality_rules(*given)
+    assert rows_of(kept_documents(*given), "doc_id") == rows_of(verdicts.where("kept"), "doc_id")
     rejected = rows_of(verdicts.where("NOT kept"), "doc_id", "failed_rules")
     certified = [row for row in rows if row[2] in (None, "plain")]
     assert rejected == [(key, ["symbols"]) for key, text, _ in certified if "#" in text]
