@@ -17,7 +17,7 @@ from tallychain.llm import bpe
 from tallychain.llm.documents import doc_id, one_per_id, version
 from tallychain.llm.mixing import plan_mix
 from tallychain.llm.near_dedup import near_duplicate_groups
-from tallychain.llm.quality_rules import apply_quality_rules, kept_documents
+from tallychain.llm.quality_rules import kept_documents
 from tallychain.llm.queries import SOURCE_WEIGHTS, TOKENIZER_FILE, read_table, with_token_digests
 from tallychain.llm.substring_dedup import remove_repeats
 from tallychain.llm.tokenizer import load_tokenizer
@@ -29,8 +29,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the quality rules keep. Each is decided by itself, whatever its id."""
-    docs = docs.select(*COLUMNS)
-    return kept_documents(docs, apply_quality_rules(docs, read_table(spark, sf_dir, "labels")))
+    return kept_documents(docs.select(*COLUMNS), read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
