@@ -14,6 +14,7 @@ Every link is confirmed on the two texts' full sets of shingles.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -117,23 +118,22 @@ def _followers(members: DataFrame) -> DataFrame:
 def _components(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components that comparing all pairs in every bucket would give.
 
-    A document proposes only its best few partners at a time, since one link mostly makes the others
-    needless. That number grows until none has a partner left in another component.
+    At first a document proposes only its best few partners, since one link mostly makes the others
+    needless. If any had more, all that are still in another component are then proposed.
     """
     compared = materialize(followers.select("first", "doc_id").toDF("src", "dst").distinct())
     links = _confirmed(compared, texts, likeness)
     components = link_components(links)
-    partners, has_more = _FIRST_PARTNERS, True
-    while has_more:
+    for partners in (_FIRST_PARTNERS, sys.maxsize):
         tiles = _tiles(followers, components, texts, likeness)
         proposals = materialize_large(_proposals(tiles, likeness, partners))
-        (has_more,) = proposals.agg(F.bool_or("has_more")).first()
-        if has_more is None:
+        proposed, cut_short = proposals.agg(F.count("*"), F.count_if("has_more")).first()
+        if proposed:
+            pairs = materialize(proposals.select("src", "dst").subtract(compared))
+            compared, links = compared.union(pairs), links.union(_confirmed(pairs, texts, likeness))
+            components = link_components(links)
+        if not cut_short:
             break
-        pairs = materialize(proposals.select("src", "dst").distinct().subtract(compared))
-        compared, links = compared.union(pairs), links.union(_confirmed(pairs, texts, likeness))
-        components = link_components(links)
-        partners *= 8
     return components
 
 

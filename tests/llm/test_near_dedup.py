@@ -102,6 +102,17 @@ def test_a_crowded_bucket_whose_first_document_is_like_no_other(cluster):
     assert_same_rows(found, brute_force(rows, 85))
 
 
+def test_partners_beyond_the_first_few_are_compared_too(spark, monkeypatch):
+    """With blank bitmaps every pair looks alike, and the one similar pair is proposed last."""
+    monkeypatch.setattr(shingles, "parity_bitmap", lambda hashes: bytes(8))
+    draw, base = random.Random(3), prose("base", 300)
+    rows = [(key, edited(base, 4, draw)) for key in range(40)]
+    rows.append((40, edited(rows[-1][1], 1, draw)))
+    likeness = Likeness(percent=95, bands=2, band_size=1)
+    found = near_duplicate_groups(documents(spark, rows), likeness)
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(40, 39)]
+
+
 def test_components_across_parts(spark):
     draw = random.Random(2)
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(170)]
