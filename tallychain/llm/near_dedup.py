@@ -29,7 +29,7 @@ from tallychain.llm import shingles
 from tallychain.llm.batches import map_slabs
 from tallychain.llm.components import link_components
 from tallychain.llm.documents import doc_id, one_per_id, text_bytes, version
-from tallychain.operators.joins import spread_join
+from tallychain.operators.joins import join_short_list, spread_join
 from tallychain.operators.ranking import first_per_key
 from tallychain.storage.scratch import materialize, materialize_large, materialize_result
 
@@ -72,8 +72,9 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     distinct = materialize_large(first_per_key(profiles, ["digest"], ["doc_id"]))
 
     followers = _followers(distinct.select("doc_id", F.explode("buckets").alias("bucket")))
-    involved = followers.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct()
-    texts = materialize_large(one_per_id(versions.join(involved, "doc_id", "left_semi")))
+    ids = followers.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct()
+    involved = join_short_list(versions, materialize(ids), ["doc_id"], "left_semi")
+    texts = materialize_large(one_per_id(involved))
 
     classes = distinct.join(_components(followers, texts, likeness), "doc_id", "left").select(
         "digest", F.coalesce("component_id", "doc_id").alias("component_id")
