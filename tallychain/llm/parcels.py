@@ -1,39 +1,41 @@
 """Shuffling small fixed-size records in bulk.
 
 Spark spends more on a row than such a record holds. So a task packs all its records for one
-destination, their ``route``, into a single compressed row.
+destination, their ``route``, into a single row. The more routes there are, the smaller the parcels
+get; the smallest are left to the shuffle's own compression, and so cost no work of their own here.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallychain.llm.batches import flat_bytes, split_bytes
 
 SCHEMA = "route long, weight long, size long, payload binary"
+_LEAST_COMPRESSED_BYTES = 512
 
 
 def pack(records: np.ndarray, routes: np.ndarray, weights: np.ndarray | None = None) -> pa.Table:
     """One parcel per route, with the summed weight of its records (by default their number)."""
     order = np.argsort(routes)
     distinct, firsts = np.unique(routes[order], return_index=True)
-    groups = [order[start:end] for start, end in pairwise([*firsts, len(order)])]
-    totals = [len(group) if weights is None else int(weights[group].sum()) for group in groups]
-    codec = pa.Codec("zstd", compression_level=1)
-    payloads = [codec.compress(records.take(group).tobytes(), asbytes=True) for group in groups]
-    return pa.table(
-        {
-            "route": distinct.astype(np.int64),
-            "weight": pa.array(totals, pa.int64()),
-            "size": pa.array([len(group) * records.itemsize for group in groups], pa.int64()),
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
+    bounds = np.append(firsts, len(order))
+    weight_before = bounds if weights is None else np.append(0, np.cumsum(weights[order]))[bounds]
+    sizes = np.diff(bounds) * records.itemsize
+    payloads = split_bytes(records.take(order).view(np.uint8), bounds * records.itemsize)
+
+    codec, is_large = pa.Codec("zstd", compression_level=1), sizes >= _LEAST_COMPRESSED_BYTES
+    smaller = [codec.compress(each.as_buffer(), asbytes=True) for each in payloads.filter(is_large)]
+    payloads = pc.replace_with_mask(payloads, is_large, pa.array(smaller, payloads.type))
+    columns = [distinct.astype(np.int64), np.diff(weight_before), sizes, payloads.cast(pa.binary())]
+    return pa.table(columns, names=["route", "weight", "size", "payload"])
 
 
 def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
     """The records of all the parcels, in no order."""
-    codec = pa.Codec("zstd")
-    contents = zip(parcels["payload"].to_pylist(), parcels["size"].to_pylist(), strict=True)
-    return np.frombuffer(b"".join(codec.decompress(*content) for content in contents), record)
+    codec, is_large = pa.Codec("zstd"), parcels["size"].to_numpy() >= _LEAST_COMPRESSED_BYTES
+    small, _ = flat_bytes(parcels["payload"].filter(~is_large).combine_chunks())
+    large = (parcels[name].filter(is_large).to_pylist() for name in ("payload", "size"))
+    return np.frombuffer(b"".join([small, *map(codec.decompress, *large)]), record)
