@@ -17,7 +17,7 @@ from tallychain.llm.fragments import Fragments
 from tallychain.llm.substring_dedup import remove_repeats
 from tallychain.llm.suffix_sort import COVER, PERIOD, sorted_buckets
 from tests.llm.support import documents, prose, sample_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, lose_executor, rows_of
 
 
 def brute_force(rows: list[tuple], window: int = 50) -> list[tuple]:
@@ -120,6 +120,13 @@ def test_whole_characters_and_carried_columns(spark):
     assert rows_of(cut.where("doc_id = 2"), "kept", "lang", "route") == [(b"<>", None, "clash")]
 
 
+def test_a_lost_executor_changes_nothing(cluster):
+    cut = remove_repeats(documents(cluster, [(key, prose(key % 7, 30)) for key in range(40)]))
+    before = cut.collect()
+    lose_executor(cluster)
+    assert_same_rows(cut.collect(), before)
+
+
 def test_empty_table_and_short_window(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least 16"):
