@@ -104,7 +104,7 @@ def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and whether the rules, calibrated per language, keep it."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    verdicts = apply_quality_rules(docs, labels).drop("version")
+    verdicts = apply_quality_rules(docs, labels)
     return verdicts.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
