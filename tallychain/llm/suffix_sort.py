@@ -36,15 +36,14 @@ def sorted_buckets(
     With each bucket comes whether a suffix differs from the one before within that depth. Equal
     suffixes share a bucket. Every suffix must have ``depth`` bytes, and ``depth`` be 14 or more.
     """
-    words = words_of(text)
+    # An aligned copy in the machine's byte order is much faster to read at random than the view.
+    words = words_of(text).astype(np.uint64)
     ranks = _sample_ranks(words, starts, depth - PERIOD + 1)
     every = max(1, bucket_size // _SPLITTER_SPACING)
     splitters = np.unique(np.sort(words[starts[::_SPLITTER_SPACING]])[every::every])
     bucket_of = np.searchsorted(splitters, words[starts]).astype(np.int32)
     for bucket in np.flatnonzero(np.bincount(bucket_of)):
-        suffixes = starts[bucket_of == bucket]
-        opens = np.arange(len(suffixes)) == 0
-        _refine(suffixes, opens, words[suffixes])
+        suffixes, opens = _by_first_word(starts.compress(bucket_of == bucket), words)
         _resolve_ties(suffixes, opens, ranks, last_words=words[depth - WORD_BYTES :])
         yield suffixes, opens
 
@@ -55,17 +54,29 @@ def _sample_ranks(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarr
     for step in range(PERIOD):
         wanted[starts + step] = True
     samples = np.flatnonzero(wanted & np.tile(_IS_SAMPLED, len(words) // PERIOD + 1)[: len(words)])
-    opens = np.arange(len(samples)) == 0
-    for offset in range(0, depth, WORD_BYTES):
-        _refine(samples, opens, words[samples + min(offset, depth - WORD_BYTES)])
+    samples, opens = _by_first_word(samples, words)
+    for offset in range(WORD_BYTES, depth, WORD_BYTES):
+        _refine(samples, opens, words.take(samples + min(offset, depth - WORD_BYTES)))
     ranks = np.zeros((len(words) // PERIOD + 1) * len(COVER), np.int32)
     ranks[_slots(samples)] = np.cumsum(opens)
     return ranks
 
 
 def _slots(samples: np.ndarray) -> np.ndarray:
-    period, residue = np.divmod(samples, PERIOD)
-    return period * len(COVER) + _SLOT[residue]
+    return samples // PERIOD * len(COVER) + _SLOT.take(_residues(samples))
+
+
+def _residues(offsets: np.ndarray) -> np.ndarray:
+    """NumPy divides by a constant several times faster than it takes a remainder."""
+    return offsets - offsets // PERIOD * PERIOD
+
+
+def _by_first_word(suffixes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes in order of their first word, and which of them open a group of equal ones."""
+    keys = words.take(suffixes)
+    order = np.argsort(keys)
+    keys = keys.take(order)
+    return suffixes.take(order), np.append(True, keys[1:] != keys[:-1])
 
 
 def _resolve_ties(
@@ -80,10 +91,11 @@ def _resolve_ties(
         members, firsts = suffixes[tied], opens[tied]
         heads = np.flatnonzero(firsts)
         sizes = np.diff(heads, append=len(members))
-        pivots = np.repeat(members[heads + sizes // 2], sizes)
-        step = _STEP[members % PERIOD, pivots % PERIOD]
-        side = np.sign(ranks[_slots(members + step)] - ranks[_slots(pivots + step)])
-        own, other = last_words[members], last_words[pivots]
+        middles = members[heads + sizes // 2]
+        pivots = np.repeat(middles, sizes)
+        step = _STEP.take(_residues(members) * PERIOD + _residues(pivots))
+        side = np.sign(ranks.take(_slots(members + step)) - ranks.take(_slots(pivots + step)))
+        own, other = last_words.take(members), np.repeat(last_words.take(middles), sizes)
         side = np.where(side == 0, (own > other).astype(np.int8) - (own < other), side)
         _refine(members, firsts, side)
         suffixes[tied], opens[tied] = members, firsts
@@ -98,9 +110,11 @@ def _refine(suffixes: np.ndarray, opens: np.ndarray, keys: np.ndarray) -> None:
     """Sort each group by key and split it where the key changes. All three change in place."""
     group = np.cumsum(opens)
     is_mixed = np.zeros(group[-1] + 1, bool)
-    is_mixed[group[1:][(keys[1:] != keys[:-1]) & ~opens[1:]]] = True
-    mixed = np.flatnonzero(is_mixed[group])
-    order = mixed[np.argsort(keys[mixed])]
-    order = order[np.argsort(group[order], kind="stable")]
-    suffixes[mixed], keys[mixed] = suffixes[order], keys[order]
+    is_mixed[group[1:].compress((keys[1:] != keys[:-1]) & ~opens[1:])] = True
+    mixed = np.flatnonzero(is_mixed.take(group))
+    by_key = mixed.take(np.argsort(keys.take(mixed)))
+    # Sorting numbers, each a group above a place by key, is far cheaper than a stable argsort.
+    places = np.sort(group.take(by_key) << 32 | np.arange(len(mixed))) & 0xFFFFFFFF
+    order = by_key.take(places)
+    suffixes[mixed], keys[mixed] = suffixes.take(order), keys.take(order)
     opens[1:] |= keys[1:] != keys[:-1]
