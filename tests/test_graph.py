@@ -8,6 +8,7 @@ from random import Random
 
 import numpy as np
 
+from tallychain.graph import communities
 from tallychain.graph.communities import louvain_communities
 from tallychain.graph.components import connected_components
 from tallychain.graph.forest import ancestors, follow_to_roots
@@ -15,7 +16,8 @@ from tallychain.graph.pagerank import pagerank
 from tallychain.graph.strong import strong_components
 from tallychain.graph.trails import earliest_arrivals
 from tallychain.graph.triangles import three_cycle_counts
-from tests.support import assert_same_rows, rows_of, stored
+from tallychain.storage import scratch
+from tests.support import assert_same_rows, plan_of, rows_of, stored
 
 EDGES = "src long, dst long"
 
@@ -110,3 +112,36 @@ def test_communities_are_the_planted_cliques_despite_a_hub(spark):
     edges += [(0, vertex) for clique in cliques for vertex in clique]
     found = as_groups(louvain_communities(stored(spark, edges, EDGES)))
     assert {group - {0} for group in found} - {frozenset()} == set(cliques)
+
+
+def test_communities_broadcast_nothing_that_grows_with_the_graph(spark, monkeypatch):
+    cliques = [frozenset(range(4)), frozenset(range(4, 9))]
+    edges = [(3, 4), *(pair for clique in cliques for pair in combinations(clique, 2))]
+    plans, write = [], scratch._write
+
+    def recorded(rows, folder):
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write", recorded)
+    found = louvain_communities(stored(spark, edges, EDGES))
+    assert as_groups(found) == set(cliques) and found.sparkSession is spark
+    assert sum("BroadcastExchange" in plan for plan in plans) == 0 < len(plans)
+
+
+def test_spreading_the_arcs_of_hubs_changes_no_move(spark, monkeypatch):
+    pairs = {edge for pair in random_edges(5, 30, 70) for edge in (pair, pair[::-1])}
+    arcs = stored(spark, [(*pair, 1.0) for pair in pairs], f"{EDGES}, weight double")
+    degrees = Counter(src for src, _ in pairs)
+    singles = [(src, float(degree), src) for src, degree in degrees.items()]
+    start = stored(spark, singles, "src long, degree double, home long")
+
+    def swept_twice() -> list[tuple]:
+        with communities._sweeps(arcs, start.drop("home"), float(len(pairs))) as sweep:
+            return rows_of(sweep(scratch.materialize(sweep(start, True)), False))
+
+    plain = swept_twice()
+    assert len(plain) == len(degrees) and any(src != home for src, _, home, *_ in plain)
+    hubs = stored(spark, [(src, 2) for src, _ in degrees.most_common(4)], "src long, _lanes long")
+    monkeypatch.setattr(communities, "hot_keys", lambda rows, keys: hubs)
+    assert swept_twice() == plain
