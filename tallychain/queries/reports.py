@@ -12,7 +12,12 @@ from tallychain.jobs.reports import Exports, run_reports
 from tallychain.jobs.series import SavedSeries, load_monthly_series
 from tallychain.plans import activity, gas, mining, rankings, scam_value, series, totals
 from tallychain.sources.ledger import Ledger
-from tallychain.sources.replay import restore_export, restore_series_files, with_archived_labels
+from tallychain.sources.replay import (
+    restore_export,
+    restore_series_files,
+    shelve_series,
+    with_archived_labels,
+)
 from tallychain.storage.scratch import materialize_result, scratch_folder, scratch_scope
 
 _ARCHIVED_AS = {
@@ -190,11 +195,11 @@ def _run_on_exports(
 
 def _restored_series(ledger: Ledger) -> SavedSeries:
     """The archived arrays, written out as files again and loaded from those."""
-    archived = ledger.table("report_files")
 
     def reload() -> DataFrame:
-        loaded = load_monthly_series(ledger.spark, restore_series_files(archived))
-        return with_archived_labels(loaded.files, archived)
+        shelved = shelve_series(ledger.table("report_files"))
+        loaded = load_monthly_series(ledger.spark, restore_series_files(shelved))
+        return with_archived_labels(loaded.files, shelved)
 
     return SavedSeries(materialize_result(ledger.spark, reload))
 

@@ -7,8 +7,10 @@ rebuild their output from the archive, its rows are handed to them again, unchan
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -17,10 +19,12 @@ from tallychain.functions.dates import epoch_micros, utc_timestamp
 from tallychain.operators.sizing import partitions_for
 from tallychain.sources.inbox import Inbox
 from tallychain.sources.saved_series import SERIES
-from tallychain.storage.scratch import scratch_folder
+from tallychain.storage.scratch import materialize, scratch_folder
 
 BATCH_COUNT = 3
 
+_FILES_PER_SHELF = 2_000
+
 
 def restore_export(lines: DataFrame) -> str:
     """Write a line table as a folder of text files in scratch space and return its path."""
@@ -29,22 +33,44 @@ def restore_export(lines: DataFrame) -> str:
     return folder.uri
 
 
-def restore_series_files(archived: DataFrame) -> dict[str, str]:
-    """Write each archived array as a scratch file, and return the folders with their series."""
-    root = scratch_folder(archived.sparkSession, "series")
-    dealt = archived.where(F.col("series").isin(*SERIES)).repartition(partitions_for(archived))
-    dealt.select("series", "file_id", "body").write.partitionBy("series", "file_id").text(root.uri)
+def shelve_series(archived: DataFrame) -> DataFrame:
+    """Store each archived array with the ``shelf`` and ``slot`` that its file will have.
+
+    A shelf is one folder of a series. Folders are made, committed and listed one by one, so
+    there must be far fewer of them than files.
+    """
+    known = archived.where(F.col("series").isin(*SERIES))
+    shelves = max(partitions_for(archived), known.count() // _FILES_PER_SHELF)
+    shelf = F.pmod(F.xxhash64("file_id"), shelves).cast("int")
+    slot = F.row_number().over(Window.partitionBy("series", "shelf").orderBy("file_id")) - 1
+    return materialize(known.withColumn("shelf", shelf).withColumn("slot", slot))
+
+
+def restore_series_files(shelved: DataFrame) -> dict[str, str]:
+    """Write each shelved array as a scratch file, and return the folders with their series."""
+    root = scratch_folder(shelved.sparkSession, "series")
+    dealt = shelved.select("series", "shelf", "slot", "body").repartitionById(
+        partitions_for(shelved), "shelf"
+    )
+    if root.mounted_path:
+        _write_to_mount(dealt, root.mounted_path)
+    else:
+        # One task writes a whole shelf and numbers its files from 0, so each is named by its slot.
+        in_order = dealt.sortWithinPartitions("series", "shelf", "slot").drop("slot")
+        in_order.write.option("maxRecordsPerFile", 1).partitionBy("series", "shelf").text(root.uri)
     folders = {series: root / f"series={series}" for series in SERIES}
     for folder in folders.values():
         folder.make_folder()
     return {folder.uri: series for series, folder in folders.items()}
 
 
-def with_archived_labels(restored: DataFrame, archived: DataFrame) -> DataFrame:
+def with_archived_labels(restored: DataFrame, shelved: DataFrame) -> DataFrame:
     """Give files read from :func:`restore_series_files` their archived id, run and time."""
-    file_id = F.regexp_extract("path", r"/file_id=([^/]*)/[^/]*\z", 1).cast("long").alias("file_id")
-    labels = archived.select("file_id", "run_id", "saved_at")
-    return restored.select(file_id, "series", "body").join(labels, "file_id")
+    name = r"/shelf=(\d+)/[^/]*\.c(\d+)\.txt\z"
+    shelf, slot = (F.regexp_extract("path", name, group).cast("int") for group in (1, 2))
+    found = restored.select("series", shelf.alias("shelf"), slot.alias("slot"), "body")
+    labelled = found.join(shelved.drop("body"), ["series", "shelf", "slot"])
+    return labelled.select("file_id", "series", "body", "run_id", "saved_at")
 
 
 def split_into_batches(
@@ -75,6 +101,24 @@ def redeliver(
         yield count - number - 1
 
 
+def _write_to_mount(shelved: DataFrame, root: str) -> None:
+    """Let the tasks write the files that Spark's text writer would, to a folder that all share.
+
+    Without Hadoop's native library, that writer starts two ``chmod`` processes per local file.
+    """
+
+    def write(rows: Iterator[Row]) -> None:
+        # A repeated task replaces a file in one step, so that no reader finds it half written.
+        draft = f".{uuid4().hex}"
+        for series, shelf, slot, body in rows:
+            folder = Path(root, f"series={series}", f"shelf={shelf}")
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / draft).write_bytes((body or b"") + b"\n")
+            (folder / draft).replace(folder / f"part.c{slot}.txt")
+
+    shelved.withColumn("body", F.col("body").cast("binary")).foreachPartition(write)
+
+
 def _ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
     """Conditions that put every row into exactly one of ``count`` equally wide ranges.
 

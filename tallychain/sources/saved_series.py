@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tallychain.functions.dates import month_start, utc_timestamp
 from tallychain.functions.parsing import to_finite_double, to_long
+from tallychain.session import in_session, side_session
 
 SERIES = ("count", "mean")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default a file counts as 4 MB at least, which gives a task only a handful of these small ones.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 def scan_saved_series(spark: SparkSession, path: str, series: str | None = None) -> DataFrame:
@@ -21,10 +24,11 @@ def scan_saved_series(spark: SparkSession, path: str, series: str | None = None)
     Given a ``series``, every file of the path or glob is taken as one, whatever its name.
     """
     names = "monthly_*.json" if series is None else "*"
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    reader = side_session(spark, _SMALL_FILES).read
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
     file_path = F.col("_metadata.file_path")
     named_series = F.regexp_extract(file_path, r"/monthly_([^/]*)\.json\z", 1)
-    return files.select(
+    described = files.select(
         F.xxhash64(file_path).alias("file_id"),
         F.regexp_extract(file_path, r"/([^/]*)/[^/]*\z", 1).alias("run_id"),
         utc_timestamp("_metadata.file_modification_time").alias("saved_at"),
@@ -32,6 +36,7 @@ def scan_saved_series(spark: SparkSession, path: str, series: str | None = None)
         F.col("value").alias("body"),
         file_path.alias("path"),
     )
+    return in_session(described, spark)
 
 
 def with_points(files: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ class Location:
         """The absolute URI, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The operating system's path, if this lies on a local or mounted file system."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
