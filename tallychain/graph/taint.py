@@ -4,26 +4,34 @@ Payments take effect one after another. Whatever a vertex pays has the share of
 balance has just then; what it pays beyond its balance is clean, and what a source pays is wholly
 tainted.
 
-The rule is linear, so each iteration moves only what the last one added, and only through the
-vertices that it reached. Taint always moves on to later payments. It can therefore never circle,
-and the walk ends by itself, when no payment's share grows by more than rounding.
+The rule is linear, so each hop moves only what the last one added, and only to recipients that pay
+again later. Taint always moves on to later payments. It can therefore never circle, and the walk
+ends by itself, when no payment's share grows by more than rounding.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallychain.functions.amounts import as_double, or_zero, ratio
-from tallychain.graph.numbering import both_ways, number_vertices
-from tallychain.operators.balances import with_balances
-from tallychain.operators.joins import repeated_join, spread_join
-from tallychain.operators.scans import running, scan_many_groups
+from tallychain.graph.numbering import both_ways
+from tallychain.operators.balances import balance_passes
+from tallychain.operators.joins import spread_join
+from tallychain.operators.scans import (
+    Scanner,
+    group_size,
+    overall,
+    position,
+    preceding,
+    running,
+    scan_in_passes,
+    scan_many_groups,
+)
+from tallychain.operators.sizing import partitions_for, shuffle_partitions
 from tallychain.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -31,36 +39,38 @@ logger = logging.getLogger(__name__)
 # Shares pass through logarithms of up to _ERA_SPAN, which leaves them about twelve exact places.
 _ROUNDING = 1e-12
 _ERA_SPAN = 200.0
-# The gains of this many iterations are added up together, which keeps plans short.
-_GAINS_PER_SUM = 24
-_ACCOUNT = ["src", "era"]
+# Any task can sort this many legs, so a vertex's history is never cut finer for its size alone.
+_LEAST_STRETCH = 250_000
+# This many hops run as one plan, with nothing stored between them.
+_HOPS_PER_PLAN = 5
+# With fewer entries per payment than this, a hop first picks out the payments that they reach.
+_SPARSE = 0.01
+# The totals of this many plans are added up together, which keeps the last plan short.
+_TOTALS_PER_SUM = 24
+_ACCOUNT = ["src", "stretch"]
+_LEG = [*_ACCOUNT, "turn", "scale"]
+
+_stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 def spread_taint(payments: DataFrame, sources: DataFrame) -> DataFrame:
     """What each ``vertex`` ``received`` and holds as ``balance``, and the tainted part of both.
 
-    ``payments`` is stored and has a positive ``value`` per edge, and a ``step`` that orders them.
+    ``payments`` is stored. Each edge has a positive ``value``, a ``payment`` number of its own and
+    a ``step`` of any type that orders it.
     """
-    graph = number_vertices(payments)
-    source_ids = materialize(
-        graph.vertices.join(sources, "vertex", "left_semi").select(F.col("id").alias("src"))
-    )
-    legs = materialize(_diluted_legs(graph.edges))
-    receipt = F.struct("src", "era", "scale", "value").alias("receipt")
-    sent = legs.where(~F.col("incoming")).select("step", *_ACCOUNT, "scale")
-    sends = materialize(sent.join(legs.where("incoming").select("step", receipt), "step"))
-
-    last = F.max_by(F.struct("era", "level", "after"), "step").alias("last")
-    received = as_double(F.max("received")).alias("received")
-    closing = materialize(legs.groupBy("src").agg(last, received))
-    entered = materialize(
-        _gains(sends, source_ids)
-        .groupBy("receipt.src", "receipt.era")
-        .agg(
-            F.sum(F.col("gain") * F.col("receipt.value")).alias("tainted"),
-            F.sum(F.col("gain") * F.col("receipt.scale")).alias("entered"),
-        )
+    sides = both_ways(payments).select(
+        F.col("src").alias("vertex"),
+        "payment",
+        "step",
+        "value",
+        (~F.col("forward")).alias("incoming"),
     )
+    legs = materialize(scan_in_passes(sides, ["vertex"], ["step"], _diluted_legs))
+    closing = legs.where(F.col("last").isNotNull()).select("src", "last.vertex", "last")
+    source_ids = materialize(closing.join(sources, "vertex", "left_semi").select("src"))
+    entered = _settle(materialize(_sends(legs, source_ids)))
+
     eras_ago = F.col("last.era") - F.col("era")
     fading = F.when(eras_ago <= 1, F.exp(-F.col("last.level") - eras_ago * _ERA_SPAN))
     taint = (
@@ -71,14 +81,12 @@ def spread_taint(payments: DataFrame, sources: DataFrame) -> DataFrame:
     is_source = F.col("is_source").isNotNull()
     share = F.when(is_source, 1.0).otherwise(F.least(or_zero("share"), F.lit(1.0)))
     return (
-        graph.vertices.withColumnRenamed("id", "src")
-        .join(closing, "src")
-        .join(taint, "src", "left")
+        closing.join(taint, "src", "left")
         .join(source_ids.withColumn("is_source", F.lit(True)), "src", "left")
         .select(
             "vertex",
             is_source.alias("is_source"),
-            "received",
+            "last.received",
             or_zero("tainted").alias("tainted_received"),
             F.col("last.after").alias("balance"),
             (F.col("last.after") * share).alias("tainted_balance"),
@@ -86,7 +94,7 @@ def spread_taint(payments: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _diluted_legs(edges: DataFrame) -> DataFrame:
+def _diluted_legs(sides: DataFrame, scanned: Scanner) -> DataFrame:
     """Both ends of each payment, with a ``scale`` that turns the rule into a running sum.
 
     A receipt dilutes the balance before it, and ``dilution`` sums the logarithms of those factors.
@@ -94,57 +102,141 @@ def _diluted_legs(edges: DataFrame) -> DataFrame:
     share is its scale times the sum, over earlier receipts, of their share times their scale.
     Counting the dilution as a ``level`` within an ``era`` of fixed span keeps the powers within a
     double. Nothing outlasts the next era, and an empty balance skips one.
+
+    ``src`` numbers the vertex and ``turn`` its legs, of which only the final one has ``last``.
     """
-    sides = both_ways(edges).select("src", "step", "value", (~F.col("forward")).alias("incoming"))
     incoming, level = F.col("incoming"), F.col("dilution") % _ERA_SPAN
-    diluted = scan_many_groups(
-        with_balances(sides, "src", ["step"]),
-        ["src"],
-        ["step"],
+    outgoing = (~incoming).cast("long")
+    diluted = scanned(
+        balance_passes(sides, scanned),
         dilution=running(F.sum, or_zero(F.when(incoming, F.log(ratio("after", "before"))))),
         fresh_starts=running(F.sum, (F.col("before") == 0).cast("long")),
+        src=overall(F.min, 2 * F.col("payment") + outgoing),
+        turn=position(),
+        turns=group_size(),
+        paid=running(F.sum, outgoing),
+        all_paid=overall(F.sum, outgoing),
     )
     era = 2 * F.col("fresh_starts") + F.round((F.col("dilution") - level) / _ERA_SPAN)
+    era = era.cast("long").alias("era")
     funded = F.least(ratio("before", "value"), F.lit(1.0))
     scale = F.when(incoming, ratio("value", "after") * F.exp(level))
+    amounts = (as_double(name).alias(name) for name in ("received", "after"))
+    last = F.struct("vertex", era, level.alias("level"), *amounts)
     return diluted.select(
         "src",
-        "step",
+        "turn",
+        "payment",
         "incoming",
-        "received",
-        as_double("value").alias("value"),
-        as_double("after").alias("after"),
-        era.cast("long").alias("era"),
-        level.alias("level"),
+        era,
         scale.otherwise(funded * F.exp(-level)).alias("scale"),
+        F.when(incoming, as_double("value")).alias("value"),
+        (F.col("paid") < F.col("all_paid")).alias("passes_on"),
+        F.when(F.col("turn") == F.col("turns"), last).alias("last"),
+    )
+
+
+def _sends(legs: DataFrame, source_ids: DataFrame) -> DataFrame:
+    """Every payment that can carry taint: its sender's leg, and its recipient's as ``to_*``.
+
+    A vertex's legs are cut into stretches, each within one era and small enough for one task.
+    A stretch hands what it holds to the next by a send of its own, which has no ``value``.
+    """
+    longest = max(_LEAST_STRETCH, legs.count() // shuffle_partitions(legs))
+    legs = legs.withColumn("stretch", F.col("era") + F.floor(F.col("turn") / longest))
+    sent = legs.where(~F.col("incoming")).select("payment", *_LEG)
+    sent = spread_join(sent, source_ids.withColumn("gain", F.lit(1.0)), ["src"], "left")
+    to_leg = (F.col(name).alias(f"to_{name}") for name in (*_LEG, "era"))
+    receipts = legs.where("incoming").select("payment", *to_leg, "value", "passes_on")
+    paid = sent.where(F.col("gain").isNotNull() | (F.col("scale") > 0)).join(receipts, "payment")
+
+    stretches = materialize(legs.select(*_ACCOUNT, "era").distinct())
+    previous = preceding(F.max, F.struct("stretch", "era"))
+    eras_later = F.col("era") - F.col("previous.era")
+    handed_on = (
+        scan_many_groups(stretches, ["src"], ["stretch"], previous=previous)
+        .where(eras_later <= 1)
+        .select(
+            "src",
+            "previous.stretch",
+            F.lit(2**63 - 1).alias("turn"),
+            F.exp(-eras_later * _ERA_SPAN).alias("scale"),
+            F.col("src").alias("to_src"),
+            F.col("stretch").alias("to_stretch"),
+            F.lit(0).alias("to_turn"),
+            F.lit(1.0).alias("to_scale"),
+            F.lit(True).alias("passes_on"),
+        )
+    )
+    return _stacked(paid.drop("payment"), handed_on)
+
+
+def _settle(sends: DataFrame) -> DataFrame:
+    """The value that each ``src`` received ``tainted`` per ``era``, and what ``entered`` its sum.
+
+    The sends of sources come with their ``gain``. All others are shuffled once and then stay where
+    they are, so a hop shuffles only the entries that come to them.
+    """
+    seeds, partitions = sends.where(F.col("gain").isNotNull()), partitions_for(sends)
+    onward = sends.where(F.col("gain").isNull()).drop("gain")
+    waiting = onward.repartition(partitions, *_ACCOUNT).persist()
+    entries, totals = _entries(seeds), [_totals(seeds)]
+    sparse, hops = _SPARSE * sends.count(), 0
+    try:
+        while pending := entries.count():
+            reached, arrivals = waiting, []
+            if pending < sparse:
+                reached = waiting.join(entries, _ACCOUNT, "left_semi")
+            for _ in range(1 if pending < sparse else _HOPS_PER_PLAN):
+                arrivals.append(entries.repartition(partitions, *_ACCOUNT))
+                entries = _entries(_gains(reached.where("passes_on"), arrivals[-1:]))
+            # Storing both in one table lets the totals reuse the shuffles of the hops.
+            stored = materialize(_stacked(entries, _totals(_gains(reached, arrivals))))
+            entries = stored.where(F.col("era").isNull()).select(*entries.columns)
+            totals.append(stored.where(F.col("era").isNotNull()).select(*totals[0].columns))
+            hops += len(arrivals)
+            if len(totals) == _TOTALS_PER_SUM:
+                totals = [materialize(_summed(reduce(DataFrame.union, totals)))]
+    finally:
+        waiting.unpersist()
+    logger.info("taint settled within %d hops", hops)
+    return materialize(_summed(reduce(DataFrame.union, totals)))
+
+
+def _gains(sends: DataFrame, arrivals: list[DataFrame]) -> DataFrame:
+    """The sends whose share grows through the entries of some hops, with that ``gain``."""
+    names = [f"hop_{number}" for number in range(len(arrivals))]
+    by_hop = (
+        entries.withColumnRenamed("entered", name)
+        for entries, name in zip(arrivals, names, strict=True)
+    )
+    account = Window.partitionBy(*_ACCOUNT).orderBy("turn")
+    so_far = account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gain = sum(F.when(F.col(name) > _ROUNDING, F.col(name)).otherwise(0.0) for name in names)
+    return (
+        reduce(_stacked, by_hop, sends)
+        .withColumns({name: F.sum(name).over(so_far) * F.col("scale") for name in names})
+        .withColumn("gain", gain)
+        .where(F.col("gain") > 0)
+    )
+
+
+def _entries(gains: DataFrame) -> DataFrame:
+    """What the gains add to the running sums of the recipients that pay again."""
+    place = (F.col(f"to_{name}").alias(name) for name in (*_ACCOUNT, "turn"))
+    entered = (F.col("gain") * F.col("to_scale")).alias("entered")
+    return gains.where("passes_on").select(*place, entered)
+
+
+def _totals(gains: DataFrame) -> DataFrame:
+    """What the gains of real payments bring to each recipient and era."""
+    gain = F.col("gain")
+    brought = gains.where(F.col("value").isNotNull()).select(
+        "to_src", "to_era", gain * F.col("value"), gain * F.col("to_scale")
     )
+    return _summed(brought.toDF("src", "era", "tainted", "entered"))
 
 
-def _gains(sends: DataFrame, source_ids: DataFrame) -> DataFrame:
-    """Rows of ``step``, ``receipt`` and ``gain``, whose gains add up to each payment's share."""
-    from_sources = spread_join(sends, source_ids, ["src"], "left_semi")
-    newest = materialize(from_sources.select("step", "receipt", F.lit(1.0).alias("gain")))
-    onward = materialize(spread_join(sends, source_ids, ["src"], "left_anti"))
-    gains = [newest]
-    with repeated_join(onward, _ACCOUNT) as waiting:
-        for hop in count(1):
-            entries = newest.select("step", F.inline(F.array(_entry(0), _entry(1))))
-            reached = waiting.join(entries.select(*_ACCOUNT).distinct(), "left_semi")
-            timeline = entries.unionByName(reached, allowMissingColumns=True)
-            mixed = scan_many_groups(timeline, _ACCOUNT, ["step"], held=running(F.sum, "entered"))
-            gain = (F.col("held") * F.col("scale")).alias("gain")
-            newest = materialize(mixed.where(gain > _ROUNDING).select("step", "receipt", gain))
-            if newest.isEmpty():
-                logger.info("taint settled after %d hops", hop)
-                return reduce(DataFrame.union, gains)
-            gains.append(newest)
-            if len(gains) == _GAINS_PER_SUM:
-                summed = reduce(DataFrame.union, gains).groupBy("step", "receipt")
-                gains = [materialize(summed.agg(F.sum("gain").alias("gain")))]
-
-
-def _entry(eras_later: int) -> Column:
-    """What a gain adds to its recipient's running sum, in the era of its receipt or a later one."""
-    entered = F.col("gain") * F.col("receipt.scale") * math.exp(-eras_later * _ERA_SPAN)
-    era = F.col("receipt.era") + eras_later
-    return F.struct("receipt.src", era.alias("era"), entered.alias("entered"))
+def _summed(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("tainted", "entered"))
+    return totals.groupBy("src", "era").agg(*sums)

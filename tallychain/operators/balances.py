@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallychain.operators.scans import preceding, running, scan_many_groups
+from tallychain.operators.scans import Scanner, preceding, running, scan_in_passes
 from tallychain.storage.scratch import materialize
 
 
@@ -17,20 +17,21 @@ def with_balances(legs: DataFrame, account: str, order: Sequence[str]) -> DataFr
     ``legs`` is stored and has a ``value`` that is ``incoming`` or not. What an account pays beyond
     its balance came from elsewhere: it leaves a balance of 0 and is not charged to later receipts.
     """
+    return materialize(scan_in_passes(legs, [account], order, balance_passes))
+
+
+def balance_passes(legs: DataFrame, scanned: Scanner) -> DataFrame:
+    """The passes of :func:`with_balances`, for a scan that goes on with further ones."""
     incoming, value = F.col("incoming"), F.col("value")
     # Spark's unary minus keeps only 34 digits of a decimal; subtraction keeps all 38.
     delta = F.when(incoming, value).otherwise(0 - value)
-    summed = scan_many_groups(
+    summed = scanned(
         legs,
-        [account],
-        order,
         net=running(F.sum, delta),
         received=running(F.sum, F.when(incoming, value).otherwise(0)),
     )
     # The deepest overdraft so far is all that must have come from elsewhere.
-    lows = scan_many_groups(materialize(summed), [account], order, lowest=preceding(F.min, "net"))
+    lows = scanned(summed, lowest=preceding(F.min, "net"))
     before = F.col("net") - delta - F.least("lowest", F.lit(0))
     after = F.greatest(before + delta, F.lit(0))
-    return materialize(
-        lows.select(*legs.columns, "received", before.alias("before"), after.alias("after"))
-    )
+    return lows.select(*legs.columns, "received", before.alias("before"), after.alias("after"))

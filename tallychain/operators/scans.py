@@ -20,6 +20,8 @@ from tallychain.operators.skew import by_key_size
 from tallychain.storage.scratch import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]
+# Takes rows and named folds, and adds a column for each fold.
+Scanner = Callable[..., DataFrame]
 
 # How two partial results of each supported aggregate combine. Nulls are skipped.
 _COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
@@ -107,6 +109,32 @@ def scan_many_groups(
     )
 
 
+def scan_in_passes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    passes: Callable[[DataFrame, Scanner], DataFrame],
+) -> DataFrame:
+    """:func:`scan_many_groups` for folds that build on each other.
+
+    ``passes`` gets rows and a scanner to call once per pass. Small groups share one shuffle and
+    one sort between all passes.
+    """
+
+    def in_windows(small: DataFrame, **folds: Fold) -> DataFrame:
+        return small.withColumns(_windowed(keys, order, folds))
+
+    def in_slices(large: DataFrame, **folds: Fold) -> DataFrame:
+        return scan(large, keys, order, **folds)
+
+    return by_key_size(
+        rows,
+        keys,
+        ordinary=lambda small: passes(small, in_windows),
+        hot=lambda large: passes(large, in_slices),
+    )
+
+
 def with_shared_ranks(rows: DataFrame, **measures: str) -> DataFrame:
     """Add, per named measure, 1 plus the number of rows with a greater value. Ties share a rank.
 

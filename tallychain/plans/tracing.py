@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallychain.functions.amounts import or_zero, ratio
 from tallychain.graph.taint import spread_taint
 from tallychain.graph.trails import earliest_arrivals
-from tallychain.operators.scans import position, scan
+from tallychain.operators.sizing import is_short_list
 from tallychain.plans.network import as_edges
 from tallychain.sources.views import ledger_place, scam_addresses
 from tallychain.storage.scratch import materialize, materialize_result
@@ -34,10 +34,9 @@ def scam_taint_shares(transfers: DataFrame, scams: DataFrame) -> DataFrame:
     """
 
     def spread() -> DataFrame:
-        placed = transfers.withColumn("place", ledger_place())
-        edges = materialize(as_edges(placed, "value", "place"))
-        payments = materialize(scan(edges, [], ["place"], step=position()).drop("place"))
-        return spread_taint(payments, scam_addresses(scams, "vertex"))
+        placed = as_edges(transfers.withColumn("step", ledger_place()), "value", "step")
+        payments = materialize(placed.withColumn("payment", F.monotonically_increasing_id()))
+        return spread_taint(_with_short_steps(payments), scam_addresses(scams, "vertex"))
 
     share = F.least(or_zero(ratio("tainted_received", "received")), F.lit(1.0))
     return materialize_result(transfers.sparkSession, spread).select(
@@ -49,3 +48,20 @@ def scam_taint_shares(transfers: DataFrame, scams: DataFrame) -> DataFrame:
         "balance",
         "tainted_balance",
     )
+
+
+def _with_short_steps(payments: DataFrame) -> DataFrame:
+    """The stored payments in the same order, with the long hash only where it breaks a tie.
+
+    If there are too many ties to broadcast, all hashes stay.
+    """
+    slotted = payments.withColumn("slot", F.xxhash64(F.col("step").dropFields("hash")))
+    ties = materialize(slotted.groupBy("slot").count().where(F.col("count") > 1))
+    if not is_short_list(ties):
+        return payments
+    tie_breaker = F.when(F.col("count").isNotNull(), F.col("step.hash"))
+    return (
+        slotted.join(F.broadcast(ties), "slot", "left")
+        .withColumn("step", F.col("step").withField("hash", tie_breaker))
+        .select(*payments.columns)
+    )

@@ -9,8 +9,10 @@ from random import Random
 import pytest
 
 from tallychain.crosscheck import cross_check_statements
+from tallychain.graph import taint as taint_rule
 from tallychain.plans.tracing import scam_taint_shares
 from tallychain.queries import addresses
+from tallychain.storage import scratch
 from tests.support import COIN, DAY, rows_of, run_sql, scams_at, transfers_of, typed_sql
 
 
@@ -91,3 +93,38 @@ class TestTaint:
             at = int(address)
             assert taint == pytest.approx([tainted[at], balance[at] * share[at]], rel=1e-6)
         assert found.count() == count + 1
+
+    def test_payments_are_not_stored_again_for_every_hop(self, spark, monkeypatch):
+        # Taint enters at every link of the chain, so each hop adds to all payments out of its end.
+        chain, payees = [f"hop{n}" for n in range(20)], 400
+        moves = [("scam", name, payees, 0) for name in chain]
+        moves += [(*pair, payees * n, n) for n, pair in enumerate(pairwise(chain), 1)]
+        moves += [(chain[-1], f"payee{n % 4}", len(chain), DAY + n) for n in range(payees)]
+        transfers, scams = transfers_of(spark, moves), scams_at(spark, "scam")
+        sizes, write = [], scratch._write
+
+        def counted(rows, folder):
+            saved = write(rows, folder)
+            sizes.append(saved.count())
+            return saved
+
+        monkeypatch.setattr(scratch, "_write", counted)
+        found = scam_taint_shares(transfers, scams).where("tainted_balance > 0")
+        held = dict(rows_of(found, "address", "tainted_balance"))
+        assert held == pytest.approx({f"payee{n}": 2_000 for n in range(4)})
+        assert sum(sizes) < 6 * len(moves)
+
+    def test_taint_is_handed_on_through_a_history_that_is_cut_up(self, spark, monkeypatch):
+        monkeypatch.setattr(taint_rule, "_LEAST_STRETCH", 1)
+        moves = [("scam", "exchange", 100, 0), ("clean", "exchange", 300, 1)]
+        moves += [("exchange", f"payee{n}", 10, 2 + n) for n in range(20)]
+        found = scam_taint_shares(transfers_of(spark, moves), scams_at(spark, "scam"))
+        held = dict(rows_of(found.where("tainted_balance > 0"), "address", "tainted_balance"))
+        assert held == pytest.approx({"exchange": 50} | {f"payee{n}": 2.5 for n in range(20)})
+
+    def test_the_hash_orders_transfers_of_one_instant(self, spark):
+        moves = [("clean", "mixer", 10, 0), ("mixer", "before", 10, 0)]
+        moves += [("scam", "mixer", 10, 0), ("mixer", "after", 10, 0)]
+        backwards = transfers_of(spark, moves).orderBy("hash", ascending=False)
+        found = scam_taint_shares(backwards, scams_at(spark, "scam"))
+        assert rows_of(found.where("tainted_balance > 0"), "address") == [("after",)]
