@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -43,3 +44,25 @@ def test_each_series_gets_a_file_but_no_folder(spark, series_archive, monkeypatc
     assert rows_of(found) == [(n, 1, f"run{n}", "count", JANUARY, n, None) for n in FILE_IDS]
     assert len(files) == len(FILE_IDS) + 3
     assert len({file.parent for file in files}) <= 8
+
+
+def rows_and_tasks(spark, query, archive: str) -> tuple[list[tuple], int]:
+    """A query's rows, and how many tasks it ran to get them."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = rows_of(query(spark, archive))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return rows, sum(stage.numCompletedTasks for stage in stages if stage)
+
+
+def test_revisions_take_far_fewer_tasks_than_files(spark, series_archive):
+    rows, tasks = rows_and_tasks(spark, reports.saved_series_revisions, series_archive)
+    assert rows == [
+        (n, JANUARY, n - 7, f"run{n}", "count", "revised", n - 7, n) for n in FILE_IDS[1:]
+    ]
+    assert 0 < tasks < len(FILE_IDS) / 2
