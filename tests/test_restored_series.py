@@ -66,3 +66,13 @@ def test_revisions_take_far_fewer_tasks_than_files(spark, series_archive):
         (n, JANUARY, n - 7, f"run{n}", "count", "revised", n - 7, n) for n in FILE_IDS[1:]
     ]
     assert 0 < tasks < len(FILE_IDS) / 2
+
+
+def test_previews_take_far_fewer_tasks_than_files(spark, series_archive):
+    rows, tasks = rows_and_tasks(spark, reports.monthly_series_preview, series_archive)
+    assert rows == [
+        (n, preview, 1, "count", JANUARY, n, None, 1)
+        for n in FILE_IDS
+        for preview in ("saved", "sorted")
+    ]
+    assert 0 < tasks < len(FILE_IDS) / 2
