@@ -62,7 +62,7 @@ def run_selected(
         result = QUERIES[name](spark, str(archive))
         return result.dtypes, result.collect()
 
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    tests = [test for test in request.session.items if test.cls is request.cls]
     names = [test.callspec.params["name"] for test in tests]
     pool = ThreadPoolExecutor(max_workers=5)
     yield Runs(archive, {name: pool.submit(run, name) for name in names})
