@@ -14,6 +14,7 @@ SERIES = ("count", "mean")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # By default a file counts as 4 MB at least, which gives a task only a handful of these small ones.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
+_COMPRESSED_NAME = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)\z"
 
 
 def scan_saved_series(spark: SparkSession, path: str, series: str | None = None) -> DataFrame:
@@ -24,8 +25,7 @@ def scan_saved_series(spark: SparkSession, path: str, series: str | None = None)
     Given a ``series``, every file of the path or glob is taken as one, whatever its name.
     """
     names = "monthly_*.json" if series is None else "*"
-    reader = side_session(spark, _SMALL_FILES).read
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    files = _whole_files(side_session(spark, _SMALL_FILES), path, names)
     file_path = F.col("_metadata.file_path")
     named_series = F.regexp_extract(file_path, r"/monthly_([^/]*)\.json\z", 1)
     described = files.select(
@@ -86,6 +86,23 @@ def series_points(files: DataFrame) -> DataFrame:
     )
 
 
+def _whole_files(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """Per file below ``path`` that matches ``names``: its text as ``value``, and ``_metadata``.
+
+    The text reader sets up Hadoop's configuration and codecs anew for every file, which takes far
+    longer than reading a small one. So it gets only the files that need to be decompressed.
+    """
+    lookup = {"recursiveFileLookup": True, "pathGlobFilter": names}
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    text = F.col("content").cast("string").alias("value")
+    files = spark.read.load(path, format="binaryFile", **lookup)
+    if files.where(is_compressed).isEmpty():
+        return files.select(text, "_metadata")
+    plain = files.where(~is_compressed).select(text, "_metadata")
+    compressed = spark.read.text(path, wholetext=True, **lookup).where(is_compressed)
+    return plain.union(compressed.select("value", "_metadata"))
+
+
 def _with_elements(files: DataFrame) -> DataFrame:
     """The files whose body is one JSON array of arrays, parsed into ``elements``."""
     # Spark's parser ignores whatever follows the first value. A seal placed behind the body is

@@ -16,7 +16,7 @@ from tallychain.sources.lines import classify_lines, parse_transactions, scan_li
 from tallychain.sources.numbered import scan_numbered_lines
 from tallychain.sources.saved_series import scan_saved_series, series_points
 from tallychain.sources.views import transfers
-from tests.support import at, delivered, rows_of, transaction_line
+from tests.support import at, delivered, plan_of, rows_of, transaction_line
 
 
 def test_each_line_gets_the_first_outcome_that_applies(spark):
@@ -125,6 +125,24 @@ def test_a_saved_series_may_have_any_file_name(spark, tmp_path):
     assert rows_of(points, "position", "avg_value") == [(1, 1e20), (2, 3e20)]
 
 
+def test_only_compressed_series_need_the_slow_text_reader(spark, tmp_path):
+    bodies = {"plain.gz.txt": '[["2017-01", 1],\r\n["März", 2]]\n', "marked": "\ufeff[]"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+
+    def scanned() -> tuple[dict[str, str], int]:
+        saved = scan_saved_series(spark, str(tmp_path), "count")
+        rows = saved.collect()
+        assert len(rows) == len(bodies)
+        found = {os.path.basename(row.path): row.body for row in rows}
+        return found, plan_of(saved).count("FileScan text")
+
+    assert scanned() == (bodies, 0)
+    bodies["packed.gz"] = '[["2017-02", 3]]'
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(bodies["packed.gz"].encode()))
+    assert scanned() == (bodies, 1)
+
+
 def test_files_of_any_name_are_loaded_whole_and_each_is_previewed_alone(spark, tmp_path):
     body = ",".join(f'["{year}-01", {year}]' for year in range(2_060, 2_000, -1))
     held = {f"{tmp_path}/totals.csv": "count", f"{tmp_path}/averages": "mean"}
