@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ _ARCHIVED_AS = {
     "contracts": "contract_lines",
     "scams": "scam_lines",
 }
+_LOTS_AT_ONCE = 3
 
 
 def monthly_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,14 +196,29 @@ def _run_on_exports(
 
 
 def _restored_series(ledger: Ledger) -> SavedSeries:
-    """The archived arrays, written out as files again and loaded from those."""
+    """The archived arrays, written out as files again and loaded from those.
 
-    def reload() -> DataFrame:
-        shelved = shelve_series(ledger.table("report_files"))
-        loaded = load_monthly_series(ledger.spark, restore_series_files(shelved))
-        return with_archived_labels(loaded.files, shelved)
+    A lot's files last only until they are read. A few lots are under way at once, so that the
+    cluster has work while the files of one are listed or removed.
+    """
+    spark = ledger.spark
 
-    return SavedSeries(materialize_result(ledger.spark, reload))
+    def reload(lot: DataFrame) -> DataFrame:
+        loaded = load_monthly_series(spark, restore_series_files(lot))
+        return with_archived_labels(loaded.files, lot)
+
+    def reload_all() -> DataFrame:
+        lots = shelve_series(ledger.table("report_files"))
+
+        def reload_lane(lane: int) -> DataFrame:
+            own = lots[lane::_LOTS_AT_ONCE]
+            stored = [materialize_result(spark, partial(reload, lot)) for lot in own]
+            return reduce(DataFrame.union, stored)
+
+        lanes = range(min(len(lots), _LOTS_AT_ONCE))
+        return reduce(DataFrame.union, in_parallel(spark, reload_lane, lanes).values())
+
+    return SavedSeries(materialize_result(spark, reload_all))
 
 
 def _output(spark: SparkSession) -> str:

@@ -16,13 +16,14 @@ from pyspark.sql.types import TimestampNTZType
 
 from tallychain.functions.amounts import or_zero
 from tallychain.functions.dates import epoch_micros, utc_timestamp
-from tallychain.operators.sizing import partitions_for
+from tallychain.operators.sizing import partitions_for, shuffle_partitions
 from tallychain.sources.inbox import Inbox
 from tallychain.sources.saved_series import SERIES
-from tallychain.storage.scratch import materialize, scratch_folder
+from tallychain.storage.scratch import scratch_folder
 
 BATCH_COUNT = 3
 
+_FILES_PER_LOT = 50_000
 _FILES_PER_SHELF = 2_000
 
 
@@ -33,17 +34,31 @@ def restore_export(lines: DataFrame) -> str:
     return folder.uri
 
 
-def shelve_series(archived: DataFrame) -> DataFrame:
-    """Store each archived array with the ``shelf`` and ``slot`` that its file will have.
+def shelve_series(archived: DataFrame) -> list[DataFrame]:
+    """Store the archived arrays in lots, each array with the ``shelf`` and ``slot`` of its file.
 
-    A shelf is one folder of a series. Folders are made, committed and listed one by one, so
-    there must be far fewer of them than files.
+    Spark keeps the listing of all files of a scan in memory, so a lot has no more files than can
+    safely be loaded together. A shelf is one folder of a lot's series. Folders are made, committed
+    and listed one by one, so there must be far fewer of them than files.
     """
+    spark = archived.sparkSession
     known = archived.where(F.col("series").isin(*SERIES))
-    shelves = max(partitions_for(archived), known.count() // _FILES_PER_SHELF)
-    shelf = F.pmod(F.xxhash64("file_id"), shelves).cast("int")
-    slot = F.row_number().over(Window.partitionBy("series", "shelf").orderBy("file_id")) - 1
-    return materialize(known.withColumn("shelf", shelf).withColumn("slot", slot))
+    files = known.count()
+    lots = files // _FILES_PER_LOT + 1
+    writers = min(shuffle_partitions(archived), spark.sparkContext.defaultParallelism)
+    shelves = max(writers, files // lots // _FILES_PER_SHELF)
+    place = F.pmod(F.xxhash64("file_id"), lots * shelves).cast("int")
+    slot = F.row_number().over(Window.partitionBy("lot", "series", "shelf").orderBy("file_id")) - 1
+    placed = known.withColumns({"lot": F.floor(place / shelves), "shelf": place % shelves})
+    shelved = placed.withColumn("slot", slot)
+
+    root = scratch_folder(spark, "lots")
+    shelved.write.partitionBy("lot").parquet(root.uri)
+    folders = [root / f"lot={lot}" for lot in range(lots)]
+    for folder in folders:
+        folder.make_folder()
+    schema = shelved.drop("lot").schema
+    return [spark.read.schema(schema).parquet(folder.uri) for folder in folders]
 
 
 def restore_series_files(shelved: DataFrame) -> dict[str, str]:

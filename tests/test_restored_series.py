@@ -10,6 +10,7 @@ import pytest
 
 from tallychain.jobs.series import load_monthly_series
 from tallychain.queries import reports
+from tallychain.sources import replay
 from tallychain.sources.ledger import SCHEMAS
 from tallychain.storage.location import Location
 from tests.support import at, rows_of
@@ -76,3 +77,30 @@ def test_previews_take_far_fewer_tasks_than_files(spark, series_archive):
         for preview in ("saved", "sorted")
     ]
     assert 0 < tasks < len(FILE_IDS) / 2
+
+
+def test_a_large_archive_is_reloaded_whole_in_small_lots(spark, series_archive, monkeypatch):
+    lots, lots_on_disk = [], []
+
+    def watched(session, paths):
+        lots.append([file for path in paths for file in Path(path).rglob("*.txt")])
+        lots_on_disk.append(sum(any(map(Path.exists, files)) for files in lots))
+        return load_monthly_series(session, paths)
+
+    monkeypatch.setattr(reports, "load_monthly_series", watched)
+    monkeypatch.setattr(replay, "_FILES_PER_LOT", 70, raising=False)
+    assert rows_of(reports.monthly_series_preview(spark, series_archive)) == [
+        (n, preview, 1, "count", JANUARY, n, None, 1)
+        for n in FILE_IDS
+        for preview in ("saved", "sorted")
+    ]
+    assert sum(map(len, lots)) == len(FILE_IDS) + 3
+    assert max(map(len, lots)) < 100
+    assert max(lots_on_disk) <= 3 < len(lots)
+
+
+def test_revisions_reach_across_lots(spark, series_archive, monkeypatch):
+    monkeypatch.setattr(replay, "_FILES_PER_LOT", 200)
+    assert rows_of(reports.saved_series_revisions(spark, series_archive)) == [
+        (n, JANUARY, n - 7, f"run{n}", "count", "revised", n - 7, n) for n in FILE_IDS[1:]
+    ]
